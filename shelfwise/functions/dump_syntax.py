@@ -39,10 +39,19 @@ _LARGEST_COUNT = 2**63 - 1
 
 def line_key(content: Column) -> Column:
     """The key of an unindented line if it is a known one, ``DISCONTINUED`` for that marker, else null."""
-    key = F.when(content.startswith(DISCONTINUED) & (strip_end(content) == DISCONTINUED), DISCONTINUED)
-    for known in KEYS:
-        key = key.when(content.startswith(f"{known}:"), known)
-    return key
+    before_colon = F.substring_index(content, ":", 1)
+    is_marker = content.startswith(DISCONTINUED) & (strip_end(content) == DISCONTINUED)
+    return F.when(before_colon.isin(*KEYS) & (before_colon != content), before_colon).when(is_marker, DISCONTINUED)
+
+
+def may_steer(line: Column) -> Column:
+    """A cheap test that passes at least every line which opens a record, ends one or announces paths."""
+    return (
+        line.startswith(RECORD_LABEL)
+        | line.contains("categories:")
+        | line.contains("reviews:")
+        | line.contains(DISCONTINUED)
+    )
 
 
 def line_value(line: Column) -> Column:

@@ -29,5 +29,5 @@ def to_integer(text: Column, data_type: str = "int") -> Column:
 
 
 def labels_where(conditions: dict[str, Column]) -> Column:
-    """The array of the labels whose condition is true, in the given order. A null condition counts as false."""
-    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in conditions.items())))
+    """The labels whose condition is true, in the given order and joined by commas. Null counts as false."""
+    return F.concat_ws(",", *(F.when(condition, label) for label, condition in conditions.items()))

@@ -77,7 +77,7 @@ def satisfies(rules: Mapping[str, Column]) -> Column:
 
 
 def violations(rules: Mapping[str, Column]) -> Column:
-    """The names of the rules that a row breaks, in the rules' order."""
+    """The names of the rules that a row breaks, in the rules' order and joined by commas."""
     return labels_where({name: ~rule for name, rule in rules.items()})
 
 
@@ -116,7 +116,7 @@ def audit_catalog(catalog: Catalog) -> DataFrame:
     }
     broken = union_all(
         check_rows(table, {f"{name}.{violation}": rule for violation, rule in row_rules(name).items()}).select(
-            F.explode("violations").alias("rule_name"), F.lit(1).alias("row_count")
+            F.explode(F.split("violations", ",")).alias("rule_name"), F.lit(1).alias("row_count")
         )
         for name, table in catalog.tables().items()
     )

@@ -1,17 +1,19 @@
 """A parsed dump, and the catalogue tables that its records describe."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.framing import BLOCK_LINES
 from shelfwise.operators.merging import resolve_similar
 from shelfwise.operators.numbering import assign_ids, number_lists
-from shelfwise.operators.records import RECORD, is_well_formed, parse_lines, parse_records, rejected_records
+from shelfwise.operators.records import RECORD, is_well_formed, judge_records, parse_records
 from shelfwise.schemas import PRODUCT, REVIEW
 from shelfwise.scratch import materialize
 
+CONTENTS = ("similar", "segments", "review", "rejected_review")
+
 
 @dataclass(frozen=True)
 class Dump:
@@ -27,14 +29,24 @@ class Dump:
     scope: tuple[str, ...] = ()
 
     @classmethod
-    def parse(
-        cls, lines: DataFrame, per_file: bool = False, taken: DataFrame | None = None, block_lines: int = BLOCK_LINES
+    def of(
+        cls,
+        parsed_lines: DataFrame,
+        contents: Sequence[str] = CONTENTS,
+        per_file: bool = False,
+        taken: DataFrame | None = None,
     ) -> "Dump":
-        """Parse numbered lines and exclude the records that ``rejected_records`` names."""
+        """Take the result of ``parse_lines`` and exclude the records that ``judge_records`` sets aside.
+
+        A job that needs only some ``contents`` saves the work of parsing and writing the others.
+        """
         scope = ("file_no",) if per_file else ()
-        parsed = materialize(parse_lines(lines, block_lines))
-        records = materialize(parse_records(parsed))
-        return cls(parsed, records, materialize(rejected_records(records, scope, taken)), scope)
+        lines = materialize(parsed_lines.select(*RECORD, "line_no", "product_id", "opens", "key", "value", *contents))
+        records = materialize(parse_records(lines))
+        rejected = judge_records(records, scope, taken).where(F.col("reasons") != "").select(
+            *RECORD, "first_line", "product_id", "asin", is_well_formed().alias("well_formed"), "reasons"
+        )
+        return cls(lines, records, materialize(rejected), scope)
 
     def excluding(self, records: DataFrame) -> "Dump":
         """The same dump with other records left out, or whole files if ``records`` has no ``record_no``."""
@@ -73,9 +85,7 @@ class Dump:
 
     def rejected_reviews(self) -> DataFrame:
         """The review lines that are not valid, with the reason and their text."""
-        return self._lines_with("review_fault").select(
-            "file_no", "line_no", "product_id", F.col("review_fault").alias("reason"), "rejected_text"
-        )
+        return self._lines_with("rejected_review").select("file_no", "line_no", "product_id", "rejected_review.*")
 
     def segments(self) -> DataFrame:
         """One row per path segment, with its place in the dump and its predecessor as ``parent_id``."""

@@ -5,6 +5,8 @@ that ``categories`` lines announce. Files are cut into blocks of a fixed number
 questions inside a block, and a table with one row per block says what the record that runs into it has seen so far.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,11 +23,13 @@ def frame_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
     Besides ``file_no``, ``line_no`` and ``text``, a row has its record's ``record_no`` and ``product_id``, its own
     ``key``, and ``part``: ``head``, ``end`` (the end line), ``review`` (within the downloaded count) or ``tail``.
-    ``is_path`` marks the head lines that a ``categories`` line announces.
+    ``opens`` marks its first line, and ``is_path`` the head lines that a ``categories`` line announces.
     """
     blocked = lines.withColumn("block", F.expr(f"line_no div {block_lines:d}"))
-    placed = _place_in_block(_mark(blocked.repartition(*_BLOCK)))
-    joined = placed.join(_open_records(_mark(blocked), block_lines), _BLOCK)
+    mark = _marker()
+    # Each block's first line is passed on as well, so that a block inside one long record is not left without a row.
+    steering = blocked.where(syntax.may_steer(F.col("line_text")) | (F.col("line_no") % block_lines == 0))
+    joined = _place_in_block(mark(blocked.repartition(*_BLOCK))).join(_open_records(mark(steering)), _BLOCK)
 
     def inherited(name: str) -> Column:
         return F.when(F.col("opened") == 0, F.col("open")[name])
@@ -46,6 +50,7 @@ def frame_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
         F.coalesce(inherited("product_id"), "product_id").alias("product_id"),
         part.alias("part"),
         (end.isNull() & announced).alias("is_path"),
+        "opens",
         "key",
         "text",
     ).where(F.col("record_no") > 0)
@@ -68,26 +73,20 @@ def record_texts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
-def _mark(blocked: DataFrame) -> DataFrame:
-    """Note what each line says about the lines after it."""
+def _marker() -> Callable[[DataFrame], DataFrame]:
+    """The step that notes what each line says about the lines after it."""
     text, key = F.col("text"), F.col("key")
-    opens = text.startswith(syntax.RECORD_LABEL)
+    opens, value = text.startswith(syntax.RECORD_LABEL), syntax.line_value(text)
     end = F.struct("line_no", syntax.downloaded_count(text).alias("downloaded"))
-    return blocked.select(
-        *_BLOCK,
-        "line_no",
-        without_carriage_return(F.col("line_text")).alias("text"),
-        strip_start("line_text").alias("content"),
-    ).select(
-        *_BLOCK, "line_no", "text", syntax.line_key(F.col("content")).alias("key")
-    ).withColumns(
-        {
-            "opens": opens,
-            "product_id": F.when(opens, to_integer(syntax.line_value(text), "long")),
-            "end": F.when(key.isin("reviews", syntax.DISCONTINUED), end),
-            "last_path_line": F.when(key == "categories", F.col("line_no") + to_integer(syntax.line_value(text))),
-        }
-    )
+    cleaned = {"text": without_carriage_return(F.col("line_text")), "content": strip_start("line_text")}
+    keyed = [*_BLOCK, "line_no", text, syntax.line_key(F.col("content")).alias("key")]
+    marks = {
+        "opens": opens,
+        "product_id": F.when(opens, to_integer(value, "long")),
+        "end": F.when(key.isin("reviews", syntax.DISCONTINUED), end),
+        "last_path_line": F.when(key == "categories", F.col("line_no") + to_integer(value)),
+    }
+    return lambda blocked: blocked.withColumns(cleaned).select(*keyed).withColumns(marks)
 
 
 def _place_in_block(marked: DataFrame) -> DataFrame:
@@ -103,12 +102,9 @@ def _place_in_block(marked: DataFrame) -> DataFrame:
     )
 
 
-def _open_records(marked: DataFrame, block_lines: int) -> DataFrame:
+def _open_records(marks: DataFrame) -> DataFrame:
     """One row per block with ``open``, the state of the record that runs into it from the blocks before."""
     line_no = F.col("line_no")
-    marks = marked.where(
-        F.col("opens") | F.col("key").isin("categories", "reviews", syntax.DISCONTINUED) | (line_no % block_lines == 0)
-    )
     last_opening = F.max(F.when(F.col("opens"), line_no).otherwise(0)).over(Window.partitionBy(*_BLOCK))
 
     def of_last_record(name: str) -> Column:

@@ -10,6 +10,7 @@ from shelfwise.functions.text import labels_where, strip_start, to_integer
 from shelfwise.operators.framing import BLOCK_LINES, frame_lines
 from shelfwise.operators.skew import splittable
 from shelfwise.schemas import MAX_ASIN_LENGTH
+from shelfwise.scratch import materialize
 
 # A record's identity, which also sorts in dump order.
 RECORD = ["file_no", "record_no"]
@@ -19,84 +20,89 @@ def parse_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Type each line of a dump by its place in its record. Damaged input gives nulls and faults, never a failure.
 
     A head or end line with a known key has ``key`` and ``value``; ``similar`` lines also have ``similar``, and path
-    lines have ``segments``. A review line has either a ``review`` or a ``review_fault`` and its ``rejected_text``.
+    lines have ``segments``. A review line has either a ``review`` or a ``rejected_review`` with its reason and text.
     """
-    text, part, key = F.col("text"), F.col("part"), F.col("key")
-    initial = F.substring(strip_start(text), 1, 1)
-    is_review = (part == "review") & (F.col("initial") != "")
-    fault = F.col("review_fault")
+    text, part, key, initial = F.col("text"), F.col("part"), F.col("key"), F.col("initial")
+    is_review, review, fault = F.col("is_review"), F.col("review"), F.col("fault")
+    rejection = F.struct(fault.alias("reason"), text.alias("rejected_text"))
     return (
         frame_lines(lines, block_lines)
-        .withColumns({"initial": initial, "key": F.when(part.isin("head", "end"), key)})
+        .withColumns({"initial": F.substring(strip_start(text), 1, 1), "key": F.when(part.isin("head", "end"), key)})
+        .withColumn("is_review", (part == "review") & (initial != ""))
         .withColumn("review", F.when(is_review, syntax.review_values(text)))
-        .withColumn("review", F.when(is_review, syntax.typed_review(F.col("review"))))
-        .withColumn("review_fault", F.when(is_review, syntax.review_fault(F.col("review"), text)))
+        .withColumn("review", F.when(is_review, syntax.typed_review(review)))
+        .withColumn("fault", F.when(is_review, syntax.review_fault(review, text)))
         .select(
             *RECORD,
             "line_no",
             "product_id",
-            "key",
+            "opens",
+            key,
             F.when(key.isNotNull(), syntax.line_value(text)).alias("value"),
             F.when(key == "similar", syntax.similar_asins(text)).alias("similar"),
             F.when(F.col("is_path"), syntax.path_segments(text)).alias("segments"),
-            F.when(fault.isNull(), F.col("review")).alias("review"),
-            fault,
-            F.when(fault.isNotNull(), text).alias("rejected_text"),
-            ((part == "head") & (F.col("initial") == "|")).alias("looks_like_path"),
-            (part.isin("review", "tail") & (F.col("initial") != "")).alias("follows_end"),
+            F.when(fault.isNull(), review).alias("review"),
+            F.when(fault.isNotNull(), rejection).alias("rejected_review"),
+            ((part == "head") & (initial == "|")).alias("looks_like_path"),
+            (part.isin("review", "tail") & (initial != "")).alias("follows_end"),
         )
     )
 
 
-def parse_records(parsed_lines: DataFrame) -> DataFrame:
-    """One flat row per record: its place, its product's columns, and counts of what its lines hold.
+def parse_records(parsed_lines: DataFrame, **tallies: Column) -> DataFrame:
+    """One flat row per record: its place, its product's columns, and any further aggregates over its lines.
 
     ``faults`` says why the record is not well-formed, and is empty if it is.
     """
-    key, value = F.col("key"), F.col("value")
+    key, value, line_no = F.col("key"), F.col("value"), F.col("line_no")
+    if not tallies:
+        parsed_lines = parsed_lines.where(F.col("opens") | key.isNotNull())
 
     def last_value(name: str) -> Column:
-        return F.max_by(value, F.when(key == name, F.col("line_no")))
-
-    announced_paths = F.when(key == "categories", to_integer(value))
-    records = parsed_lines.groupBy(*RECORD).agg(
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-        F.max("product_id").alias("product_id"),
-        last_value("ASIN").alias("asin"),
+        return F.max_by(value, F.when(key == name, line_no))
+
+    product_id, asin, rank = F.max("product_id"), last_value("ASIN"), last_value("salesrank")
+    ended = F.count_if(key.isin("reviews", syntax.DISCONTINUED)) > 0
+    bad_path_count = F.count_if((key == "categories") & to_integer(value).isNull()) > 0
+    faults = {
+        "bad_id": product_id.isNull(),
+        "bad_asin": asin.isNull() | (F.length(asin) > MAX_ASIN_LENGTH),
+        "bad_number": (rank.isNotNull() & to_integer(rank).isNull()) | bad_path_count,
+        "unended": ~ended,
+    }
+    return parsed_lines.groupBy(*RECORD).agg(
+        F.min(line_no).alias("first_line"),
+        product_id.alias("product_id"),
+        asin.alias("asin"),
         last_value("title").alias("title"),
         last_value("group").alias("product_group"),
-        to_integer(last_value("salesrank")).alias("sales_rank"),
+        to_integer(rank).alias("sales_rank"),
         (F.count_if(key == syntax.DISCONTINUED) == 0).alias("active"),
-        (F.count_if(key.isin("reviews", syntax.DISCONTINUED)) > 0).alias("ended"),
-        F.coalesce(F.sum(F.array_size("similar")), F.lit(0)).alias("similar_count"),
-        F.count("segments").alias("path_count"),
-        (F.count("review.rating") + F.count("review_fault")).alias("review_line_count"),
-        F.count("review.rating").alias("review_count"),
-        F.count_if(F.col("review_fault") == "bad_review").alias("bad_review_count"),
-        F.max(F.when(key == "reviews", syntax.declared_total(value))).alias("declared_total"),
-        (F.max(F.when(key == "reviews", syntax.downloaded_count(value))) != F.count_if("follows_end")).alias(
-            "miscounts_reviews"
-        ),
-        (F.coalesce(F.sum(announced_paths), F.lit(0)) != F.count_if("looks_like_path")).alias("miscounts_paths"),
-        last_value("salesrank").isNotNull().alias("has_rank"),
-        (F.count(announced_paths) < F.count_if(key == "categories")).alias("has_bad_path_count"),
+        ended.alias("ended"),
+        labels_where(faults).alias("faults"),
+        *(tally.alias(name) for name, tally in tallies.items()),
     )
-    faults = {
-        "bad_id": F.col("product_id").isNull(),
-        "bad_asin": F.col("asin").isNull() | (F.length("asin") > MAX_ASIN_LENGTH),
-        "bad_number": (F.col("has_rank") & F.col("sales_rank").isNull()) | F.col("has_bad_path_count"),
-        "unended": ~F.col("ended"),
-    }
-    return records.withColumn("faults", labels_where(faults)).drop("has_rank", "has_bad_path_count")
 
 
 def is_well_formed() -> Column:
-    return F.array_size("faults") == 0
+    return F.col("faults") == ""
+
+
+def valid_review_count() -> Column:
+    return F.count("review.rating")
 
 
-def nest_records(records: DataFrame, parsed_lines: DataFrame) -> DataFrame:
-    """Add each record's ``similar`` ASINs, ``paths`` and valid ``reviews`` as typed arrays in dump order.
+def content_counts() -> dict[str, Column]:
+    """Tallies of a record's similar ASINs, path lines and review lines, with repeats and invalid ones."""
+    return {
+        "similar_count": F.coalesce(F.sum(F.array_size("similar")), F.lit(0)),
+        "path_count": F.count("segments"),
+        "review_line_count": valid_review_count() + F.count("rejected_review.reason"),
+    }
+
+
+def nested_contents() -> dict[str, Column]:
+    """Tallies that give a record's ``similar`` ASINs, ``paths`` and valid ``reviews`` as typed arrays in dump order.
 
     A row then grows with its record. The loaders use the flat tables of ``Dump``, which have no such limit.
     """
@@ -105,55 +111,49 @@ def nest_records(records: DataFrame, parsed_lines: DataFrame) -> DataFrame:
         entry = F.when(F.col(name).isNotNull(), F.struct("line_no", name))
         return F.sort_array(F.collect_list(entry))[name]
 
-    contents = parsed_lines.groupBy(*RECORD).agg(
-        F.flatten(in_order("similar")).alias("similar"),
-        in_order("segments").alias("paths"),
-        in_order("review").alias("reviews"),
-    )
-    return records.join(contents, RECORD)
+    return {"similar": F.flatten(in_order("similar")), "paths": in_order("segments"), "reviews": in_order("review")}
 
 
-def parse_issues(records: DataFrame) -> DataFrame:
+def parse_issues(parsed_lines: DataFrame) -> DataFrame:
     """One row per record and issue. An error breaks a rule of the catalogue; a warning hints at lost lines."""
-    review_count, bad_review_count = F.col("review_count"), F.col("bad_review_count")
+    key, value, reason = F.col("key"), F.col("value"), F.col("rejected_review.reason")
+    downloaded = F.max(F.when(key == "reviews", syntax.downloaded_count(value)))
+    announced_paths = F.coalesce(F.sum(F.when(key == "categories", to_integer(value))), F.lit(0))
     warnings = {
-        "short_review": F.col("review_line_count") > review_count + bad_review_count,
-        "review_count": F.col("miscounts_reviews"),
-        "path_count": F.col("miscounts_paths"),
+        "short_review": F.bool_or(reason == "short_review"),
+        "review_count": downloaded != F.count_if("follows_end"),
+        "path_count": announced_paths != F.count_if("looks_like_path"),
     }
-    issues = F.concat("faults", labels_where({"bad_review": bad_review_count > 0, **warnings}))
-    severity = F.when(F.col("issue").isin(*warnings), "warning").otherwise("error")
-    return records.select(*RECORD, F.explode(issues).alias("issue")).withColumn("severity", severity)
+    others = labels_where({"bad_review": F.bool_or(reason == "bad_review"), **warnings})
+    return (
+        parse_records(parsed_lines, others=others)
+        .select(*RECORD, F.explode(F.split(F.concat_ws(",", "faults", "others"), ",")).alias("issue"))
+        .where(F.col("issue") != "")
+        .withColumn("severity", F.when(F.col("issue").isin(*warnings), "warning").otherwise("error"))
+    )
 
 
-def rejected_records(records: DataFrame, scope: Sequence[str] = (), taken: DataFrame | None = None) -> DataFrame:
-    """The records that a load sets aside, with their ``reasons``.
+def judge_records(records: DataFrame, scope: Sequence[str] = (), taken: DataFrame | None = None) -> DataFrame:
+    """Add the ``reasons`` for which a load sets each record aside; they are empty if it is kept.
 
-    These are the malformed ones, and those whose Id or ASIN an earlier well-formed record of the same ``scope`` has,
-    even if that record is itself a repeat. ``taken`` holds the ``product_id`` and ``asin`` of records that came before
+    A record must be well-formed, and no earlier well-formed record of the same ``scope`` may have its Id or ASIN,
+    even if that one is itself a repeat. ``taken`` holds the ``product_id`` and ``asin`` of records that came before
     all of these. Only keys that occur twice are joined back.
     """
     place = F.struct(*RECORD)
     claims = records.where(is_well_formed()).select(*scope, "product_id", "asin", place.alias("place"))
     if taken is not None:
         claims = claims.unionByName(taken, allowMissingColumns=True)
-    judged, repeats = records, {}
-    for key, reason in (("product_id", "repeated_id"), ("asin", "repeated_asin")):
-        uses, holder = f"{key}_uses", f"{key}_holder"
-        repeated_keys = (
-            claims.groupBy(*scope, key)
-            .agg(F.count("*").alias(uses), F.when(F.count("place") == F.count("*"), F.min("place")).alias(holder))
-            .where(F.col(uses) > 1)
-        )
-        judged = judged.join(splittable(repeated_keys), [*scope, key], "left")
-        repeats[reason] = F.col(uses).isNotNull() & ~place.eqNullSafe(F.col(holder))
-    reasons = F.when(is_well_formed(), labels_where(repeats)).otherwise(F.col("faults"))
-    return judged.select(
-        *RECORD,
-        "first_line",
-        "last_line",
-        "product_id",
-        "asin",
-        is_well_formed().alias("well_formed"),
-        reasons.alias("reasons"),
-    ).where(F.array_size("reasons") > 0)
+    uses, holder = F.count("*"), F.when(F.count("place") == F.count("*"), F.min("place"))
+    is_repeat = F.col("uses").isNotNull() & ~place.eqNullSafe(F.col("holder"))
+    judged, repeats = records, {"repeated_id": "product_id", "repeated_asin": "asin"}
+    for reason, key in repeats.items():
+        repeated = claims.groupBy(*scope, key).agg(uses.alias("uses"), holder.alias("holder")).where("uses > 1")
+        judged = judged.join(splittable(repeated), [*scope, key], "left").select(*judged.columns, is_repeat.alias(reason))
+    reasons = F.when(is_well_formed(), labels_where({name: F.col(name) for name in repeats})).otherwise(F.col("faults"))
+    return judged.select(*records.columns, reasons.alias("reasons"))
+
+
+def kept_records(parsed_lines: DataFrame, **tallies: Column) -> DataFrame:
+    """The rows of ``parse_records`` that a load keeps, for jobs that need nothing but one row per record."""
+    return judge_records(materialize(parse_records(parsed_lines, **tallies))).where(F.col("reasons") == "")

@@ -7,16 +7,16 @@ compare a crawl with the catalogue in ``data_dir`` look for the crawl there too,
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import crawl_audit, merging, records
-from shelfwise.operators.dump import Dump
+from shelfwise.operators.dump import CONTENTS, Dump
 from shelfwise.operators.framing import record_texts
 from shelfwise.schemas import PRODUCT
 from shelfwise.sources.catalog import read_catalog, read_table
 from shelfwise.sources.lines import read_dump_lines
 
 
-def read_dump(spark: SparkSession, source: str) -> Dump:
-    """Parse a crawl. To get several of its tables, call this once and take them all from the result."""
-    return Dump.parse(read_dump_lines(spark, source))
+def read_dump(spark: SparkSession, source: str, *contents: str) -> Dump:
+    """Parse a crawl, or only the named contents of it. One call serves for any number of its tables."""
+    return Dump.of(_parsed_lines(spark, source), contents or CONTENTS)
 
 
 def read_records(spark: SparkSession, source: str) -> DataFrame:
@@ -26,70 +26,73 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
 
 def parse_records(spark: SparkSession, source: str, nested: bool = False) -> DataFrame:
     """One typed row per record, damaged or not. ``nested`` adds its similar ASINs, paths and reviews as arrays."""
-    lines = records.parse_lines(read_dump_lines(spark, source))
-    counts = ["similar_count", "path_count", "review_line_count"]
-    flat = records.parse_records(lines).select(*records.RECORD, *PRODUCT.names, "ended", *counts)
-    return records.nest_records(flat, lines) if nested else flat
+    tallies = records.content_counts() | (records.nested_contents() if nested else {})
+    parsed = records.parse_records(_parsed_lines(spark, source), **tallies)
+    return parsed.select(*records.RECORD, *PRODUCT.names, "ended", *tallies)
 
 
 def parse_issues(spark: SparkSession, source: str) -> DataFrame:
     """What is wrong with each damaged record."""
-    return records.parse_issues(records.parse_records(records.parse_lines(read_dump_lines(spark, source))))
+    return records.parse_issues(_parsed_lines(spark, source))
 
 
 def extract_products(spark: SparkSession, source: str) -> DataFrame:
     """The product table of a crawl."""
-    return read_dump(spark, source).products()
+    return records.kept_records(_parsed_lines(spark, source)).select(*PRODUCT.names)
 
 
 def extract_reviews(spark: SparkSession, source: str) -> DataFrame:
     """The review table of a crawl, numbered in file order."""
-    return read_dump(spark, source).reviews()
+    return read_dump(spark, source, "review").reviews()
 
 
 def extract_category_paths(spark: SparkSession, source: str) -> DataFrame:
     """Every node of every category path, with its depth and parent."""
-    return read_dump(spark, source).category_paths()
+    return read_dump(spark, source, "segments").category_paths()
 
 
 def extract_categories(spark: SparkSession, source: str) -> DataFrame:
     """The category table of a crawl; an id's first name wins."""
-    return read_dump(spark, source).categories()
+    return read_dump(spark, source, "segments").categories()
 
 
 def extract_product_categories(spark: SparkSession, source: str) -> DataFrame:
     """Each crawled product with every category on its paths."""
-    return read_dump(spark, source).product_categories()
+    return read_dump(spark, source, "segments").product_categories()
 
 
 def extract_category_parents(spark: SparkSession, source: str) -> DataFrame:
     """The category hierarchy of a crawl; a category's last parent wins."""
-    return read_dump(spark, source).category_parents()
+    return read_dump(spark, source, "segments").category_parents()
 
 
 def extract_similar_candidates(spark: SparkSession, source: str) -> DataFrame:
     """The similar links that a crawl declares, before their targets are checked."""
-    return read_dump(spark, source).similar_candidates()
+    return read_dump(spark, source, "similar").similar_candidates()
 
 
 def review_coverage(spark: SparkSession, source: str) -> DataFrame:
     """The crawled products whose reviews fall short of their declared total and should be fetched again."""
-    return crawl_audit.review_coverage(read_dump(spark, source).records())
+    return crawl_audit.review_coverage(_parsed_lines(spark, source))
 
 
 def resolve_similar(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """A crawl's similar links whose target is in the crawl or in the stored catalogue."""
-    dump = read_dump(spark, source or data_dir)
+    dump = read_dump(spark, source or data_dir, "similar")
     return merging.locate_similar(dump.similar_candidates(), dump.products(), read_table(spark, data_dir, "product"))
 
 
 def crawl_changes(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """What a crawl changes in the stored products, field by field."""
-    crawled = read_dump(spark, source or data_dir).products()
+    crawled = extract_products(spark, source or data_dir)
     return crawl_audit.crawl_changes(crawled, read_table(spark, data_dir, "product"))
 
 
 def category_conflicts(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The categories whose name or parent differs within a crawl or from the stored catalogue."""
-    segments = read_dump(spark, source or data_dir).segments()
+    segments = read_dump(spark, source or data_dir, "segments").segments()
     return crawl_audit.category_conflicts(segments, read_catalog(spark, data_dir))
+
+
+def _parsed_lines(spark: SparkSession, source: str) -> DataFrame:
+    return records.parse_lines(read_dump_lines(spark, source))

@@ -13,6 +13,7 @@ from shelfwise.operators.dump import Dump, is_own_parent
 from shelfwise.operators.merging import insert_if_absent, next_review_id, resolve_similar
 from shelfwise.operators.numbering import assign_ids
 from shelfwise.operators.ranking import last_per_key
+from shelfwise.operators.records import parse_lines
 from shelfwise.operators.tables import labelled_union, row_counts, union_all
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.sources.catalog import Catalog, laid_out, open_target
@@ -31,7 +32,7 @@ def load_catalog(spark: SparkSession, source: str, target: str | None = None) ->
     ``rejected_review`` and ``rejected_parent`` with their reasons, and links to unknown products are dropped, all
     before anything is written. The written tables are audited once more and then published together.
     """
-    dump = Dump.parse(read_dump_lines(spark, source))
+    dump = Dump.of(parse_lines(read_dump_lines(spark, source)))
     store = open_target(spark, target)
     quarantined = quarantine(dump) | {"rejected_parent": _rejected_parents(dump.last_parents())}
     store.write(replace=laid_out(dump.tables()) | quarantined)
@@ -47,7 +48,7 @@ def load_catalog_strict(spark: SparkSession, source: str, target: str | None = N
     under itself. The six tables are partitioned by ``file_no``, and ``refusal`` lists every such finding.
     """
     lines = read_dump_lines(spark, source)
-    dump = Dump.parse(lines, per_file=True)
+    dump = Dump.of(parse_lines(lines), per_file=True)
     findings = _findings(dump)
     store = open_target(spark, target)
     store.write(replace={"refusal": labelled_union("finding", findings)})
@@ -132,7 +133,7 @@ def _findings(dump: Dump) -> dict[str, DataFrame]:
         return rows.select("file_no", line_no.cast("long").alias("line_no"), detail.alias("detail"))
 
     usable = dump.well_formed()
-    first_line, reasons = F.col("first_line"), F.array_join("reasons", ",")
+    first_line, reasons = F.col("first_line"), F.col("reasons")
     bad_reviews = usable.rejected_reviews().where(F.col("reason") == "bad_review")
     own_parents = usable.last_parents().where(is_own_parent())
     return {
@@ -165,7 +166,7 @@ def _load_batch(store: Store, lines: DataFrame, batch_no: int) -> None:
         earlier = [store.read("product"), store.read("rejected_record").where("well_formed")]
         taken = union_all(rows.select("product_id", "asin") for rows in earlier)
         first_review_id = next_review_id(store.read("review"))
-    dump = Dump.parse(lines, taken=taken)
+    dump = Dump.of(parse_lines(lines), taken=taken)
     categories = dump.categories()
     tables = quarantine(dump) | laid_out(
         {

@@ -16,7 +16,7 @@ LINK_TABLES = ("product_category", "product_similar", "category_parent")
 def check_unique(spark: SparkSession, source: str, upload_source: str | None = None) -> DataFrame:
     """The values in a crawl and in CSV uploads that would break a primary or unique key."""
     upload_rows = uploads.accepted_rows(uploads.parse_uploads(read_upload_lines(spark, upload_source or source)))
-    return crawl_audit.repeated_keys(read_dump(spark, source).well_formed(), upload_rows)
+    return crawl_audit.repeated_keys(read_dump(spark, source, "segments", "similar").well_formed(), upload_rows)
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the review feed that break a rule, each once, with all the rules that they break."""
     broken = constraints.check_rows(read_table(spark, data_dir, "review_feed"), constraints.feed_rules())
-    return broken.select("event_id", F.array_join("violations", ",").alias("violations")).distinct()
+    return broken.select("event_id", "violations").distinct()
 
 
 def audit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

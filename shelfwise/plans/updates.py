@@ -55,7 +55,7 @@ def insert_absent_categories(
     store = open_target(spark, target)
     copy_missing(store, data_dir, ["category"])
     before = store.read("category")
-    offered = read_dump(spark, source or data_dir).categories()
+    offered = read_dump(spark, source or data_dir, "segments").categories()
     store.write(append={"category": merging.insert_if_absent(before, offered, ["category_id"])})
     store.commit()
     earlier = before.select("category_id", F.lit(False).alias("inserted"))
@@ -91,7 +91,7 @@ def merge_recrawled_reviews(
     """Update and add the reviews that a crawl shows for stored products, found by ASIN, and return the changes."""
     store = open_target(spark, target)
     catalog = working_catalog(store, data_dir)
-    dump = read_dump(spark, source or data_dir)
+    dump = read_dump(spark, source or data_dir, "review")
     stored_ids = catalog.product.select("asin", F.col("product_id").alias("stored_id"))
     crawled = (
         dump.review_lines()

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression makes long plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles more classes than the default cache of 100 holds, and would recompile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

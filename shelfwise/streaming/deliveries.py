@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import uploads
 from shelfwise.operators.merging import upsert
 from shelfwise.operators.ranking import last_per_key, top_per_group
-from shelfwise.operators.records import RECORD, is_well_formed, parse_lines, parse_records
+from shelfwise.operators.records import RECORD, is_well_formed, parse_lines, parse_records, valid_review_count
 from shelfwise.schemas import PRODUCT
 from shelfwise.scratch import materialize
 from shelfwise.sources.catalog import open_target, read_table
@@ -27,8 +27,7 @@ def stream_dump_ingest(spark: SparkSession, inbox: str, target: str | None = Non
         return last_per_key(sightings, ["asin"], RECORD, seen_count=F.sum("seen_count"))
 
     def write_batch(store: Store, lines: DataFrame, batch_id: int) -> None:
-        columns = [*RECORD, "first_line", "last_line", *PRODUCT.names, "review_count", "faults"]
-        records = materialize(parse_records(parse_lines(lines)).select(*columns))
+        records = materialize(parse_records(parse_lines(lines), review_count=valid_review_count()))
         sightings = records.where(is_well_formed()).select(
             *RECORD, *PRODUCT.names, "review_count", F.lit(1).alias("seen_count")
         )
