@@ -10,6 +10,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def defined_names() -> set[str]:
+    return set(_FILES)
+
+
 def definition(name: str) -> str:
     """The complete query of the file with that name."""
     return complete(_FILES[name].read_text(encoding="utf-8"))

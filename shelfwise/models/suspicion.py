@@ -5,25 +5,27 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import by_a_person, rating_totals
 from shelfwise.operators.skew import splittable
-from shelfwise.operators.timelines import review_bursts
 from shelfwise.schemas import MAX_RATING, MIN_RATING
-from shelfwise.scratch import save
+from shelfwise.scratch import materialize, save
 from shelfwise.sources.catalog import Catalog
 
-SIGNALS = ("against_peers", "extreme_ratings", "joins_bursts", "many_in_a_day", "repeat_reviews")
+SIGNALS = ("against_peers", "extreme_ratings", "moves_in_crowds", "many_in_a_day")
 
 # Every customer is credited with this many ordinary reviews, so that one odd review does not make a suspect.
-PRIOR_REVIEWS = 3
+PRIOR_REVIEWS = 5
+
+# A crowd is at least two others giving the same rating on the same day, and well over a usual day of that product.
+CROWD_FACTOR = 3
+MIN_DAYS_LISTED = 30
 
 
 def score_reviewers(catalog: Catalog) -> DataFrame:
     """One row per person who reviewed a known product, with a ``suspicion_score`` and its ``main_signal``.
 
     Each signal is a mean per review: the distance from the rating that others gave the product, and the shares of
-    one- and five-star reviews, of reviews on a product's burst days, of further reviews on one day and of further
-    reviews of one product. The usual level and spread of each is learned from all customers. A signal's column holds
-    the standard deviations above that level, and the score is the length of the vector of the positive ones.
-    A high score is a reason to look, not a proof.
+    one- and five-star reviews, of reviews written in a crowd, and of further reviews on one day. The usual level and
+    spread of each is learned from all customers. A signal's column holds the standard deviations above that level,
+    and the score is the length of the vector of the positive ones. A high score is a reason to look, not a proof.
     """
     measures = {}
     for name in SIGNALS:
@@ -48,21 +50,25 @@ def score_reviewers(catalog: Catalog) -> DataFrame:
 
 def _signal_totals(catalog: Catalog) -> DataFrame:
     """Each person's ``review_count`` and the sum of each signal over their reviews."""
-    rating = F.col("rating")
-    products = catalog.review.groupBy("product_id").agg(*rating_totals()).join(catalog.product, "product_id", "left_semi")
-    burst_days = review_bursts(catalog.review).select("product_id", "review_date", "day_count")
+    rating, occasion = F.col("rating"), ["product_id", "review_date", "rating"]
+    # A review that was merely loaded twice says nothing about its author.
+    reviews = materialize(catalog.review.where(by_a_person()).select("customer_id", *occasion).distinct())
+    days_listed = (F.date_diff(F.max("review_date"), F.min("review_date")) + 1).alias("days_listed")
+    products = reviews.groupBy("product_id").agg(*rating_totals(), days_listed)
+    crowds = reviews.groupBy(*occasion).agg((F.count("*") - 1).alias("company")).where(F.col("company") > 0)
+
     others_rating = F.try_divide(F.col("rating_sum") - rating, F.col("rated_count") - 1)
-    return (
-        catalog.review.where(by_a_person())
-        .join(splittable(products), "product_id")
-        .join(burst_days, ["product_id", "review_date"], "left")
-        .groupBy("customer_id")
+    usual_day = F.col("review_count") / F.greatest("days_listed", F.lit(MIN_DAYS_LISTED))
+    per_day = (
+        reviews.join(splittable(products.join(catalog.product, "product_id", "left_semi")), "product_id")
+        .join(splittable(crowds), occasion, "left")
+        .groupBy("customer_id", "review_date")
         .agg(
             F.count("*").alias("review_count"),
             F.coalesce(F.sum(F.abs(rating - others_rating)), F.lit(0.0)).alias("against_peers"),
             F.count_if(rating.isin(MIN_RATING, MAX_RATING)).alias("extreme_ratings"),
-            F.count("day_count").alias("joins_bursts"),
-            (F.count("*") - F.count_distinct("review_date")).alias("many_in_a_day"),
-            (F.count("*") - F.count_distinct("product_id")).alias("repeat_reviews"),
+            F.count_if(F.col("company") >= 1 + CROWD_FACTOR * usual_day).alias("moves_in_crowds"),
+            (F.count("*") - 1).alias("many_in_a_day"),
         )
     )
+    return per_day.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in ("review_count", *SIGNALS)))

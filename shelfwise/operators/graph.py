@@ -1,19 +1,20 @@
 """Iterative graph algorithms. Edges have the columns ``src`` and ``dst``, and nodes the column ``node``.
 
-State is written to shared storage between iterations, so a lost executor costs one iteration at most. Messages are
-combined before they are shuffled, and no algorithm gathers the neighbours of a node, so hubs are safe. Edges are read
-many times: pass them in materialized.
+State is written to shared storage every few iterations, so a lost executor costs only those. Messages are combined
+before they are shuffled and a hub's edges are split across tasks, so no task has to hold all of its neighbours.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.skew import splittable
 from shelfwise.operators.tables import union_all
-from shelfwise.scratch import Saved, save
+from shelfwise.scratch import Saved, materialize, save
 
-# How many joins are chained into one query before the state is written down.
-STRIDE = 4
+# How many iterations are chained into one query, sharing one shuffle of the edges, before the state is written down.
+STRIDE = 5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -29,86 +30,103 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     a few hops, which merges neighbourhoods and shrinks the graph geometrically whatever its diameter. xxHash64 maps
     64-bit integers one to one, so unconnected nodes never get the same name.
     """
-    renamings = []
-    remaining = save(_with_loops(edges), count=F.count("*"))
+    renamings = [nodes.select("node", F.col("node").alias("name"))]
+    remaining = save(_with_loops(both_ways(edges)), count=F.count("*"))
     while remaining.measures["count"]:
         arcs = remaining.rows
         names = arcs.groupBy(F.col("dst").alias("node")).agg(F.min(F.xxhash64("src")).alias("name"))
         for _ in range(STRIDE - 1):
             names = _send(names, arcs).groupBy("node").agg(F.min("name").alias("name"))
-        renamings.append(save(names).rows)
+        renamings.append(materialize(names))
         for end in ("src", "dst"):
             arcs = arcs.join(renamings[-1].toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
         remaining = _advance(remaining, _with_loops(arcs), count=F.count("*"))
 
-    labels = None
-    for depth, names in enumerate(reversed([nodes.select("node", F.col("node").alias("name")), *renamings])):
-        if labels is None:
-            labels = names.toDF("node", "label")
-            continue
-        # A name that dropped out of the graph is hashed as often as the others, which keeps all labels distinct.
-        finished = F.col("name")
-        for _ in range(depth):
-            finished = F.xxhash64(finished)
-        labels = names.join(labels.toDF("name", "label"), "name", "left").select(
-            "node", F.coalesce("label", finished).alias("label")
-        )
+    # A name that dropped out of the graph early is hashed as often as the others, which keeps all labels distinct.
+    labels, finished = renamings.pop().toDF("node", "label"), F.col("name")
+    for names in reversed(renamings):
+        finished = F.xxhash64(finished)
+        renamed = names.join(labels.toDF("name", "label"), "name", "left")
+        labels = renamed.select("node", F.coalesce("label", finished).alias("label"))
     return labels
 
 
 def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> DataFrame:
-    """Let all nodes at once take the most frequent ``label`` among themselves and their neighbours, ties to the
-    smallest, ``iterations`` times. Each starts with its own id."""
+    """Each node's ``label`` after synchronous label propagation, starting from its own id.
+
+    In each iteration a node takes the most frequent label among itself and its neighbours, ties to the smallest.
+    """
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    arcs = save(both_ways(edges).unionByName(loops).distinct()).rows
-    labels, written = nodes.select("node", F.col("node").alias("label")), None
-    for iteration in range(1, iterations + 1):
+    arcs = materialize(both_ways(edges).unionByName(loops).distinct())
+    # Votes and label are packed into one number, as a minimum over structs would need a sort instead of a hash table.
+    standing = F.col("label").cast("decimal(19,0)") - F.col("count").cast("decimal(16,0)") * F.expr(f"{2**64}BD")
+
+    def vote(labels: DataFrame) -> DataFrame:
         votes = _send(labels, arcs).groupBy("node", "label").count()
-        labels = votes.groupBy("node").agg(F.min(F.struct(-F.col("count"), "label")).label.alias("label"))
-        if iteration % STRIDE == 0 or iteration == iterations:
-            written = _advance(written, labels)
-            labels = written.rows
-    return labels
+        return votes.groupBy("node").agg(F.min_by("label", standing).alias("label"))
+
+    return _iterate(nodes.select("node", F.col("node").alias("label")), vote, iterations)
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each node's ``score``. Scores start at 1, and those of nodes without outgoing edges are shared among all."""
-    ends = nodes.select("node", F.lit(0).alias("degree")).unionByName(
-        edges.select(F.col("src").alias("node"), F.lit(1).alias("degree"))
+    """Each node's ``score``. Scores start at 1, and those of dead ends, which have no edges out, are shared by all.
+
+    That share is kept in one extra node, the pool. It points at every node, and whatever points at a dead end also
+    points at the pool, with 1/n of the weight. An iteration is then one join and one sum, with nothing to collect.
+    """
+    ends = nodes.select("node", F.lit(0).alias("out")).union(edges.select("src", F.lit(1)))
+    is_dead_end = F.col("degree") == 0
+    degrees = save(
+        ends.groupBy("node").agg(F.sum("out").alias("degree")),
+        count=F.count("*"),
+        dead_ends=F.count_if(is_dead_end),
+        smallest=F.min("node"),
     )
-    stranded = F.avg(F.when(F.col("degree") == 0, F.col("score")).otherwise(0.0))
-    state = save(ends.groupBy("node").agg(F.sum("degree").alias("degree"), F.lit(1.0).alias("score")), stranded=stranded)
-    for _ in range(iterations):
-        shares = state.rows.select("node", F.try_divide("score", "degree").alias("share"))
-        inflow = F.coalesce(F.sum("share"), F.lit(0.0)) + (state.measures["stranded"] or 0.0)
-        scores = (
-            _send(shares, edges)
-            .unionByName(state.rows.select("node", "degree"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("degree").alias("degree"), (1 - damping + damping * inflow).alias("score"))
-        )
-        state = _advance(state, scores, stranded=stranded)
-    return state.rows.select("node", "score")
+    scores = degrees.rows.select("node", F.lit(1.0).alias("score"))
+    count = degrees.measures["count"]
+    if not count:
+        return scores
+    pool = F.lit(degrees.measures["smallest"] - 1).cast("long")
+
+    weighted = (
+        edges.join(degrees.rows.toDF("src", "degree"), "src")
+        .select("src", "dst", (1 / F.col("degree")).alias("weight"))
+        .union(degrees.rows.select(pool, "node", F.lit(1.0)))
+    )
+    pooled = weighted.join(degrees.rows.where(is_dead_end).toDF("dst", "degree"), "dst", "left_semi")
+    arcs = weighted.union(pooled.select("src", pool, F.col("weight") / count))
+    arcs = materialize(arcs.withColumn("bonus", F.when(F.col("src") == pool, 1 - damping).otherwise(0.0)))
+    inflow = F.sum(F.col("weight") * (damping * F.col("score") + F.col("bonus"))).alias("score")
+    scores = scores.union(nodes.sparkSession.range(1).select(pool, F.lit(degrees.measures["dead_ends"] / count)))
+    scores = _iterate(scores, lambda earlier: _send(earlier, arcs).groupBy("node").agg(inflow), iterations)
+    return scores.where(F.col("node") != pool)
 
 
 def hops_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each node that can reach one of the ``goals``: the fewest ``hops``, and the smallest ``next`` node on such
-    a way. It is a breadth-first search against the direction of the edges."""
-    backwards = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    reached = [goals.select("node", F.lit(0).alias("hops"), F.lit(None).cast("long").alias("next"))]
-    depth = 0
+    """The nodes that can reach one of the ``goals``, with the fewest ``hops`` and the smallest ``next`` node to take.
+
+    This is a breadth-first search against the edges. Each stride spreads out from the newest frontier only.
+    """
+    is_step = (F.col("src") != F.col("dst")).cast("int").alias("step")
+    backwards = materialize(_with_loops(edges).select(F.col("dst").alias("src"), F.col("src").alias("dst"), is_step))
+    reached, depth = [goals.select("node", F.lit(0).alias("hops"))], 0
     while True:
-        frontier, layers = reached[-1].where(F.col("hops") == depth), []
+        nearby = reached[-1].where(F.col("hops") == depth)
         for _ in range(STRIDE):
-            depth += 1
-            arrivals = _send(frontier.select("node", F.col("node").alias("next")), backwards)
-            frontier = arrivals.groupBy("node").agg(F.lit(depth).alias("hops"), F.min("next").alias("next"))
-            layers.append(frontier)
-        nearest = union_all(layers).groupBy("node").agg(F.min(F.struct("hops", "next")).alias("way"))
-        new = save(nearest.join(union_all(reached), "node", "left_anti").select("node", "way.*"), hops=F.max("hops"))
+            nearby = _send(nearby, backwards).groupBy("node").agg(F.min(F.col("hops") + F.col("step")).alias("hops"))
+        new = save(nearby.join(union_all(reached), "node", "left_anti"), farthest=F.max("hops"))
         reached.append(new.rows)
-        if new.measures["hops"] != depth:
-            return union_all(reached)
+        depth += STRIDE
+        if new.measures["farthest"] != depth:
+            break
+        if len(reached) > 2 * STRIDE:
+            reached = [materialize(union_all(reached))]
+
+    offers = _send(union_all(reached).withColumn("next", F.col("node")), backwards.where("step = 1"))
+    ways = offers.select("node", (F.col("hops") + 1).alias("hops"), "next").unionByName(
+        goals.select("node", F.lit(0).alias("hops")), allowMissingColumns=True
+    )
+    return ways.groupBy("node").agg(F.min(F.struct("hops", "next")).alias("way")).select("node", "way.*")
 
 
 def follow_to_end(pointers: DataFrame, separator: str | None = None) -> DataFrame:
@@ -172,11 +190,8 @@ def triangle_counts(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         weights = degrees.select(F.col("node").alias(end), F.struct("degree", "node").alias(f"{end}_weight"))
         pairs = pairs.join(splittable(weights), end)
-    oriented = save(
-        pairs.select(
-            F.least("src_weight", "dst_weight").node.alias("src"), F.greatest("src_weight", "dst_weight").node.alias("dst")
-        )
-    ).rows
+    ends = ("src_weight", "dst_weight")
+    oriented = materialize(pairs.select(F.least(*ends).node.alias("src"), F.greatest(*ends).node.alias("dst")))
     successors = splittable(oriented.groupBy("src").agg(F.collect_list("dst")))
     return (
         oriented.join(successors.toDF("dst", "after_dst"), "dst")
@@ -195,9 +210,19 @@ def _send(values: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _with_loops(edges: DataFrame) -> DataFrame:
-    """The distinct edges between different nodes in both directions, plus a loop at each of their nodes."""
-    arcs = both_ways(edges.where(F.col("src") != F.col("dst")))
-    return arcs.select("src", F.explode(F.array("src", "dst")).alias("dst")).distinct()
+    """The distinct edges between different nodes, plus a loop at each node that one of them leaves."""
+    proper = edges.where(F.col("src") != F.col("dst"))
+    return proper.select("src", F.explode(F.array("src", "dst")).alias("dst")).distinct()
+
+
+def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
+    written = None
+    for iteration in range(1, iterations + 1):
+        state = step(state)
+        if iteration % STRIDE == 0 or iteration == iterations:
+            written = _advance(written, state)
+            state = written.rows
+    return state
 
 
 def _advance(earlier: Saved | None, state: DataFrame, **measures: Column) -> Saved:

@@ -10,6 +10,7 @@ from shelfwise.operators.numbering import assign_ids
 from shelfwise.operators.ranking import last_per_key, top_per_group
 from shelfwise.operators.skew import splittable
 from shelfwise.schemas import PRODUCT, REVIEW
+from shelfwise.scratch import materialize
 
 _REVIEW_KEY = ["product_id", "review_date", "customer_id"]
 _REVIEW_VALUES = ["rating", "votes", "helpful"]
@@ -88,12 +89,11 @@ def review_changes(review: DataFrame, crawled: DataFrame) -> DataFrame:
 
     Reviews match on product, date and customer. Of crawled lines that share these, the last in dump order counts.
     """
-    offered = last_per_key(crawled, _REVIEW_KEY, ["file_no", "line_no"])
-    matches = review.join(splittable(offered.select(*_REVIEW_KEY)), _REVIEW_KEY, "left_semi").select(
-        *_REVIEW_KEY, F.col("review_id").alias("stored_review_id"), F.struct(*_REVIEW_VALUES).alias("old")
-    )
-    matches = splittable(matches)
-    updated = matches.join(splittable(offered), _REVIEW_KEY).where(F.col("old") != F.struct(*_REVIEW_VALUES))
+    offered = materialize(last_per_key(crawled, _REVIEW_KEY, ["file_no", "line_no"]).drop("file_no", "line_no"))
+    values = F.struct(*_REVIEW_VALUES)
+    stored = review.select(*_REVIEW_KEY, F.col("review_id").alias("stored_review_id"), values.alias("old"))
+    matches = materialize(stored.join(offered, _REVIEW_KEY))
+    updated = matches.where(F.col("old") != values)
     inserted = offered.join(matches.select(*_REVIEW_KEY).distinct(), _REVIEW_KEY, "left_anti")
     outcome = F.when(F.col("stored_review_id").isNull(), "inserted").otherwise("updated")
     return updated.unionByName(inserted, allowMissingColumns=True).select(

@@ -1,6 +1,6 @@
 """The network of similar products. A link is a ``product_similar`` row between two different known products."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import by_a_person
@@ -32,14 +32,14 @@ def link_evidence(catalog: Catalog) -> DataFrame:
     """For each link, whether it is mutual and how many categories and reviewing people its two ends share."""
     pairs = materialize(_undirected(similar_links(catalog)).toDF("a", "b", "forward", "backward"))
     owner = F.col("product_id").alias("owner")
-    categories = catalog.product_category.select(owner, "category_id")
+    categories = catalog.product_category.select(owner, "category_id").distinct()
     audiences = materialize(catalog.review.where(by_a_person()).select(owner, "customer_id").distinct())
 
     def shared(sets: DataFrame, name: str) -> DataFrame:
         return common_members(with_set_sizes(pairs, sets), sets).groupBy("a", "b").agg(F.count("*").alias(name))
 
-    def link(exists: str, src: str, dst: str):
-        return F.when(F.col(exists), F.struct(F.col(src).alias("product_id"), F.col(dst).alias("similar_id")))
+    def link(direction: str, src: str, dst: str) -> Column:
+        return F.when(F.col(direction) > 0, F.struct(F.col(src).alias("product_id"), F.col(dst).alias("similar_id")))
 
     either = F.col("size_a") + F.col("size_b") - F.col("shared_categories")
     return (
@@ -49,7 +49,7 @@ def link_evidence(catalog: Catalog) -> DataFrame:
         .fillna(0, ["shared_categories", "shared_customers"])
         .select(
             F.inline(F.array_compact(F.array(link("forward", "a", "b"), link("backward", "b", "a")))),
-            (F.col("forward") & F.col("backward")).alias("is_mutual"),
+            (F.least("forward", "backward") > 0).alias("is_mutual"),
             "shared_categories",
             F.try_divide("shared_categories", either).alias("category_jaccard"),
             "shared_customers",
@@ -62,7 +62,7 @@ def graph_stats(catalog: Catalog) -> DataFrame:
     pairs = materialize(_undirected(similar_links(catalog)))
     ends = pairs.select(F.col("src").alias("node"), "forward", "backward").union(pairs.select("dst", "backward", "forward"))
     degrees = ends.groupBy("node").agg(
-        F.count_if("forward").alias("out_degree"), F.count_if("backward").alias("in_degree"), F.count("*").alias("degree")
+        F.sum("forward").alias("out_degree"), F.sum("backward").alias("in_degree"), F.count("*").alias("degree")
     )
     degree = F.col("degree")
     return (
@@ -83,7 +83,7 @@ def graph_stats(catalog: Catalog) -> DataFrame:
 
 def two_hop_suggestions(catalog: Catalog, k: int = 5, hub_links: int = HUB_LINKS) -> DataFrame:
     """For each product, the ``k`` products that most of its similar products list, and that it does not list itself."""
-    links = materialize(similar_links(catalog))
+    links = materialize(similar_links(catalog).distinct())
     first_hops, second_hops = links.toDF("product_id", "via"), links.toDF("via", "suggested_id")
     hubs = save(second_hops.groupBy("via").count().where(F.col("count") > hub_links), count=F.count("*"))
     if hubs.measures["count"]:
@@ -121,7 +121,7 @@ def pagerank(catalog: Catalog, iterations: int = 20, damping: float = 0.85) -> D
 def hops_to_product(catalog: Catalog, asin: str) -> DataFrame:
     """For each product from which links lead to the given one, the fewest links and the first step to take."""
     goals = catalog.product.where(F.col("asin") == asin).select(F.col("product_id").alias("node"))
-    return graph.hops_to(goals, materialize(similar_links(catalog))).toDF("product_id", "hops", "next_id")
+    return graph.hops_to(goals, similar_links(catalog)).toDF("product_id", "hops", "next_id")
 
 
 def better_seller_chains(catalog: Catalog) -> DataFrame:
@@ -140,12 +140,12 @@ def _nodes(catalog: Catalog) -> DataFrame:
 
 
 def _undirected(links: DataFrame) -> DataFrame:
-    """Each linked pair once, smaller id first, with the directions in which it is linked."""
+    """Each linked pair once, smaller id first, with its numbers of links in each direction."""
     ascending = F.col("src") < F.col("dst")
     return (
         links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), ascending.alias("up"))
         .groupBy("src", "dst")
-        .agg(F.bool_or("up").alias("forward"), F.bool_or(~F.col("up")).alias("backward"))
+        .agg(F.count_if("up").alias("forward"), F.count_if(~F.col("up")).alias("backward"))
     )
 
 

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.reports import product_review_stats
 from shelfwise.operators.summaries import product_documents
 from shelfwise.operators.tables import profile_columns, row_counts
 from shelfwise.scratch import new_folder
@@ -37,6 +38,14 @@ def store_catalog(spark: SparkSession, data_dir: str, database: str | None = Non
     return profile_columns(read_database(spark, database).tables())
 
 
+def query_catalog(spark: SparkSession, data_dir: str, sql: str, asin: str | None = None) -> DataFrame:
+    """Run a report of your own over the six tables and ``product_review_stats``. ``:asin`` is bound as a value."""
+    catalog = read_catalog(spark, data_dir)
+    for name, table in {**catalog.tables(), "product_review_stats": product_review_stats(catalog)}.items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(sql, args={"asin": asin})
+
+
 def export_table_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "product") -> DataFrame:
     """Export a whole table as standard CSV into ``out_dir/<table>``, and return what reading the files back gives."""
     rows, path = read_table(spark, data_dir, table), f"{out_dir or new_folder(spark)}/{table}"

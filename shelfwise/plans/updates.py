@@ -14,7 +14,7 @@ from shelfwise.operators.records import RECORD
 from shelfwise.operators.tables import row_counts, union_all
 from shelfwise.plans.extraction import read_dump
 from shelfwise.plans.loading import quarantine
-from shelfwise.schemas import CATALOG_TABLES, REVIEW
+from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.scratch import materialize
 from shelfwise.sources.catalog import copy_missing, laid_out, open_target, working_catalog
 from shelfwise.sources.lines import read_upload_lines
@@ -109,10 +109,9 @@ def merge_recrawled_reviews(
 def dedupe_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each person's latest review of a product, and return the kept reviews with the number they replaced."""
     store = open_target(spark, target)
-    kept = materialize(merging.latest_reviews(working_catalog(store, data_dir).review))
-    store.write(replace=laid_out({"review": kept.select(*REVIEW.names)}))
+    store.write(replace=laid_out({"review": merging.latest_reviews(working_catalog(store, data_dir).review)}))
     store.commit()
-    return kept
+    return store.read("review")
 
 
 def _without_stored(dump: Dump, product: DataFrame) -> Dump:

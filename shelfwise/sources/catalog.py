@@ -69,14 +69,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:
     """Open a catalogue folder. A table that a job has committed there wins over a supplied one of that name."""
-    store = Store(spark, folder)
-
-    def open_table(name: str) -> DataFrame:
-        if name in store:
-            return store.read(name)
-        return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
-
-    return Catalog(open_table)
+    return _written_else(
+        Store(spark, folder), lambda name: spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    )
 
 
 def write_catalog(catalog: Catalog, folder: str) -> Catalog:
@@ -94,8 +89,7 @@ def open_target(spark: SparkSession, target: str | None) -> Store:
 
 def working_catalog(store: Store, data_dir: str) -> Catalog:
     """What a job that updates ``store`` starts from: the tables written there so far, else those of ``data_dir``."""
-    stored = read_catalog(store.spark, data_dir)
-    return Catalog(lambda name: store.read(name) if name in store else stored.table(name))
+    return _written_else(store, read_catalog(store.spark, data_dir).table)
 
 
 def copy_missing(store: Store, data_dir: str, names: Iterable[str]) -> None:
@@ -113,3 +107,7 @@ def laid_out(tables: dict[str, DataFrame], partition_by: Sequence[str] = ()) ->
         name: table.sortWithinPartitions(*partition_by, "product_id") if "product_id" in table.columns else table
         for name, table in tables.items()
     }
+
+
+def _written_else(store: Store, fallback: Callable[[str], DataFrame]) -> Catalog:
+    return Catalog(lambda name: store.read(name).select(*TABLES[name].names) if name in store else fallback(name))

@@ -13,10 +13,11 @@ from shelfwise.operators.leaderboards import most_active_per_group
 from shelfwise.operators.merging import next_review_id
 from shelfwise.operators.numbering import assign_ids
 from shelfwise.operators.ranking import last_per_key, top_per_group
+from shelfwise.operators.reports import reviews_per_customer_and_group
 from shelfwise.operators.sessions import review_sessions
 from shelfwise.operators.skew import splittable
 from shelfwise.schemas import REVIEW, REVIEW_FEED
-from shelfwise.sources.catalog import copy_missing, laid_out, open_target, read_table, table_path
+from shelfwise.sources.catalog import Catalog, copy_missing, laid_out, open_target, read_table, table_path
 from shelfwise.sources.files import SharedPath
 from shelfwise.sources.store import Store
 from shelfwise.streaming.runner import Pace, keep_all, run_stream
@@ -112,21 +113,27 @@ def stream_daily_rating(
 def stream_top_reviewers(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace(), k: int = 10
 ) -> DataFrame:
-    """Keep a board of the ``k`` customers with the most new reviews in each product group."""
-    groups = read_table(spark, data_dir, "product").select("product_id", "product_group")
-    counts = (
-        _valid_events(spark, data_dir, pace)
-        .join(groups, "product_id")
-        .groupBy("product_group", "customer_id")
-        .agg(F.count("*").alias("review_count"))
-    )
+    """Keep a board of the ``k`` customers with the most new reviews in each product group.
 
-    def write_batch(store: Store, changed: DataFrame, batch_id: int) -> None:
-        contenders = _contenders(store, "top_reviewers", changed, ["product_group", "customer_id"])
-        store.write(replace={"top_reviewers": most_active_per_group(contenders, k)})
+    Events meet their products batch by batch, where a hot product is split across tasks; a join inside the stream
+    would not be. ``reviewer_counts`` holds each batch's sums, which are added up for the customers it mentions.
+    """
+    keys = ["product_group", "customer_id"]
 
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*keys).agg(F.sum("review_count").alias("review_count"))
+
+    def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
+        batch = Catalog.of(review=events, product=read_table(spark, data_dir, "product"))
+        store.write(append={"reviewer_counts": reviews_per_customer_and_group(batch)})
+        changed = add_up(_of_customers_in(events, store.read("reviewer_counts")))
+        board = most_active_per_group(_contenders(store, "top_reviewers", changed, keys), k)
+        store.write(replace={"top_reviewers": board})
+
+    events = _valid_events(spark, data_dir, pace).select("product_id", "customer_id")
     root = open_target(spark, target).root
-    return run_stream(counts, root, "top_reviewers", write_batch, {}, pace, "update").read("top_reviewers")
+    store = run_stream(events, root, "top_reviewers", write_batch, {"reviewer_counts": add_up}, pace)
+    return store.read("top_reviewers")
 
 
 def stream_trending_products(
@@ -160,8 +167,7 @@ def stream_reviewer_sessions(
     def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
         affected = events
         if "session_event" in store:
-            people = events.select("customer_id").distinct()
-            affected = events.unionByName(store.read("session_event").join(splittable(people), "customer_id", "left_semi"))
+            affected = events.unionByName(_of_customers_in(events, store.read("session_event")))
         sessions = review_sessions(affected, gap_minutes).withColumn("batch_id", F.lit(batch_id).cast("long"))
         store.write(append={"session_event": events, "session": sessions})
 
@@ -188,6 +194,10 @@ def _valid_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return _once(_feed(spark, data_dir, pace).where(satisfies(feed_rules())))
 
 
+def _of_customers_in(events: DataFrame, rows: DataFrame) -> DataFrame:
+    return splittable(rows.join(splittable(events.select("customer_id").distinct()), "customer_id", "left_semi"))
+
+
 def _contenders(store: Store, board: str, changed: DataFrame, keys: list[str]) -> DataFrame:
     """Who can be on the next board. Counts only grow, so that is who is on it now and whose count just changed."""
     if board not in store:

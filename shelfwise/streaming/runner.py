@@ -12,17 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfwise.scratch import save, short_lived
-from shelfwise.session import temporary_settings
+from shelfwise.session import is_local, temporary_settings
 from shelfwise.sources.store import Store
 
 Fold = Callable[[DataFrame], DataFrame]
 WriteBatch = Callable[[Store, DataFrame, int], None]
 
-# State has no watermark to bound it, because an event or its copy may come at any time. So it is kept on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -78,7 +74,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(commit_batch)
-    with temporary_settings(spark, STATE_SETTINGS):
+    with temporary_settings(spark, _state_settings(spark)):
         query = writer.start(checkpointLocation=f"{root}/_streams/{name}")
     try:
         query.awaitTermination()
@@ -93,3 +89,16 @@ def run_stream(
 def keep_all(rows: DataFrame) -> DataFrame:
     """The fold of a table whose rows never supersede each other."""
     return rows
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    # No watermark bounds the state, because an event or its copy may come at any time. So it is kept on disk.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Every state partition commits in every batch. On one machine, more of them than cores only add overhead.
+        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
