@@ -66,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
-        command.add_argument("--csv", metavar="FOLDER", help="export the whole result instead of showing its first rows")
+        command.add_argument("--csv", metavar="FOLDER", help="export the result to FOLDER/JOB instead of showing it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show (default: 20)")
     return parser
 
@@ -80,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(result, bool):
         print("complete" if result else "stopped before the end")
     elif csv_folder:
-        write_report_csv(result, csv_folder)
+        write_report_csv(result, f"{csv_folder}/{job.__name__}")
     else:
         result.show(shown_rows, truncate=60)
 

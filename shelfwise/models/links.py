@@ -11,6 +11,7 @@ from shelfwise.sources.catalog import Catalog
 
 # Added to the number of trials, so that a sort of circle that was rarely seen is not trusted on a lucky hit.
 PRIOR_TRIALS = 20
+LEADING_MEMBERS = 6
 
 _CIRCLE = ["kind", "circle_id"]
 
@@ -26,17 +27,18 @@ def propose_links(catalog: Catalog, links: DataFrame, products: DataFrame, k: in
     links = materialize(links)
     listings = links.groupBy(F.col("dst").alias("suggested_id")).agg(F.count("*").alias("listings"))
     order = [F.desc_nulls_last("listings"), "suggested_id"]
-    circles = _circles(catalog, links)
+    circles = materialize(_circles(catalog, links).distinct())
     members = circles.drop("product_id").join(splittable(listings), "suggested_id", "left")
     sizes = circles.groupBy(*_CIRCLE).agg(F.floor(F.log2(F.count("*"))).alias("size_class"))
-    heads = materialize(top_per_group(members, _CIRCLE, order, k + 1).drop("place").join(sizes, _CIRCLE))
+    heads = materialize(top_per_group(members, _CIRCLE, order, max(k + 1, LEADING_MEMBERS)).join(sizes, _CIRCLE))
     candidates = (
         circles.drop("suggested_id").distinct().join(heads, _CIRCLE).where(F.col("product_id") != F.col("suggested_id"))
     )
 
     listed = links.toDF("product_id", "suggested_id")
     rates = (
-        candidates.join(splittable(listed.select("product_id").distinct()), "product_id", "left_semi")
+        candidates.where(F.col("place") <= LEADING_MEMBERS)
+        .join(splittable(listed.select("product_id").distinct()), "product_id", "left_semi")
         .join(listed.withColumn("hit", F.lit(1)), ["product_id", "suggested_id"], "left")
         .groupBy("kind", "size_class")
         .agg((F.count("hit") / (F.count("*") + PRIOR_TRIALS)).alias("rate"))
@@ -58,10 +60,11 @@ def _circles(catalog: Catalog, links: DataFrame) -> DataFrame:
     def rows(table: DataFrame, circle: Column, owner: str, member: str) -> DataFrame:
         return table.select(circle.alias("circle_id"), F.col(owner).alias("product_id"), F.col(member).alias("suggested_id"))
 
+    categorised = catalog.product_category.join(catalog.product, "product_id", "left_semi")
     kinds = {
         "listed_by": rows(links, F.col("dst"), "dst", "src"),
         "listed_beside": rows(links, F.col("src"), "dst", "dst"),
-        "category": rows(catalog.product_category, F.col("category_id"), "product_id", "product_id"),
+        "category": rows(categorised, F.col("category_id"), "product_id", "product_id"),
         "catalogue": rows(catalog.product, F.lit(0), "product_id", "product_id"),
     }
     return labelled_union("kind", kinds)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.measures import by_a_person
+from shelfwise.functions.measures import RANKING_DECIMALS, by_a_person
 from shelfwise.operators.network import similar_links
 from shelfwise.operators.numbering import list_heads, number_lists
 from shelfwise.operators.ranking import top_per_group
@@ -50,11 +50,8 @@ def recommend_products(catalog: Catalog, as_of: date, k: int = 10) -> DataFrame:
 
 def _candidate_lists(catalog: Catalog, history: DataFrame) -> DataFrame:
     momentum = history.groupBy("product_id").agg(F.sum("recency").alias("momentum"))
-    offered = (
-        catalog.product.where("active")
-        .join(momentum, "product_id", "left")
-        .select("product_id", F.sqrt(F.coalesce("momentum", F.lit(0.0)) + 1).alias("appeal"))
-    )
+    appeal = F.round(F.sqrt(F.coalesce("momentum", F.lit(0.0)) + 1), RANKING_DECIMALS).alias("appeal")
+    offered = catalog.product.where("active").join(momentum, "product_id", "left").select("product_id", appeal)
     linked = similar_links(catalog).toDF("source_id", "product_id").join(splittable(offered), "product_id")
     return number_lists(_both_kinds(linked, offered), _LIST, [F.desc("appeal"), "product_id"])
 

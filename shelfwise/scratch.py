@@ -58,7 +58,7 @@ def save(df: DataFrame, **measures: Column) -> Saved:
     observation = Observation()
     if measures:
         df = df.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    df.write.parquet(folder.name)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.name)
     return Saved(spark.read.schema(df.schema).parquet(folder.name), observation.get if measures else {}, folder)
 
 

@@ -8,6 +8,7 @@ CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "nullValue": "",
     "emptyValue": "",

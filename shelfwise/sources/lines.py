@@ -17,6 +17,7 @@ from shelfwise.sources.files import SharedPath
 # Where a path carries its delivery's number: in a folder of pieces, or as the last digits of the file's stem.
 _FOLDER_NUMBER = r"^(.*/file_no=(-?[0-9]{1,19}))/"
 _FILE_NUMBER = r"/[^/.]*?(?<![0-9])([0-9]{1,18})[^/.0-9]*(?:\.[^/]*)?$"
+_URI_ESCAPE = r"%[0-9A-Fa-f]{2}"
 
 
 def read_dump_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -55,7 +56,7 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 def number_in_name(allow_pieces: bool = True) -> Column:
     """The delivery number that a ``path`` column carries. A path without one fails the job."""
     in_folder = F.regexp_extract("path", _FOLDER_NUMBER, 2).try_cast("long")
-    in_file = F.regexp_extract("path", _FILE_NUMBER, 1).try_cast("long")
+    in_file = F.regexp_extract(F.regexp_replace("path", _URI_ESCAPE, "_"), _FILE_NUMBER, 1).try_cast("long")
     number = F.coalesce(in_folder, in_file) if allow_pieces else F.when(in_folder.isNull(), in_file)
     return F.coalesce(number, F.raise_error(F.concat(F.lit("Expected a numbered delivery, but found "), "path")))
 
@@ -95,7 +96,7 @@ def _numbered_apart(paths: list[str]) -> bool:
     for path in paths:
         if folder := re.search(_FOLDER_NUMBER, path):
             deliveries[folder[1]] = int(folder[2])
-        elif file := re.search(_FILE_NUMBER, path):
+        elif file := re.search(_FILE_NUMBER, re.sub(_URI_ESCAPE, "_", path)):
             deliveries[path] = int(file[1])
         else:
             return False

@@ -20,9 +20,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Data folders by kind: a supplied sample, rows built to be awkward, and tables without any rows."""
+    """Data folders by kind: two supplied samples, rows built to be awkward, and tables without any rows."""
     return {
         "sample": sample_folder("sf0.01"),
+        "large": sample_folder("sf0.1"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

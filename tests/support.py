@@ -2,8 +2,10 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwise.schemas import TABLES
+from shelfwise.sources.store import Store
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_before_commit(after_commits: int = 0) -> Iterator[None]:
+    """Let jobs write their folders, but stop them when they come to publish."""
+    commit, allowed = Store.commit, iter(range(after_commits))
+
+    def commit_or_stop(store: Store, **progress: object) -> None:
+        if next(allowed, None) is None:
+            raise Stopped
+        commit(store, **progress)
+
+    with patch.object(Store, "commit", commit_or_stop):
+        yield
 
 
 def sample_folder(scale: str) -> str:
@@ -29,10 +50,11 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write a data folder with the given rows. The other tables are empty."""
+    """Write a data folder with the given rows. Other tables that it lacks are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        if name in tables or not (folder / f"{name}.parquet").exists():
+            pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
