@@ -58,7 +58,7 @@ def _circles(catalog: Catalog, links: DataFrame) -> DataFrame:
     """Rows that say: ``product_id`` has this circle, and ``suggested_id`` is in it."""
 
     def rows(table: DataFrame, circle: Column, owner: str, member: str) -> DataFrame:
-        return table.select(circle.alias("circle_id"), F.col(owner).alias("product_id"), F.col(member).alias("suggested_id"))
+        return table.select(circle, owner, member).toDF("circle_id", "product_id", "suggested_id")
 
     categorised = catalog.product_category.join(catalog.product, "product_id", "left_semi")
     kinds = {

@@ -59,8 +59,9 @@ def _candidate_lists(catalog: Catalog, history: DataFrame) -> DataFrame:
 def _requests(history: DataFrame, k: int) -> DataFrame:
     """Which lists each person draws on, how deep, and with what weight."""
     people = history.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
+    weight = (LINK_WEIGHT * (1 + F.col("recency"))).alias("weight")
     linked = history.join(splittable(people), "customer_id").select(
-        "customer_id", "depth", F.col("product_id").alias("source_id"), (LINK_WEIGHT * (1 + F.col("recency"))).alias("weight")
+        "customer_id", "depth", F.col("product_id").alias("source_id"), weight
     )
     return _both_kinds(linked, people.withColumn("weight", F.lit(1.0)))
 

@@ -45,7 +45,9 @@ def active_reviewers(catalog: Catalog, months: int = 12, precision: int = HLL_PR
     )
 
 
-def group_quantiles(catalog: Catalog, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000) -> DataFrame:
+def group_quantiles(
+    catalog: Catalog, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
+) -> DataFrame:
     """Percentiles of sales rank, votes and helpful ratio in each group, off by at most ``1 / accuracy`` in rank."""
     fractions = [percent / 100 for percent in percents]
 

@@ -5,17 +5,21 @@ before they are shuffled and a hub's edges are split across tasks, so no task ha
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.skew import splittable
-from shelfwise.operators.tables import union_all
 from shelfwise.scratch import Saved, materialize, save
 
 # How many iterations are chained into one query, sharing one shuffle of the edges, before the state is written down.
 STRIDE = 5
 
+# After how many strides a search counts as deep, and the most two-arc paths that it may then turn into shortcuts.
+DEEP_STRIDES = 5
+MAX_SHORTCUTS = 50_000_000
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as it is and reversed."""
@@ -83,8 +87,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
         smallest=F.min("node"),
     )
     scores = degrees.rows.select("node", F.lit(1.0).alias("score"))
-    count = degrees.measures["count"]
-    if not count:
+    size = degrees.measures["count"]
+    if not size:
         return scores
     pool = F.lit(degrees.measures["smallest"] - 1).cast("long")
 
@@ -94,10 +98,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
         .union(degrees.rows.select(pool, "node", F.lit(1.0)))
     )
     pooled = weighted.join(degrees.rows.where(is_dead_end).toDF("dst", "degree"), "dst", "left_semi")
-    arcs = weighted.union(pooled.select("src", pool, F.col("weight") / count))
+    arcs = weighted.union(pooled.select("src", pool, F.col("weight") / size))
     arcs = materialize(arcs.withColumn("bonus", F.when(F.col("src") == pool, 1 - damping).otherwise(0.0)))
     inflow = F.sum(F.col("weight") * (damping * F.col("score") + F.col("bonus"))).alias("score")
-    scores = scores.union(nodes.sparkSession.range(1).select(pool, F.lit(degrees.measures["dead_ends"] / count)))
+    scores = scores.union(nodes.sparkSession.range(1).select(pool, F.lit(degrees.measures["dead_ends"] / size)))
     scores = _iterate(scores, lambda earlier: _send(earlier, arcs).groupBy("node").agg(inflow), iterations)
     return scores.where(F.col("node") != pool)
 
@@ -105,24 +109,30 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
 def hops_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
     """The nodes that can reach one of the ``goals``, with the fewest ``hops`` and the smallest ``next`` node to take.
 
-    This is a breadth-first search against the edges. Each stride spreads out from the newest frontier only.
+    This is a breadth-first search against the edges, in which each stride spreads out from the newest frontier only.
+    A search that gets deep is in a long, thin part of the graph, and doubles the span of its arcs while that is cheap.
     """
     is_step = (F.col("src") != F.col("dst")).cast("int").alias("step")
     backwards = materialize(_with_loops(edges).select(F.col("dst").alias("src"), F.col("src").alias("dst"), is_step))
-    reached, depth = [goals.select("node", F.lit(0).alias("hops"))], 0
-    while True:
-        nearby = reached[-1].where(F.col("hops") == depth)
+    reached, depth = goals.select("node", F.lit(0).alias("hops")), 0
+    arcs, span, may_widen = backwards, 1, True
+    for stride in count(1):
+        nearby = reached.where(F.col("hops") == depth)
         for _ in range(STRIDE):
-            nearby = _send(nearby, backwards).groupBy("node").agg(F.min(F.col("hops") + F.col("step")).alias("hops"))
-        new = save(nearby.join(union_all(reached), "node", "left_anti"), farthest=F.max("hops"))
-        reached.append(new.rows)
-        depth += STRIDE
+            nearby = _send(nearby, arcs).groupBy("node").agg(F.min(F.col("hops") + F.col("step")).alias("hops"))
+        new = save(nearby.join(reached, "node", "left_anti"), farthest=F.max("hops"))
+        reached, depth = reached.unionByName(new.rows), depth + STRIDE * span
         if new.measures["farthest"] != depth:
             break
-        if len(reached) > 2 * STRIDE:
-            reached = [materialize(union_all(reached))]
-
-    offers = _send(union_all(reached).withColumn("next", F.col("node")), backwards.where("step = 1"))
+        if stride % DEEP_STRIDES == 0:
+            reached = materialize(reached)
+        if stride >= DEEP_STRIDES and may_widen:
+            wider = _twice_as_far(arcs.join(reached.toDF("dst", "hops"), "dst", "left_anti"))
+            may_widen = wider is not None
+            if may_widen:
+                arcs, span = wider, 2 * span
+
+    offers = _send(reached.withColumn("next", F.col("node")), backwards.where("step = 1"))
     ways = offers.select("node", (F.col("hops") + 1).alias("hops"), "next").unionByName(
         goals.select("node", F.lit(0).alias("hops")), allowMissingColumns=True
     )
@@ -215,6 +225,17 @@ def _with_loops(edges: DataFrame) -> DataFrame:
     return proper.select("src", F.explode(F.array("src", "dst")).alias("dst")).distinct()
 
 
+def _twice_as_far(arcs: DataFrame) -> DataFrame | None:
+    """Arcs for all paths of two arcs, loops included, with their least total ``step``; None if those are too many."""
+    ends = arcs.select("src", F.lit(True).alias("leaves")).union(arcs.select("dst", F.lit(False)))
+    through = ends.groupBy("src").agg((F.count_if("leaves") * F.count_if(~F.col("leaves"))).alias("paths"))
+    if (through.agg(F.sum("paths")).first()[0] or 0) > MAX_SHORTCUTS:
+        return None
+    first = arcs.select(F.col("src").alias("origin"), F.col("dst").alias("src"), F.col("step").alias("first_step"))
+    paths = first.join(arcs, "src").groupBy(F.col("origin").alias("src"), "dst")
+    return materialize(paths.agg(F.min(F.col("first_step") + F.col("step")).alias("step")))
+
+
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
     written = None
     for iteration in range(1, iterations + 1):

@@ -38,9 +38,7 @@ def locate_similar(candidates: DataFrame, crawled: DataFrame, stored: DataFrame)
     """The links whose target exists, with its ``similar_id`` and where it was ``found_in``; the crawl comes first."""
 
     def as_targets(products: DataFrame, origin: str) -> DataFrame:
-        return products.select(
-            F.col("asin").alias("similar_asin"), F.col("product_id").alias("similar_id"), F.lit(origin).alias("found_in")
-        )
+        return products.select("asin", "product_id", F.lit(origin)).toDF("similar_asin", "similar_id", "found_in")
 
     in_dump = as_targets(crawled, "dump")
     elsewhere = candidates.join(in_dump, "similar_asin", "left_anti")
@@ -104,7 +102,8 @@ def review_changes(review: DataFrame, crawled: DataFrame) -> DataFrame:
 def apply_review_changes(review: DataFrame, changes: DataFrame) -> DataFrame:
     """The review table after ``review_changes``. Inserted reviews get ids above all stored ones."""
     updated = changes.where(F.col("outcome") == "updated").withColumnRenamed("stored_review_id", "review_id")
-    inserted = assign_ids(changes.where(F.col("outcome") == "inserted"), _REVIEW_KEY, "review_id", next_review_id(review))
+    new = changes.where(F.col("outcome") == "inserted")
+    inserted = assign_ids(new, _REVIEW_KEY, "review_id", next_review_id(review))
     return upsert(review, updated, "review_id").unionByName(inserted.select(*REVIEW.names))
 
 

@@ -60,8 +60,8 @@ def link_evidence(catalog: Catalog) -> DataFrame:
 def graph_stats(catalog: Catalog) -> DataFrame:
     """Every product's degrees, neighbours, triangles and local clustering coefficient."""
     pairs = materialize(_undirected(similar_links(catalog)))
-    ends = pairs.select(F.col("src").alias("node"), "forward", "backward").union(pairs.select("dst", "backward", "forward"))
-    degrees = ends.groupBy("node").agg(
+    ends = pairs.select("src", "forward", "backward").union(pairs.select("dst", "backward", "forward"))
+    degrees = ends.groupBy(F.col("src").alias("node")).agg(
         F.sum("forward").alias("out_degree"), F.sum("backward").alias("in_degree"), F.count("*").alias("degree")
     )
     degree = F.col("degree")
@@ -107,9 +107,9 @@ def components(catalog: Catalog) -> DataFrame:
 
 def communities(catalog: Catalog, iterations: int = 10) -> DataFrame:
     """Every product's community by label propagation, and the community's size."""
-    labels = graph.propagate_labels(_nodes(catalog), similar_links(catalog), iterations).toDF("product_id", "community_id")
-    sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return labels.join(splittable(sizes), "community_id").select("product_id", "community_id", "community_size")
+    labels = graph.propagate_labels(_nodes(catalog), similar_links(catalog), iterations)
+    sized = labels.join(splittable(labels.groupBy("label").count()), "label")
+    return sized.select("node", "label", "count").toDF("product_id", "community_id", "community_size")
 
 
 def pagerank(catalog: Catalog, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -150,7 +150,8 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _count_paths(first_hops: DataFrame, second_hops: DataFrame) -> DataFrame:
-    return first_hops.join(second_hops, "via").groupBy("product_id", "suggested_id").agg(F.count("*").alias("path_count"))
+    paths = first_hops.join(second_hops, "via")
+    return paths.groupBy("product_id", "suggested_id").agg(F.count("*").alias("path_count"))
 
 
 def _paths_around_hubs(first_hops: DataFrame, second_hops: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
@@ -171,5 +172,6 @@ def _paths_around_hubs(first_hops: DataFrame, second_hops: DataFrame, hubs: Data
         .agg(F.sum("path_count").alias("other_paths"))
         .join(spared, "product_id", "left")
         .join(second_hops.withColumn("hub_path", F.lit(1)), ["via", "suggested_id"], "left")
-        .select("product_id", "suggested_id", (F.col("other_paths") + F.coalesce("hub_path", F.lit(0))).alias("path_count"))
+        .withColumn("path_count", F.col("other_paths") + F.coalesce("hub_path", F.lit(0)))
+        .select("product_id", "suggested_id", "path_count")
     )

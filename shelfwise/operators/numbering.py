@@ -27,6 +27,7 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column | str], name: str = "id"
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     first_ids = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    # As JSON, the list reaches Spark in one call however long it is, and is folded into a constant there.
     first_id = F.from_json(F.lit(json.dumps(list(first_ids))), "array<bigint>")[F.col("_range")]
     return ranges.select((first_id + F.col("_offset")).alias(name), *df.columns)
 

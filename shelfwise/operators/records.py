@@ -149,7 +149,8 @@ def judge_records(records: DataFrame, scope: Sequence[str] = (), taken: DataFram
     judged, repeats = records, {"repeated_id": "product_id", "repeated_asin": "asin"}
     for reason, key in repeats.items():
         repeated = claims.groupBy(*scope, key).agg(uses.alias("uses"), holder.alias("holder")).where("uses > 1")
-        judged = judged.join(splittable(repeated), [*scope, key], "left").select(*judged.columns, is_repeat.alias(reason))
+        joined = judged.join(splittable(repeated), [*scope, key], "left")
+        judged = joined.select(*judged.columns, is_repeat.alias(reason))
     reasons = F.when(is_well_formed(), labels_where({name: F.col(name) for name in repeats})).otherwise(F.col("faults"))
     return judged.select(*records.columns, reasons.alias("reasons"))
 

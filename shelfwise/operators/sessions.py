@@ -12,8 +12,11 @@ def review_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Events are first grouped into slots as long as the gap, which no session boundary can cut. The window that finds
     the boundaries then sees a customer's slots, bounded by the calendar, and not their events.
     """
-    slotted = events.select("customer_id", "product_id", "posted_at", F.window("posted_at", f"{gap_minutes} minutes").start.alias("slot"))
-    slots = slotted.groupBy("customer_id", "slot").agg(F.min("posted_at").alias("first"), F.max("posted_at").alias("last"))
+    slot = F.window("posted_at", f"{gap_minutes} minutes").start.alias("slot")
+    slotted = events.select("customer_id", "product_id", "posted_at", slot)
+    slots = slotted.groupBy("customer_id", "slot").agg(
+        F.min("posted_at").alias("first"), F.max("posted_at").alias("last")
+    )
     in_time = Window.partitionBy("customer_id").orderBy("slot")
     after_a_gap = F.col("first") > F.lag("last").over(in_time) + F.make_dt_interval(mins=F.lit(gap_minutes))
     sessions = slots.withColumn("opens", after_a_gap).select(

@@ -37,7 +37,8 @@ def parse_csv_lines(
     values, well_typed = {}, {}
     for index, (field, field_text) in enumerate(zip(schema, map(F.col, texts))):
         value = syntax.field_value(field_text, field.dataType)
-        values[field.name] = F.when(width > index, value).otherwise(F.lit(defaults.get(field.name)).cast(field.dataType))
+        default = F.lit(defaults.get(field.name)).cast(field.dataType)
+        values[field.name] = F.when(width > index, value).otherwise(default)
         well_typed[f"bad_{field.name}"] = field_text.isNull() | F.col(field.name).isNotNull()
 
     reason = F.when(~syntax.is_whole_line(fields, text), "bad_quoting").when(F.size(fields) != width, "field_count")

@@ -90,7 +90,9 @@ def run_reports_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def dump_to_reports(spark: SparkSession, source: str, asin: str = FEATURED_ASIN, out_dir: str | None = None) -> DataFrame:
+def dump_to_reports(
+    spark: SparkSession, source: str, asin: str = FEATURED_ASIN, out_dir: str | None = None
+) -> DataFrame:
     """Load dump files into ``out_dir/catalog``, export the seven reports beside it, and return every row's headline."""
     out_dir = out_dir or new_folder(spark)
     load_catalog(spark, source, f"{out_dir}/catalog")

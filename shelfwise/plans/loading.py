@@ -16,6 +16,7 @@ from shelfwise.operators.ranking import last_per_key
 from shelfwise.operators.records import parse_lines
 from shelfwise.operators.tables import labelled_union, row_counts, union_all
 from shelfwise.schemas import CATALOG_TABLES
+from shelfwise.scratch import short_lived
 from shelfwise.sources.catalog import Catalog, laid_out, open_target
 from shelfwise.sources.lines import read_dump_lines
 from shelfwise.sources.store import Store
@@ -25,6 +26,7 @@ class BrokenConstraints(Exception):
     """The tables of a load break the catalogue's constraints, and were not published."""
 
 
+@short_lived()
 def load_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load a crawl into the six tables, setting bad input aside, and return the row counts of what was written.
 
@@ -41,6 +43,7 @@ def load_catalog(spark: SparkSession, source: str, target: str | None = None) ->
     return row_counts("table_name", {name: store.read(name) for name in [*CATALOG_TABLES, "rejected_record"]})
 
 
+@short_lived()
 def load_catalog_strict(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load each file whole or not at all, and return one verdict per file.
 
@@ -54,11 +57,10 @@ def load_catalog_strict(spark: SparkSession, source: str, target: str | None = N
     store.write(replace={"refusal": labelled_union("finding", findings)})
     accepted = dump.excluding(store.read("refusal").select("file_no").distinct())
     store.write(replace=laid_out(accepted.tables(), dump.scope), partition_by=dump.scope)
-    store.commit(batched_load=None)
 
     counted = {"line_count": lines, "product_count": store.read("product"), "review_count": store.read("review")}
     tallies = labelled_union("finding", {name: rows.select("file_no") for name, rows in counted.items()})
-    return (
+    verdicts = (
         tallies.unionByName(store.read("refusal").select(*tallies.columns))
         .groupBy("file_no")
         .agg(
@@ -67,8 +69,12 @@ def load_catalog_strict(spark: SparkSession, source: str, target: str | None = N
             *(F.count_if(F.col("finding") == name).alias(name) for name in ("product_count", "review_count")),
         )
     )
+    store.write(replace={"file_verdict": verdicts})
+    store.commit(batched_load=None)
+    return store.read("file_verdict")
 
 
+@short_lived()
 def load_catalog_in_batches(
     spark: SparkSession, source: str, target: str, batches: int = 8, stop_after: int | None = None
 ) -> bool:
@@ -107,7 +113,8 @@ def resume_catalog_load(spark: SparkSession, source: str, target: str, batches:
     products = store.read("product").select("product_id", "asin")
     counts = {"review": "review_count", "product_category": "category_count", "product_similar": "similar_count"}
     for table, name in counts.items():
-        products = products.join(store.read(table).groupBy("product_id").agg(F.count("*").alias(name)), "product_id", "left")
+        counted = store.read(table).groupBy("product_id").agg(F.count("*").alias(name))
+        products = products.join(counted, "product_id", "left")
     return products.fillna(0, list(counts.values()))
 
 
@@ -160,6 +167,7 @@ def _from_line(cut: list[int] | None, without_cut: bool) -> Column:
     return (F.col("file_no") > file_no) | ((F.col("file_no") == file_no) & (F.col("line_no") >= line_no))
 
 
+@short_lived()
 def _load_batch(store: Store, lines: DataFrame, batch_no: int) -> None:
     taken, first_review_id = None, 1
     if batch_no:
@@ -167,21 +175,19 @@ def _load_batch(store: Store, lines: DataFrame, batch_no: int) -> None:
         taken = union_all(rows.select("product_id", "asin") for rows in earlier)
         first_review_id = next_review_id(store.read("review"))
     dump = Dump.of(parse_lines(lines), taken=taken)
-    categories = dump.categories()
-    tables = quarantine(dump) | laid_out(
-        {
-            "product": dump.products(),
-            "review": dump.reviews(first_review_id),
-            "category": insert_if_absent(store.read("category"), categories, ["category_id"]) if batch_no else categories,
-            "product_category": dump.product_categories(),
-            "similar_candidate": dump.similar_candidates(),
-            "parent_candidate": dump.last_parents().withColumn("batch_no", F.lit(batch_no)),
-        }
-    )
+    tables = {
+        "product": dump.products(),
+        "review": dump.reviews(first_review_id),
+        "category": dump.categories(),
+        "product_category": dump.product_categories(),
+        "similar_candidate": dump.similar_candidates(),
+        "parent_candidate": dump.last_parents().withColumn("batch_no", F.lit(batch_no)),
+    }
     if batch_no:
-        store.write(append=tables)
+        tables["category"] = insert_if_absent(store.read("category"), tables["category"], ["category_id"])
+        store.write(append=laid_out(tables) | quarantine(dump))
     else:
-        store.write(replace=tables)
+        store.write(replace=laid_out(tables) | quarantine(dump))
 
 
 def _settle_links(store: Store) -> None:

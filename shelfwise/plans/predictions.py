@@ -57,7 +57,8 @@ def fill_missing_similar(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     catalog = read_catalog(spark, data_dir)
     known = similar_links(catalog)
     listing = known.select(F.col("src").alias("product_id")).distinct()
-    return links.propose_links(catalog, known, catalog.product.where("active").join(listing, "product_id", "left_anti"), k)
+    without_list = catalog.product.where("active").join(listing, "product_id", "left_anti")
+    return links.propose_links(catalog, known, without_list, k)
 
 
 def fit_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:

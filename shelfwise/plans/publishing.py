@@ -25,7 +25,9 @@ def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_catalog(spark, data_dir).tables())
 
 
-def store_catalog(spark: SparkSession, data_dir: str, database: str | None = None, location: str | None = None) -> DataFrame:
+def store_catalog(
+    spark: SparkSession, data_dir: str, database: str | None = None, location: str | None = None
+) -> DataFrame:
     """Publish the six tables and the statistics view as a database, and return the profile of what it holds.
 
     The profile equals that of ``profile_catalog`` if the copy is whole. Without a name, this is a trial run into a
@@ -46,7 +48,9 @@ def query_catalog(spark: SparkSession, data_dir: str, sql: str, asin: str | None
     return spark.sql(sql, args={"asin": asin})
 
 
-def export_table_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "product") -> DataFrame:
+def export_table_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "product"
+) -> DataFrame:
     """Export a whole table as standard CSV into ``out_dir/<table>``, and return what reading the files back gives."""
     rows, path = read_table(spark, data_dir, table), f"{out_dir or new_folder(spark)}/{table}"
     exports.write_report_csv(rows, path)

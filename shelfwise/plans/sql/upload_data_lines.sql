@@ -13,9 +13,11 @@ WITH lines AS (
     WHERE line_no > 1 AND text <> ''
 ), typed AS (
     SELECT *,
-           try_cast(regexp_extract(fields[1], '^[\s\x0b\x85\pZ]*([+-]?[0-9]+)[\s\x0b\x85\pZ]*$', 1) AS BIGINT) AS product_id,
+           try_cast(regexp_extract(fields[1], '^[\s\x0b\x85\pZ]*([+-]?[0-9]+)[\s\x0b\x85\pZ]*$', 1) AS BIGINT)
+               AS product_id,
            fields[2] AS asin, fields[3] AS title, fields[4] AS product_group,
-           try_cast(regexp_extract(fields[5], '^[\s\x0b\x85\pZ]*([+-]?[0-9]+)[\s\x0b\x85\pZ]*$', 1) AS INTEGER) AS sales_rank,
+           try_cast(regexp_extract(fields[5], '^[\s\x0b\x85\pZ]*([+-]?[0-9]+)[\s\x0b\x85\pZ]*$', 1) AS INTEGER)
+               AS sales_rank,
            CASE WHEN NOT has_active OR lower(fields[6]) = 'true' THEN true
                 WHEN lower(fields[6]) = 'false' THEN false END AS active
     FROM split

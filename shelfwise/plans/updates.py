@@ -15,11 +15,12 @@ from shelfwise.operators.tables import row_counts, union_all
 from shelfwise.plans.extraction import read_dump
 from shelfwise.plans.loading import quarantine
 from shelfwise.schemas import CATALOG_TABLES
-from shelfwise.scratch import materialize
+from shelfwise.scratch import materialize, short_lived
 from shelfwise.sources.catalog import copy_missing, laid_out, open_target, working_catalog
 from shelfwise.sources.lines import read_upload_lines
 
 
+@short_lived()
 def merge_dump_into_catalog(
     spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None
 ) -> DataFrame:
@@ -48,6 +49,7 @@ def merge_dump_into_catalog(
     return before.join(after, "table_name").select("table_name", "rows_before", inserted, "rows_after")
 
 
+@short_lived()
 def insert_absent_categories(
     spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None
 ) -> DataFrame:
@@ -62,7 +64,10 @@ def insert_absent_categories(
     return store.read("category").join(earlier, "category_id", "left").fillna({"inserted": True})
 
 
-def upsert_products(spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None) -> DataFrame:
+@short_lived()
+def upsert_products(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None
+) -> DataFrame:
     """Apply each product's last uploaded row, and return the product table with every row's ``outcome``.
 
     Invalid lines go to ``rejected_line``, and rows that would give an ASIN to a second product to ``refused_product``.
@@ -85,6 +90,7 @@ def upsert_products(spark: SparkSession, data_dir: str, target: str | None = Non
     return store.read("product").join(outcomes, "product_id", "left").fillna({"outcome": "unchanged"})
 
 
+@short_lived()
 def merge_recrawled_reviews(
     spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None
 ) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 from shelfwise.operators import lookups, uploads
 from shelfwise.operators.tables import labelled_union
 from shelfwise.schemas import PRODUCT
+from shelfwise.scratch import short_lived
 from shelfwise.sources.catalog import laid_out, open_target, read_table
 from shelfwise.sources.lines import read_upload_lines
 from shelfwise.sources.store import Store
 
 
+@short_lived()
 def load_csv(spark: SparkSession, source: str, target: str | None = None, schema: str | None = None) -> DataFrame:
     """Load CSV files into ``accepted_row`` and ``rejected_line``, and return what became of every data line.
 
@@ -26,7 +28,8 @@ def load_csv(spark: SparkSession, source: str, target: str | None = None, schema
     columns = StructType.fromDDL(schema) if schema else PRODUCT
     parsed = uploads.parse_csv_lines(lines, columns) if schema else uploads.parse_uploads(lines)
     store = open_target(spark, target)
-    store.write(replace={"accepted_row": uploads.accepted_rows(parsed), "rejected_line": uploads.rejected_lines(parsed)})
+    tables = {"accepted_row": uploads.accepted_rows(parsed), "rejected_line": uploads.rejected_lines(parsed)}
+    store.write(replace=tables)
     store.commit()
     return (
         store.read("accepted_row")
@@ -35,6 +38,7 @@ def load_csv(spark: SparkSession, source: str, target: str | None = None, schema
     )
 
 
+@short_lived()
 def upload_products(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Write each product's last uploaded row as the ``product`` table of ``target``, and return that table.
 
@@ -78,6 +82,7 @@ def lookup_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "title", "product_id", "asin", "product_group", "sales_rank")
 
 
+@short_lived()
 def product_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write and return ``product_history``: each version of each product, with the files between which it held."""
     rows = uploads.accepted_rows(uploads.parse_uploads(read_upload_lines(spark, source)))

@@ -1,7 +1,7 @@
 """Intermediate results as Parquet tables in the cluster's shared checkpoint folder.
 
 A written table survives the loss of any executor and ends the lineage. Its size is also known to the planner, which
-therefore broadcasts it only when it really is small. The tables live until the application exits.
+therefore broadcasts it only when it really is small. The tables go when the application exits, at the latest.
 """
 
 import tempfile
@@ -69,7 +69,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived() -> Iterator[None]:
-    """Remove what this thread saves inside the block when it ends, so that a long-running job does not fill up."""
+    """Remove what this thread saves inside a block or function when it ends. For jobs that write their results."""
     folders: list[OwnFolder] = []
     token = _short_lived_folders.set(folders)
     try:

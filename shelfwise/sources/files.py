@@ -17,6 +17,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._path)
+
     def last_match(self) -> "SharedPath | None":
         """Read the name as a glob and return the match that sorts last."""
         matches = self._system.globStatus(self._path)

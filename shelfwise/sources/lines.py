@@ -85,7 +85,7 @@ def number_lines(landed: DataFrame, file_no: Column) -> DataFrame:
 
 
 def _table_or_files(spark: SparkSession, source: str, table: str) -> DataFrame:
-    if SharedPath(spark, table_path(source, table)).exists():
+    if SharedPath(spark, source).is_folder() and SharedPath(spark, table_path(source, table)).exists():
         return read_table(spark, source, table)
     return read_lines(spark, source)
 

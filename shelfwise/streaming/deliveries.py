@@ -53,7 +53,8 @@ def stream_top_sellers(
         store.write(append={"uploaded_product": latest, "rejected_upload": uploads.rejected_lines(parsed)})
         overrides = uploads.latest_products(store.read("uploaded_product").drop("title", "active"))
         current = upsert(read_table(spark, data_dir, "product").drop("title", "active"), overrides, "product_id")
-        board = top_per_group(current.dropna(subset="sales_rank"), ["product_group"], ["sales_rank", "asin", "product_id"], k)
+        ranked = current.dropna(subset="sales_rank")
+        board = top_per_group(ranked, ["product_group"], ["sales_rank", "asin", "product_id"], k)
         store.write(replace={"top_sellers": board.select("product_group", "place", "product_id", "asin", "sales_rank")})
 
     tables = {"uploaded_product": uploads.latest_products, "rejected_upload": keep_all}
@@ -61,12 +62,18 @@ def stream_top_sellers(
 
 
 def _run_on_lines(
-    spark: SparkSession, inbox: str, target: str | None, name: str, write_lines: WriteBatch, appended: dict[str, Fold], pace: Pace
+    spark: SparkSession,
+    inbox: str,
+    target: str | None,
+    name: str,
+    write_lines: WriteBatch,
+    appended: dict[str, Fold],
+    pace: Pace,
 ) -> Store:
     file_no = number_in_name(allow_pieces=pace.files_per_batch is None)
 
     def write_batch(store: Store, landed: DataFrame, batch_id: int) -> None:
         write_lines(store, number_lines(landed, file_no), batch_id)
 
-    root = open_target(spark, target).root
-    return run_stream(scan_text(pace.reader(spark), inbox), root, name, write_batch, appended, pace, on_read=count_lines)
+    text, root = scan_text(pace.reader(spark), inbox), open_target(spark, target).root
+    return run_stream(text, root, name, write_batch, appended, pace, on_read=count_lines)

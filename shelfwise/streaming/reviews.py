@@ -22,10 +22,14 @@ from shelfwise.sources.files import SharedPath
 from shelfwise.sources.store import Store
 from shelfwise.streaming.runner import Pace, keep_all, run_stream
 
+COPY_LANES = 256
+
 _REVIEW_VALUES = [name for name in REVIEW.names if name != "review_id"]
 
 
-def stream_review_ingest(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_review_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append each valid event of a known product to ``review``, quarantine the others, and return all outcomes.
 
     New reviews get unused ids, and ``loaded_event`` says which event became which. ``target`` may be the catalogue.
@@ -36,11 +40,12 @@ def stream_review_ingest(spark: SparkSession, data_dir: str, target: str | None
 
     def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
         known = read_table(spark, data_dir, "product").select("product_id", F.lit(True).alias("known"))
-        outcome = F.when(~satisfies(feed_rules()), "invalid").when(F.col("known"), "loaded").otherwise("unknown_product")
+        rules = feed_rules()
+        outcome = F.when(~satisfies(rules), "invalid").when(F.col("known"), "loaded").otherwise("unknown_product")
         judged = (
             events.join(known, "product_id", "left")
             .withColumn("review_date", F.to_date("posted_at"))
-            .select("event_id", outcome.alias("outcome"), *_REVIEW_VALUES, violations(feed_rules()).alias("violations"))
+            .select("event_id", outcome.alias("outcome"), *_REVIEW_VALUES, violations(rules).alias("violations"))
         )
         first_id = next_review_id(store.read("review")) if "review" in store else 1
         loaded = assign_ids(judged.where(F.col("outcome") == "loaded"), ["event_id"], "review_id", first_id)
@@ -57,7 +62,9 @@ def stream_review_ingest(spark: SparkSession, data_dir: str, target: str | None
     return loaded.select(*columns).unionByName(store.read("rejected_event").select(*columns))
 
 
-def stream_review_stats(spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_review_stats(
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep every product's mean rating and review count current, starting from the stored reviews.
 
     ``review_totals`` holds sums, first those of the stored table and then those of each batch. A batch thus costs
@@ -187,7 +194,10 @@ def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 def _once(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["event_id"])
+    """Drop redelivered copies. They are first thinned out in lanes, so that a flood of one event is not one task's."""
+    lane = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.file_block_start"), F.lit(COPY_LANES))
+    thinned = events.withColumn("lane", lane).dropDuplicates(["event_id", "lane"])
+    return thinned.drop("lane").dropDuplicates(["event_id"])
 
 
 def _valid_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -99,7 +99,8 @@ def _dump_file(rng: Random, damage: float) -> list[str]:
         return f"{sound_or('   ', 'before[7]', '')}{''.join(segments)}"
 
     def review() -> str:
-        day = sound_or(f"2023-{rng.randint(11, 12)}-{rng.choice([1, 30])}", "2023-2-30", "0000-1-1", "23-1-1", "0999-01-02")
+        day = f"2023-{rng.randint(11, 12)}-{rng.choice([1, 30])}"
+        day = sound_or(day, "2023-2-30", "0000-1-1", "23-1-1", "0999-01-02")
         customer = sound_or(rng.choice(CUSTOMERS[4:]), "x" * 255, "x" * 256)
         tokens = [day, "customer:", customer, "rating:", sound_or(rng.randint(1, 5), 0, 6, "+3")]
         tokens += ["votes:", number(rng.randrange(4)), "helpful:", number(rng.randrange(4)), "flagged:", "no"]
@@ -145,8 +146,8 @@ def _upload_file(rng: Random, ids: list[int], rows: int) -> list[str]:
         if product_id % 2:
             fields[2:5] = [quoted(TITLES[4]), "Music ", rng.choice(["1", "1", ""])]
         if rng.random() < 0.4:
-            damaged = ["", '""', 'a"b', '"a"b', '"open', " 7\xa0", '"+7"', "7.0", "FALSE", "t", " true", "a,b", "x" * 21]
-            fields[rng.randrange(width)] = rng.choice([*damaged, str(2**31), str(2**63)])
+            damaged = ["", '""', 'a"b', '"a"b', '"open', " 7\xa0", '"+7"', "7.0", "FALSE", "t", " true", "a,b"]
+            fields[rng.randrange(width)] = rng.choice([*damaged, "x" * 21, str(2**31), str(2**63)])
         line = ",".join(fields)
         lines += rng.choice([[line]] * 8 + [[line, line], ["", line], [" "], [line.rpartition(",")[0]]])
     return lines

@@ -25,8 +25,10 @@ def test_components_follow_chains_of_any_length(spark):
     assert sorted(members.values()) == sorted(map(sorted, [chain, star, pair, alone]))
 
 
-@pytest.mark.parametrize("length", [graph.STRIDE + 1, 12 * graph.STRIDE])
-def test_hops_reach_the_far_end_of_a_chain(spark, length):
+@pytest.mark.parametrize(("length", "max_shortcuts"), [(graph.STRIDE + 1, 10**6), (140, 10**6), (30, 300)])
+def test_hops_reach_the_far_end_of_a_chain(spark, monkeypatch, length, max_shortcuts):
+    monkeypatch.setattr(graph, "DEEP_STRIDES", 1)
+    monkeypatch.setattr(graph, "MAX_SHORTCUTS", max_shortcuts)
     chain = shuffled(length)
     edges = frame(spark, EDGES, [*zip(chain[1:], chain), *zip(chain, chain[1:]), (chain[0], 10**6)])
     found = graph.hops_to(frame(spark, "node long", [chain[:1]]), edges)

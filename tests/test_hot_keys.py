@@ -18,7 +18,7 @@ DAY = date(2020, 1, 1)
 def test_bulk_accounts_do_not_change_co_reviewed_products(spark, tmp_path, bulk_products):
     rng = Random(7)
     reach = {"BOT": 80, "B1": 60, "B2": 50, "B3": 30} | {f"C{n}": rng.randint(1, 7) for n in range(80)}
-    reviews = [(product, DAY, customer) for customer, count in reach.items() for product in rng.sample(range(90), count)]
+    reviews = [(product, DAY, name) for name, count in reach.items() for product in rng.sample(range(90), count)]
     folder = write_tables(tmp_path, review=[(n, *review) for n, review in enumerate(reviews)])
     found = affinity.co_reviewed_products(read_catalog(spark, folder).review, bulk_products=bulk_products)
     assert_matches_sql(found, folder, definition("co_reviewed_products"))
@@ -26,16 +26,16 @@ def test_bulk_accounts_do_not_change_co_reviewed_products(spark, tmp_path, bulk_
 
 def test_accounts_that_review_everything_are_not_paired_up(spark):
     products = 100_000
-    review = spark.range(products).select(F.col("id").alias("product_id"), F.explode(F.lit(list("ABC"))).alias("customer_id"))
+    review = spark.range(products).toDF("product_id").withColumn("customer_id", F.explode(F.lit(["A", "B", "C"])))
     found = affinity.co_reviewed_products(review).where("product_id > 5")
-    assert rows(found.groupBy("place", "other_id", "jaccard").count()) == [(n + 1, n, 1.0, products - 6) for n in range(5)]
+    expected = [(n + 1, n, 1.0, products - 6) for n in range(5)]
+    assert rows(found.groupBy("place", "other_id", "jaccard").count()) == expected
 
 
 def test_the_crowds_of_two_hot_products_are_not_paired_up(spark):
     product = F.explode(F.when(F.col("id") < 2, F.lit([1, 2, 3])).otherwise(F.lit([1, 2]))).alias("product_id")
-    review = spark.range(200_000).select(
-        F.col("id").cast("string").alias("customer_id"), product, F.lit(DAY).alias("review_date"), F.lit(5).alias("rating")
-    )
+    customer = F.col("id").cast("string").alias("customer_id")
+    review = spark.range(200_000).select(customer, product, F.lit(DAY).alias("review_date"), F.lit(5).alias("rating"))
     assert rows(affinity.lockstep_reviewers(review)) == [("0", "1", 3, DAY, DAY)]
 
 

@@ -133,7 +133,8 @@ def test_a_strict_load_keeps_nothing_of_a_refused_file(spark, tmp_path):
     ]
     store = Store(spark, str(tmp_path / "out"))
     for name in CATALOG_TABLES:
-        assert sorted(part.name for part in Path(store.folders(name)[0]).glob("file_no=*")) == ["file_no=1", "file_no=6"]
+        [folder] = store.folders(name)
+        assert sorted(part.name for part in Path(folder).glob("file_no=*")) == ["file_no=1", "file_no=6"]
     assert rows(store.read("product_similar").groupBy("file_no").count()) == [(1, 5), (6, 3)]
     assert ("bad_records", 2, 5, "bad_number") in rows(store.read("refusal"))
 

@@ -86,7 +86,8 @@ def test_equal_titles_get_the_same_known_group(spark, folders):
     predicted = {row[0]: row[2] for row in rows(predictions.classify_product_group(spark, folders["odd"]))}
     assert predicted.keys() == held_out.keys()
     assert set(predicted.values()) <= {group for product_id, _, group in products if product_id not in held_out}
-    assert len({(title, predicted[product_id]) for product_id, title in held_out.items()}) == len(set(held_out.values()))
+    by_title = grouped((title, predicted[product_id]) for product_id, title in held_out.items())
+    assert all(len(set(groups)) == 1 for groups in by_title.values())
 
 
 def test_recommendations_beat_the_most_popular_products(spark, folders):

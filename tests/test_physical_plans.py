@@ -68,7 +68,7 @@ def test_a_join_with_an_aggregate_is_split_only_through_splittable(spark, skewed
 
 @pytest.mark.parametrize(
     "operator",
-    [reports.top_reviewers, summaries.reviewer_profiles, lambda catalog: reports.rank_by_helpfulness(catalog.review, 5)],
+    [reports.top_reviewers, summaries.reviewer_profiles, lambda shop: reports.rank_by_helpfulness(shop.review, 5)],
 )
 def test_a_hot_product_is_spread_over_several_tasks(spark, skewed, operator):
     with temporary_settings(spark, AS_IF_LARGE):

@@ -79,7 +79,8 @@ def test_uploaded_files_can_be_loaded_twice_and_looked_up(spark, tmp_path):
     (source / "upload-10.csv").write_text(f"{HEADER},active\n1,A,Globe,Book,7,false\n")
     loads = [rows(uploads.load_csv(spark, str(source), target)) for _ in range(2)]
     assert loads[0] == loads[1]
-    assert [(row[0], row[1], row[-1]) for row in loads[0]] == [(2, False, "broken"), *[(2, True, None)] * 3, (10, True, None)]
+    verdicts = [(row[0], row[1], row[-1]) for row in loads[0]]
+    assert verdicts == [(2, False, "broken"), *[(2, True, None)] * 3, (10, True, None)]
     assert rows(uploads.upload_and_lookup(spark, str(source), target, product_id=1, title="Atlas")) == [
         ("id", 1, "A", "Globe", "Book", 7, False),
         ("title", 2, "B", "Atlas", None, None, True),
