@@ -6,18 +6,20 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType
 
 from shelfwise.functions.text import to_integer
 
-# A field is enclosed in double quotes, with inner ones doubled, or holds neither a comma nor a quote.
-_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 
+def raw_fields(line: Column, separator: str) -> Column:
+    """The line's fields as written, up to the first one that breaks the quoting rules.
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields as written, up to the first one that breaks the quoting rules."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    A field is enclosed in double quotes, with inner ones doubled, or holds neither the separator nor a quote.
+    """
+    stop = rf"\x{{{ord(separator):x}}}"
+    field = rf'"(?:[^"]++|"")*+"|[^"{stop}]*+'
+    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(rf"\G({field}){stop}"), 1)
 
 
-def is_whole_line(fields: Column, line: Column) -> Column:
+def is_whole_line(fields: Column, line: Column, separator: str) -> Column:
     """Whether ``raw_fields`` got to the end of the line."""
-    return F.array_join(fields, ",") == line
+    return F.array_join(fields, separator) == line
 
 
 def field_text(field: Column) -> Column:

@@ -7,66 +7,61 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import RANKING_DECIMALS, by_a_person
 from shelfwise.operators.network import similar_links
-from shelfwise.operators.numbering import list_heads, number_lists
+from shelfwise.operators.numbering import assign_ids, list_heads, number_lists
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.skew import splittable
-from shelfwise.scratch import materialize
+from shelfwise.scratch import materialize, save
 from shelfwise.sources.catalog import Catalog
 
 HALF_LIFE_DAYS = 180
-LINK_WEIGHT = 20.0
-
-_LIST = ["is_linked", "source_id"]
 
 
 def recommend_products(catalog: Catalog, as_of: date, k: int = 10) -> DataFrame:
     """For each person who reviewed a known product before ``as_of``, ``k`` active products that they had not.
 
-    A product's appeal grows with its recent reviews. Its score for a person is that appeal, raised if something they
-    reviewed links to it, and the more so the more recent that review is. Each list of candidates (one per product's
-    links, and one of all products) is sorted by appeal. The top ``k`` are therefore exactly found in the first ``k``
-    entries of each list, plus one for every product that the person already knows.
+    A product's appeal grows with its recent reviews. First come the products that a reviewed one links to, by appeal
+    and by how recent that review is; the most appealing of all products fill the places that are left. Every list of
+    candidates is sorted by appeal, so the exact top ``k`` lie in its first ``k`` entries plus one for each product
+    that the person already knows, and no more of it is read.
     """
     age = F.date_diff(F.lit(as_of), F.max("review_date"))
     history = materialize(
         catalog.review.where(by_a_person() & (F.col("review_date") < as_of))
-        .groupBy("customer_id", "product_id")
-        .agg(F.pow(0.5, age / HALF_LIFE_DAYS).alias("recency"))
         .join(catalog.product, "product_id", "left_semi")
-    )
-    candidates = list_heads(_requests(history, k), _candidate_lists(catalog, history), _LIST).select(
-        "customer_id", "product_id", (F.col("weight") * F.col("appeal")).alias("score")
-    )
-    unseen = (
-        candidates.unionByName(history, allowMissingColumns=True)
+        .transform(splittable)
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.count("recency").alias("seen"))
-        .where(F.col("seen") == 0)
-    )
-    return top_per_group(unseen, ["customer_id"], [F.desc("score"), "product_id"], k).select(
-        "customer_id", "place", "product_id"
+        .agg(F.pow(0.5, age / HALF_LIFE_DAYS).alias("recency"))
     )
+    people = save(history.groupBy("customer_id").agg((F.count("*") + k).alias("depth")), deepest=F.max("depth"))
+    ranking = _appeal_ranking(catalog, history)
 
+    links = similar_links(catalog).toDF("source_id", "product_id").join(ranking, "product_id")
+    sources = history.withColumnRenamed("product_id", "source_id").join(people.rows, "customer_id")
+    linked = list_heads(sources, number_lists(links, ["source_id"], ["rank"]), ["source_id"])
+    picks = materialize(_best_unseen(linked.withColumn("score", (1 + F.col("recency")) * F.col("appeal")), history, k))
 
-def _candidate_lists(catalog: Catalog, history: DataFrame) -> DataFrame:
+    served = picks.where(F.col("place") == k).select("customer_id")
+    leaders = ranking.where(F.col("rank") <= (people.measures["deepest"] or 0)).withColumnRenamed("rank", "position")
+    fillers = list_heads(people.rows.join(served, "customer_id", "left_anti"), leaders, [])
+    candidates = picks.unionByName(fillers.withColumn("score", -F.col("position")), allowMissingColumns=True)
+    return _best_unseen(candidates, history, k).select("customer_id", "place", "product_id")
+
+
+def _appeal_ranking(catalog: Catalog, history: DataFrame) -> DataFrame:
+    """The active products with their ``appeal``, and their ``rank`` by it."""
     momentum = history.groupBy("product_id").agg(F.sum("recency").alias("momentum"))
     appeal = F.round(F.sqrt(F.coalesce("momentum", F.lit(0.0)) + 1), RANKING_DECIMALS).alias("appeal")
     offered = catalog.product.where("active").join(momentum, "product_id", "left").select("product_id", appeal)
-    linked = similar_links(catalog).toDF("source_id", "product_id").join(splittable(offered), "product_id")
-    return number_lists(_both_kinds(linked, offered), _LIST, [F.desc("appeal"), "product_id"])
-
-
-def _requests(history: DataFrame, k: int) -> DataFrame:
-    """Which lists each person draws on, how deep, and with what weight."""
-    people = history.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
-    weight = (LINK_WEIGHT * (1 + F.col("recency"))).alias("weight")
-    linked = history.join(splittable(people), "customer_id").select(
-        "customer_id", "depth", F.col("product_id").alias("source_id"), weight
-    )
-    return _both_kinds(linked, people.withColumn("weight", F.lit(1.0)))
+    return assign_ids(offered, [F.desc("appeal"), "product_id"], "rank")
 
 
-def _both_kinds(linked: DataFrame, general: DataFrame) -> DataFrame:
-    return linked.withColumn("is_linked", F.lit(True)).unionByName(
-        general.withColumns({"is_linked": F.lit(False), "source_id": F.lit(0)})
+def _best_unseen(candidates: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    """Each person's ``k`` candidates with the highest ``score``, leaving out what they have reviewed."""
+    unseen = (
+        candidates.select("customer_id", "product_id", "score")
+        .unionByName(history, allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.count("recency").alias("seen"))
+        .where(F.col("seen") == 0)
     )
+    return top_per_group(unseen.drop("seen"), ["customer_id"], [F.desc("score"), "product_id"], k)

@@ -1,9 +1,10 @@
 """Scoring customers by how far their reviewing departs from everybody's, in the ways that rating manipulation does."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import by_a_person, rating_totals
+from shelfwise.operators.affinity import edition_groups
 from shelfwise.operators.skew import splittable
 from shelfwise.schemas import MAX_RATING, MIN_RATING
 from shelfwise.scratch import materialize, save
@@ -11,8 +12,8 @@ from shelfwise.sources.catalog import Catalog
 
 SIGNALS = ("against_peers", "extreme_ratings", "moves_in_crowds", "many_in_a_day")
 
-# Every customer is credited with this many ordinary reviews, so that one odd review does not make a suspect.
-PRIOR_REVIEWS = 5
+# How far from the others' mean a rating must be to go against them.
+DISSENT_STARS = 2
 
 # A crowd is at least two others giving the same rating on the same day, and well over a usual day of that product.
 CROWD_FACTOR = 3
@@ -22,53 +23,60 @@ MIN_DAYS_LISTED = 30
 def score_reviewers(catalog: Catalog) -> DataFrame:
     """One row per person who reviewed a known product, with a ``suspicion_score`` and its ``main_signal``.
 
-    Each signal is a mean per review: the distance from the rating that others gave the product, and the shares of
-    one- and five-star reviews, of reviews written in a crowd, and of further reviews on one day. The usual level and
-    spread of each is learned from all customers. A signal's column holds the standard deviations above that level,
-    and the score is the length of the vector of the positive ones. A high score is a reason to look, not a proof.
+    Four things are counted for each person: reviews far from what others gave the product, reviews with one or five
+    stars, reviews written in a crowd, and pairs of reviews written on one day. How often each usually occurs is
+    learned from all customers. A signal's column is the evidence that this person's rate is higher, as a Poisson
+    log-likelihood ratio, and the score is their sum. A high score is a reason to look, not a proof.
     """
-    measures = {}
-    for name in SIGNALS:
-        measures[f"{name}_level"] = F.sum(name) / F.sum("review_count")
-        measures[f"{name}_spread"] = F.stddev_pop(F.col(name) / F.col("review_count"))
-    totals = save(_signal_totals(catalog), **measures)
-
-    deviations = {}
-    for name in SIGNALS:
-        level, spread = (F.lit(totals.measures[f"{name}_{what}"] or 0.0) for what in ("level", "spread"))
-        excess = (F.col(name) - level * F.col("review_count")) / (F.col("review_count") + PRIOR_REVIEWS)
-        deviations[name] = F.coalesce(F.try_divide(excess, spread), F.lit(0.0))
-    strongest = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("signal")) for name in SIGNALS))
-    return totals.rows.withColumns(deviations).select(
+    reviews = F.col("review_count")
+    chances = dict.fromkeys(SIGNALS, reviews) | {"many_in_a_day": _pairs_among(reviews)}
+    # Every person weighs the same in the usual rate, so that one huge account cannot define what is usual.
+    totals = save(_signal_counts(catalog), **{name: F.avg(F.try_divide(name, chances[name])) for name in SIGNALS})
+    evidence = {
+        name: _evidence_of_excess(F.col(name), chances[name] * (totals.measures[name] or 0.0)) for name in SIGNALS
+    }
+    strongest = F.greatest(*(F.struct(F.col(name).alias("evidence"), F.lit(name).alias("signal")) for name in SIGNALS))
+    return totals.rows.withColumns(evidence).select(
         "customer_id",
         "review_count",
-        F.sqrt(sum(F.greatest(name, F.lit(0.0)) ** 2 for name in SIGNALS)).alias("suspicion_score"),
-        F.when(strongest.size > 0, strongest.signal).alias("main_signal"),
+        sum(map(F.col, SIGNALS)).alias("suspicion_score"),
+        F.when(strongest.evidence > 0, strongest.signal).alias("main_signal"),
         *SIGNALS,
     )
 
 
-def _signal_totals(catalog: Catalog) -> DataFrame:
-    """Each person's ``review_count`` and the sum of each signal over their reviews."""
+def _pairs_among(count: Column) -> Column:
+    return count * (count - 1.0) / 2
+
+
+def _evidence_of_excess(observed: Column, expected: Column) -> Column:
+    return F.when(observed > expected, observed * F.log(observed / expected) - (observed - expected)).otherwise(0.0)
+
+
+def _signal_counts(catalog: Catalog) -> DataFrame:
+    """Each person's ``review_count``, and the count of each signal."""
     rating, occasion = F.col("rating"), ["product_id", "review_date", "rating"]
-    # A review that was merely loaded twice says nothing about its author.
-    reviews = materialize(catalog.review.where(by_a_person()).select("customer_id", *occasion).distinct())
+    # A review that was loaded twice, or that every edition of a work shows, was still written only once.
+    known = catalog.review.where(by_a_person()).join(catalog.product, "product_id", "left_semi")
+    shown = materialize(splittable(known).select("customer_id", *occasion).distinct())
+    later_editions = edition_groups(shown).where(F.col("product_id") != F.col("edition_id"))
+    reviews = splittable(shown.join(later_editions, "product_id", "left_anti"))
+
     days_listed = (F.date_diff(F.max("review_date"), F.min("review_date")) + 1).alias("days_listed")
     products = reviews.groupBy("product_id").agg(*rating_totals(), days_listed)
-    crowds = reviews.groupBy(*occasion).agg((F.count("*") - 1).alias("company")).where(F.col("company") > 0)
-
+    crowds = reviews.groupBy(*occasion).agg((F.count("*") - 1).alias("company")).where(F.col("company") > 1)
     others_rating = F.try_divide(F.col("rating_sum") - rating, F.col("rated_count") - 1)
     usual_day = F.col("review_count") / F.greatest("days_listed", F.lit(MIN_DAYS_LISTED))
     per_day = (
-        reviews.join(splittable(products.join(catalog.product, "product_id", "left_semi")), "product_id")
+        reviews.join(splittable(products), "product_id")
         .join(splittable(crowds), occasion, "left")
         .groupBy("customer_id", "review_date")
         .agg(
             F.count("*").alias("review_count"),
-            F.coalesce(F.sum(F.abs(rating - others_rating)), F.lit(0.0)).alias("against_peers"),
+            F.count_if(F.abs(rating - others_rating) >= DISSENT_STARS).alias("against_peers"),
             F.count_if(rating.isin(MIN_RATING, MAX_RATING)).alias("extreme_ratings"),
-            F.count_if(F.col("company") >= 1 + CROWD_FACTOR * usual_day).alias("moves_in_crowds"),
-            (F.count("*") - 1).alias("many_in_a_day"),
+            F.count_if(F.col("company") > CROWD_FACTOR * usual_day).alias("moves_in_crowds"),
+            _pairs_among(F.count("*")).alias("many_in_a_day"),
         )
     )
     return per_day.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in ("review_count", *SIGNALS)))

@@ -82,8 +82,8 @@ def violations(rules: Mapping[str, Column]) -> Column:
 
 
 def check_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """The rows that break a rule, with all their ``violations``."""
-    return df.where(~satisfies(rules)).withColumn("violations", violations(rules))
+    """The rows that break a rule, with the array of all their ``violations``."""
+    return df.where(~satisfies(rules)).withColumn("violations", F.split(violations(rules), ","))
 
 
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,7 +116,7 @@ def audit_catalog(catalog: Catalog) -> DataFrame:
     }
     broken = union_all(
         check_rows(table, {f"{name}.{violation}": rule for violation, rule in row_rules(name).items()}).select(
-            F.explode(F.split("violations", ",")).alias("rule_name"), F.lit(1).alias("row_count")
+            F.explode("violations").alias("rule_name"), F.lit(1).alias("row_count")
         )
         for name, table in catalog.tables().items()
     )

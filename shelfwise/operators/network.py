@@ -32,7 +32,7 @@ def link_evidence(catalog: Catalog) -> DataFrame:
     """For each link, whether it is mutual and how many categories and reviewing people its two ends share."""
     pairs = materialize(_undirected(similar_links(catalog)).toDF("a", "b", "forward", "backward"))
     owner = F.col("product_id").alias("owner")
-    categories = catalog.product_category.select(owner, "category_id").distinct()
+    categories = materialize(catalog.product_category.select(owner, "category_id").distinct())
     audiences = materialize(catalog.review.where(by_a_person()).select(owner, "customer_id").distinct())
 
     def shared(sets: DataFrame, name: str) -> DataFrame:

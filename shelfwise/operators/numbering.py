@@ -13,6 +13,8 @@ from shelfwise.scratch import materialize
 # monotonically_increasing_id counts a partition's rows in its low 33 bits.
 _COUNTER_RANGE = 2**33
 
+_FIRST_PAGE = 31
+
 
 def assign_ids(df: DataFrame, order_by: Sequence[Column | str], name: str = "id", start: int = 1) -> DataFrame:
     """Number the rows ``start``, ``start + 1`` and so on in the given order, in a new first column.
@@ -46,10 +48,10 @@ def list_heads(requests: DataFrame, lists: DataFrame, list_key: Sequence[str]) -
     Lists are cut into pages that double in length, and a request joins only the pages that it reaches. The work
     follows the depths asked for, however long the lists are.
     """
-    wanted = requests.withColumn("_page", F.explode(F.sequence(F.lit(1), _page_of("depth"))))
+    wanted = requests.withColumn("_page", F.explode(F.sequence(F.lit(0), _page_of("depth"))))
     paged = lists.withColumn("_page", _page_of("position"))
     return wanted.join(paged, [*list_key, "_page"]).where(F.col("position") <= F.col("depth")).drop("_page")
 
 
 def _page_of(position: str) -> Column:
-    return F.length(F.bin(position))
+    return F.length(F.bin(F.greatest(position, F.lit(_FIRST_PAGE)))) - _FIRST_PAGE.bit_length()

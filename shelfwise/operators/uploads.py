@@ -21,6 +21,7 @@ def parse_csv_lines(
     schema: StructType,
     defaults: Mapping[str, Any] | None = None,
     rules: Mapping[str, Column] | None = None,
+    separator: str = ",",
 ) -> DataFrame:
     """Type the data lines of CSV files whose first line is a header and whose rows do not span lines.
 
@@ -31,7 +32,8 @@ def parse_csv_lines(
     defaults = defaults or {}
     text, fields, width = F.col("_text"), F.col("_fields"), F.col("_width")
     cleaned = lines.select(*UPLOAD_ORDER, without_carriage_return(F.col("line_text")).alias("_text"))
-    widths = cleaned.where(F.col("line_no") == 1).select("file_no", _width(text, schema, defaults).alias("_width"))
+    headers = cleaned.where(F.col("line_no") == 1)
+    widths = headers.select("file_no", _width(text, schema, defaults, separator).alias("_width"))
 
     texts = {f"_text_{index}": syntax.field_text(F.get(fields, index)) for index in range(len(schema))}
     values, well_typed = {}, {}
@@ -41,31 +43,32 @@ def parse_csv_lines(
         values[field.name] = F.when(width > index, value).otherwise(default)
         well_typed[f"bad_{field.name}"] = field_text.isNull() | F.col(field.name).isNotNull()
 
-    reason = F.when(~syntax.is_whole_line(fields, text), "bad_quoting").when(F.size(fields) != width, "field_count")
+    reason = F.when(~syntax.is_whole_line(fields, text, separator), "bad_quoting")
+    reason = reason.when(F.size(fields) != width, "field_count")
     for name, rule in (well_typed | not_null_rules(schema) | dict(rules or {})).items():
         reason = reason.when(~rule, name)
     accepted = F.col("reason").isNull()
+    row = F.struct(
+        accepted.alias("accepted"),
+        *(F.when(accepted, F.col(name)).alias(name) for name in schema.names),
+        "reason",
+        F.when(~accepted, text).alias("rejected_text"),
+    )
     return (
         cleaned.where((F.col("line_no") > 1) & (text != ""))
         .join(widths, "file_no")
-        # A generator keeps later filters from being pushed below it, where they would split the line once per use.
-        .withColumn("_fields", F.explode(F.array(syntax.raw_fields(text))))
+        .withColumn("_fields", syntax.raw_fields(text, separator))
         .withColumns(texts)
         .withColumns(values)
         .withColumn("reason", reason)
-        .select(
-            *UPLOAD_ORDER,
-            accepted.alias("accepted"),
-            *(F.when(accepted, F.col(name)).alias(name) for name in schema.names),
-            "reason",
-            F.when(~accepted, text).alias("rejected_text"),
-        )
+        # A generator keeps later filters from being pushed below it, where each use of a field would parse it again.
+        .select(*UPLOAD_ORDER, F.inline(F.array(row)))
     )
 
 
-def parse_uploads(lines: DataFrame) -> DataFrame:
+def parse_uploads(lines: DataFrame, separator: str = ",") -> DataFrame:
     """``parse_csv_lines`` for product uploads."""
-    return parse_csv_lines(lines, PRODUCT, DEFAULTS["product"], row_rules("product"))
+    return parse_csv_lines(lines, PRODUCT, DEFAULTS["product"], row_rules("product"), separator)
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -104,12 +107,12 @@ def product_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def _width(header: Column, schema: StructType, defaults: Mapping[str, Any]) -> Column:
+def _width(header: Column, schema: StructType, defaults: Mapping[str, Any], separator: str) -> Column:
     """How many of the schema's columns a file with this header has."""
     required = len(schema)
     while required and schema.names[required - 1] in defaults:
         required -= 1
     width = F.lit(required)
     for index in range(required, len(schema)):
-        width = F.when(header.endswith(f",{schema.names[index]}"), index + 1).otherwise(width)
+        width = F.when(header.endswith(separator + schema.names[index]), index + 1).otherwise(width)
     return width

@@ -19,14 +19,19 @@ from shelfwise.sources.store import Store
 
 
 @short_lived()
-def load_csv(spark: SparkSession, source: str, target: str | None = None, schema: str | None = None) -> DataFrame:
+def load_csv(
+    spark: SparkSession, source: str, target: str | None = None, schema: str | None = None, separator: str = ","
+) -> DataFrame:
     """Load CSV files into ``accepted_row`` and ``rejected_line``, and return what became of every data line.
 
     The files hold products unless ``schema`` states other columns, as in ``"id bigint not null, title string"``.
     """
     lines = read_upload_lines(spark, source)
-    columns = StructType.fromDDL(schema) if schema else PRODUCT
-    parsed = uploads.parse_csv_lines(lines, columns) if schema else uploads.parse_uploads(lines)
+    if schema:
+        columns = StructType.fromDDL(schema)
+        parsed = uploads.parse_csv_lines(lines, columns, separator=separator)
+    else:
+        columns, parsed = PRODUCT, uploads.parse_uploads(lines, separator)
     store = open_target(spark, target)
     tables = {"accepted_row": uploads.accepted_rows(parsed), "rejected_line": uploads.rejected_lines(parsed)}
     store.write(replace=tables)

@@ -1,8 +1,10 @@
 """Results as CSV and JSON lines for other tools, and reading such exports back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfwise.sources.files import SharedPath
+
 # Standard CSV: inner quotes are doubled, backslashes are plain text, nothing is trimmed, and null is an empty field.
 CSV_DIALECT = {
     "header": "true",
@@ -22,7 +24,7 @@ def write_report_csv(df: DataFrame, path: str) -> None:
 
     Every file has a header, even if there are no rows. The files of a sorted result are in order by name.
     """
-    df.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    _replacing_export(df, path, "csv").options(**CSV_DIALECT).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -32,9 +34,19 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Export one JSON document per row, with explicit nulls, replacing an earlier export."""
-    df.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replacing_export(df, path, "json").json(path, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a JSON export back with its stated schema."""
     return spark.read.schema(schema).json(path, mode="FAILFAST")
+
+
+def _replacing_export(df: DataFrame, path: str, extension: str) -> DataFrameWriter:
+    """A writer that overwrites, given only if ``path`` holds nothing but an earlier export, whole or half-written."""
+    spark = df.sparkSession
+    folder, everything = SharedPath(spark, path), SharedPath(spark, f"{path}/*")
+    exported = SharedPath(spark, f"{path}/{{part-*.{extension},_SUCCESS,_temporary}}")
+    if folder.exists() and not (folder.is_folder() and everything.match_count() == exported.match_count()):
+        raise FileExistsError(f"{path} holds something other than an earlier export.")
+    return df.write.mode("overwrite")

@@ -20,6 +20,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def match_count(self) -> int:
+        """Read the name as a glob and count its matches."""
+        return len(self._system.globStatus(self._path) or ())
+
     def last_match(self) -> "SharedPath | None":
         """Read the name as a glob and return the match that sorts last."""
         matches = self._system.globStatus(self._path)

@@ -96,6 +96,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if is_local(spark):
         # Every state partition commits in every batch. On one machine, more of them than cores only add overhead.

@@ -19,14 +19,17 @@ def test_bulk_accounts_do_not_change_co_reviewed_products(spark, tmp_path, bulk_
     rng = Random(7)
     reach = {"BOT": 80, "B1": 60, "B2": 50, "B3": 30} | {f"C{n}": rng.randint(1, 7) for n in range(80)}
     reviews = [(product, DAY, name) for name, count in reach.items() for product in rng.sample(range(90), count)]
+    reviews += [(edition, DAY, name) for product, _, name in reviews if product == 3 for edition in range(-4, 0)]
+    reviews += [(edition, DAY, name) for product, _, name in reviews if product == 9 for edition in range(90, 99)]
     folder = write_tables(tmp_path, review=[(n, *review) for n, review in enumerate(reviews)])
     found = affinity.co_reviewed_products(read_catalog(spark, folder).review, bulk_products=bulk_products)
     assert_matches_sql(found, folder, definition("co_reviewed_products"))
 
 
-def test_accounts_that_review_everything_are_not_paired_up(spark):
-    products = 100_000
-    review = spark.range(products).toDF("product_id").withColumn("customer_id", F.explode(F.lit(["A", "B", "C"])))
+@pytest.mark.parametrize(("products", "accounts"), [(100_000, 3), (20_000, 80)])
+def test_accounts_that_review_everything_are_not_paired_up(spark, products, accounts):
+    names = F.lit([f"C{n}" for n in range(accounts)])
+    review = spark.range(products).toDF("product_id").withColumn("customer_id", F.explode(names))
     found = affinity.co_reviewed_products(review).where("product_id > 5")
     expected = [(n + 1, n, 1.0, products - 6) for n in range(5)]
     assert rows(found.groupBy("place", "other_id", "jaccard").count()) == expected
@@ -47,8 +50,8 @@ def test_hubs_do_not_change_two_hop_suggestions(spark, folders, kind, hub_links)
 
 
 def test_editions_are_right_even_if_fingerprints_collide(spark, folders, monkeypatch):
-    fingerprint = affinity._fingerprint
-    monkeypatch.setattr(affinity, "_fingerprint", lambda columns, seed: fingerprint(columns, seed) * min(seed, 1))
+    fingerprint = overlap._fingerprint
+    monkeypatch.setattr(overlap, "_fingerprint", lambda member, seed: fingerprint(member, seed) * min(seed, 1))
     found = affinity.edition_groups(read_catalog(spark, folders["odd"]).review)
     assert_matches_sql(found, folders["odd"], definition("edition_groups"))
 

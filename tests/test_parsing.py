@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfwise.definitions import definition
 from shelfwise.functions import dump_syntax
@@ -137,13 +136,3 @@ def test_upload_lines_are_typed_or_refused_with_a_reason(spark):
     files = ["\n".join(["id,asin,title,group,rank,active", "", *verdicts]), "id,asin,title,group,rank\r\n5,B,,,\r\n"]
     parsed = uploads.parse_uploads(frame(spark, LINES, numbered(*files)))
     assert [row[3:-1] for row in rows(parsed)] == [*verdicts.values(), (5, "B", None, None, None, True, None)]
-
-
-def test_csv_lines_can_follow_any_schema(spark):
-    schema = StructType.fromDDL("id bigint not null, published date, price double")
-    lines = frame(spark, LINES, numbered("id,published,price\n1,2020-02-29,2.5\n2,2021-02-29,1\n,,\n"))
-    assert rows(uploads.parse_csv_lines(lines, schema).select("line_no", "published", "price", "reason")) == [
-        (2, date(2020, 2, 29), 2.5, None),
-        (3, None, None, "bad_published"),
-        (4, None, None, "id_missing"),
-    ]

@@ -2,6 +2,7 @@ import csv
 import json
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -44,6 +45,13 @@ def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark):
     assert not saved.folder.exists()
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert scratch.checkpoint_dir(SimpleNamespace(conf={"spark.checkpoint.dir": "/x"}, sparkContext=context)) == "/x"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.checkpoint_dir(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_csv_exports_come_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
     awkward = 'a ,"\\\t\r\n#\x00\x85\N{ZERO WIDTH NO-BREAK SPACE}'
     texts = [None, *TITLES, *("".join(text) for length in (1, 2, 3, 4) for text in product(awkward, repeat=length))]
@@ -59,6 +67,17 @@ def test_csv_exports_come_back_unchanged_in_spark_and_elsewhere(spark, tmp_path)
     assert elsewhere == {n: (text or "", text or "") for n, text in enumerate(texts)}
 
 
+def test_an_export_replaces_an_earlier_one_and_nothing_else(spark, tmp_path):
+    for table in (spark.range(50), spark.range(1)):
+        write_report_csv(table, str(tmp_path))
+    assert rows(read_report_csv(spark, str(tmp_path), table.schema)) == [(0,)]
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_report_csv(table, str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_database_can_be_published_twice_and_queried_by_name(spark, folders, tmp_path):
     for kind in ("sample", "odd"):
         profile = publishing.store_catalog(spark, folders[kind], "shop", str(tmp_path))

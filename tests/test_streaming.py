@@ -1,5 +1,7 @@
 """Streams end at the same result whatever the order of arrival, the size of the batches and the stops between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -40,7 +42,8 @@ class Feed:
 
     def deliver(self, *parts: int) -> None:
         for part in parts:
-            pq.write_table(arrow_table(REVIEW_FEED, self.events[part::3]), self.inbox / f"{part}.parquet")
+            pq.write_table(arrow_table(REVIEW_FEED, self.events[part::3]), self.inbox / "_arriving")
+            (self.inbox / "_arriving").rename(self.inbox / f"{part}.parquet")
 
 
 def forget_last_batch(target: Path) -> None:
@@ -76,6 +79,23 @@ def test_reviews_can_be_streamed_into_the_catalogue_itself(spark, folders, tmp_p
     assert check_unique(review, ["review_id"]).isEmpty()
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, folders, tmp_path):
+    feed, target = Feed(tmp_path / "data"), str(tmp_path / "target")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(reviews.stream_daily_rating, spark, feed.folder, target, Pace(every="1 second"))
+        try:
+            for part in range(3):
+                feed.deliver(part)
+                deadline = time.monotonic() + 120
+                while Store(spark, target).progress.get("daily_rating") != part:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert_matches_sql(running.result(), folders["odd"], definition("stream_daily_rating"))
+
+
 def test_the_dump_with_the_highest_number_wins_whenever_it_arrives(spark, tmp_path):
     inbox, target = tmp_path / "inbox", tmp_path / "target"
     inbox.mkdir()

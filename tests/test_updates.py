@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from shelfwise.operators import merging
@@ -85,3 +87,15 @@ def test_uploaded_files_can_be_loaded_twice_and_looked_up(spark, tmp_path):
         ("id", 1, "A", "Globe", "Book", 7, False),
         ("title", 2, "B", "Atlas", None, None, True),
     ]
+
+
+def test_csv_files_can_have_any_schema_and_separator(spark, tmp_path):
+    (tmp_path / "articles.csv").write_text('id;title;published\n1;"a;b";2020-02-29\n2;a,b;\n3;;2021-02-29\n;;\n')
+    schema = "id bigint not null, title string, published date"
+    loaded = uploads.load_csv(spark, str(tmp_path / "articles.csv"), schema=schema, separator=";")
+    assert rows(loaded.drop("file_no")) == [
+        (False, None, None, None, "3;;2021-02-29"),
+        (False, None, None, None, ";;"),
+        (True, 1, "a;b", date(2020, 2, 29), None),
+        (True, 2, "a,b", None, None),
+    ]
