@@ -12,6 +12,7 @@ from shelfwise.functions.text import without_carriage_return
 from shelfwise.operators.constraints import not_null_rules, row_rules
 from shelfwise.operators.ranking import last_per_key
 from shelfwise.schemas import DEFAULTS, PRODUCT
+from shelfwise.scratch import materialize
 
 UPLOAD_ORDER = ["file_no", "line_no"]
 
@@ -33,7 +34,8 @@ def parse_csv_lines(
     text, fields, width = F.col("_text"), F.col("_fields"), F.col("_width")
     cleaned = lines.select(*UPLOAD_ORDER, without_carriage_return(F.col("line_text")).alias("_text"))
     headers = cleaned.where(F.col("line_no") == 1)
-    widths = headers.select("file_no", _width(text, schema, defaults, separator).alias("_width"))
+    # Written down, this table is known to be small, and the lines are not shuffled to meet it.
+    widths = materialize(headers.select("file_no", _width(text, schema, defaults, separator).alias("_width")))
 
     texts = {f"_text_{index}": syntax.field_text(F.get(fields, index)) for index in range(len(schema))}
     values, well_typed = {}, {}
