@@ -19,9 +19,14 @@ _REVIEW_VALUES = ["rating", "votes", "helpful"]
 def insert_if_absent(
     existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows to append so that each incoming key is there once: stored rows win, then the first by ``order_by``."""
+    """The rows to append so that each incoming key is there once: stored rows win, then the first by ``order_by``.
+
+    The stored keys are narrowed to the incoming ones first, so a small delivery does not make them shuffle.
+    """
+    keys = list(keys)
     first = top_per_group(incoming, keys, order_by or incoming.columns, 1)
-    return first.join(existing.select(*keys), list(keys), "left_anti").select(*existing.columns)
+    present = existing.select(*keys).join(first, keys, "left_semi")
+    return first.join(present, keys, "left_anti").select(*existing.columns)
 
 
 def resolve_similar(candidates: DataFrame, product: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

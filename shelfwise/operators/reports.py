@@ -14,6 +14,9 @@ from shelfwise.sources.catalog import Catalog
 
 HELPFUL_REVIEW_COLUMNS = ["customer_id", "rating", "votes", "helpful", "review_date"]
 
+# Up to this many similar ASINs are looked up as literals; a longer list is joined.
+MAX_LITERAL_ASINS = 100
+
 
 def dashboard(catalog: Catalog, asin: str) -> dict[str, DataFrame]:
     """The seven reports under the names of their exports."""
@@ -30,15 +33,18 @@ def dashboard(catalog: Catalog, asin: str) -> dict[str, DataFrame]:
 
 def most_helpful_reviews(catalog: Catalog, asin: str, k: int = 5) -> DataFrame:
     """A product's reviews that rank within ``k`` by helpful votes and then by higher or by lower rating. Ties stay."""
-    ranked = rank_by_helpfulness(_rows_of_product(catalog.review, catalog, asin), k)
+    ranked = rank_by_helpfulness(_rows_of_product(catalog.review, catalog, asin), k, one_product=True)
     return ranked.select(*HELPFUL_REVIEW_COLUMNS).orderBy(*helpful_review_order())
 
 
 def better_selling_similar(catalog: Catalog, asin: str) -> DataFrame:
     """The products that a product lists as similar and that have a strictly smaller sales rank, best first."""
-    sources = catalog.product.where(F.col("asin") == asin)
+    links, targets = _rows_of_product(catalog.product_similar, catalog, asin), catalog.product
+    listed = [row.similar_asin for row in links.take(MAX_LITERAL_ASINS + 1)]
+    if len(listed) <= MAX_LITERAL_ASINS:
+        targets = targets.where(F.col("asin").isin(listed))
     return (
-        better_selling_links(sources, _rows_of_product(catalog.product_similar, catalog, asin), catalog.product)
+        better_selling_links(catalog.product.where(F.col("asin") == asin), links, targets)
         .select("similar_asin", F.col("similar_title").alias("title"), F.col("similar_rank").alias("sales_rank"))
         .orderBy("sales_rank", "similar_asin")
     )
@@ -63,12 +69,11 @@ def top_sellers_by_group(catalog: Catalog, k: int = 10) -> DataFrame:
 def top_helpful_products(catalog: Catalog, k: int = 10) -> DataFrame:
     """The ``k`` reviewed products with the highest mean helpful ratio: a mean of ratios, not a ratio of sums."""
     means = catalog.review.groupBy("product_id").agg(F.avg(helpful_ratio()).alias("avg_helpful_ratio"))
-    return (
-        means.join(catalog.product, "product_id")
-        .select("asin", "title", "avg_helpful_ratio")
-        .orderBy(highest_mean_first("avg_helpful_ratio"), "asin")
-        .limit(k)
-    )
+    order = [highest_mean_first("avg_helpful_ratio"), "asin"]
+    best = means.join(catalog.product.select("product_id", "asin"), "product_id").orderBy(*order).limit(k)
+    # Titles are the bulk of the product table, so they are fetched for the winners and never shuffled.
+    titled = catalog.product.select("product_id", "title").join(best, "product_id")
+    return titled.select("asin", "title", "avg_helpful_ratio").orderBy(*order).limit(k)
 
 
 def top_helpful_categories(catalog: Catalog, k: int = 5) -> DataFrame:
@@ -117,11 +122,12 @@ def reviews_per_customer_and_group(catalog: Catalog) -> DataFrame:
     return reviews_with_group(catalog).groupBy("customer_id", "product_group").agg(F.count("*").alias("review_count"))
 
 
-def rank_by_helpfulness(reviews: DataFrame, k: int) -> DataFrame:
+def rank_by_helpfulness(reviews: DataFrame, k: int, one_product: bool = False) -> DataFrame:
     """The reviews with ``rank_high`` or ``rank_low`` within ``k`` for their product.
 
     Both ranks go by helpful votes, then by higher or lower rating; null counts as largest and ties share a rank. They
     are computed on a histogram of the two values, so neither a product's reviews nor their ties meet in one task.
+    At most ``2 * k`` of a product's levels qualify, so those of ``one_product`` can be broadcast.
     """
     level = ["product_id", "helpful", "rating"]
     by_product = Window.partitionBy("product_id")
@@ -143,7 +149,8 @@ def rank_by_helpfulness(reviews: DataFrame, k: int) -> DataFrame:
         .where(F.least("rank_high", "rank_low") <= k)
     )
     same_level = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in level]
-    return reviews.join(splittable(leading), same_level).select(*reviews.columns, "rank_high", "rank_low")
+    leading = F.broadcast(leading) if one_product else splittable(leading)
+    return reviews.join(leading, same_level).select(*reviews.columns, "rank_high", "rank_low")
 
 
 def helpful_review_order() -> list[Column]:
@@ -174,4 +181,7 @@ def better_selling_links(sources: DataFrame, links: DataFrame, product: DataFram
 
 def _rows_of_product(table: DataFrame, catalog: Catalog, asin: str) -> DataFrame:
     """Filter on the product's id as a literal, which reaches the scan and lets it skip row groups as a join cannot."""
-    return table.where(F.col("product_id").isin(catalog.product_ids(asin)))
+    named = catalog.product.where(F.col("asin") == asin).select("product_id")
+    ids = [row.product_id for row in named.take(2)]
+    # Two ids mean that the table breaks its unique key. Then all products with that ASIN count.
+    return table.where(F.col("product_id").isin(ids)) if len(ids) < 2 else table.join(named, "product_id", "left_semi")

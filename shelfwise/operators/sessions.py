@@ -1,9 +1,10 @@
 """Grouping each customer's review events into sittings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.skew import splittable
+from shelfwise.scratch import save
 
 
 def review_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -18,7 +19,7 @@ def review_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.min("posted_at").alias("first"), F.max("posted_at").alias("last")
     )
     in_time = Window.partitionBy("customer_id").orderBy("slot")
-    after_a_gap = F.col("first") > F.lag("last").over(in_time) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    after_a_gap = F.col("first") > F.lag("last").over(in_time) + _minutes(gap_minutes)
     sessions = slots.withColumn("opens", after_a_gap).select(
         "customer_id", "slot", F.count_if("opens").over(in_time).alias("session_no")
     )
@@ -33,3 +34,28 @@ def review_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         )
         .drop("session_no")
     )
+
+
+def events_to_revisit(new: DataFrame, events: DataFrame, sessions: DataFrame, gap_minutes: int) -> DataFrame:
+    """The earlier ``events`` of the ``sessions`` that ``new`` events may extend or join, and of any later ones."""
+    in_reach = _since(sessions, "last_posted", new, F.col("posted_at") - _minutes(gap_minutes))
+    return _since(events, "posted_at", in_reach, F.col("first_posted"))
+
+
+def current_sessions(sessions: DataFrame) -> DataFrame:
+    """Of all the sessions ever worked out, those that still stand. Sessions only grow, so these cover the others."""
+    widest_first = Window.partitionBy("customer_id").orderBy("first_posted", F.desc("review_count"))
+    covered_until = F.max("last_posted").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    stands = F.coalesce(F.col("last_posted") > covered_until, F.lit(True))
+    return sessions.withColumn("stands", stands).where("stands").drop("stands")
+
+
+def _since(rows: DataFrame, time: str, starts: DataFrame, start: Column) -> DataFrame:
+    """Each customer's ``rows`` from their earliest ``start`` on. The earliest of all lets the scan skip older files."""
+    bounds = save(starts.groupBy("customer_id").agg(F.min(start).alias("since")), first=F.min("since").cast("string"))
+    recent = rows.where(F.col(time) >= F.lit(bounds.measures["first"]).cast("timestamp_ntz"))
+    return splittable(recent.join(bounds.rows, "customer_id").where(F.col(time) >= F.col("since")).drop("since"))
+
+
+def _minutes(count: int) -> Column:
+    return F.make_dt_interval(mins=F.lit(count))

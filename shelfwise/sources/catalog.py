@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.schemas import CATALOG_TABLES, TABLES
 from shelfwise.scratch import new_folder
+from shelfwise.sources.files import SharedPath
 from shelfwise.sources.store import Store
 
 
@@ -15,7 +16,6 @@ class Catalog:
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self.table = cache(open_table)
-        self._product_ids: dict[str, list[int]] = {}
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Catalog":
@@ -25,13 +25,6 @@ class Catalog:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in CATALOG_TABLES}
 
-    def product_ids(self, asin: str) -> list[int]:
-        """Look an ASIN up, once. It is a unique key, so this is one id, or none if it is unknown."""
-        if asin not in self._product_ids:
-            found = self.product.where(self.product.asin == asin).select("product_id")
-            self._product_ids[asin] = [row.product_id for row in found.collect()]
-        return self._product_ids[asin]
-
     @property
     def product(self) -> DataFrame:
         return self.table("product")
@@ -83,8 +76,17 @@ def write_catalog(catalog: Catalog, folder: str) -> Catalog:
 
 
 def open_target(spark: SparkSession, target: str | None) -> Store:
-    """The folder that a job writes to. Without one, the job is a trial run whose output ends with the application."""
-    return Store(spark, target or new_folder(spark))
+    """The folder that a job writes to, with the catalogue tables that were supplied there as its first content.
+
+    Without a ``target``, the job is a trial run whose output ends with the application.
+    """
+    if target is None:
+        return Store(spark, new_folder(spark))
+    store = Store(spark, target)
+    for name, schema in CATALOG_TABLES.items():
+        if name not in store and SharedPath(spark, table_path(target, name)).exists():
+            store.adopt(name, f"{name}.parquet", schema)
+    return store
 
 
 def working_catalog(store: Store, data_dir: str) -> Catalog:

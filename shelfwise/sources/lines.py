@@ -14,9 +14,9 @@ from shelfwise.scratch import materialize
 from shelfwise.sources.catalog import read_table, table_path
 from shelfwise.sources.files import SharedPath
 
-# Where a path carries its delivery's number: in a folder of pieces, or as the last digits of the file's stem.
+# Where a path carries its delivery's number: in a folder of pieces, or as the only number in the file's stem.
 _FOLDER_NUMBER = r"^(.*/file_no=(-?[0-9]{1,19}))/"
-_FILE_NUMBER = r"/[^/.]*?(?<![0-9])([0-9]{1,18})[^/.0-9]*(?:\.[^/]*)?$"
+_FILE_NUMBER = r"/[^/.0-9]*([0-9]{1,18})[^/.0-9]*(?:\.[^/]*)?$"
 _URI_ESCAPE = r"%[0-9A-Fa-f]{2}"
 
 
@@ -40,8 +40,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     landed = materialize(count_lines(text))
     if _numbered_apart(text.inputFiles()):
         return number_lines(landed, number_in_name())
-    delivery = F.coalesce(F.nullif(F.regexp_extract("path", _FOLDER_NUMBER, 1), F.lit("")), "path")
-    return number_lines(landed, F.dense_rank().over(Window.orderBy(delivery)).cast("long"))
+    return number_lines(landed, F.dense_rank().over(Window.orderBy(_delivery())).cast("long"))
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -76,9 +75,10 @@ def number_lines(landed: DataFrame, file_no: Column) -> DataFrame:
         F.count("*").alias("line_count"), F.max("counter").alias("last_counter")
     )
     so_far = Window.partitionBy("file_no").orderBy(F.length("path"), "path", "split_start")
-    shifts = splits.withColumn("file_no", file_no).select(
-        "split", "file_no", (F.sum("line_count").over(so_far) - F.col("last_counter")).alias("shift")
-    )
+    shift = F.when(
+        _delivery() == F.first(_delivery()).over(so_far), F.sum("line_count").over(so_far) - F.col("last_counter")
+    ).otherwise(F.raise_error(F.concat(F.lit("Another delivery has the number of "), "path")))
+    shifts = splits.withColumn("file_no", file_no).select("split", "file_no", shift.alias("shift"))
     return landed.join(materialize(shifts), "split").select(
         "file_no", (F.col("counter") + F.col("shift")).alias("line_no"), "line_text"
     )
@@ -90,6 +90,10 @@ def _table_or_files(spark: SparkSession, source: str, table: str) -> DataFrame:
     return read_lines(spark, source)
 
 
+def _delivery() -> Column:
+    return F.coalesce(F.nullif(F.regexp_extract("path", _FOLDER_NUMBER, 1), F.lit("")), "path")
+
+
 def _numbered_apart(paths: list[str]) -> bool:
     """Whether every delivery among the listed files carries a number, and no two the same."""
     deliveries = {}

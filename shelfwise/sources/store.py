@@ -69,6 +69,10 @@ class Store:
             kept = self._tables[name]["folders"] if name in append and name in self else []
             self._tables[name] = {"schema": tables[name].schema.jsonValue(), "folders": [*kept, folder]}
 
+    def adopt(self, name: str, folder: str, schema: StructType) -> None:
+        """Take Parquet data that already lies at ``<root>/<folder>`` as a table's content, without copying it."""
+        self._tables[name] = {"schema": schema.jsonValue(), "folders": [folder]}
+
     def rewrite_last(self, name: str, count: int, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Put one folder in the place of the table's ``count`` latest ones, so that small appends do not pile up."""
         rows = self._read_folders(name, self.folders(name)[-count:])

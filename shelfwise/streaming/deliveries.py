@@ -14,7 +14,7 @@ from shelfwise.operators.ranking import last_per_key, top_per_group
 from shelfwise.operators.records import RECORD, is_well_formed, parse_lines, parse_records, valid_review_count
 from shelfwise.schemas import PRODUCT
 from shelfwise.scratch import materialize
-from shelfwise.sources.catalog import open_target, read_table
+from shelfwise.sources.catalog import read_table
 from shelfwise.sources.lines import count_lines, number_in_name, number_lines, scan_text
 from shelfwise.sources.store import Store
 from shelfwise.streaming.runner import Fold, Pace, WriteBatch, keep_all, run_stream
@@ -75,5 +75,5 @@ def _run_on_lines(
     def write_batch(store: Store, landed: DataFrame, batch_id: int) -> None:
         write_lines(store, number_lines(landed, file_no), batch_id)
 
-    text, root = scan_text(pace.reader(spark), inbox), open_target(spark, target).root
-    return run_stream(text, root, name, write_batch, appended, pace, on_read=count_lines)
+    text = scan_text(pace.reader(spark), inbox)
+    return run_stream(text, target, name, write_batch, appended, pace, on_read=count_lines)

@@ -4,7 +4,7 @@ Each job counts an event once, however late it or its copies come, keeps its tab
 current result. Run again with the same ``target``, it resumes where it stopped.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import by_a_person, rating_totals
@@ -14,11 +14,9 @@ from shelfwise.operators.merging import next_review_id
 from shelfwise.operators.numbering import assign_ids
 from shelfwise.operators.ranking import last_per_key, top_per_group
 from shelfwise.operators.reports import reviews_per_customer_and_group
-from shelfwise.operators.sessions import review_sessions
-from shelfwise.operators.skew import splittable
+from shelfwise.operators.sessions import current_sessions, events_to_revisit, review_sessions
 from shelfwise.schemas import REVIEW, REVIEW_FEED
-from shelfwise.sources.catalog import Catalog, copy_missing, laid_out, open_target, read_table, table_path
-from shelfwise.sources.files import SharedPath
+from shelfwise.sources.catalog import Catalog, laid_out, open_target, read_table, table_path
 from shelfwise.sources.store import Store
 from shelfwise.streaming.runner import Pace, keep_all, run_stream
 
@@ -34,9 +32,6 @@ def stream_review_ingest(
 
     New reviews get unused ids, and ``loaded_event`` says which event became which. ``target`` may be the catalogue.
     """
-    store = open_target(spark, target)
-    if SharedPath(spark, table_path(store.root, "review")).exists():
-        copy_missing(store, store.root, ["review"])
 
     def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
         known = read_table(spark, data_dir, "product").select("product_id", F.lit(True).alias("known"))
@@ -47,16 +42,17 @@ def stream_review_ingest(
             .withColumn("review_date", F.to_date("posted_at"))
             .select("event_id", outcome.alias("outcome"), *_REVIEW_VALUES, violations(rules).alias("violations"))
         )
-        first_id = next_review_id(store.read("review")) if "review" in store else 1
+        first_id = _unused_review_id(store)
         loaded = assign_ids(judged.where(F.col("outcome") == "loaded"), ["event_id"], "review_id", first_id)
         tables = laid_out({"review": loaded.select(*REVIEW.names)}) | {
             "loaded_event": loaded.select("event_id", "review_id"),
             "rejected_event": judged.where(F.col("outcome") != "loaded"),
         }
         store.write(append=tables)
+        store.progress["unused_review_id"] = [store.version + 1, first_id + loaded.count()]
 
     tables = dict.fromkeys(["review", "loaded_event", "rejected_event"], keep_all)
-    store = run_stream(_once(_feed(spark, data_dir, pace)), store.root, "review_ingest", write_batch, tables, pace)
+    store = run_stream(_once(_feed(spark, data_dir, pace)), target, "review_ingest", write_batch, tables, pace)
     loaded = store.read("loaded_event").join(store.read("review"), "review_id").withColumn("outcome", F.lit("loaded"))
     columns = ["event_id", "outcome", *_REVIEW_VALUES]
     return loaded.select(*columns).unionByName(store.read("rejected_event").select(*columns))
@@ -112,8 +108,7 @@ def stream_daily_rating(
     def latest(rows: DataFrame) -> DataFrame:
         return last_per_key(rows, day, ["batch_id"])
 
-    root = open_target(spark, target).root
-    store = run_stream(days, root, "daily_rating", write_batch, {"daily_rating": latest}, pace, "update")
+    store = run_stream(days, target, "daily_rating", write_batch, {"daily_rating": latest}, pace, "update")
     return latest(store.read("daily_rating")).drop("batch_id")
 
 
@@ -133,13 +128,13 @@ def stream_top_reviewers(
     def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
         batch = Catalog.of(review=events, product=read_table(spark, data_dir, "product"))
         store.write(append={"reviewer_counts": reviews_per_customer_and_group(batch)})
-        changed = add_up(_of_customers_in(events, store.read("reviewer_counts")))
+        customers = events.select("customer_id").distinct()
+        changed = add_up(store.read("reviewer_counts").join(customers, "customer_id", "left_semi"))
         board = most_active_per_group(_contenders(store, "top_reviewers", changed, keys), k)
         store.write(replace={"top_reviewers": board})
 
     events = _valid_events(spark, data_dir, pace).select("product_id", "customer_id")
-    root = open_target(spark, target).root
-    store = run_stream(events, root, "top_reviewers", write_batch, {"reviewer_counts": add_up}, pace)
+    store = run_stream(events, target, "top_reviewers", write_batch, {"reviewer_counts": add_up}, pace)
     return store.read("top_reviewers")
 
 
@@ -159,8 +154,7 @@ def stream_trending_products(
         board = top_per_group(contenders, ["window_start"], [F.desc("review_count"), "product_id"], k)
         store.write(replace={"trending_products": board.select("window_start", "place", *changed.columns[1:])})
 
-    root = open_target(spark, target).root
-    return run_stream(counts, root, "trending_products", write_batch, {}, pace, "update").read("trending_products")
+    return run_stream(counts, target, "trending_products", write_batch, {}, pace, "update").read("trending_products")
 
 
 def stream_reviewer_sessions(
@@ -168,24 +162,20 @@ def stream_reviewer_sessions(
 ) -> DataFrame:
     """Keep a table of each person's sittings: runs of reviews with no gap longer than ``gap_minutes``.
 
-    A late event can join two sittings, so a batch works out anew the sittings of the people that it mentions.
+    A late event can join two sittings, so each batch works out anew the sittings that its events may touch.
     """
 
     def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
         affected = events
-        if "session_event" in store:
-            affected = events.unionByName(_of_customers_in(events, store.read("session_event")))
-        sessions = review_sessions(affected, gap_minutes).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        store.write(append={"session_event": events, "session": sessions})
-
-    def latest(sessions: DataFrame) -> DataFrame:
-        newest = F.max("batch_id").over(Window.partitionBy("customer_id"))
-        return sessions.withColumn("newest", newest).where(F.col("batch_id") == F.col("newest")).drop("newest")
+        if "session" in store:
+            earlier = events_to_revisit(events, store.read("session_event"), store.read("session"), gap_minutes)
+            affected = events.unionByName(earlier)
+        store.write(append={"session_event": events, "session": review_sessions(affected, gap_minutes)})
 
     events = _valid_events(spark, data_dir, pace).where(by_a_person()).select("customer_id", "product_id", "posted_at")
-    tables = {"session_event": keep_all, "session": latest}
-    store = run_stream(events, open_target(spark, target).root, "reviewer_sessions", write_batch, tables, pace)
-    return latest(store.read("session")).drop("batch_id")
+    tables = {"session_event": keep_all, "session": current_sessions}
+    store = run_stream(events, target, "reviewer_sessions", write_batch, tables, pace)
+    return current_sessions(store.read("session"))
 
 
 def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -204,8 +194,12 @@ def _valid_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return _once(_feed(spark, data_dir, pace).where(satisfies(feed_rules())))
 
 
-def _of_customers_in(events: DataFrame, rows: DataFrame) -> DataFrame:
-    return splittable(rows.join(splittable(events.select("customer_id").distinct()), "customer_id", "left_semi"))
+def _unused_review_id(store: Store) -> int:
+    """Scan for the highest id only if another job has committed since the last batch noted the next one."""
+    noted_in_version, review_id = store.progress.get("unused_review_id", (None, None))
+    if noted_in_version == store.version:
+        return review_id
+    return next_review_id(store.read("review")) if "review" in store else 1
 
 
 def _contenders(store: Store, board: str, changed: DataFrame, keys: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfwise.scratch import save, short_lived
 from shelfwise.session import is_local, temporary_settings
+from shelfwise.sources.catalog import open_target
 from shelfwise.sources.store import Store
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -33,6 +34,10 @@ class Pace:
     every: str | None = None
     merge_after: int = 16
 
+    def __post_init__(self) -> None:
+        if self.merge_after < 2:
+            raise ValueError("It takes at least two folders to merge.")
+
     def reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
@@ -40,7 +45,7 @@ class Pace:
 
 def run_stream(
     rows: DataFrame,
-    root: str,
+    target: str | None,
     name: str,
     write_batch: WriteBatch,
     appended: Mapping[str, Fold],
@@ -57,9 +62,10 @@ def run_stream(
     adaptive execution that a stateful stream switches off.
     """
     spark = rows.sparkSession
+    root = open_target(spark, target).root
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        store = Store(spark, root)
+        store = open_target(spark, root)
         with short_lived():
             landed = save(on_read(batch) if on_read else batch)
             if name in store.progress and batch_id <= store.progress[name]:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.definitions import definition
-from shelfwise.operators import affinity, network, numbering, overlap
+from shelfwise.operators import affinity, network, numbering, overlap, reports
 from shelfwise.sources.catalog import read_catalog
+from tests.odd_data import odd_tables
 from tests.support import assert_matches_sql, frame, rows, write_tables
 
 DAY = date(2020, 1, 1)
@@ -49,6 +50,15 @@ def test_hubs_do_not_change_two_hop_suggestions(spark, folders, kind, hub_links)
     assert_matches_sql(found, folders[kind], definition("two_hop_suggestions"))
 
 
+def test_a_long_list_or_a_shared_asin_is_joined_instead_of_looked_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "MAX_LITERAL_ASINS", 2)
+    tables = odd_tables(seed=1)
+    tables["product"].append((900, "0000000078", None, None, 9, True))
+    folder = write_tables(tmp_path, **tables)
+    for report in (reports.most_helpful_reviews, reports.better_selling_similar, reports.daily_rating):
+        assert_matches_sql(report(read_catalog(spark, folder), "0000000078"), folder, definition(report.__name__))
+
+
 def test_editions_are_right_even_if_fingerprints_collide(spark, folders, monkeypatch):
     fingerprint = overlap._fingerprint
     monkeypatch.setattr(overlap, "_fingerprint", lambda member, seed: fingerprint(member, seed) * min(seed, 1))

@@ -20,7 +20,8 @@ def test_line_numbers_do_not_depend_on_splits_or_compression(spark, tmp_path):
 @pytest.mark.parametrize(
     ("names", "numbers"),
     [
-        (["2025-crawl-0007.txt", "crawl-10-final.v2.txt"], [7, 10]),
+        (["2025/crawl-0007.txt", "crawl-10-final.v2.txt"], [7, 10]),
+        (["2025-01-31.txt", "2025-02-01.txt"], [1, 2]),
         (["meta.txt"], [1]),
         (["a-5.txt", "b.txt"], [1, 2]),
         (["monday/part-3.txt", "tuesday/part-3.txt"], [1, 2]),

@@ -43,6 +43,7 @@ def skewed(spark):
     [
         (dashboard.daily_rating, (), "EqualTo(product_id,78)"),
         (dashboard.most_helpful_reviews, (), "EqualTo(product_id,78)"),
+        (dashboard.better_selling_similar, (), "In(asin, ["),
         (dashboard.product_review_stats, (), "ReadSchema: struct<product_id:bigint,rating:int>"),
         (dashboard.top_reviewers, (), "ReadSchema: struct<product_id:bigint,customer_id:string>"),
         (dashboard.top_helpful_products, (), "TakeOrderedAndProject(limit=10"),

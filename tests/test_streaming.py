@@ -134,7 +134,12 @@ def test_a_product_that_leaves_the_board_makes_room(spark, tmp_path):
     assert board() == [("Book", 1, 9), ("Book", 2, 3), (None, 1, 2)]
 
 
-def test_a_delivery_without_a_number_stops_the_stream(spark, tmp_path):
-    (tmp_path / "crawl.txt").write_text(RECORDS, "utf-8")
-    with pytest.raises(StreamingQueryException, match="Expected a numbered delivery"):
+@pytest.mark.parametrize(
+    ("names", "complaint"),
+    [(["crawl.txt"], "Expected a numbered delivery"), (["a-7.txt", "b-7.txt"], "Another delivery has the number")],
+)
+def test_a_delivery_without_a_number_of_its_own_stops_the_stream(spark, tmp_path, names, complaint):
+    for name in names:
+        (tmp_path / name).write_text(RECORDS, "utf-8")
+    with pytest.raises(StreamingQueryException, match=complaint):
         deliveries.stream_dump_ingest(spark, str(tmp_path))
