@@ -22,7 +22,7 @@ from shelfwise.plans import (
 )
 from shelfwise.session import build_session
 from shelfwise.sources.exports import write_report_csv
-from shelfwise.streaming import deliveries
+from shelfwise.streaming import deliveries, tables
 from shelfwise.streaming import reviews as review_streams
 from shelfwise.streaming.runner import Pace
 
@@ -40,6 +40,7 @@ JOB_MODULES = (
     predictions,
     review_streams,
     deliveries,
+    tables,
 )
 
 _CONVERTERS = {int: int, int | None: int, Sequence[int]: int, float: float, date: date.fromisoformat}
@@ -76,6 +77,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, csv_folder, shown_rows = jobs()[arguments.pop("job")], arguments.pop("csv"), arguments.pop("show")
     if "every" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("every"))
+    if arguments.get("target", "") is None or arguments.get("out_dir", "") is None:
+        print("No output folder was given, so this is a trial run and nothing is kept.")
     result = job(build_session(), **arguments)
     if isinstance(result, bool):
         print("complete" if result else "stopped before the end")

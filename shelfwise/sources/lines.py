@@ -37,8 +37,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered from 1 in the order of their paths. Invalid UTF-8 becomes U+FFFD.
     """
     text = scan_text(spark.read, path)
+    files = text.inputFiles()
+    if any(file.endswith(".parquet") for file in files):
+        raise ValueError(f"Expected text files, but {path} holds Parquet tables.")
     landed = materialize(count_lines(text))
-    if _numbered_apart(text.inputFiles()):
+    if _numbered_apart(files):
         return number_lines(landed, number_in_name())
     return number_lines(landed, F.dense_rank().over(Window.orderBy(_delivery())).cast("long"))
 

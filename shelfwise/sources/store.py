@@ -37,6 +37,7 @@ class Store:
         state = json.loads(latest.read_text()) if latest else {"version": 0, "tables": {}, "progress": {}}
         self.version: int = state["version"]
         self.progress: dict[str, Any] = state["progress"]
+        self.appended: set[str] = set()
         self._tables: dict[str, dict[str, Any]] = state["tables"]
 
     def __contains__(self, name: str) -> bool:
@@ -57,6 +58,7 @@ class Store:
     ) -> None:
         """Write new content for some tables and further rows for others. Others see them after ``commit``."""
         append = append or {}
+        self.appended.update(append)
         tables = {**(replace or {}), **append}
 
         def write_folder(name: str) -> str:

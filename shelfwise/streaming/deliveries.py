@@ -10,32 +10,28 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import uploads
 from shelfwise.operators.merging import upsert
-from shelfwise.operators.ranking import last_per_key, top_per_group
+from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.records import RECORD, is_well_formed, parse_lines, parse_records, valid_review_count
 from shelfwise.schemas import PRODUCT
 from shelfwise.scratch import materialize
 from shelfwise.sources.catalog import read_table
 from shelfwise.sources.lines import count_lines, number_in_name, number_lines, scan_text
 from shelfwise.sources.store import Store
-from shelfwise.streaming.runner import Fold, Pace, WriteBatch, keep_all, run_stream
+from shelfwise.streaming.runner import Pace, WriteBatch, run_stream
+from shelfwise.streaming.tables import FOLDS, read_stream_table
 
 
 def stream_dump_ingest(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep ``crawled_product`` at the latest well-formed record of each ASIN, and quarantine the malformed ones."""
 
-    def latest(sightings: DataFrame) -> DataFrame:
-        return last_per_key(sightings, ["asin"], RECORD, seen_count=F.sum("seen_count"))
-
     def write_batch(store: Store, lines: DataFrame, batch_id: int) -> None:
         records = materialize(parse_records(parse_lines(lines), review_count=valid_review_count()))
-        sightings = records.where(is_well_formed()).select(
-            *RECORD, *PRODUCT.names, "review_count", F.lit(1).alias("seen_count")
-        )
-        store.write(append={"crawled_product": latest(sightings), "malformed_record": records.where(~is_well_formed())})
+        sightings = records.where(is_well_formed()).select(*RECORD, *PRODUCT.names, "review_count")
+        latest = FOLDS["crawled_product"](sightings.withColumn("seen_count", F.lit(1)))
+        store.write(append={"crawled_product": latest, "malformed_record": records.where(~is_well_formed())})
 
-    tables = {"crawled_product": latest, "malformed_record": keep_all}
-    store = _run_on_lines(spark, inbox, target, "dump_ingest", write_batch, tables, pace)
-    return latest(store.read("crawled_product")).drop(*RECORD)
+    root = _run_on_lines(spark, inbox, target, "dump_ingest", write_batch, pace)
+    return read_stream_table(spark, root, "crawled_product").drop(*RECORD)
 
 
 def stream_top_sellers(
@@ -57,23 +53,16 @@ def stream_top_sellers(
         board = top_per_group(ranked, ["product_group"], ["sales_rank", "asin", "product_id"], k)
         store.write(replace={"top_sellers": board.select("product_group", "place", "product_id", "asin", "sales_rank")})
 
-    tables = {"uploaded_product": uploads.latest_products, "rejected_upload": keep_all}
-    return _run_on_lines(spark, inbox, target, "top_sellers", write_batch, tables, pace).read("top_sellers")
+    root = _run_on_lines(spark, inbox, target, "top_sellers", write_batch, pace)
+    return read_stream_table(spark, root, "top_sellers")
 
 
 def _run_on_lines(
-    spark: SparkSession,
-    inbox: str,
-    target: str | None,
-    name: str,
-    write_lines: WriteBatch,
-    appended: dict[str, Fold],
-    pace: Pace,
-) -> Store:
+    spark: SparkSession, inbox: str, target: str | None, name: str, write_lines: WriteBatch, pace: Pace
+) -> str:
     file_no = number_in_name(allow_pieces=pace.files_per_batch is None)
 
     def write_batch(store: Store, landed: DataFrame, batch_id: int) -> None:
         write_lines(store, number_lines(landed, file_no), batch_id)
 
-    text = scan_text(pace.reader(spark), inbox)
-    return run_stream(text, target, name, write_batch, appended, pace, on_read=count_lines)
+    return run_stream(scan_text(pace.reader(spark), inbox), target, name, write_batch, pace, on_read=count_lines)

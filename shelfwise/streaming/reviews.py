@@ -14,11 +14,12 @@ from shelfwise.operators.merging import next_review_id
 from shelfwise.operators.numbering import assign_ids
 from shelfwise.operators.ranking import last_per_key, top_per_group
 from shelfwise.operators.reports import reviews_per_customer_and_group
-from shelfwise.operators.sessions import current_sessions, events_to_revisit, review_sessions
+from shelfwise.operators.sessions import events_to_revisit, review_sessions
 from shelfwise.schemas import REVIEW, REVIEW_FEED
 from shelfwise.sources.catalog import Catalog, laid_out, open_target, read_table, table_path
 from shelfwise.sources.store import Store
-from shelfwise.streaming.runner import Pace, keep_all, run_stream
+from shelfwise.streaming.runner import Pace, run_stream
+from shelfwise.streaming.tables import FOLDS, read_stream_table
 
 COPY_LANES = 256
 
@@ -51,8 +52,7 @@ def stream_review_ingest(
         store.write(append=tables)
         store.progress["unused_review_id"] = [store.version + 1, first_id + loaded.count()]
 
-    tables = dict.fromkeys(["review", "loaded_event", "rejected_event"], keep_all)
-    store = run_stream(_once(_feed(spark, data_dir, pace)), target, "review_ingest", write_batch, tables, pace)
+    store = Store(spark, run_stream(_once(_feed(spark, data_dir, pace)), target, "review_ingest", write_batch, pace))
     loaded = store.read("loaded_event").join(store.read("review"), "review_id").withColumn("outcome", F.lit("loaded"))
     columns = ["event_id", "outcome", *_REVIEW_VALUES]
     return loaded.select(*columns).unionByName(store.read("rejected_event").select(*columns))
@@ -63,34 +63,30 @@ def stream_review_stats(
 ) -> DataFrame:
     """Keep every product's mean rating and review count current, starting from the stored reviews.
 
-    ``review_totals`` holds sums, first those of the stored table and then those of each batch. A batch thus costs
-    only as much as it brings, and the stored reviews are read once.
+    ``review_stats`` gets the sums of the stored table once, and then those of each batch. A batch thus costs only as
+    much as it brings.
     """
-    store = open_target(spark, target)
-    if "review_totals" not in store:
-        stored = read_table(spark, data_dir, "review").groupBy("product_id").agg(*rating_totals())
-        store.write(replace={"review_totals": stored.withColumn("new_count", F.lit(0).cast("long"))})
-        store.commit()
 
-    def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
-        totals = events.groupBy("product_id").agg(*rating_totals(), F.count("*").alias("new_count"))
-        store.write(append={"review_totals": totals})
+    def stats(reviews: DataFrame, are_new: bool) -> dict[str, DataFrame]:
+        totals = reviews.groupBy("product_id").agg(*rating_totals(), F.count_if(F.lit(are_new)).alias("new_count"))
+        return {"review_stats": FOLDS["review_stats"](totals)}
 
-    def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("product_id").agg(*(F.sum(name).alias(name) for name in totals.columns[1:]))
+    def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
+        store.write(append=stats(events, are_new=True))
 
+    store = open_target(spark, target)
+    if "review_stats" not in store:
+        store.write(replace=stats(read_table(spark, data_dir, "review"), are_new=False))
+        store.commit()
     events = _valid_events(spark, data_dir, pace).select("product_id", "rating")
-    store = run_stream(events, store.root, "review_stats", write_batch, {"review_totals": add_up}, pace)
-    return add_up(store.read("review_totals")).select(
-        "product_id", F.try_divide("rating_sum", "rated_count").alias("avg_rating"), "review_count", "new_count"
-    )
+    root = run_stream(events, store.root, "review_stats", write_batch, pace)
+    return read_stream_table(spark, root, "review_stats").drop("rated_count", "rating_sum")
 
 
 def stream_daily_rating(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace(), late_hours: int = 24
 ) -> DataFrame:
     """Keep each product's mean rating per day, counting apart the events that arrived over ``late_hours`` late."""
-    day = ["product_id", "review_date"]
     is_late = F.col("arrived_at") > F.col("posted_at") + F.make_dt_interval(hours=F.lit(late_hours))
     days = (
         _valid_events(spark, data_dir, pace)
@@ -105,11 +101,8 @@ def stream_daily_rating(
     def write_batch(store: Store, changed: DataFrame, batch_id: int) -> None:
         store.write(append={"daily_rating": changed.withColumn("batch_id", F.lit(batch_id).cast("long"))})
 
-    def latest(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, day, ["batch_id"])
-
-    store = run_stream(days, target, "daily_rating", write_batch, {"daily_rating": latest}, pace, "update")
-    return latest(store.read("daily_rating")).drop("batch_id")
+    root = run_stream(days, target, "daily_rating", write_batch, pace, "update")
+    return read_stream_table(spark, root, "daily_rating").drop("batch_id")
 
 
 def stream_top_reviewers(
@@ -120,22 +113,17 @@ def stream_top_reviewers(
     Events meet their products batch by batch, where a hot product is split across tasks; a join inside the stream
     would not be. ``reviewer_counts`` holds each batch's sums, which are added up for the customers it mentions.
     """
-    keys = ["product_group", "customer_id"]
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*keys).agg(F.sum("review_count").alias("review_count"))
 
     def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
         batch = Catalog.of(review=events, product=read_table(spark, data_dir, "product"))
         store.write(append={"reviewer_counts": reviews_per_customer_and_group(batch)})
         customers = events.select("customer_id").distinct()
-        changed = add_up(store.read("reviewer_counts").join(customers, "customer_id", "left_semi"))
-        board = most_active_per_group(_contenders(store, "top_reviewers", changed, keys), k)
-        store.write(replace={"top_reviewers": board})
+        changed = FOLDS["reviewer_counts"](store.read("reviewer_counts").join(customers, "customer_id", "left_semi"))
+        contenders = _contenders(store, "top_reviewers", changed, ["product_group", "customer_id"])
+        store.write(replace={"top_reviewers": most_active_per_group(contenders, k)})
 
     events = _valid_events(spark, data_dir, pace).select("product_id", "customer_id")
-    store = run_stream(events, target, "top_reviewers", write_batch, {"reviewer_counts": add_up}, pace)
-    return store.read("top_reviewers")
+    return read_stream_table(spark, run_stream(events, target, "top_reviewers", write_batch, pace), "top_reviewers")
 
 
 def stream_trending_products(
@@ -154,7 +142,8 @@ def stream_trending_products(
         board = top_per_group(contenders, ["window_start"], [F.desc("review_count"), "product_id"], k)
         store.write(replace={"trending_products": board.select("window_start", "place", *changed.columns[1:])})
 
-    return run_stream(counts, target, "trending_products", write_batch, {}, pace, "update").read("trending_products")
+    root = run_stream(counts, target, "trending_products", write_batch, pace, "update")
+    return read_stream_table(spark, root, "trending_products")
 
 
 def stream_reviewer_sessions(
@@ -173,9 +162,7 @@ def stream_reviewer_sessions(
         store.write(append={"session_event": events, "session": review_sessions(affected, gap_minutes)})
 
     events = _valid_events(spark, data_dir, pace).where(by_a_person()).select("customer_id", "product_id", "posted_at")
-    tables = {"session_event": keep_all, "session": current_sessions}
-    store = run_stream(events, target, "reviewer_sessions", write_batch, tables, pace)
-    return current_sessions(store.read("session"))
+    return read_stream_table(spark, run_stream(events, target, "reviewer_sessions", write_batch, pace), "session")
 
 
 def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -4,7 +4,7 @@ Spark's checkpoint, kept inside the folder, remembers what was read. The tables
 of the micro-batch, so a batch that is replayed after a stop is not written twice.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,8 @@ from shelfwise.scratch import save, short_lived
 from shelfwise.session import is_local, temporary_settings
 from shelfwise.sources.catalog import open_target
 from shelfwise.sources.store import Store
+from shelfwise.streaming.tables import FOLDS
 
-Fold = Callable[[DataFrame], DataFrame]
 WriteBatch = Callable[[Store, DataFrame, int], None]
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,14 +48,11 @@ def run_stream(
     target: str | None,
     name: str,
     write_batch: WriteBatch,
-    appended: Mapping[str, Fold],
     pace: Pace,
     output_mode: str = "append",
     on_read: Callable[[DataFrame], DataFrame] | None = None,
-) -> Store:
-    """Hand every micro-batch of ``rows`` to ``write_batch``, commit what it wrote, and return the store at the end.
-
-    ``appended`` names the tables that each batch adds a folder to, with the fold that merges such folders.
+) -> str:
+    """Hand every micro-batch of ``rows`` to ``write_batch``, commit what it wrote, and return the output folder.
 
     A batch is first written down, after ``on_read`` if that is given. So it is computed once however often it is used,
     a replayed batch still reaches Spark's own state, and the work on it runs in the caller's session, with the
@@ -64,18 +61,14 @@ def run_stream(
     spark = rows.sparkSession
     root = open_target(spark, target).root
 
+    @short_lived()
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        landed = save(on_read(batch) if on_read else batch)
         store = open_target(spark, root)
-        with short_lived():
-            landed = save(on_read(batch) if on_read else batch)
-            if name in store.progress and batch_id <= store.progress[name]:
-                return
-            write_batch(store, spark.read.schema(landed.rows.schema).parquet(landed.folder.name), batch_id)
-        appends = batch_id + 1
-        while appends and appends % pace.merge_after == 0:
-            for table, fold in appended.items():
-                store.rewrite_last(table, pace.merge_after, fold)
-            appends //= pace.merge_after
+        if name in store.progress and batch_id <= store.progress[name]:
+            return
+        write_batch(store, spark.read.schema(landed.rows.schema).parquet(landed.folder.name), batch_id)
+        _merge_folders(store, batch_id + 1, pace.merge_after)
         store.commit(**{name: batch_id})
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -88,13 +81,17 @@ def run_stream(
         query.stop()
     if name not in Store(spark, root).progress:
         # Nothing has arrived yet. An empty batch gives readers the tables all the same.
-        commit_batch(spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema)), -1)
-    return Store(spark, root)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
+        commit_batch(spark.range(0).select(*nulls), -1)
+    return root
 
 
-def keep_all(rows: DataFrame) -> DataFrame:
-    """The fold of a table whose rows never supersede each other."""
-    return rows
+def _merge_folders(store: Store, batches: int, merge_after: int) -> None:
+    """Merge appended folders the way a counter carries, so that a row is rewritten only log(batches) times."""
+    while batches and batches % merge_after == 0:
+        for table in sorted(store.appended):
+            store.rewrite_last(table, merge_after, FOLDS.get(table, lambda rows: rows))
+        batches //= merge_after
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

@@ -55,6 +55,10 @@ def _title(rng: Random) -> str | None:
     return _maybe(rng, rng.choice(TITLES))
 
 
+def _a_few_twice(pairs: set[tuple]) -> list[tuple]:
+    return sorted(pairs) + sorted(pairs)[::9]
+
+
 def _catalog(rng: Random, ids: list[int]) -> dict[str, list[tuple]]:
     def some_id() -> int:
         return HOT_ID if rng.random() < 0.3 else rng.choice([*ids[:-8], 900, 901])
@@ -81,8 +85,8 @@ def _catalog(rng: Random, ids: list[int]) -> dict[str, list[tuple]]:
         "review": [(3 * n - 5, *review) for n, review in enumerate(reviews)],
         "category": [(n, rng.choice(NAMES)) for n in range(34)],
         "category_parent": sorted(parents),
-        "product_category": sorted({(some_id(), rng.choice([0, 0, 99, *range(33)])) for _ in range(220)}),
-        "product_similar": sorted({(some_id(), asin_of(some_id())) for _ in range(170)}),
+        "product_category": _a_few_twice({(some_id(), rng.choice([0, 0, 99, *range(33)])) for _ in range(220)}),
+        "product_similar": _a_few_twice({(some_id(), asin_of(some_id())) for _ in range(170)}),
     }
 
 

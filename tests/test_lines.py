@@ -48,3 +48,8 @@ def test_invalid_utf8_is_replaced(spark, tmp_path):
     # Corrupted on purpose: a Latin-1 byte in a UTF-8 file.
     (tmp_path / "crawl.txt").write_bytes(b"title: Caf\xe9 Atlas\n")
     assert rows(read_lines(spark, str(tmp_path / "*.txt"))) == [(1, 1, "title: Caf\N{REPLACEMENT CHARACTER} Atlas")]
+
+
+def test_a_folder_of_tables_is_not_mistaken_for_text(spark, folders):
+    with pytest.raises(ValueError, match="Parquet"):
+        read_lines(spark, folders["odd"])
