@@ -6,5 +6,6 @@
 
 from shelfwise.session import build_session
 from shelfwise.sources.catalog import Catalog, read_catalog, read_table, write_catalog
+from shelfwise.sources.store import Store
 
-__all__ = ["Catalog", "build_session", "read_catalog", "read_table", "write_catalog"]
+__all__ = ["Catalog", "Store", "build_session", "read_catalog", "read_table", "write_catalog"]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.merging import resolve_similar
 from shelfwise.operators.numbering import assign_ids, number_lists
-from shelfwise.operators.records import RECORD, is_well_formed, judge_records, parse_records
+from shelfwise.operators.records import RECORD, is_well_formed, judge_records, parse_records, written_down
 from shelfwise.schemas import PRODUCT, REVIEW
 from shelfwise.scratch import materialize
 
-CONTENTS = ("similar", "segments", "review", "rejected_review")
+CONTENTS = ("similar", "segments", "review", "rejected_review", "text")
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,10 @@ class Dump:
         A job that needs only some ``contents`` saves the work of parsing and writing the others.
         """
         scope = ("file_no",) if per_file else ()
-        lines = materialize(parsed_lines.select(*RECORD, "line_no", "product_id", "opens", "key", "value", *contents))
+        lines = written_down(parsed_lines, contents)
         records = materialize(parse_records(lines))
-        rejected = judge_records(records, scope, taken).where(F.col("reasons") != "").select(
+        judged = judge_records(records, scope, taken)
+        rejected = judged.where(F.col("reasons") != "").select(
             *RECORD, "first_line", "product_id", "asin", is_well_formed().alias("well_formed"), "reasons"
         )
         return cls(lines, records, materialize(rejected), scope)

@@ -36,6 +36,7 @@ def parse_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
             *RECORD,
             "line_no",
             "product_id",
+            text,
             "opens",
             key,
             F.when(key.isNotNull(), syntax.line_value(text)).alias("value"),
@@ -49,6 +50,11 @@ def parse_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
+def written_down(parsed_lines: DataFrame, contents: Sequence[str]) -> DataFrame:
+    """Materialize what ``parse_records`` needs, and the named further columns. The others are never computed."""
+    return materialize(parsed_lines.select(*RECORD, "line_no", "product_id", "opens", "key", "value", *contents))
+
+
 def parse_records(parsed_lines: DataFrame, **tallies: Column) -> DataFrame:
     """One flat row per record: its place, its product's columns, and any further aggregates over its lines.
 
@@ -158,3 +164,9 @@ def judge_records(records: DataFrame, scope: Sequence[str] = (), taken: DataFram
 def kept_records(parsed_lines: DataFrame, **tallies: Column) -> DataFrame:
     """The rows of ``parse_records`` that a load keeps, for jobs that need nothing but one row per record."""
     return judge_records(materialize(parse_records(parsed_lines, **tallies))).where(F.col("reasons") == "")
+
+
+def lines_of(records: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """The original lines of some records, so that they can be repaired and delivered again."""
+    chosen = parsed_lines.join(records.select(*RECORD, "first_line"), RECORD)
+    return chosen.select("file_no", "first_line", "line_no", F.col("text").alias("line_text"))

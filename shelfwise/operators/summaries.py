@@ -1,6 +1,6 @@
 """Reviews summarised by group and year, by customer, and as one document per product."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import helpful_ratio, mean_of_rating_totals, rating_totals
@@ -17,32 +17,30 @@ _GRAINS = ("group_year", "group", "year", "all")
 def rating_cube(catalog: Catalog) -> DataFrame:
     """Reviews, distinct products, distinct customers and mean rating by group and year, with all subtotals.
 
-    The two exact distinct counts are taken apart, each from rows already reduced to its own key. Taken together on
-    raw reviews, they would multiply every review twelve times before the first shuffle.
+    A cube with two exact distinct counts would multiply every review twelve times before its first shuffle. Here the
+    cube sees one row per product and year, and customer counts that can simply be added up.
     """
-    cell = ["product_group", "review_year"]
     year = F.year("review_date").alias("review_year")
-    grain = F.lit(list(_GRAINS))[F.grouping_id().cast("int")].alias("grain")
     per_product = (
         catalog.review.groupBy("product_id", year)
         .agg(*rating_totals(), F.count_if(F.col("rating") >= POSITIVE_RATING).alias("positive_count"))
         .join(catalog.product.select("product_id", "product_group"), "product_id")
     )
-    products = per_product.cube(*cell).agg(
-        grain,
-        F.sum("review_count").alias("review_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.sum("positive_count").alias("positive_count"),
-        mean_of_rating_totals().alias("avg_rating"),
-    )
-    per_customer = reviews_with_group(catalog).select("product_group", year, "customer_id").distinct()
-    customers = per_customer.cube(*cell).agg(grain, F.count_distinct("customer_id").alias("customer_count"))
-    figures = ["review_count", "product_count", "customer_count", "positive_count", "avg_rating"]
-    return (
-        products.unionByName(customers, allowMissingColumns=True)
-        .groupBy("grain", *cell)
-        .agg(*(F.max(name).alias(name) for name in figures))
+    customers = _first_appearances(reviews_with_group(catalog).select("customer_id", "product_group", year).distinct())
+    grain_no = F.grouping_id().cast("int")
+    cells = (
+        per_product.unionByName(customers, allowMissingColumns=True)
+        .cube("product_group", "review_year")
+        .agg(
+            F.lit(list(_GRAINS))[grain_no].alias("grain"),
+            F.sum("review_count").alias("review_count"),
+            F.count_distinct("product_id").alias("product_count"),
+            F.array(*(F.sum(f"first_in_{grain}") for grain in _GRAINS))[grain_no].alias("customer_count"),
+            F.sum("positive_count").alias("positive_count"),
+            mean_of_rating_totals().alias("avg_rating"),
+        )
     )
+    return cells.select("grain", *(name for name in cells.columns if name != "grain"))
 
 
 def reviewer_profiles(catalog: Catalog) -> DataFrame:
@@ -113,5 +111,19 @@ def product_documents(catalog: Catalog, top_reviews: int = 5) -> DataFrame:
     )
 
 
+def _first_appearances(activity: DataFrame) -> DataFrame:
+    """Per group and year, and for each grain, how many customers have their first row of that grain's cell there."""
+    by_group = Window.partitionBy("customer_id").orderBy("product_group")
+    by_year = Window.partitionBy("customer_id").orderBy("review_year")
+    firsts = {
+        "first_in_group_year": F.lit(True),
+        "first_in_group": F.row_number().over(by_group) == F.rank().over(by_group),
+        "first_in_year": F.row_number().over(by_year) == F.rank().over(by_year),
+        "first_in_all": F.row_number().over(by_year) == 1,
+    }
+    cells = activity.withColumns(firsts).groupBy("product_group", "review_year")
+    return cells.agg(*(F.count_if(name).alias(name) for name in firsts))
+
+
 def _sorted_list(entry: Column) -> Column:
     return F.sort_array(F.collect_list(entry))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dump_syntax import RECORD_LABEL
 from shelfwise.operators.constraints import audit_catalog
-from shelfwise.operators.dump import Dump, is_own_parent
+from shelfwise.operators.dump import CONTENTS, Dump, is_own_parent
 from shelfwise.operators.merging import insert_if_absent, next_review_id, resolve_similar
 from shelfwise.operators.numbering import assign_ids
 from shelfwise.operators.ranking import last_per_key
-from shelfwise.operators.records import parse_lines
+from shelfwise.operators.records import lines_of, parse_lines
 from shelfwise.operators.tables import labelled_union, row_counts, union_all
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.scratch import short_lived
@@ -32,7 +32,8 @@ def load_catalog(spark: SparkSession, source: str, target: str | None = None) ->
 
     Records, review lines and parent pairs that would break a key or a row rule go to ``rejected_record``,
     ``rejected_review`` and ``rejected_parent`` with their reasons, and links to unknown products are dropped, all
-    before anything is written. The written tables are audited once more and then published together.
+    before anything is written. ``rejected_record_line`` keeps the text of the rejected records. The written tables
+    are audited once more and then published together.
     """
     dump = Dump.of(parse_lines(read_dump_lines(spark, source)))
     store = open_target(spark, target)
@@ -51,7 +52,7 @@ def load_catalog_strict(spark: SparkSession, source: str, target: str | None = N
     under itself. The six tables are partitioned by ``file_no``, and ``refusal`` lists every such finding.
     """
     lines = read_dump_lines(spark, source)
-    dump = Dump.of(parse_lines(lines), per_file=True)
+    dump = Dump.of(parse_lines(lines), [name for name in CONTENTS if name != "text"], per_file=True)
     findings = _findings(dump)
     store = open_target(spark, target)
     store.write(replace={"refusal": labelled_union("finding", findings)})
@@ -120,7 +121,11 @@ def resume_catalog_load(spark: SparkSession, source: str, target: str, batches:
 
 def quarantine(dump: Dump) -> dict[str, DataFrame]:
     """The records and review lines that a freshly parsed dump sets aside, by the names of their tables."""
-    return {"rejected_record": dump.excluded.drop("record_no"), "rejected_review": dump.rejected_reviews()}
+    return {
+        "rejected_record": dump.excluded.drop("record_no"),
+        "rejected_record_line": lines_of(dump.excluded, dump.all_lines),
+        "rejected_review": dump.rejected_reviews(),
+    }
 
 
 def _rejected_parents(last_parents: DataFrame) -> DataFrame:

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from shelfwise.operators import uploads
 from shelfwise.operators.merging import upsert
 from shelfwise.operators.ranking import top_per_group
-from shelfwise.operators.records import RECORD, is_well_formed, parse_lines, parse_records, valid_review_count
+from shelfwise.operators.records import (
+    RECORD,
+    is_well_formed,
+    lines_of,
+    parse_lines,
+    parse_records,
+    valid_review_count,
+    written_down,
+)
 from shelfwise.schemas import PRODUCT
 from shelfwise.scratch import materialize
 from shelfwise.sources.catalog import read_table
@@ -25,10 +33,13 @@ def stream_dump_ingest(spark: SparkSession, inbox: str, target: str | None = Non
     """Keep ``crawled_product`` at the latest well-formed record of each ASIN, and quarantine the malformed ones."""
 
     def write_batch(store: Store, lines: DataFrame, batch_id: int) -> None:
-        records = materialize(parse_records(parse_lines(lines), review_count=valid_review_count()))
+        parsed = written_down(parse_lines(lines), ["review", "text"])
+        records = materialize(parse_records(parsed, review_count=valid_review_count()))
         sightings = records.where(is_well_formed()).select(*RECORD, *PRODUCT.names, "review_count")
         latest = FOLDS["crawled_product"](sightings.withColumn("seen_count", F.lit(1)))
-        store.write(append={"crawled_product": latest, "malformed_record": records.where(~is_well_formed())})
+        malformed = records.where(~is_well_formed())
+        quarantined = {"malformed_record": malformed, "malformed_record_line": lines_of(malformed, parsed)}
+        store.write(append={"crawled_product": latest, **quarantined})
 
     root = _run_on_lines(spark, inbox, target, "dump_ingest", write_batch, pace)
     return read_stream_table(spark, root, "crawled_product").drop(*RECORD)

@@ -40,8 +40,8 @@ def stream_review_ingest(
         outcome = F.when(~satisfies(rules), "invalid").when(F.col("known"), "loaded").otherwise("unknown_product")
         judged = (
             events.join(known, "product_id", "left")
-            .withColumn("review_date", F.to_date("posted_at"))
-            .select("event_id", outcome.alias("outcome"), *_REVIEW_VALUES, violations(rules).alias("violations"))
+            .withColumns({"review_date": F.to_date("posted_at"), "outcome": outcome, "violations": violations(rules)})
+            .drop("known")
         )
         first_id = _unused_review_id(store)
         loaded = assign_ids(judged.where(F.col("outcome") == "loaded"), ["event_id"], "review_id", first_id)

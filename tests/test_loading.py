@@ -8,12 +8,12 @@ from shelfwise.definitions import definition
 from shelfwise.operators.dump import Dump
 from shelfwise.plans import dashboard, loading
 from shelfwise.schemas import CATALOG_TABLES
-from shelfwise.sources.catalog import read_catalog
+from shelfwise.sources.catalog import read_catalog, read_table
 from shelfwise.sources.store import Store
 from tests.small_dump import RECORDS, SMALL_DUMP
 from tests.support import Stopped, assert_matches_sql, rows, stop_before_commit
 
-LOADED_TABLES = [*CATALOG_TABLES, "rejected_record", "rejected_review", "rejected_parent"]
+LOADED_TABLES = [*CATALOG_TABLES, "rejected_record", "rejected_record_line", "rejected_review", "rejected_parent"]
 
 
 def contents(spark, target):
@@ -101,6 +101,18 @@ def test_a_damaged_dump_loads_into_the_stored_schemas(spark, folders, odd_load):
         assert Store(spark, target).read(name).schema.simpleString() == schema.simpleString()
 
 
+def test_rejected_records_are_quarantined_with_their_whole_text(spark, folders, odd_load):
+    store = Store(spark, odd_load[0])
+    starts = set(rows(store.read("rejected_record").select("file_no", "first_line")))
+    expected, record = [], None
+    for file_no, line_no, text in rows(read_table(spark, folders["odd"], "dump_line")):
+        if line_no == 1 or text.startswith("Id:"):
+            record = (file_no, line_no)
+        if record in starts:
+            expected.append((*record, line_no, text.removesuffix("\r")))
+    assert starts and rows(store.read("rejected_record_line")) == expected
+
+
 def test_tables_that_break_a_constraint_are_not_published(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Dump, "category_parents", Dump.last_parents)
     (tmp_path / "meta.txt").write_text(RECORDS.replace("|[99]|Music[20]", "|Self[22]"), "utf-8")

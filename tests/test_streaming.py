@@ -115,6 +115,7 @@ def test_the_dump_with_the_highest_number_wins_whenever_it_arrives(spark, tmp_pa
     assert rows(products.where("product_id = 33").select("title")) == [("Seven Strings",)]
     store = Store(spark, str(target))
     assert rows(store.read("malformed_record").select("file_no", "asin", "faults")) == [(10, "0000000004", "bad_id")]
+    assert [row[-1] for row in rows(store.read("malformed_record_line"))] == later.splitlines()[-8:]
     assert len(store.folders("crawled_product")) == 1
 
 
