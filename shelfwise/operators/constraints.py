@@ -115,15 +115,14 @@ def audit_catalog(catalog: Catalog) -> DataFrame:
         for table, keys in UNIQUE_KEYS
     }
     broken = union_all(
-        check_rows(table, {f"{name}.{violation}": rule for violation, rule in row_rules(name).items()}).select(
-            F.explode("violations").alias("rule_name"), F.lit(1).alias("row_count")
-        )
+        table.select(violations({f"{name}.{label}": rule for label, rule in row_rules(name).items()}).alias("names"))
         for name, table in catalog.tables().items()
     )
+    each_rule = F.explode(F.split("names", ",")).alias("rule_name")
     findings = {
         "unique_key": labelled_union("rule_name", repeated),
         "foreign_key": dangling_values(catalog).drop("missing_value"),
-        "row_rule": broken,
+        "row_rule": broken.where(F.col("names") != "").select(each_rule, F.lit(1).cast("long").alias("row_count")),
     }
     total = F.sum("row_count").alias("row_count")
     return labelled_union("rule_kind", findings).groupBy("rule_kind", "rule_name").agg(total)

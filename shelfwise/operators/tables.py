@@ -1,14 +1,16 @@
 """Stacking, counting and profiling several tables at once."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    """Stack DataFrames by column name. Halves are stacked first, since Spark analyses the whole plan at each step."""
+    parts = list(parts)
+    half = len(parts) // 2
+    return union_all(parts[:half]).unionByName(union_all(parts[half:])) if half else parts[0]
 
 
 def labelled_union(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:

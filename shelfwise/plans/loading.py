@@ -82,7 +82,7 @@ def load_catalog_in_batches(
     """Load a crawl like ``load_catalog``, committing each batch with its progress. Return whether it is complete.
 
     Called again with the same source, it goes on after the last committed batch; ``stop_after`` ends a call early.
-    Similar links and category parents depend on the whole input, and appear with the last commit.
+    Similar links and category parents depend on the whole input, so their tables stay empty until the last commit.
     """
     store = Store(spark, target)
     progress = store.progress.get("batched_load")
@@ -92,14 +92,13 @@ def load_catalog_in_batches(
         progress = {"source": source, "cuts": cuts, "loaded": 0, "complete": False}
         store.commit(batched_load=progress)
 
-    bounds = [None, *progress["cuts"], None]
-    for batch_no in range(progress["loaded"], len(bounds) - 1)[:stop_after]:
-        in_batch = _from_line(bounds[batch_no], True) & ~_from_line(bounds[batch_no + 1], False)
-        _load_batch(store, store.read("landed_line").where(in_batch), batch_no)
+    batch_count = len(progress["cuts"]) + 1
+    for batch_no in range(progress["loaded"], batch_count)[:stop_after]:
+        _load_batch(store, _batch_lines(store.read("landed_line"), progress["cuts"], batch_no), batch_no)
         progress["loaded"] = batch_no + 1
         store.commit(batched_load=progress)
 
-    if progress["loaded"] == len(bounds) - 1 and not progress["complete"]:
+    if progress["loaded"] == batch_count and not progress["complete"]:
         _settle_links(store)
         _require_valid(store)
         progress["complete"] = True
@@ -165,11 +164,15 @@ def _batch_cuts(lines: DataFrame, batches: int) -> list[list[int]]:
     return sorted([row.file_no, row.line_no] for row in numbered.where(F.col("index").isin(firsts)).collect())
 
 
-def _from_line(cut: list[int] | None, without_cut: bool) -> Column:
-    if cut is None:
-        return F.lit(without_cut)
-    file_no, line_no = cut
-    return (F.col("file_no") > file_no) | ((F.col("file_no") == file_no) & (F.col("line_no") >= line_no))
+def _batch_lines(lines: DataFrame, cuts: list[list[int]], batch_no: int) -> DataFrame:
+    def from_cut(file_no: int, line_no: int) -> Column:
+        return (F.col("file_no") > file_no) | ((F.col("file_no") == file_no) & (F.col("line_no") >= line_no))
+
+    if batch_no > 0:
+        lines = lines.where(from_cut(*cuts[batch_no - 1]))
+    if batch_no < len(cuts):
+        lines = lines.where(~from_cut(*cuts[batch_no]))
+    return lines
 
 
 @short_lived()
@@ -192,6 +195,8 @@ def _load_batch(store: Store, lines: DataFrame, batch_no: int) -> None:
         tables["category"] = insert_if_absent(store.read("category"), tables["category"], ["category_id"])
         store.write(append=laid_out(tables) | quarantine(dump))
     else:
+        tables["category_parent"] = dump.category_parents().limit(0)
+        tables["product_similar"] = dump.similar_candidates().limit(0)
         store.write(replace=laid_out(tables) | quarantine(dump))
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from shelfwise.definitions import definition
 from shelfwise.operators.dump import Dump
-from shelfwise.plans import dashboard, loading
+from shelfwise.plans import dashboard, loading, quality
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.sources.catalog import read_catalog, read_table
 from shelfwise.sources.store import Store
@@ -154,6 +154,7 @@ def test_a_strict_load_keeps_nothing_of_a_refused_file(spark, tmp_path):
 def test_a_stopped_load_resumes_to_the_same_catalogue(spark, folders, odd_load, tmp_path):
     source, target = folders["odd"], str(tmp_path)
     assert not loading.load_catalog_in_batches(spark, source, target, batches=3, stop_after=1)
+    assert quality.audit_catalog(spark, target).isEmpty()
     first_batch = Store(spark, target).folders("review")
     with pytest.raises(Stopped), stop_before_commit():
         loading.load_catalog_in_batches(spark, source, target)
