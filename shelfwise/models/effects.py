@@ -11,8 +11,9 @@ from shelfwise.schemas import MAX_RATING, MIN_RATING
 from shelfwise.scratch import materialize
 
 # How many reviews of a product or customer it takes before half of their deviation from the mean is believed.
-RATING_SHRINKAGE = {"product_id": 2.0, "customer_id": 3.0}
-HELPFULNESS_SHRINKAGE = {"rating": 1.0, "customer_id": 5.0, "product_id": 50.0}
+# The values were chosen on the last year of the training reviews.
+RATING_SHRINKAGE = {"product_id": 4.0, "customer_id": 4.0}
+HELPFULNESS_SHRINKAGE = {"rating": 1.0, "customer_id": 3.0}
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def fit_ratings(review: DataFrame, sweeps: int = 2) -> AdditiveModel:
 
 
 def fit_helpfulness(review: DataFrame, sweeps: int = 1) -> AdditiveModel:
-    """Learn how a review's rating, author and product bear on the share of readers who find it helpful."""
+    """Learn how a review's rating and author bear on the share of readers who find it helpful."""
     return fit_additive(voted_reviews(review), "helpful_ratio", HELPFULNESS_SHRINKAGE, (0.0, 1.0), sweeps)
 
 

@@ -30,7 +30,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each node an arbitrary ``label`` that it shares with exactly the nodes it is connected to.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node is renamed to the smallest hash within
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each node is renamed to the smallest hash within
     a few hops, which merges neighbourhoods and shrinks the graph geometrically whatever its diameter. xxHash64 maps
     64-bit integers one to one, so unconnected nodes never get the same name.
     """
@@ -114,14 +114,14 @@ def hops_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
     """
     is_step = (F.col("src") != F.col("dst")).cast("int").alias("step")
     backwards = materialize(_with_loops(edges).select(F.col("dst").alias("src"), F.col("src").alias("dst"), is_step))
-    reached, depth = goals.select("node", F.lit(0).alias("hops")), 0
-    arcs, span, may_widen = backwards, 1, True
+    reached = newest = goals.select("node", F.lit(0).alias("hops"))
+    arcs, depth, span, may_widen = backwards, 0, 1, True
     for stride in count(1):
-        nearby = reached.where(F.col("hops") == depth)
+        nearby = newest.where(F.col("hops") == depth)
         for _ in range(STRIDE):
             nearby = _send(nearby, arcs).groupBy("node").agg(F.min(F.col("hops") + F.col("step")).alias("hops"))
         new = save(nearby.join(reached, "node", "left_anti"), farthest=F.max("hops"))
-        reached, depth = reached.unionByName(new.rows), depth + STRIDE * span
+        reached, newest, depth = reached.unionByName(new.rows), new.rows, depth + STRIDE * span
         if new.measures["farthest"] != depth:
             break
         if stride % DEEP_STRIDES == 0:
