@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.definitions import definition
 from shelfwise.operators import affinity, network, numbering, overlap, reports
+from shelfwise.operators.records import parse_lines
+from shelfwise.schemas import LINES
+from shelfwise.session import temporary_settings
 from shelfwise.sources.catalog import read_catalog
 from tests.odd_data import odd_tables
 from tests.support import assert_matches_sql, frame, rows, write_tables
@@ -73,6 +76,18 @@ def test_a_tiled_join_is_an_inner_join(spark, monkeypatch):
     assert rows(overlap.tiled_join(left, right, ["key"])) == rows(left.join(right, "key"))
 
 
+def test_one_huge_record_is_parsed_by_many_tasks(spark):
+    reviews = 200_000
+    head = F.lit(["Id: 7", "ASIN: A", f"reviews: downloaded: {reviews - 1}"])
+    review = F.format_string("2020-1-1 customer: C%d rating: 5 votes: 1 helpful: 1", "id")
+    text = F.coalesce(F.try_element_at(head, F.col("id").cast("int")), review)
+    lines = spark.range(1, reviews + 4).select(F.lit(1), "id", text).toDF(*LINES.names)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parsed = parse_lines(lines, block_lines=1000).where("product_id = 7 AND review IS NOT NULL")
+        per_task = dict(rows(parsed.groupBy(F.spark_partition_id()).count())).values()
+    assert sum(per_task) == reviews - 1 and max(per_task) < reviews / 4
+
+
 def test_ids_are_dense_and_in_order(spark):
     values = Random(2).sample(range(5000), 2000)
     table = frame(spark, "hot int, value int", [(min(value % 3, 1), value) for value in values]).repartition(7)

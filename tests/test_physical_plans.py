@@ -1,14 +1,18 @@
 """Properties of the executed plans that decide whether a job scales."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import reports, summaries
+from shelfwise.operators.records import parse_lines
 from shelfwise.operators.skew import splittable
+from shelfwise.operators.uploads import accepted_rows, parse_uploads
 from shelfwise.plans import categories, dashboard, reviews, uploads
 from shelfwise.scratch import materialize
 from shelfwise.session import temporary_settings
-from shelfwise.sources.catalog import Catalog
+from shelfwise.sources.catalog import Catalog, read_catalog
 
 # Sizes at which a test table counts as too large to broadcast, and its hot key as worth splitting.
 AS_IF_LARGE = {
@@ -74,3 +78,13 @@ def test_a_join_with_an_aggregate_is_split_only_through_splittable(spark, skewed
 def test_a_hot_product_is_spread_over_several_tasks(spark, skewed, operator):
     with temporary_settings(spark, AS_IF_LARGE):
         assert "skew=true" in executed_plan(operator(skewed))
+
+
+def test_the_parsers_compile_to_methods_that_the_jvm_will_optimise(spark, folders):
+    """A filter pushed into a parser repeats its expressions, and the JVM only interprets methods over 8,000 bytes."""
+    catalog = read_catalog(spark, folders["odd"])
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        parsers = [accepted_rows(parse_uploads(catalog.table("upload_line"))), parse_lines(catalog.table("dump_line"))]
+        for parser in parsers:
+            code = spark._jvm.PythonSQLUtils.explainString(parser._jdf.queryExecution(), "codegen")
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

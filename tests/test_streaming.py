@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -79,6 +80,20 @@ def test_reviews_can_be_streamed_into_the_catalogue_itself(spark, folders, tmp_p
     assert check_unique(review, ["review_id"]).isEmpty()
 
 
+def test_a_late_event_joins_two_sittings(spark, tmp_path):
+    feed, target, noon = Feed(tmp_path / "data"), str(tmp_path / "target"), datetime(2025, 1, 1, 12)
+
+    def sittings_after(*minutes: int) -> list[tuple]:
+        events = [(n, noon, noon + timedelta(minutes=n), n // 60, "C1") for n in minutes]
+        pq.write_table(arrow_table(REVIEW_FEED, events), feed.inbox / f"{minutes[0]}.parquet")
+        found = rows(reviews.stream_reviewer_sessions(spark, feed.folder, target))
+        return [(f"{first:%H:%M}", f"{last:%H:%M}", *counts) for _, first, last, *counts in found]
+
+    alone = [(moment, moment, 1, 1) for moment in ("11:29", "12:00", "13:00", "13:31")]
+    assert sittings_after(-31, 0, 60, 91) == alone
+    assert sittings_after(30, 60) == [alone[0], ("12:00", "13:00", 3, 2), alone[3]]
+
+
 def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, folders, tmp_path):
     feed, target = Feed(tmp_path / "data"), str(tmp_path / "target")
     with ThreadPoolExecutor() as pool:
