@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import broadcast_if_at_most, document_key, keyed_rows, let, positions, text_or_empty
+from shelfwise.llm.documents import broadcast_if_at_most, document_key, keyed_rows, positions, text_or_empty
 from shelfwise.scratch import materialize, save
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -30,7 +30,8 @@ UNITS = """
 """.split()
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}|[$€£¥%]"
-_CAPITALISED = r"^\p{Lu}\p{Ll}"
+_SPACE_AND_NAME = r" \p{Lu}\p{Ll}[^ ]*"
+_SPACE_AND_NUMERAL = " [0-9][^ ]*"
 
 # A window with fewer plain words than this says too little as a template, and is matched by its values instead.
 _MIN_PLAIN_WORDS = 3
@@ -59,7 +60,7 @@ def find_leaks(
     """
     item = F.struct(F.col("item_id"), F.xxhash64("text").alias("text_hash")).alias("item")
     items = benchmark.select(item, text_or_empty().alias("text")).distinct()
-    sized = items.select("item", "text", _tokens_and_template(F.col("text"))).withColumn("n_tokens", F.size("tokens"))
+    sized = _canonical(items, "item").withColumn("n_tokens", F.size("tokens"))
     saved = save(
         sized.where(F.col("n_tokens") >= min_item_tokens).withColumn("width", F.least("n_tokens", F.lit(window))),
         widths=F.collect_set("width"),
@@ -105,27 +106,20 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(leaks, "document", "left_anti").select("row.*")
 
 
-def _tokens_and_template(text: Column) -> Column:
-    """A generator of the case-folded ``tokens`` and their ``template``, in which slots have become placeholders."""
+def _canonical(texts: DataFrame, key: str) -> DataFrame:
+    """Each text's case-folded ``tokens``, and their ``template``, in which the slots have become placeholders."""
 
-    def folded(written: Column) -> Column:
-        return F.replace(F.lower(written), F.lit("ß"), F.lit("ss"))
+    def folded(spaced: Column) -> Column:
+        return F.array_remove(F.split(F.replace(F.lower(spaced), F.lit("ß"), F.lit("ss")), " "), "")
 
-    def placeholder(written: Column, token: Column) -> Column:
-        return (
-            F.when(((token >= "0") & (token < ":")) | token.isin(NUMBER_WORDS), NUMBER)
-            .when(token.isin(UNITS), UNIT)
-            .when((written != token) & written.rlike(_CAPITALISED), NAME)
-            .otherwise(token)
-        )
-
-    def both(written: Column) -> Column:
-        return let(
-            F.transform(written, folded),
-            lambda tokens: F.struct(tokens.alias("tokens"), F.zip_with(written, tokens, placeholder).alias("template")),
-        )
+    def placeholder(token: Column) -> Column:
+        return F.when(~token.isin(NUMBER_WORDS + UNITS), token).when(token.isin(UNITS), UNIT).otherwise(NUMBER)
 
-    return F.inline(F.transform(F.array(F.regexp_extract_all(text, F.lit(_TOKEN), 0)), both))
+    spaced = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0), " "))
+    masked = F.regexp_replace(F.regexp_replace("spaced", _SPACE_AND_NAME, f" {NAME}"), _SPACE_AND_NUMERAL, f" {NUMBER}")
+    return texts.select(key, spaced.alias("spaced")).select(
+        key, folded(F.col("spaced")).alias("tokens"), F.transform(folded(masked), placeholder).alias("template")
+    )
 
 
 def _with_starts(texts: DataFrame) -> DataFrame:
@@ -143,7 +137,7 @@ def _key(tokens: list[Column], template: list[Column]) -> Column:
 
 
 def _document_windows(docs: DataFrame, widths: Sequence[int], window: int) -> DataFrame:
-    texts = docs.select(document_key(), "text").select("document", _tokens_and_template(text_or_empty()))
+    texts = _canonical(docs.select(document_key(), "text"), "document")
     tokens = _elements("tokens", window)
     return _with_starts(texts.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))).select(
         "document", "start", _key(tokens, _elements("template", window)).alias("key"), F.array(*tokens).alias("found")

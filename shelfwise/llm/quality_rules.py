@@ -1,12 +1,15 @@
 """Judging documents by simple measures and by how much they read like trusted ones, with built-in functions only.
 
-The model is two multinomials over hashed unigrams and bigrams (Xie et al., 2023), one of the trusted documents and one
-of the whole corpus. A document's ``log_ratio`` is the mean of log(trusted / raw) over its n-grams.
+The model is two multinomials over hashed n-grams (Xie et al., 2023), one of the trusted documents and one of the whole
+corpus. A document's ``log_ratio`` is the mean of log(trusted / raw) over its n-grams. Each word gives three: itself,
+itself with the word before, and its last two characters, in which stray symbols and shouting show even for rare words.
 """
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +18,12 @@ from shelfwise.llm.documents import WORD, broadcast_if_at_most, let, positions,
 
 SYMBOL = "[#*$%&|<>]"
 
-# Runs of punctuation are tokens of their own, because they are what gives most junk away.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
-
 # Weights are whole numbers of this part of a nat, so that their sums, and with them the verdicts, are exact.
 _WEIGHT_UNIT = 10_000
 
 _MAX_BROADCAST_IDS = 2_000_000
+_NGRAMS_PER_WORD = 3
+_POSITION_BITS = 31
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 2**15, smoothing: float = 5.0) -> list[int]:
@@ -34,7 +36,9 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 2**15, sm
     counts = (
         docs.select("doc_id", "text")
         .join(broadcast_if_at_most(ids, _MAX_BROADCAST_IDS), "doc_id", "left")
-        .select("is_trusted", F.explode(_ngram_buckets(text_or_empty(), buckets)).alias("bucket"))
+        .select("is_trusted", _words().alias("words"))
+        .withColumn("index", F.explode(positions(F.size("words"))))
+        .select("is_trusted", F.explode(F.array(*_ngram_buckets(F.col("index"), buckets))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
@@ -49,7 +53,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 2**15, sm
 def judge_quality(
     docs: DataFrame,
     weights: Sequence[int],
-    min_log_ratio: float = -0.25,
+    min_log_ratio: float = -0.4,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
@@ -62,46 +66,49 @@ def judge_quality(
 
     The verdict depends on the text alone, so equal texts share it. A null or empty text measures 0 and fails.
     """
-    text = text_or_empty()
-
-    def measures(words: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": _repeated_lines(text),
-            "n_repeat_words": _repeated_words(words),
-        }
-        named = [count.cast("long").alias(name) for name, count in counts.items()]
-        return F.struct(*named, _log_ratio(text, weights).alias("log_ratio"))
-
+    text, words = F.col("text"), F.col("words")
+    split = docs.select(F.struct("*").alias("row"), text_or_empty().alias("text"), _words().alias("words"))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_dup_lines": _repeated_lines(text),
+        "n_repeat_words": _repeated_words(F.col("windows")),
+    }
+    measures = [count.cast("long").alias(name) for name, count in counts.items()]
     # A generator computes the measures once, where a projection would be copied into every filter on them.
-    measured = F.inline(F.transform(F.array(F.regexp_extract_all(text, F.lit(WORD), 0)), measures))
-    n_words = F.col("n_words")
-    failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
-    return docs.select(F.struct("*").alias("row"), measured).withColumns(
-        {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)}
+    measured = split.withColumn("windows", _sorted_windows()).select(
+        "row", F.inline(F.array(F.struct(*measures, _log_ratio(weights).alias("log_ratio"))))
     )
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
+
 
+def _words() -> Column:
+    return F.array_remove(F.split(text_or_empty(), r"\s"), "")
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def with_bigrams(hashes: Column) -> Column:
-        unigrams = F.transform(hashes, lambda token: F.pmod(token, buckets))
-        bigrams = F.transform(hashes, lambda token, index: F.pmod(F.hash(F.get(hashes, index - 1), token), buckets))
-        return F.concat(unigrams, bigrams)
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token)), with_bigrams)
+def _word(index: Column) -> Column:
+    return F.get("words", index)
 
 
-def _log_ratio(text: Column, weights: Sequence[int]) -> Column:
+def _ngram_buckets(index: Column, buckets: int) -> list[Column]:
+    ngrams = [[_word(index)], [_word(index - 1), _word(index)], [F.substring(_word(index), -2, 2)]]
+    return [F.pmod(F.hash(*ngram), buckets) for ngram in ngrams]
+
+
+def _log_ratio(weights: Sequence[int]) -> Column:
     # As JSON, the weights reach Spark in one call, and are folded into one constant array there.
-    table = F.from_json(F.lit(json.dumps(list(weights), separators=(",", ":"))), "array<int>")
+    constant = F.from_json(F.lit(json.dumps(list(weights), separators=(",", ":"))), "array<int>")
+    n_words = F.size("words")
+
+    def total(table: Column) -> Column:
+        def plus_word(so_far: Column, index: Column) -> Column:
+            return so_far + reduce(add, (table[bucket] for bucket in _ngram_buckets(index, len(weights))))
 
-    def mean_weight(ngrams: Column) -> Column:
-        total = F.aggregate(ngrams, F.lit(0).cast("long"), lambda so_far, bucket: so_far + table[bucket])
-        return total / F.greatest(F.size(ngrams), F.lit(1)) / _WEIGHT_UNIT
+        return F.aggregate(positions(n_words), F.lit(0).cast("long"), plus_word)
 
-    return let(_ngram_buckets(text, len(weights)), mean_weight)
+    return let(constant, total) / F.greatest(n_words, F.lit(1)) / (_NGRAMS_PER_WORD * _WEIGHT_UNIT)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -109,19 +116,33 @@ def _repeated_lines(text: Column) -> Column:
     return let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, which keeps the work near linear in long texts."""
+def _sorted_windows() -> Column:
+    """Each three-word window as one number, a short hash above its start. Sorting puts equal ones side by side."""
 
-    def window(start: Column) -> Column:
-        content = F.xxhash64(words[start], words[start + 1], words[start + 2])
+    def packed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, _word(start + 1), _word(start + 2)), _POSITION_BITS).bitwiseOR(start)
+
+    return F.sort_array(F.slice(F.transform("words", packed), 1, F.greatest(F.size("words") - 2, F.lit(0))))
+
+
+def _repeated_words(windows: Column) -> Column:
+    """The few windows whose short hash repeats are sorted again, by their words, which makes the count exact."""
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        content = F.concat_ws(" ", _word(start), _word(start + 1), _word(start + 2))
         return F.struct(content.alias("content"), start.alias("start"))
 
-    def covered(windows: Column) -> Column:
-        def has_twin(one: Column, index: Column) -> Column:
-            before, after = F.get(windows, index - 1), F.get(windows, index + 1)
-            return (before["content"] == one["content"]) | (after["content"] == one["content"])
+    suspects = _with_twin(windows, lambda packed: F.shiftright(packed, _POSITION_BITS))
+    repeats = let(F.sort_array(F.transform(suspects, spelled)), lambda few: _with_twin(few, lambda one: one["content"]))
+    covered = F.transform(repeats, lambda one: F.array(one["start"], one["start"] + 1, one["start"] + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share their ``key`` with a neighbour."""
 
-        spans = F.transform(F.filter(windows, has_twin), lambda one: F.sequence(one["start"], one["start"] + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def has_twin(one: Column, index: Column) -> Column:
+        return key(one).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
 
-    return let(F.sort_array(F.transform(positions(F.size(words) - 2), window)), covered)
+    return F.filter(ordered, has_twin)
