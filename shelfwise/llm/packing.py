@@ -4,29 +4,20 @@
 ids. Placing is by minimum bin slack (Gupta and Ho, 1999): each sequence gets the lengths that fill it best.
 """
 
-import re
 from bisect import bisect_right, insort
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfwise.llm.tasks import WordCache, map_texts
+from shelfwise.llm.encoding import TOKEN_ID, load_encoder
+from shelfwise.llm.tasks import map_texts
 from shelfwise.operators.numbering import assign_ids
 from shelfwise.scratch import materialize
 
-# Token ids are stored as binary strings of little-endian unsigned 32-bit numbers.
-TOKEN_ID = np.dtype("<u4")
-
-# A byte-level tokenizer never joins other characters to white space that follows them.
-_SEGMENT = re.compile(r"\s*\S+(?:[\x1c-\x1f]\s*\S*)*|\s+")
-
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Tokenise each text, append ``end_id``, and cut the ids into full pieces of ``capacity`` and a remainder.
@@ -35,11 +26,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int
     the JSON format of ``tokenizers`` and is read where the job starts. Names of special tokens in a text are ordinary
     text. A null or empty text is ``end_id`` alone, and a repeated row is cut again.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    new_encoder = load_encoder(tokenizer_file)
     end = np.array([end_id], TOKEN_ID).tobytes()
 
     def start_task():
-        encode = _encoder(definition)
+        encode = new_encoder()
 
         def cut(text: str) -> Iterator[tuple]:
             ids = np.frombuffer(encode(text) + end, TOKEN_ID)
@@ -147,22 +138,3 @@ def best_fill(stock: Iterable[tuple[int, int]], room: int) -> Counter:
             counts[length] += bundle
             target -= length * bundle
     return counts
-
-
-def _encoder(definition: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids. Where words are tokenised independently, each distinct one is so only once."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
-
-    splitter = tokenizer.pre_tokenizer
-    by_word = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    if not (by_word and only_special and tokenizer.normalizer is None):
-        return encode
-    known = WordCache(encode)
-    return lambda text: b"".join(map(known.__getitem__, _SEGMENT.findall(text)))

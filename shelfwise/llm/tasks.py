@@ -50,22 +50,3 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _SLICE_ROWS):
             yield batch.slice(start, _SLICE_ROWS)
-
-
-class WordCache(dict):
-    """The results of ``compute`` for short strings, looked up like a dict. It starts afresh when it is full."""
-
-    MAX_ENTRIES = 400_000
-    MAX_LENGTH = 40
-
-    def __init__(self, compute: Callable[[str], object]):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, word: str) -> object:
-        result = self._compute(word)
-        if len(word) <= self.MAX_LENGTH:
-            if len(self) >= self.MAX_ENTRIES:
-                self.clear()
-            self[word] = result
-        return result

@@ -5,7 +5,6 @@ score and its number of pieces for each position, so there is no lattice and no
 """
 
 import math
-import re
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -13,13 +12,18 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from shelfwise.llm.tasks import WordCache, map_texts
+from shelfwise.llm.tasks import map_texts
 
 # What unigram tokenizers write for a space, and how far below the worst piece they score an unknown character.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Lone surrogates, which no text holds: one marks the start of a word, and the next four stand for foreign characters.
+_MARK = "\ud800"
+
+# A task remembers the counts of about so many short words, and then starts afresh.
+_REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED = 40
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
@@ -59,38 +63,51 @@ class UnigramCounter:
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
+        self._alphabet = frozenset("".join(scores))
+        widths = {character: len(character.encode()) for character in self._alphabet - scores.keys()}
+        widths |= {_stand_in(width): width for width in range(1, 5)}
+        unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._automaton.add_word(piece, (len(piece), score))
+            self._automaton.add_word(piece, (len(piece), score, 1))
+        for character, width in widths.items():
+            self._automaton.add_word(character, (1, unknown_score, width if byte_fallback else 0))
         self._automaton.make_automaton()
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self._byte_fallback = byte_fallback
-        self._pieces_span_words = any(SPACE in piece.lstrip(SPACE) for piece in scores)
-        self._word_counts = WordCache(self._viterbi)
+        self._by_word = SPACE in scores and not any(SPACE in piece.lstrip(SPACE) for piece in scores)
+        self._word_counts: dict[str, int] = {}
 
     def count(self, text: str) -> int:
         """If no piece spans two words, every path passes each word's start, and words can be counted apart."""
-        if self._pieces_span_words or not self._automaton.exists(SPACE):
+        if not self._by_word:
             return self._viterbi(text)
-        return sum(map(self._word_counts.__getitem__, _WORD.findall(text)))
+        words = text.replace(SPACE, _MARK + SPACE).replace(SPACE + _MARK, SPACE).split(_MARK)
+        if len(self._word_counts) > _REMEMBERED_WORDS:
+            self._word_counts.clear()
+        total, known = 0, self._word_counts
+        for word in words:
+            count = known.get(word)
+            if count is None:
+                count = self._viterbi(word)
+                if len(word) <= _LONGEST_REMEMBERED:
+                    known[word] = count
+            total += count
+        return total
 
     def _viterbi(self, text: str) -> int:
-        scores, counts, after_unknown = [0.0], [0], False
-        # The automaton reports pieces by their last character, and the longest first.
-        matches = self._automaton.iter(text)
-        match = next(matches, None)
-        for index, character in enumerate(text):
-            best, count, length = -math.inf, 0, 0
-            while match and match[0] == index:
-                length, score = match[1]
-                if scores[-length] + score > best:
-                    best, count = scores[-length] + score, counts[-length] + 1
-                match = next(matches, None)
-            is_unknown = length != 1 and scores[-1] + self._unknown_score > best
-            if is_unknown:
-                best = scores[-1] + self._unknown_score
-                count = counts[-1] + (len(character.encode()) if self._byte_fallback else not after_unknown)
-            scores.append(best)
-            counts.append(count)
-            after_unknown = is_unknown
-        return counts[-1]
+        if not self._alphabet.issuperset(text):
+            text = "".join(sign if sign in self._alphabet else _stand_in(len(sign.encode())) for sign in text)
+        # Entry i describes the text up to character i. The extra one at index -1 is the empty start.
+        scores, counts, last_unknown = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1), None
+        # The automaton reports pieces in the order of their last character, and then the longest first.
+        for last, (length, score, tokens) in self._automaton.iter(text):
+            score += scores[last - length]
+            if score > scores[last]:
+                if not tokens:
+                    tokens, last_unknown = last_unknown != last - 1, last
+                scores[last] = score
+                counts[last] = counts[last - length] + tokens
+        return counts[len(text) - 1]
+
+
+def _stand_in(utf8_bytes: int) -> str:
+    return chr(ord(_MARK) + utf8_bytes)
