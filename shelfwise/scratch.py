@@ -5,10 +5,11 @@ therefore broadcasts it only when it really is small. The tables go when the app
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -80,6 +81,20 @@ def short_lived() -> Iterator[None]:
             folder.remove()
 
 
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator write its result down, and then remove all else that it saved on the way."""
+
+    @wraps(operator)
+    def tidy_operator(*arguments: Any, **options: Any) -> DataFrame:
+        callers_folders = _short_lived_folders.get([])
+        with short_lived():
+            result = materialize(operator(*arguments, **options))
+            callers_folders.append(_short_lived_folders.get().pop())
+        return result
+
+    return tidy_operator
+
+
 def _own_folder(spark: SparkSession) -> OwnFolder:
     shared = checkpoint_dir(spark)
     key = (spark.sparkContext.applicationId, shared)
