@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -46,12 +47,20 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def text_pieces(model: SentencePieceProcessor) -> dict[str, float]:
-    """The scores of the pieces that can match text, which control, byte and unused pieces cannot."""
-    return {
+    """The log-probabilities of the pieces that can match text, which control, byte and unused pieces cannot.
+
+    A BPE model holds whole-numbered merge ranks in their place. Zipf's law turns those into probabilities.
+    """
+    scores = {
         model.id_to_piece(piece): model.get_score(piece)
         for piece in range(len(model))
         if not (model.is_unknown(piece) or model.is_control(piece) or model.is_byte(piece) or model.is_unused(piece))
     }
+    if not all(score.is_integer() for score in scores.values()):
+        return scores
+    weights = 1 / np.arange(1, len(scores) + 1)
+    by_rank = sorted(scores, key=scores.get, reverse=True)
+    return dict(zip(by_rank, np.log(weights / weights.sum()).astype(np.float32).tolist()))
 
 
 class UnigramCounter:
