@@ -5,7 +5,9 @@ join two components. Equal sets are merged first. Then there are two rounds:
 
 1. Each member of a band's bucket meets the bucket's first. This joins a crowd of near copies in linear work.
 2. Buckets that still hold several components are finished: the members of the largest component meet all others, and
-   those meet each other. So no pair of a bucket is left out unless it is connected already.
+   those meet each other. A crowd that merely shares a passage is first sent home by counting shingles.
+
+So no pair of a bucket is left out unless it is connected already or proven to be too unlike.
 """
 
 from collections.abc import Iterator
@@ -27,7 +29,7 @@ from shelfwise.llm.tasks import map_texts, slices
 from shelfwise.operators.graph import connected_components
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.skew import splittable
-from shelfwise.scratch import Saved, materialize, save
+from shelfwise.scratch import Saved, keeping_only_result, materialize, save
 
 # Bands are as long as they can be if a pair exactly at the threshold is to share none with at most this chance.
 MAX_MISS_CHANCE = 1e-5
@@ -63,6 +65,7 @@ class Likeness:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
+@keeping_only_result
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For each row: its ``document`` key, ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -79,7 +82,8 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         .agg(F.min("doc_id").alias("first_id"), *(F.first(name).alias(name) for name in ("document", "registers")))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    labelled = materialize(sets.select("node", "digest", "first_id").join(_components(docs, sets, likeness), "node", "left"))
+    labels = _components(docs, sets, likeness)
+    labelled = materialize(sets.select("node", "digest", "first_id").join(labels, "node", "left"))
     smallest = labelled.dropna(subset="label").groupBy("label").agg(F.min("first_id").alias("smallest_id"))
     names = labelled.join(splittable(smallest), "label", "left").select("digest", "smallest_id", "first_id")
     component_id = F.coalesce("smallest_id", "first_id", "doc_id")
@@ -94,7 +98,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The kept rows of ``docs`` with all their columns. Of rows that are equal in id and text, one stays."""
-    surplus = materialize(find_near_duplicates(docs, likeness).where(~F.col("kept")).select("document"))
+    surplus = find_near_duplicates(docs, likeness).where(~F.col("kept")).select("document").distinct()
     kept = keyed_rows(docs).join(surplus, "document", "left_anti")
     return top_per_group(kept, ["document"], ["document"], 1).select("row.*")
 
@@ -118,7 +122,7 @@ def _components(docs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFra
     """The component ``label`` of each ``node`` that shares a bucket with another."""
     members = materialize(_shared_buckets(sets, likeness))
     texts = docs.select(document_key(), F.make_valid_utf8(text_or_empty()).cast("binary").alias("text"))
-    contenders = save(
+    contenders = materialize(
         sets.join(members.select("node").distinct(), "node", "left_semi")
         .join(texts, "document")
         .dropDuplicates(["document"])
@@ -132,11 +136,11 @@ def _components(docs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFra
         F.col("node").alias("label"),
         "n_shingles",
     )
-    links = _links(at_first_member.distinct(), contenders.rows, likeness)
-    labels = materialize(connected_components(contenders.rows.select("node"), links.rows))
+    links = _links(materialize(at_first_member.distinct()), contenders, likeness)
+    labels = materialize(connected_components(contenders.select("node"), links.rows))
 
-    links = _links(_remaining_seats(members.join(labels, "node")), contenders.rows, likeness)
-    contenders.discard()
+    seats = materialize(_remaining_seats(members.join(labels, "node")))
+    links = _links(_without_hopeless_guests(seats, contenders, likeness), contenders, likeness)
     if not links.measures["count"]:
         return labels
     merged = connected_components(labels.select(F.col("label").alias("node")).distinct(), links.rows)
@@ -176,6 +180,32 @@ def _remaining_seats(members: DataFrame) -> DataFrame:
     )
 
 
+def _without_hopeless_guests(seats: DataFrame, contenders: DataFrame, likeness: Likeness) -> DataFrame:
+    """Where guests fill more than a block, drop those who share too little with all other components there together."""
+    is_guest, size, ratio = ~F.col("is_host"), F.col("n_shingles"), likeness.ratio()
+    weights = seats.where(is_guest).groupBy("meeting").agg(F.sum(size + _DOCUMENT_WEIGHT).alias("weight"))
+    crowded = save(weights.where(F.col("weight") > BLOCK_WEIGHT), count=F.count("*"))
+    if not crowded.measures["count"]:
+        return seats
+
+    def listed(text: bytes) -> list[tuple]:
+        return [(shingle_set(text, likeness.shingle_words).view(np.int64),)]
+
+    texts = seats.join(crowded.rows, "meeting", "left_semi").join(contenders, "node")
+    seat = F.struct(*seats.columns).alias("seat")
+    sets = materialize(map_texts(texts, lambda: listed, "shingles array<long>", as_bytes=True, key=seat))
+    shingles = sets.select("seat.*", F.explode("shingles").alias("shingle"))
+    private = shingles.groupBy("meeting", "shingle").agg((F.min("label") == F.max("label")).alias("is_private"))
+    hopeless = (
+        shingles.where(is_guest)
+        .join(splittable(private.where("is_private")), ["meeting", "shingle"])
+        .groupBy("meeting", "node", "n_shingles")
+        .count()
+        .where((size - F.col("count")) * ratio.denominator < size * ratio.numerator)
+    )
+    return materialize(seats.join(hopeless, ["meeting", "node"], "left_anti"))
+
+
 def _links(seats: DataFrame, contenders: DataFrame, likeness: Likeness) -> Saved:
     """Confirmed links between labels. Each host meets each guest of its meeting; without hosts, all guests meet."""
 
@@ -187,7 +217,6 @@ def _links(seats: DataFrame, contenders: DataFrame, likeness: Likeness) -> Saved
     own, other = F.pmod(F.hash("node"), F.when(is_host, hosts).otherwise(guests)), F.col("other_block")
     own_comes_first = F.when(hosts == 0, own < other).otherwise(is_host)
     tile = F.xxhash64("meeting", F.when(own_comes_first, F.array(own, other)).otherwise(F.array(other, own)))
-    seats = materialize(seats)
     sizes = seats.groupBy("meeting").agg(blocks(is_host).alias("host_blocks"), blocks(~is_host).alias("guest_blocks"))
     tiles = (
         seats.join(splittable(sizes), "meeting")
