@@ -39,7 +39,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """For each input ``row``, as a struct: its ``n_lines``, ``n_dropped`` and ``kept_text``, which is null if it was."""
+    """For each input ``row``, as a struct: its ``n_lines``, ``n_dropped`` and ``kept_text``. Null stays null."""
     text = F.col("row.text").cast("string")
     kept_positions = F.flatten(F.transform("keep", lambda run: F.sequence(run["first"], run["last"])))
     kept_lines = let(_lines(text), lambda lines: F.transform(kept_positions, lambda position: lines[position]))

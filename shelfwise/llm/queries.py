@@ -77,7 +77,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a checksum of those that match a strict format."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

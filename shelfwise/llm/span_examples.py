@@ -13,10 +13,10 @@ from shelfwise.llm.span_candidates import CUES, Span, iban_remainder, luhn_remai
 # In a shape, # is a digit, N one from 2 to 9, X a hexadecimal one, B a byte, L a capital letter and W a word.
 # D, M and Y are the parts of a date. These shapes are personal data by their looks alone.
 _TELLING_SHAPES = {
-    "email": ("W@W.com", "W [at] W [dot] org", "W.W(at)W.de", "W at W dot com", "W @ W.net", "Wé@W.fr", "W[at]W[dot]es"),
+    "email": ("W@W.com", "W [at] W [dot] org", "W.W(at)W.de", "W at W dot com", "W @ W.io", "é@W.fr", "W[at]W[dot]es"),
     "ip": ("B.B.B.B", "B[.]B[.]B[.]B", "2001:db8:XXXX::XXX:XXXX", "2aXX:XXXX:XXX:XXXX:XXXX:XX:XXXX:XXXX"),
-    "card": ("4###############", "5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "37## ###### #####"),
-    "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "+N# (0)## ### ####", "+N#/###/######"),
+    "card": ("5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "37## ###### #####"),
+    "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "+N# (0)## #######", "+N#/##/######"),
     "ssn": ("1##-N#-N###", "4##-N#-N###", "0N#-#N-###N"),
     "iban": ("LL## #### #### #### #### ##", "LL#########################", "LL## LLLL #### #### #### ##"),
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.documents import ascii_lower, let
 from shelfwise.operators.graph import connected_components
 from shelfwise.operators.skew import splittable
-from shelfwise.scratch import materialize, save
+from shelfwise.scratch import keeping_only_result, materialize, save
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,7 +43,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         links = links.unionByName(redirects.select("url", resolved(F.col("target"), url).alias("target")))
     mentioned = sites.select("url").union(links.select(F.explode(F.array("url", "target"))))
     ruled = materialize(_best_rules(mentioned, rules))
-    groups = materialize(alias_groups(links))
+    groups = alias_groups(links)
 
     def with_group(urls: DataFrame) -> DataFrame:
         grouped = urls.withColumn("address", address(url)).join(groups, "address", "left")
@@ -66,6 +66,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     )
 
 
+@keeping_only_result
 def alias_groups(links: DataFrame) -> DataFrame:
     """For each ``address`` that a link (``url``, ``target``) ties to another, the smallest one of its component."""
     ends = links.select(address(F.col("url")).alias("src"), address(F.col("target")).alias("dst"))
