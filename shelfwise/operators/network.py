@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.measures import by_a_person
 from shelfwise.operators import graph
 from shelfwise.operators.numbering import list_heads, number_lists
-from shelfwise.operators.overlap import common_members, with_set_sizes
+from shelfwise.operators.overlap import common_members, set_leaders, tiled_join, with_set_sizes
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.reports import better_selling_links
 from shelfwise.operators.skew import splittable
@@ -86,10 +86,9 @@ def two_hop_suggestions(catalog: Catalog, k: int = 5, hub_links: int = HUB_LINKS
     links = materialize(similar_links(catalog).distinct())
     first_hops, second_hops = links.toDF("product_id", "via"), links.toDF("via", "suggested_id")
     hubs = save(second_hops.groupBy("via").count().where(F.col("count") > hub_links), count=F.count("*"))
+    paths = _count_paths(first_hops.join(splittable(second_hops.join(hubs.rows, "via", "left_anti")), "via"))
     if hubs.measures["count"]:
-        paths = _paths_around_hubs(first_hops, second_hops, hubs.rows, k)
-    else:
-        paths = _count_paths(first_hops, second_hops)
+        paths = _with_hub_paths(paths, first_hops, second_hops, hubs.rows, k)
     candidates = paths.where(F.col("product_id") != F.col("suggested_id")).join(
         links.toDF("product_id", "suggested_id"), ["product_id", "suggested_id"], "left_anti"
     )
@@ -149,29 +148,48 @@ def _undirected(links: DataFrame) -> DataFrame:
     )
 
 
-def _count_paths(first_hops: DataFrame, second_hops: DataFrame) -> DataFrame:
-    paths = first_hops.join(second_hops, "via")
+def _count_paths(paths: DataFrame) -> DataFrame:
     return paths.groupBy("product_id", "suggested_id").agg(F.count("*").alias("path_count"))
 
 
-def _paths_around_hubs(first_hops: DataFrame, second_hops: DataFrame, hubs: DataFrame, k: int) -> DataFrame:
-    """Exact path counts for all that can reach a product's top ``k``, without walking the list of its largest hub.
+def _with_hub_paths(
+    other_paths: DataFrame, first_hops: DataFrame, second_hops: DataFrame, hubs: DataFrame, k: int
+) -> DataFrame:
+    """Exact path counts for all that can reach a product's top ``k``, without walking a hub's list for each product.
 
-    Products reached some other way are looked up in that list. Those reached through it alone have one path each and
-    rank by id, so only its head matters: ``k`` entries, plus one for each that the product would have to skip.
+    What the hubs offer is ranked once per distinct set of hubs. A product takes only the head of that ranking: ``k``
+    entries, plus one for each that it would have to skip. What it reaches some other way is looked up. Even a set does
+    not walk its largest hub, because what that alone offers has one path each and is already in order.
     """
-    largest = top_per_group(first_hops.join(hubs, "via"), ["product_id"], [F.desc("count"), "via"], 1)
+    to_hubs = materialize(first_hops.join(hubs, "via"))
     depths = first_hops.groupBy("product_id").agg((F.count("*") + k + 1).alias("depth"))
-    spared = materialize(largest.select("product_id", "via").join(depths, "product_id"))
-    hub_lists = number_lists(second_hops.join(hubs, "via", "left_semi"), ["via"], ["suggested_id"])
-    heads = list_heads(spared, hub_lists, ["via"]).select("product_id", "suggested_id", F.lit(0).alias("path_count"))
+    leaders = set_leaders(to_hubs.select(F.col("product_id").alias("owner"), "via")).toDF("product_id", "leader")
+    largest = top_per_group(to_hubs, ["product_id"], [F.desc("count"), "via"], 1).select("product_id", "via")
+    users = materialize(largest.join(depths, "product_id").join(leaders, "product_id"))
+    sets = users.groupBy(F.col("leader").alias("product_id"), "via").agg(F.max("depth").alias("depth"))
+
+    hub_links = materialize(second_hops.join(hubs, "via", "left_semi"))
+    in_largest, is_in_largest = hub_links.withColumn("found", F.lit(1)), F.coalesce("found", F.lit(0))
+    smaller_hubs = to_hubs.join(sets, "product_id", "left_semi").join(sets, ["product_id", "via"], "left_anti")
+    walked = _count_paths(tiled_join(hub_links, smaller_hubs.drop("count"), ["via"]))
+    offers = materialize(
+        _with_heads(walked, sets, number_lists(hub_links, ["via"], ["suggested_id"]), "via")
+        .join(in_largest, ["via", "suggested_id"], "left")
+        .select("product_id", "suggested_id", F.col("path_count") + is_in_largest)
+        .toDF("leader", "suggested_id", "hub_paths")
+    )
+    ranking = number_lists(offers, ["leader"], [F.desc("hub_paths"), "suggested_id"])
     return (
-        _count_paths(first_hops.join(spared, ["product_id", "via"], "left_anti"), second_hops)
-        .unionByName(heads)
-        .groupBy("product_id", "suggested_id")
-        .agg(F.sum("path_count").alias("other_paths"))
-        .join(spared, "product_id", "left")
-        .join(second_hops.withColumn("hub_path", F.lit(1)), ["via", "suggested_id"], "left")
-        .withColumn("path_count", F.col("other_paths") + F.coalesce("hub_path", F.lit(0)))
-        .select("product_id", "suggested_id", "path_count")
+        _with_heads(other_paths, users, ranking, "leader")
+        .join(offers, ["leader", "suggested_id"], "left")
+        .join(in_largest, ["via", "suggested_id"], "left")
+        .withColumn("path_count", F.col("path_count") + F.coalesce("hub_paths", is_in_largest))
+        .select(*other_paths.columns)
     )
+
+
+def _with_heads(paths: DataFrame, requests: DataFrame, lists: DataFrame, list_key: str) -> DataFrame:
+    """The counted ``paths`` and, with a count of 0, the rest of each product's head; all with its request's columns."""
+    heads = list_heads(requests, lists, [list_key]).select("product_id", "suggested_id", F.lit(0).alias("path_count"))
+    merged = paths.unionByName(heads).groupBy("product_id", "suggested_id").agg(F.sum("path_count").alias("path_count"))
+    return merged.join(splittable(requests), "product_id", "left")
