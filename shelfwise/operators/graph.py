@@ -16,9 +16,11 @@ from shelfwise.scratch import Saved, materialize, save
 # How many iterations are chained into one query, sharing one shuffle of the edges, before the state is written down.
 STRIDE = 5
 
-# After how many strides a search counts as deep, and the most two-arc paths that it may then turn into shortcuts.
+# After how many strides a search counts as deep. It may then turn two-arc paths into shortcuts while they number at
+# most so many per arc of the graph, plus so many as cost little whatever the graph.
 DEEP_STRIDES = 5
-MAX_SHORTCUTS = 50_000_000
+SHORTCUTS_PER_ARC = 16
+FREE_SHORTCUTS = 50_000_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -75,47 +77,36 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> Dat
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each node's ``score``. Scores start at 1, and those of dead ends, which have no edges out, are shared by all.
 
-    That share is kept in one extra node, the pool. It points at every node, and whatever points at a dead end also
-    points at the pool, with 1/n of the weight. An iteration is then one join and one sum, with nothing to collect.
+    The sum of the dead ends' scores is measured while an iteration is written, and enters the next as a constant.
     """
+    score, degree = F.col("score"), F.col("degree")
+    shared = F.coalesce(F.avg(F.when(degree == 0, score).otherwise(0.0)), F.lit(0.0))
     ends = nodes.select("node", F.lit(0).alias("out")).union(edges.select("src", F.lit(1)))
-    is_dead_end = F.col("degree") == 0
-    degrees = save(
-        ends.groupBy("node").agg(F.sum("out").alias("degree")),
-        count=F.count("*"),
-        dead_ends=F.count_if(is_dead_end),
-        smallest=F.min("node"),
-    )
-    scores = degrees.rows.select("node", F.lit(1.0).alias("score"))
-    size = degrees.measures["count"]
-    if not size:
-        return scores
-    pool = F.lit(degrees.measures["smallest"] - 1).cast("long")
-
-    weighted = (
-        edges.join(degrees.rows.toDF("src", "degree"), "src")
-        .select("src", "dst", (1 / F.col("degree")).alias("weight"))
-        .union(degrees.rows.select(pool, "node", F.lit(1.0)))
-    )
-    pooled = weighted.join(degrees.rows.where(is_dead_end).toDF("dst", "degree"), "dst", "left_semi")
-    arcs = weighted.union(pooled.select("src", pool, F.col("weight") / size))
-    arcs = materialize(arcs.withColumn("bonus", F.when(F.col("src") == pool, 1 - damping).otherwise(0.0)))
-    inflow = F.sum(F.col("weight") * (damping * F.col("score") + F.col("bonus"))).alias("score")
-    scores = scores.union(nodes.sparkSession.range(1).select(pool, F.lit(degrees.measures["dead_ends"] / size)))
-    scores = _iterate(scores, lambda earlier: _send(earlier, arcs).groupBy("node").agg(inflow), iterations)
-    return scores.where(F.col("node") != pool)
+    state = save(ends.groupBy("node").agg(F.sum("out").alias("degree"), F.lit(1.0).alias("score")), shared=shared)
+    for _ in range(iterations):
+        inflow = _send(state.rows, edges).select("node", F.lit(0).alias("degree"), (score / degree).alias("score"))
+        summed = (
+            inflow.union(state.rows.select("node", "degree", F.lit(state.measures["shared"])))
+            .groupBy("node")
+            .agg(F.max(degree).alias("degree"), (1 - damping + damping * F.sum(score)).alias("score"))
+        )
+        state = _advance(state, summed, shared=shared)
+    return state.rows.select("node", "score")
 
 
 def hops_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
     """The nodes that can reach one of the ``goals``, with the fewest ``hops`` and the smallest ``next`` node to take.
 
     This is a breadth-first search against the edges, in which each stride spreads out from the newest frontier only.
-    A search that gets deep is in a long, thin part of the graph, and doubles the span of its arcs while that is cheap.
+    A search that gets deep is in a long, thin part of the graph. After each further stride it keeps only the arcs into
+    what is still unreached, and doubles their span if that is cheap by then.
     """
     is_step = (F.col("src") != F.col("dst")).cast("int").alias("step")
-    backwards = materialize(_with_loops(edges).select(F.col("dst").alias("src"), F.col("src").alias("dst"), is_step))
+    turned = _with_loops(edges).select(F.col("dst").alias("src"), F.col("src").alias("dst"), is_step)
+    backwards = save(turned, count=F.count("*"))
+    max_shortcuts = FREE_SHORTCUTS + SHORTCUTS_PER_ARC * backwards.measures["count"]
     reached = newest = goals.select("node", F.lit(0).alias("hops"))
-    arcs, depth, span, may_widen = backwards, 0, 1, True
+    arcs, depth, span, remaining = backwards.rows, 0, 1, None
     for stride in count(1):
         nearby = newest.where(F.col("hops") == depth)
         for _ in range(STRIDE):
@@ -126,13 +117,13 @@ def hops_to(goals: DataFrame, edges: DataFrame) -> DataFrame:
             break
         if stride % DEEP_STRIDES == 0:
             reached = materialize(reached)
-        if stride >= DEEP_STRIDES and may_widen:
-            wider = _twice_as_far(arcs.join(reached.toDF("dst", "hops"), "dst", "left_anti"))
-            may_widen = wider is not None
-            if may_widen:
-                arcs, span = wider, 2 * span
+        if stride >= DEEP_STRIDES:
+            remaining = _advance(remaining, arcs.join(reached.toDF("dst", "hops"), "dst", "left_anti"))
+            if _two_arc_paths(remaining.rows) <= max_shortcuts:
+                remaining, span = _advance(remaining, _twice_as_far(remaining.rows)), 2 * span
+            arcs = remaining.rows
 
-    offers = _send(reached.withColumn("next", F.col("node")), backwards.where("step = 1"))
+    offers = _send(reached.withColumn("next", F.col("node")), backwards.rows.where("step = 1"))
     ways = offers.select("node", (F.col("hops") + 1).alias("hops"), "next").unionByName(
         goals.select("node", F.lit(0).alias("hops")), allowMissingColumns=True
     )
@@ -225,15 +216,17 @@ def _with_loops(edges: DataFrame) -> DataFrame:
     return proper.select("src", F.explode(F.array("src", "dst")).alias("dst")).distinct()
 
 
-def _twice_as_far(arcs: DataFrame) -> DataFrame | None:
-    """Arcs for all paths of two arcs, loops included, with their least total ``step``; None if those are too many."""
+def _two_arc_paths(arcs: DataFrame) -> float:
     ends = arcs.select("src", F.lit(True).alias("leaves")).union(arcs.select("dst", F.lit(False)))
-    through = ends.groupBy("src").agg((F.count_if("leaves") * F.count_if(~F.col("leaves"))).alias("paths"))
-    if (through.agg(F.sum("paths")).first()[0] or 0) > MAX_SHORTCUTS:
-        return None
+    paths = F.count_if("leaves").cast("double") * F.count_if(~F.col("leaves"))
+    return ends.groupBy("src").agg(paths.alias("paths")).agg(F.sum("paths")).first()[0] or 0
+
+
+def _twice_as_far(arcs: DataFrame) -> DataFrame:
+    """Arcs for all paths of two arcs, loops included, with their least total ``step``."""
     first = arcs.select(F.col("src").alias("origin"), F.col("dst").alias("src"), F.col("step").alias("first_step"))
     paths = first.join(arcs, "src").groupBy(F.col("origin").alias("src"), "dst")
-    return materialize(paths.agg(F.min(F.col("first_step") + F.col("step")).alias("step")))
+    return paths.agg(F.min(F.col("first_step") + F.col("step")).alias("step"))
 
 
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:

@@ -28,13 +28,25 @@ def test_components_follow_chains_of_any_length(spark):
 @pytest.mark.parametrize(("length", "max_shortcuts"), [(graph.STRIDE + 1, 10**6), (140, 10**6), (30, 300)])
 def test_hops_reach_the_far_end_of_a_chain(spark, monkeypatch, length, max_shortcuts):
     monkeypatch.setattr(graph, "DEEP_STRIDES", 1)
-    monkeypatch.setattr(graph, "MAX_SHORTCUTS", max_shortcuts)
+    monkeypatch.setattr(graph, "SHORTCUTS_PER_ARC", 0)
+    monkeypatch.setattr(graph, "FREE_SHORTCUTS", max_shortcuts)
     chain = shuffled(length)
     edges = frame(spark, EDGES, [*zip(chain[1:], chain), *zip(chain, chain[1:]), (chain[0], 10**6)])
     found = graph.hops_to(frame(spark, "node long", [chain[:1]]), edges)
     assert rows(found) == sorted(zip(chain, range(length), [None, *chain]))
 
 
+def test_shortcuts_are_taken_once_a_dense_part_lies_behind(spark, monkeypatch):
+    monkeypatch.setattr(graph, "DEEP_STRIDES", 1)
+    monkeypatch.setattr(graph, "FREE_SHORTCUTS", 0)
+    widened, widen = [], graph._twice_as_far
+    monkeypatch.setattr(graph, "_twice_as_far", lambda arcs: widened.append(arcs.count()) or widen(arcs))
+    hub = [edge for leaf in range(100, 300) for edge in ((7, leaf), (leaf, 7))]
+    found = graph.hops_to(frame(spark, "node long", [(0,)]), frame(spark, EDGES, hub + [(n + 1, n) for n in range(18)]))
+    assert rows(found.where("node IN (18, 100)")) == [(18, 18, 17), (100, 8, 7)]
+    assert len(widened) == 1 and widened[0] < 20
+
+
 def test_pointers_are_followed_to_their_end_unless_they_cycle(spark):
     chain = [(n, n - 1 if n else None, str(n)) for n in range(70)]
     cyclic = [(100, 101, "a"), (101, 102, "b"), (102, 100, "c"), (103, 100, "tail"), (104, 104, "loop")]
@@ -49,18 +61,29 @@ def test_the_closure_of_a_ring_has_the_shortest_distances(spark):
     assert rows(closure) == [(a, b, (b - a) % size) for a in range(size) for b in range(size) if a != b]
 
 
-def test_pagerank_equals_the_power_iteration(spark):
-    rng, nodes = Random(3), shuffled(40)
-    edges = sorted({(rng.choice(nodes[:25]), rng.choice(nodes[:35])) for _ in range(90)})
+RNG = Random(3)
+GRAPHS = {
+    "with dead ends": (range(40), sorted({(RNG.randrange(25), RNG.randrange(35)) for _ in range(90)})),
+    "a ring": (range(5), [(n, (n + 1) % 5) for n in range(5)]),
+    "without dead ends": ([1, 2, 3], [(1, 2), (2, 1), (3, 1)]),
+    "without links": ([1, 2], []),
+    "extreme ids": ([-(2**63), 0, 2**63 - 1], [(-(2**63), 2**63 - 1), (0, -(2**63))]),
+}
+
+
+@pytest.mark.parametrize("shape", GRAPHS)
+def test_pagerank_equals_the_power_iteration(spark, shape):
+    nodes, edges = GRAPHS[shape]
     targets = {node: [dst for src, dst in edges if src == node] for node in nodes}
     scores = dict.fromkeys(nodes, 1.0)
     for _ in range(7):
-        earlier, scores = scores, dict.fromkeys(nodes, 0.3)
+        earlier, scores = scores, dict.fromkeys(nodes, 0.15)
         for node in nodes:
             for target in targets[node] or nodes:
-                scores[target] += 0.7 * earlier[node] / len(targets[node] or nodes)
-    ranks = graph.pagerank(frame(spark, "node long", zip(nodes)), frame(spark, EDGES, edges), 7, 0.7)
-    assert dict(rows(ranks)) == pytest.approx(scores, rel=1e-12)
+                scores[target] += 0.85 * earlier[node] / len(targets[node] or nodes)
+    ranks = rows(graph.pagerank(frame(spark, "node long", zip(nodes)), frame(spark, EDGES, edges), 7, 0.85))
+    assert len(ranks) == len(nodes) and dict(ranks) == pytest.approx(scores, rel=1e-12)
+    assert sum(dict(ranks).values()) == pytest.approx(len(nodes)) and min(dict(ranks).values()) >= 0.15
 
 
 def test_labels_can_be_any_64_bit_ids(spark):
