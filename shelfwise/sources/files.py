@@ -3,6 +3,14 @@
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes whenever a file at or under ``paths`` is added, removed or rewritten. None is opened."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}:{digest}"
 
 
 class SharedPath:

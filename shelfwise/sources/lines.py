@@ -12,7 +12,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfwise.scratch import materialize
 from shelfwise.sources.catalog import read_table, table_path
-from shelfwise.sources.files import SharedPath
+from shelfwise.sources.files import SharedPath, files_digest
+
+PIECE_LINES = 250_000
 
 # Where a path carries its delivery's number: in a folder of pieces, or as the only number in the file's stem.
 _FOLDER_NUMBER = r"^(.*/file_no=(-?[0-9]{1,19}))/"
@@ -33,17 +35,35 @@ def read_upload_lines(spark: SparkSession, source: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the text files at ``path``: a file, a folder or a glob.
 
-    Deliveries keep the numbers in their names (``crawl-0007.txt.gz`` is 7) if each has its own. Otherwise they are
-    numbered from 1 in the order of their paths. Invalid UTF-8 becomes U+FFFD.
+    Deliveries keep the numbers in their names (``crawl-0007.txt.gz`` is 7). If none has one, they are numbered
+    from 1 in the order of their paths, with digits compared as numbers. A mixture, or one number used twice, leaves it
+    open which delivery is later and is refused. Invalid UTF-8 becomes U+FFFD.
     """
     text = scan_text(spark.read, path)
     files = text.inputFiles()
     if any(file.endswith(".parquet") for file in files):
         raise ValueError(f"Expected text files, but {path} holds Parquet tables.")
-    landed = materialize(count_lines(text))
-    if _numbered_apart(files):
-        return number_lines(landed, number_in_name())
-    return number_lines(landed, F.dense_rank().over(Window.orderBy(_delivery())).cast("long"))
+    padded = F.regexp_replace(F.regexp_replace(_delivery(), "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20})", "$1")
+    by_path = F.dense_rank().over(Window.orderBy(padded, _delivery())).cast("long")
+    file_no = number_in_name() if _are_numbered(files) else by_path
+    return number_lines(materialize(count_lines(text)), file_no)
+
+
+def write_lines(lines: DataFrame, folder: str, compression: str = "none") -> None:
+    """Write numbered lines to a new ``folder`` as deliveries in pieces, so that none needs a single task."""
+    (
+        lines.withColumn("piece", F.expr(f"line_no div {PIECE_LINES}"))
+        .repartition("file_no", "piece")
+        .sortWithinPartitions("file_no", "piece", "line_no")
+        .select("file_no", "piece", "line_text")
+        .write.partitionBy("file_no", "piece")
+        .text(folder, compression=compression, lineSep="\n")
+    )
+
+
+def source_digest(spark: SparkSession, source: str, table: str) -> str:
+    """A digest of the text files at ``source``, or of its line ``table`` if it is a data folder with one."""
+    return files_digest(spark, [table_path(source, table) if _has_table(spark, source, table) else source])
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -88,23 +108,31 @@ def number_lines(landed: DataFrame, file_no: Column) -> DataFrame:
 
 
 def _table_or_files(spark: SparkSession, source: str, table: str) -> DataFrame:
-    if SharedPath(spark, source).is_folder() and SharedPath(spark, table_path(source, table)).exists():
-        return read_table(spark, source, table)
-    return read_lines(spark, source)
+    return read_table(spark, source, table) if _has_table(spark, source, table) else read_lines(spark, source)
+
+
+def _has_table(spark: SparkSession, source: str, table: str) -> bool:
+    return SharedPath(spark, source).is_folder() and SharedPath(spark, table_path(source, table)).exists()
 
 
 def _delivery() -> Column:
     return F.coalesce(F.nullif(F.regexp_extract("path", _FOLDER_NUMBER, 1), F.lit("")), "path")
 
 
-def _numbered_apart(paths: list[str]) -> bool:
-    """Whether every delivery among the listed files carries a number, and no two the same."""
-    deliveries = {}
+def _are_numbered(paths: list[str]) -> bool:
+    """Whether the deliveries among the listed files carry numbers. Either each must have its own, or none any."""
+    numbered: dict[int, str] = {}
+    unnumbered = None
     for path in paths:
         if folder := re.search(_FOLDER_NUMBER, path):
-            deliveries[folder[1]] = int(folder[2])
+            delivery, number = folder[1], int(folder[2])
         elif file := re.search(_FILE_NUMBER, re.sub(_URI_ESCAPE, "_", path)):
-            deliveries[path] = int(file[1])
+            delivery, number = path, int(file[1])
         else:
-            return False
-    return len(set(deliveries.values())) == len(deliveries)
+            unnumbered = path
+            continue
+        if numbered.setdefault(number, delivery) != delivery:
+            raise ValueError(f"The order is unclear, as {numbered[number]} and {delivery} have the same number.")
+    if numbered and unnumbered:
+        raise ValueError(f"The order is unclear, as {unnumbered} has no number and other deliveries have one.")
+    return bool(numbered)

@@ -23,19 +23,27 @@ def test_line_numbers_do_not_depend_on_splits_or_compression(spark, tmp_path):
         (["2025/crawl-0007.txt", "crawl-10-final.v2.txt"], [7, 10]),
         (["2025-01-31.txt", "2025-02-01.txt"], [1, 2]),
         (["meta.txt"], [1]),
-        (["a-5.txt", "b.txt"], [1, 2]),
-        (["monday/part-3.txt", "tuesday/part-3.txt"], [1, 2]),
+        (["2025-upload-2.csv", "2025-upload-10.csv", "README.txt"], [1, 2, 3]),
         (["file_no=-4/part-1.txt", "with space 9.txt"], [-4, 9]),
         (["no number.txt"], [1]),
     ],
 )
-def test_files_keep_their_numbers_only_if_each_has_its_own(spark, tmp_path, names, numbers):
+def test_files_keep_their_numbers_or_are_numbered_by_name(spark, tmp_path, names, numbers):
     for name in names:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(name)
     assert rows(read_lines(spark, str(tmp_path))) == [(number, 1, name) for number, name in zip(numbers, names)]
 
 
+@pytest.mark.parametrize("stray", ["README.txt", "notes-2.txt"])
+def test_a_stray_file_cannot_change_the_order_of_numbered_ones(spark, tmp_path, stray):
+    for name in ("upload-2.csv", "upload-10.csv", stray):
+        (tmp_path / name).write_text(name)
+    with pytest.raises(ValueError, match=f"order is unclear.*{stray}"):
+        read_lines(spark, str(tmp_path))
+    assert rows(read_lines(spark, str(tmp_path / "*.csv"))) == [(2, 1, "upload-2.csv"), (10, 1, "upload-10.csv")]
+
+
 def test_a_folder_of_pieces_is_one_file(spark, tmp_path):
     (tmp_path / "file_no=1").mkdir()
     lines = SMALL_DUMP.splitlines(keepends=True)
