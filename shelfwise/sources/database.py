@@ -3,9 +3,8 @@
 from pyspark.sql import SparkSession
 
 from shelfwise.schemas import CATALOG_TABLES
-from shelfwise.session import side_by_side
-from shelfwise.sources.catalog import Catalog, laid_out
-from shelfwise.sources.store import WRITE_OPTIONS
+from shelfwise.sources.catalog import Catalog, write_catalog
+from shelfwise.sources.store import Store
 
 REVIEW_STATS_VIEW = """
 CREATE OR REPLACE VIEW {database}.product_review_stats AS
@@ -16,19 +15,22 @@ SELECT product_id, avg(rating) AS avg_rating, count(*) AS review_count FROM {dat
 def write_database(catalog: Catalog, database: str, location: str | None = None) -> None:
     """Create the database if it is absent, and replace its six tables and the ``product_review_stats`` view.
 
-    Without a ``location``, a new database lies in the session's warehouse folder.
+    The data is committed to ``location`` as to any catalogue folder, and the tables are then pointed at it. So it does
+    not matter what an earlier run left there, or whether the metastore remembers it. Without a ``location``, that is
+    the database's own folder, which for a new one lies in the session's warehouse.
     """
     spark, name = catalog.product.sparkSession, _quoted(database)
     if location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :location", args={"location": location})
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-    tables = laid_out(catalog.tables())
-
-    def write_table(table: str) -> None:
-        tables[table].write.saveAsTable(f"{name}.{table}", "parquet", "overwrite", **WRITE_OPTIONS.get(table, {}))
-
-    side_by_side(spark, write_table, tables)
+    location = location or spark.catalog.getDatabase(name).locationUri
+    write_catalog(catalog, location)
+    store = Store(spark, location)
+    for table, schema in CATALOG_TABLES.items():
+        place, columns = {"folder": store.folders(table)[0]}, schema.toNullable().toDDL()
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name}.{table} ({columns}) USING parquet LOCATION :folder", args=place)
+        spark.sql(f"ALTER TABLE {name}.{table} SET LOCATION :folder", args=place)
     spark.sql(REVIEW_STATS_VIEW.format(database=name))
 
 

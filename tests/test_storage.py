@@ -1,5 +1,8 @@
 import csv
 import json
+import os
+import subprocess
+import sys
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -45,6 +48,18 @@ def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark):
     assert not saved.folder.exists()
 
 
+def test_an_operator_can_leave_nothing_but_its_result(spark):
+    steps = []
+
+    @scratch.keeping_only_result
+    def doubled(numbers):
+        steps.append(scratch.save(numbers))
+        return steps[0].rows.selectExpr("2 * id AS id")
+
+    result = doubled(spark.range(2))
+    assert not steps[0].folder.exists() and rows(result) == [(0,), (2,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert scratch.checkpoint_dir(SimpleNamespace(conf={"spark.checkpoint.dir": "/x"}, sparkContext=context)) == "/x"
@@ -85,6 +100,16 @@ def test_a_database_can_be_published_twice_and_queried_by_name(spark, folders, t
         assert_matches_sql(spark.table("shop.product_review_stats"), folders[kind], definition("product_review_stats"))
 
 
+def test_a_database_can_be_published_again_by_another_application(spark, folders, tmp_path):
+    location = str(tmp_path / "shop")
+    command = [sys.executable, "-m", "shelfwise", "store_catalog", folders["odd"], "--database=again"]
+    settings = os.environ | {"PYTHONPATH": str(Path(scratch.__file__).parents[1])}
+    subprocess.run([*command, "--location", location, "--show=0"], cwd=tmp_path, env=settings, check=True, timeout=600)
+    profile = publishing.store_catalog(spark, folders["odd"], "again", location)
+    assert_matches_sql(profile, folders["odd"], definition("profile_catalog"))
+    assert Store(spark, location).version == 2
+
+
 def test_own_reports_get_the_tables_as_views_and_the_asin_as_a_value(spark, folders):
     query = "SELECT product_id FROM product JOIN product_review_stats USING (product_id) WHERE asin = :asin"
     assert rows(publishing.query_catalog(spark, folders["odd"], query, "0000000078")) == [(78,)]
