@@ -39,8 +39,8 @@ def most_helpful_reviews_all(catalog: Catalog, k: int = 5) -> DataFrame:
 
 
 def better_selling_similar_all(catalog: Catalog) -> DataFrame:
-    """Every product's similar products with a strictly smaller sales rank, numbered best first."""
-    links = reports.better_selling_links(catalog.product, catalog.product_similar, catalog.product)
+    """Every product's similar products with a strictly smaller sales rank, each once, numbered best first."""
+    links = reports.better_selling_links(catalog.product, catalog.product_similar.distinct(), catalog.product)
     numbered = number_lists(links, ["product_id"], ["similar_rank", "similar_asin"])
     place = F.col("position").cast("int").alias("place")
     return numbered.select("asin", "sales_rank", "similar_asin", "similar_title", "similar_rank", place)

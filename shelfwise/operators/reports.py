@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from shelfwise.functions.measures import helpful_ratio, highest_mean_first
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.skew import splittable
+from shelfwise.scratch import materialize
 from shelfwise.sources.catalog import Catalog
 
 HELPFUL_REVIEW_COLUMNS = ["customer_id", "rating", "votes", "helpful", "review_date"]
 
-# Up to this many similar ASINs are looked up as literals; a longer list is joined.
-MAX_LITERAL_ASINS = 100
-
 
 def dashboard(catalog: Catalog, asin: str) -> dict[str, DataFrame]:
     """The seven reports under the names of their exports."""
@@ -39,15 +37,14 @@ def most_helpful_reviews(catalog: Catalog, asin: str, k: int = 5) -> DataFrame:
 
 def better_selling_similar(catalog: Catalog, asin: str) -> DataFrame:
     """The products that a product lists as similar and that have a strictly smaller sales rank, best first."""
-    links, targets = _rows_of_product(catalog.product_similar, catalog, asin), catalog.product
-    listed = [row.similar_asin for row in links.take(MAX_LITERAL_ASINS + 1)]
-    if len(listed) <= MAX_LITERAL_ASINS:
-        targets = targets.where(F.col("asin").isin(listed))
-    return (
-        better_selling_links(catalog.product.where(F.col("asin") == asin), links, targets)
-        .select("similar_asin", F.col("similar_title").alias("title"), F.col("similar_rank").alias("sales_rank"))
-        .orderBy("sales_rank", "similar_asin")
-    )
+    ranks = (F.when(F.col("product_id") == product_id, rank) for product_id, rank in catalog.ranks_of(asin).items())
+    own_rank = F.coalesce(*ranks, F.lit(None)).cast("int").alias("own_rank")
+    # Written down, the links are known to be few, and the products are not shuffled to meet them.
+    links = materialize(_rows_of_product(catalog.product_similar, catalog, asin).select("similar_asin", own_rank))
+    targets = catalog.product.select(F.col("asin").alias("similar_asin"), "title", "sales_rank")
+    better = targets.join(links, "similar_asin").where(F.col("sales_rank") < F.col("own_rank")).drop("own_rank")
+    # A sort first samples its input, which without a shuffle in between would scan the products once more.
+    return better.hint("rebalance").orderBy("sales_rank", "similar_asin")
 
 
 def daily_rating(catalog: Catalog, asin: str) -> DataFrame:
@@ -181,7 +178,4 @@ def better_selling_links(sources: DataFrame, links: DataFrame, product: DataFram
 
 def _rows_of_product(table: DataFrame, catalog: Catalog, asin: str) -> DataFrame:
     """Filter on the product's id as a literal, which reaches the scan and lets it skip row groups as a join cannot."""
-    named = catalog.product.where(F.col("asin") == asin).select("product_id")
-    ids = [row.product_id for row in named.take(2)]
-    # Two ids mean that the table breaks its unique key. Then all products with that ASIN count.
-    return table.where(F.col("product_id").isin(ids)) if len(ids) < 2 else table.join(named, "product_id", "left_semi")
+    return table.where(F.col("product_id").isin(list(catalog.ranks_of(asin))))

@@ -14,9 +14,14 @@ from shelfwise.sources.catalog import read_catalog, read_table, write_catalog
 from shelfwise.sources.database import read_database, write_database
 
 
-def copy_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the six tables to another folder, laid out for lookups by product, and return their row counts."""
-    written = write_catalog(read_catalog(spark, data_dir), target or new_folder(spark))
+def copy_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, file_no: int | None = None
+) -> DataFrame:
+    """Write the six tables to another folder, laid out for lookups by product, and return their row counts.
+
+    ``file_no`` takes one file's catalogue out of what ``load_catalog_strict`` wrote.
+    """
+    written = write_catalog(read_catalog(spark, data_dir, file_no), target or new_folder(spark))
     return row_counts("table_name", written.tables())
 
 

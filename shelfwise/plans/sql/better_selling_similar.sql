@@ -1,5 +1,5 @@
--- uses: better_selling_similar_all
+-- uses: better_selling_links
 SELECT similar_asin, similar_title AS title, similar_rank AS sales_rank
-FROM better_selling_similar_all
+FROM better_selling_links
 WHERE asin = '0000000078'
-ORDER BY place
+ORDER BY similar_rank, similar_asin

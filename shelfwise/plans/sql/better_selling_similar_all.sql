@@ -1,5 +1,4 @@
-SELECT source.asin, source.sales_rank, similar_asin, target.title AS similar_title, target.sales_rank AS similar_rank,
-       (row_number() OVER (PARTITION BY source.product_id ORDER BY target.sales_rank, similar_asin))::INTEGER AS place
-FROM product source
-JOIN product_similar USING (product_id)
-JOIN product target ON target.asin = similar_asin AND target.sales_rank < source.sales_rank
+-- uses: better_selling_links
+SELECT asin, sales_rank, similar_asin, similar_title, similar_rank,
+       (row_number() OVER (PARTITION BY product_id ORDER BY similar_rank, similar_asin))::INTEGER AS place
+FROM (SELECT DISTINCT * FROM better_selling_links)

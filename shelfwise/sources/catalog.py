@@ -4,18 +4,23 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.schemas import CATALOG_TABLES, TABLES
 from shelfwise.scratch import new_folder
 from shelfwise.sources.files import SharedPath
 from shelfwise.sources.store import Store
 
+# An ASIN should name one product. A catalogue that breaks this key may give it to this many before a lookup fails.
+MAX_PRODUCTS_PER_ASIN = 1_000
+
 
 class Catalog:
     """The six tables. Each is opened on first use, so a job needs only the tables that it reads."""
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self.table = cache(open_table)
+        self.ranks_of = cache(self._ranks_of)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Catalog":
@@ -49,6 +54,14 @@ class Catalog:
     def product_similar(self) -> DataFrame:
         return self.table("product_similar")
 
+    def _ranks_of(self, asin: str) -> dict[int, int | None]:
+        """The id and sales rank of the product with that ASIN, found once in one parallel scan."""
+        named = self.product.where(F.col("asin") == asin).select("product_id", "sales_rank")
+        found = named.orderBy("product_id").limit(MAX_PRODUCTS_PER_ASIN + 1).collect()
+        if len(found) > MAX_PRODUCTS_PER_ASIN:
+            raise ValueError(f"Over {MAX_PRODUCTS_PER_ASIN} products have the ASIN {asin}; repair the catalogue first.")
+        return dict(found)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table that another system supplied is expected: a Parquet file or folder named after it."""
@@ -60,11 +73,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_catalog(spark, folder).table(name)
 
 
-def read_catalog(spark: SparkSession, folder: str) -> Catalog:
-    """Open a catalogue folder. A table that a job has committed there wins over a supplied one of that name."""
-    return _written_else(
-        Store(spark, folder), lambda name: spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
-    )
+def read_catalog(spark: SparkSession, folder: str, file_no: int | None = None) -> Catalog:
+    """Open a catalogue folder. A table that a job has committed there wins over a supplied one of that name.
+
+    A load file by file leaves one catalogue per file, whose keys may clash. ``file_no`` must then choose one of them.
+    """
+
+    def supplied(name: str) -> DataFrame:
+        return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+    return _written_else(Store(spark, folder), supplied, file_no)
 
 
 def write_catalog(catalog: Catalog, folder: str) -> Catalog:
@@ -103,13 +121,39 @@ def copy_missing(store: Store, data_dir: str, names: Iterable[str]) -> None:
         store.commit()
 
 
+def unseen_rejects(store: Store, source: str, rejects: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows to append to each quarantine table, marked with their ``source``. A rerun finds none left to add."""
+    unseen = {}
+    for name, rows in rejects.items():
+        marked = rows.withColumn("source", F.lit(source))
+        is_comparable = name in store and "source" in store.read(name).columns
+        unseen[name] = marked.subtract(store.read(name).where(F.col("source") == source)) if is_comparable else marked
+    return unseen
+
+
 def laid_out(tables: dict[str, DataFrame], partition_by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Sort each file by product, so that a filter on one product skips nearly all of its pages. No shuffle."""
-    return {
-        name: table.sortWithinPartitions(*partition_by, "product_id") if "product_id" in table.columns else table
-        for name, table in tables.items()
-    }
+    """Sort each file by product, so that a filter on one product skips nearly all of its pages.
+
+    The files of ``review``, by far the largest table, also cover separate ranges, so that it skips nearly all of those.
+    """
+
+    def by_product(name: str, table: DataFrame) -> DataFrame:
+        if name == "review":
+            table = table.repartitionByRange(*partition_by, "product_id", "review_id")
+        return table.sortWithinPartitions(*partition_by, "product_id") if "product_id" in table.columns else table
+
+    return {name: by_product(name, table) for name, table in tables.items()}
+
 
+def _written_else(store: Store, fallback: Callable[[str], DataFrame], file_no: int | None = None) -> Catalog:
+    def open_table(name: str) -> DataFrame:
+        if name not in store:
+            return fallback(name)
+        rows = store.read(name)
+        if name in CATALOG_TABLES and "file_no" in rows.columns:
+            if file_no is None:
+                raise ValueError(f"{store.root} holds one catalogue per file; choose one by its file_no.")
+            rows = rows.where(F.col("file_no") == file_no)
+        return rows.select(*TABLES[name].names)
 
-def _written_else(store: Store, fallback: Callable[[str], DataFrame]) -> Catalog:
-    return Catalog(lambda name: store.read(name).select(*TABLES[name].names) if name in store else fallback(name))
+    return Catalog(open_table)

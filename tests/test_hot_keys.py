@@ -1,6 +1,6 @@
 """The shortcuts for hot keys give exactly the rows of the plain definitions, and do keep the work small."""
 
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import pytest
@@ -13,11 +13,32 @@ from shelfwise.schemas import LINES
 from shelfwise.session import temporary_settings
 from shelfwise.sources.catalog import read_catalog
 from tests.odd_data import odd_tables
-from tests.support import assert_matches_sql, frame, rows, write_tables
+from tests.support import assert_matches_sql, frame, rows, run_sql, write_tables
 
 DAY = date(2020, 1, 1)
 
 
+@pytest.fixture
+def matches(monkeypatch):
+    """The number of rows of each join that pairs things up, in the order in which they are built."""
+    counts = []
+
+    def counting(join):
+        def counted(*arguments):
+            joined = join(*arguments)
+            counts.append(joined.count())
+            return joined
+
+        return counted
+
+    for module in (affinity, network):
+        monkeypatch.setattr(module, "tiled_join", counting(overlap.tiled_join))
+        monkeypatch.setattr(module, "list_heads", counting(numbering.list_heads))
+    count_paths = network._count_paths
+    monkeypatch.setattr(network, "_count_paths", lambda paths: count_paths(counting(lambda: paths)()))
+    return counts
+
+
 @pytest.mark.parametrize("bulk_products", [0, 25, 75])
 def test_bulk_accounts_do_not_change_co_reviewed_products(spark, tmp_path, bulk_products):
     rng = Random(7)
@@ -46,6 +67,47 @@ def test_the_crowds_of_two_hot_products_are_not_paired_up(spark):
     assert rows(affinity.lockstep_reviewers(review)) == [("0", "1", 3, DAY, DAY)]
 
 
+def test_products_of_many_bulk_accounts_meet_once_per_word_of_their_masks(spark, tmp_path, matches):
+    rng = Random(8)
+    reviews = [(product, DAY, f"B{n}") for n in range(70) for product in rng.sample(range(220), 110)]
+    folder = write_tables(tmp_path, review=[(n, *review) for n, review in enumerate(reviews)])
+    found = affinity.co_reviewed_products(read_catalog(spark, folder).review, bulk_products=100)
+    assert_matches_sql(found, folder, definition("co_reviewed_products"))
+    assert sum(matches) <= 2 * 220**2
+
+
+def test_the_crowds_of_three_hot_products_take_linear_work(spark, tmp_path, matches):
+    # All 900 people meet on product 1. Onlookers make 2 and 3 yet more crowded, where only P0 and TWIN meet twice.
+    days = [DAY + timedelta(days=n) for n in range(30)]
+    people = {f"P{n}": divmod(n, 30) for n in range(900)} | {"TWIN": (0, 0)}
+    reviews = [(product, days[day], name) for name, pair in people.items() for product, day in enumerate((0, *pair), 1)]
+    reviews += [(2 + n % 2, days[n // 2 % 30], f"ONLOOKER{n}") for n in range(12_000)]
+    folder = write_tables(tmp_path, review=[(n, *review, 5) for n, review in enumerate(reviews)])
+    found = affinity.lockstep_reviewers(read_catalog(spark, folder).review)
+    assert rows(found) == run_sql(folder, definition("lockstep_reviewers"))[1] == [("P0", "TWIN", 3, DAY, DAY)]
+    assert sum(matches) < 6 * len(people)
+
+
+def test_splitting_crowds_does_not_change_lockstep_reviewers(spark, tmp_path):
+    rng = Random(9)
+    reviews = [
+        (rng.randrange(5), DAY, f"C{n}", rng.randint(1, 4)) for n in range(300) for _ in range(25 if n < 4 else 4)
+    ]
+    folder = write_tables(tmp_path, review=[(n, *review) for n, review in enumerate(reviews)])
+    found = affinity.lockstep_reviewers(read_catalog(spark, folder).review, large_crowd=55)
+    assert_matches_sql(found, folder, definition("lockstep_reviewers"))
+
+
+def test_products_that_list_the_same_two_hubs_take_linear_work(spark, tmp_path, matches):
+    size = 1_000
+    links = [(n, str(hub)) for n in range(size) for hub in (-1, -2, n * 7 % 2_000)]
+    links += [(hub, str(n - 400 * hub)) for hub in (-1, -2) for n in range(size)]
+    folder = write_tables(tmp_path, product=[(n, str(n)) for n in range(-2, 2_000)], product_similar=links)
+    found = network.two_hop_suggestions(read_catalog(spark, folder))
+    assert_matches_sql(found, folder, definition("two_hop_suggestions"))
+    assert sum(matches) < 4 * len(links)
+
+
 @pytest.mark.parametrize("hub_links", [0, 3])
 @pytest.mark.parametrize("kind", ["sample", "odd"])
 def test_hubs_do_not_change_two_hop_suggestions(spark, folders, kind, hub_links):
@@ -53,8 +115,7 @@ def test_hubs_do_not_change_two_hop_suggestions(spark, folders, kind, hub_links)
     assert_matches_sql(found, folders[kind], definition("two_hop_suggestions"))
 
 
-def test_a_long_list_or_a_shared_asin_is_joined_instead_of_looked_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(reports, "MAX_LITERAL_ASINS", 2)
+def test_all_products_that_share_an_asin_are_reported_on(spark, tmp_path):
     tables = odd_tables(seed=1)
     tables["product"].append((900, "0000000078", None, None, 9, True))
     folder = write_tables(tmp_path, **tables)
