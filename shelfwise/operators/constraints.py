@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from shelfwise.functions.text import labels_where
 from shelfwise.operators.tables import labelled_union, union_all
@@ -13,6 +13,10 @@ from shelfwise.schemas import CATALOG_TABLES, DEFAULTS, MAX_ASIN_LENGTH, MAX_CUS
 from shelfwise.sources.catalog import Catalog
 
 
+class BrokenConstraints(Exception):
+    """The tables of a job break the catalogue's constraints, and were not published."""
+
+
 class ForeignKey(NamedTuple):
     table: str
     column: str
@@ -39,6 +43,9 @@ FOREIGN_KEYS = (
     ForeignKey("category_parent", "parent_id", "category", "category_id"),
 )
 
+# The roles of an audit entry, besides being a use of the foreign key with that index.
+_HOLDS, _BREAKS = -1, -2
+
 
 def not_null_rules(schema: StructType) -> dict[str, Column]:
     return {f"{field.name}_missing": F.col(field.name).isNotNull() for field in schema if not field.nullable}
@@ -109,23 +116,43 @@ def dangling_values(catalog: Catalog) -> DataFrame:
 
 
 def audit_catalog(catalog: Catalog) -> DataFrame:
-    """One row per broken constraint of any kind, with the number of rows that break it. Empty if all is well."""
-    repeated = {
-        f"{table}.{'+'.join(keys)}": check_unique(catalog.table(table), keys).select("row_count")
-        for table, keys in UNIQUE_KEYS
-    }
-    broken = union_all(
-        table.select(violations({f"{name}.{label}": rule for label, rule in row_rules(name).items()}).alias("names"))
-        for name, table in catalog.tables().items()
+    """One row per broken constraint of any kind, with the number of rows that break it. Empty if all is well.
+
+    Each table is read once. A row's keys and references become entries that meet in one aggregation by key and value:
+    a value held twice breaks the key, and one that is referred to but not held breaks the foreign keys that use it.
+    """
+    references = {f"{key.table}.{key.column}": f"uses_{index}" for index, key in enumerate(FOREIGN_KEYS)}
+    role, holders = F.col("role"), F.col("holders")
+    counted = (
+        union_all(table.select(F.inline(_audit_entries(name))) for name, table in catalog.tables().items())
+        .dropna(subset="role")
+        .groupBy("rule_name", "first_id", "second_id", "text")
+        .agg(
+            F.count_if(role == _HOLDS).alias("holders"),
+            F.count_if(role == _BREAKS).alias("breakers"),
+            *(F.count_if(role == index).alias(uses) for index, uses in enumerate(references.values())),
+        )
     )
-    each_rule = F.explode(F.split("names", ",")).alias("rule_name")
-    findings = {
-        "unique_key": labelled_union("rule_name", repeated),
-        "foreign_key": dangling_values(catalog).drop("missing_value"),
-        "row_rule": broken.where(F.col("names") != "").select(each_rule, F.lit(1).cast("long").alias("row_count")),
-    }
-    total = F.sum("row_count").alias("row_count")
-    return labelled_union("rule_kind", findings).groupBy("rule_kind", "rule_name").agg(total)
+    findings = [
+        "'unique_key', rule_name, holders",
+        "'row_rule', rule_name, breakers",
+        *(f"'foreign_key', '{name}', if(holders = 0, {uses}, 0)" for name, uses in references.items()),
+    ]
+    return (
+        counted.where(holders != 1)
+        .selectExpr(f"stack({len(findings)}, {', '.join(findings)})")
+        .toDF("rule_kind", "rule_name", "row_count")
+        .where(F.col("row_count") > 0)
+        .groupBy("rule_kind", "rule_name")
+        .agg(F.sum("row_count").alias("row_count"))
+    )
+
+
+def require_valid(catalog: Catalog) -> None:
+    """Raise ``BrokenConstraints`` unless the audit finds nothing."""
+    broken = audit_catalog(catalog).collect()
+    if broken:
+        raise BrokenConstraints(", ".join(f"{row.rule_name} ({row.row_count} rows)" for row in broken))
 
 
 def apply_defaults(df: DataFrame, table: str) -> DataFrame:
@@ -146,6 +173,25 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
     return df.select(*columns)
 
 
+def _audit_entries(table: str) -> Column:
+    """A row's entries for the audit. Those of null references and of rules that it keeps are null."""
+
+    def entry(rule_name: str, role: int, columns: Sequence[str] = ()) -> Column:
+        texts = [name for name in columns if CATALOG_TABLES[table][name].dataType == StringType()]
+        first, second, *_ = [name for name in columns if name not in texts] + ["0L", "0L"]
+        values = f"{first} AS first_id, {second} AS second_id, {texts[0] if texts else 'string(NULL)'} AS text"
+        return F.expr(f"struct('{rule_name}' AS rule_name, {role} AS role, {values})")
+
+    held = [entry(f"{table}.{'+'.join(keys)}", _HOLDS, keys) for owner, keys in UNIQUE_KEYS if owner == table]
+    used = [
+        F.when(F.col(key.column).isNotNull(), entry(f"{key.parent_table}.{key.parent_column}", index, [key.column]))
+        for index, key in enumerate(FOREIGN_KEYS)
+        if key.table == table
+    ]
+    broken = [F.when(~rule, entry(f"{table}.{label}", _BREAKS)) for label, rule in row_rules(table).items()]
+    return F.array(*held, *used, *broken)
+
+
 def _review_value_rules() -> dict[str, Column]:
     return {
         "customer_too_long": F.length("customer_id") <= MAX_CUSTOMER_ID_LENGTH,

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,9 +106,29 @@ class Dump:
 
     def last_parents(self) -> DataFrame:
         """The last predecessor of each segment id that ever has one, even if that is the id itself."""
-        last_parent = F.max_by("parent_id", _segment_place()).alias("parent_id")
-        children = self.segments().where(F.col("path_depth") > 0)
-        return children.groupBy(*self.scope, "category_id").agg(last_parent)
+        return self._last_sightings.select(*self.scope, "category_id", "last.parent_id")
+
+    def faults(self) -> dict[str, DataFrame]:
+        """Everything that a strict load refuses, by kind, each with its file, record, ``line_no`` and ``detail``."""
+
+        def listed(rows: DataFrame, line_no: str, detail: Column | str) -> DataFrame:
+            return rows.select(*RECORD, line_no, detail).toDF(*RECORD, "line_no", "detail")
+
+        usable = self.well_formed()
+        own_parents = usable._last_sightings.select("category_id", "last.*").where(is_own_parent())
+        return {
+            "bad_records": listed(self.excluded.where(~F.col("well_formed")), "first_line", "reasons"),
+            "repeated_keys": listed(self.excluded.where("well_formed"), "first_line", "reasons"),
+            "bad_reviews": listed(usable._bad_review_lines(), "line_no", "rejected_review.rejected_text"),
+            "own_parents": listed(own_parents, "line_no", F.format_string("category %s", "category_id")),
+        }
+
+    def sound_lines(self) -> DataFrame:
+        """The lines of the records that have neither an invalid review nor a category directly under itself."""
+        loops = _explode_segments(self._lines_with("segments"), *RECORD).where(is_own_parent())
+        faulty = materialize(loops.select(*RECORD).union(self._bad_review_lines().select(*RECORD)).distinct())
+        sound = self._included(self.all_lines).join(faulty, RECORD, "left_anti")
+        return sound.select("file_no", "line_no", F.col("text").alias("line_text"))
 
     def category_parents(self) -> DataFrame:
         """The hierarchy. A category that was last seen under itself has no parent."""
@@ -127,6 +148,16 @@ class Dump:
         """The distinct similar links that the dump declares, whether or not their target exists."""
         return self.similar_mentions().distinct()
 
+    @cached_property
+    def _last_sightings(self) -> DataFrame:
+        """Where each category was ``last`` seen under a parent. Written down, since several tables come from it."""
+        segments = _explode_segments(self._lines_with("segments"), *RECORD, "line_no").where(F.col("path_depth") > 0)
+        last = F.max(F.struct("file_no", "line_no", "path_depth", "record_no", "parent_id"))
+        return materialize(segments.groupBy(*self.scope, "category_id").agg(last.alias("last")))
+
+    def _bad_review_lines(self) -> DataFrame:
+        return self._lines_with("rejected_review").where(F.col("rejected_review.reason") == "bad_review")
+
     def _lines_with(self, column: str) -> DataFrame:
         return self._included(self.all_lines.where(F.col(column).isNotNull()))
 

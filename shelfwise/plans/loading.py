@@ -1,4 +1,4 @@
-"""Loading a crawl into a catalogue: leniently, strictly file by file, or in batches that can be resumed.
+"""Loading a crawl into a catalogue: leniently, all or nothing, file by file, or in batches that can be resumed.
 
 ``source`` names the dump's text files, plain or compressed, or a data folder with a ``dump_line`` table. ``target`` is
 the catalogue folder; it is created if it is absent, and a load replaces its tables.
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dump_syntax import RECORD_LABEL
-from shelfwise.operators.constraints import audit_catalog
+from shelfwise.operators.constraints import require_valid
 from shelfwise.operators.dump import CONTENTS, Dump, is_own_parent
 from shelfwise.operators.merging import insert_if_absent, next_review_id, resolve_similar
 from shelfwise.operators.numbering import assign_ids
@@ -18,12 +18,10 @@ from shelfwise.operators.tables import labelled_union, row_counts, union_all
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.scratch import short_lived
 from shelfwise.sources.catalog import Catalog, laid_out, open_target
-from shelfwise.sources.lines import read_dump_lines
+from shelfwise.sources.lines import read_dump_lines, source_digest, write_lines
 from shelfwise.sources.store import Store
 
-
-class BrokenConstraints(Exception):
-    """The tables of a load break the catalogue's constraints, and were not published."""
+_CONTENTS_WITHOUT_TEXT = [name for name in CONTENTS if name != "text"]
 
 
 @short_lived()
@@ -39,21 +37,57 @@ def load_catalog(spark: SparkSession, source: str, target: str | None = None) ->
     store = open_target(spark, target)
     quarantined = quarantine(dump) | {"rejected_parent": _rejected_parents(dump.last_parents())}
     store.write(replace=laid_out(dump.tables()) | quarantined)
-    _require_valid(store)
-    store.commit(batched_load=None)
+    require_valid(Catalog(store.read))
+    store.commit(batched_load=None, applied={})
     return row_counts("table_name", {name: store.read(name) for name in [*CATALOG_TABLES, "rejected_record"]})
 
 
+@short_lived()
+def load_catalog_all_or_nothing(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load all files into one catalogue, or refuse them all, and return one row with the verdict and the tables' sizes.
+
+    A malformed record, a key that is repeated in any file, an invalid review or a category that was last seen under
+    itself refuses the load. The earlier tables then stay in force, and ``refusal`` lists every fault with its file and
+    record. ``salvage_dump`` makes a delivery that is accepted.
+    """
+    dump = Dump.of(parse_lines(read_dump_lines(spark, source)), _CONTENTS_WITHOUT_TEXT)
+    faults, store = dump.faults(), open_target(spark, target)
+    store.write(replace={"refusal": labelled_union("finding", faults)})
+    accepted = store.read("refusal").isEmpty()
+    if accepted:
+        store.write(replace=laid_out(dump.tables()) | {"rejected_review": dump.rejected_reviews()})
+        require_valid(Catalog(store.read))
+        store.progress |= {"batched_load": None, "applied": {}}
+    store.commit()
+
+    sizes = {name: f"{name}_rows" for name in CATALOG_TABLES}
+    stored = (store.read(name).select(F.lit(size).alias("finding")) for name, size in sizes.items() if name in store)
+    counted = union_all([store.read("refusal").select("finding"), *stored])
+    return counted.agg(*map(_tally, faults), F.lit(accepted).alias("accepted"), *map(_tally, sizes.values()))
+
+
+def salvage_dump(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Write the records that a strict load has nothing against to the new folder ``out_dir``, and count them by file.
+
+    Left out are records that are malformed, repeat a key, have an invalid review or put a category under itself.
+    """
+    lines = Dump.of(parse_lines(read_dump_lines(spark, source)), ["segments", "rejected_review", "text"]).sound_lines()
+    # A reader drops one carriage return from a line's end, so a text that itself ends in one needs a second.
+    write_lines(lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", "\r\r")), out_dir)
+    return lines.groupBy("file_no").agg(F.count_if(F.col("line_text").startswith(RECORD_LABEL)).alias("record_count"))
+
+
 @short_lived()
 def load_catalog_strict(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load each file whole or not at all, and return one verdict per file.
 
     A file stands alone, and is refused if it has a malformed record, a repeated key, an invalid review or a category
-    under itself. The six tables are partitioned by ``file_no``, and ``refusal`` lists every such finding.
+    under itself. The six tables are partitioned by ``file_no``, and ``refusal`` lists every such finding. Keys are not
+    checked across files, so readers must choose one ``file_no``; ``copy_catalog`` makes a catalogue of it.
     """
     lines = read_dump_lines(spark, source)
-    dump = Dump.of(parse_lines(lines), [name for name in CONTENTS if name != "text"], per_file=True)
-    findings = _findings(dump)
+    dump = Dump.of(parse_lines(lines), _CONTENTS_WITHOUT_TEXT, per_file=True)
+    findings = dump.faults()
     store = open_target(spark, target)
     store.write(replace={"refusal": labelled_union("finding", findings)})
     accepted = dump.excluding(store.read("refusal").select("file_no").distinct())
@@ -65,13 +99,13 @@ def load_catalog_strict(spark: SparkSession, source: str, target: str | None = N
         tallies.unionByName(store.read("refusal").select(*tallies.columns))
         .groupBy("file_no")
         .agg(
-            *(F.count_if(F.col("finding") == name).alias(name) for name in findings),
+            *map(_tally, findings),
             (F.count_if(F.col("finding").isin(*findings)) == 0).alias("accepted"),
-            *(F.count_if(F.col("finding") == name).alias(name) for name in ("product_count", "review_count")),
+            *map(_tally, ("product_count", "review_count")),
         )
     )
     store.write(replace={"file_verdict": verdicts})
-    store.commit(batched_load=None)
+    store.commit(batched_load=None, applied={})
     return store.read("file_verdict")
 
 
@@ -81,16 +115,17 @@ def load_catalog_in_batches(
 ) -> bool:
     """Load a crawl like ``load_catalog``, committing each batch with its progress. Return whether it is complete.
 
-    Called again with the same source, it goes on after the last committed batch; ``stop_after`` ends a call early.
+    Called again on the same files, it goes on after the last committed batch; ``stop_after`` ends a call early. If a
+    file was added, removed or rewritten since, the load starts afresh.
     Similar links and category parents depend on the whole input, so their tables stay empty until the last commit.
     """
     store = Store(spark, target)
-    progress = store.progress.get("batched_load")
-    if not progress or progress["source"] != source:
+    progress, digest = store.progress.get("batched_load"), source_digest(spark, source, "dump_line")
+    if not progress or progress["source"] != digest:
         store.write(replace={"landed_line": read_dump_lines(spark, source)})
         cuts = _batch_cuts(store.read("landed_line"), batches)
-        progress = {"source": source, "cuts": cuts, "loaded": 0, "complete": False}
-        store.commit(batched_load=progress)
+        progress = {"source": digest, "cuts": cuts, "loaded": 0, "complete": False}
+        store.commit(batched_load=progress, applied={})
 
     batch_count = len(progress["cuts"]) + 1
     for batch_no in range(progress["loaded"], batch_count)[:stop_after]:
@@ -100,7 +135,7 @@ def load_catalog_in_batches(
 
     if progress["loaded"] == batch_count and not progress["complete"]:
         _settle_links(store)
-        _require_valid(store)
+        require_valid(Catalog(store.read))
         progress["complete"] = True
         store.commit(batched_load=progress)
     return progress["complete"]
@@ -131,28 +166,8 @@ def _rejected_parents(last_parents: DataFrame) -> DataFrame:
     return last_parents.where(is_own_parent()).withColumn("reason", F.lit("own_parent"))
 
 
-def _require_valid(store: Store) -> None:
-    broken = audit_catalog(Catalog(store.read)).collect()
-    if broken:
-        raise BrokenConstraints(", ".join(f"{row.rule_name} ({row.row_count} rows)" for row in broken))
-
-
-def _findings(dump: Dump) -> dict[str, DataFrame]:
-    """Everything that refuses a file, as rows of ``file_no``, ``line_no`` and ``detail``."""
-
-    def listed(rows: DataFrame, line_no: Column, detail: Column) -> DataFrame:
-        return rows.select("file_no", line_no.cast("long").alias("line_no"), detail.alias("detail"))
-
-    usable = dump.well_formed()
-    first_line, reasons = F.col("first_line"), F.col("reasons")
-    bad_reviews = usable.rejected_reviews().where(F.col("reason") == "bad_review")
-    own_parents = usable.last_parents().where(is_own_parent())
-    return {
-        "bad_records": listed(dump.excluded.where(~F.col("well_formed")), first_line, reasons),
-        "repeated_keys": listed(dump.excluded.where("well_formed"), first_line, reasons),
-        "bad_reviews": listed(bad_reviews, F.col("line_no"), F.col("rejected_text")),
-        "own_parents": listed(own_parents, F.lit(None), F.format_string("category %s", "category_id")),
-    }
+def _tally(finding: str) -> Column:
+    return F.count_if(F.col("finding") == finding).alias(finding)
 
 
 def _batch_cuts(lines: DataFrame, batches: int) -> list[list[int]]:

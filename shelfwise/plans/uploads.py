@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from shelfwise.operators import lookups, uploads
 from shelfwise.operators.tables import labelled_union
 from shelfwise.schemas import PRODUCT
-from shelfwise.scratch import short_lived
+from shelfwise.scratch import materialize, short_lived
 from shelfwise.sources.catalog import laid_out, open_target, read_table
+from shelfwise.sources.files import SharedPath
 from shelfwise.sources.lines import read_upload_lines
 from shelfwise.sources.store import Store
 
@@ -33,14 +34,17 @@ def load_csv(
     else:
         columns, parsed = PRODUCT, uploads.parse_uploads(lines, separator)
     store = open_target(spark, target)
-    tables = {"accepted_row": uploads.accepted_rows(parsed), "rejected_line": uploads.rejected_lines(parsed)}
-    store.write(replace=tables)
+    # The lines are parsed once, into one folder for the accepted and one for the rejected. Each becomes a table.
+    store.write(replace={"csv_line": parsed}, partition_by=["accepted"])
+    [folder] = store.folders("csv_line")
+    parts = {"true": ("accepted_row", uploads.accepted_rows), "false": ("rejected_line", uploads.rejected_lines)}
+    for accepted, (name, rows_of) in parts.items():
+        if SharedPath(spark, part := f"{folder}/accepted={accepted}").exists():
+            store.adopt(name, part.removeprefix(f"{store.root}/"), rows_of(parsed).schema)
+        else:
+            store.write(replace={name: rows_of(parsed).limit(0)})
     store.commit()
-    return (
-        store.read("accepted_row")
-        .unionByName(store.read("rejected_line"), allowMissingColumns=True)
-        .select("file_no", F.col("reason").isNull().alias("accepted"), *columns.names, "rejected_text")
-    )
+    return store.read("csv_line").select("file_no", "accepted", *columns.names, "rejected_text")
 
 
 @short_lived()
@@ -49,7 +53,7 @@ def upload_products(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     Its files cover separate ranges of ids and carry Bloom filters on the title, so a lookup reads few row groups.
     """
-    parsed = uploads.parse_uploads(read_upload_lines(spark, source))
+    parsed = materialize(uploads.parse_uploads(read_upload_lines(spark, source)))
     latest = uploads.latest_products(uploads.accepted_rows(parsed)).select(*PRODUCT.names)
     store = Store(spark, target)
     by_id = laid_out({"product": latest.repartitionByRange("product_id")})

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from shelfwise.definitions import definition
+from shelfwise.operators.constraints import BrokenConstraints
 from shelfwise.operators.dump import Dump
-from shelfwise.plans import dashboard, loading, quality
+from shelfwise.plans import dashboard, loading, publishing, quality
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.sources.catalog import read_catalog, read_table
 from shelfwise.sources.store import Store
@@ -116,7 +117,7 @@ def test_rejected_records_are_quarantined_with_their_whole_text(spark, folders,
 def test_tables_that_break_a_constraint_are_not_published(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Dump, "category_parents", Dump.last_parents)
     (tmp_path / "meta.txt").write_text(RECORDS.replace("|[99]|Music[20]", "|Self[22]"), "utf-8")
-    with pytest.raises(loading.BrokenConstraints, match="category_parent.own_parent"):
+    with pytest.raises(BrokenConstraints, match="category_parent.own_parent"):
         loading.load_catalog(spark, str(tmp_path / "meta.txt"), str(tmp_path / "catalog"))
     assert "product" not in Store(spark, str(tmp_path / "catalog"))
 
@@ -148,7 +149,39 @@ def test_a_strict_load_keeps_nothing_of_a_refused_file(spark, tmp_path):
         [folder] = store.folders(name)
         assert sorted(part.name for part in Path(folder).glob("file_no=*")) == ["file_no=1", "file_no=6"]
     assert rows(store.read("product_similar").groupBy("file_no").count()) == [(1, 5), (6, 3)]
-    assert ("bad_records", 2, 5, "bad_number") in rows(store.read("refusal"))
+    assert ("bad_records", 2, 2, 5, "bad_number") in rows(store.read("refusal"))
+
+    with pytest.raises(ValueError, match="one catalogue per file"):
+        dashboard.run_reports(spark, store.root)
+    publishing.copy_catalog(spark, store.root, str(tmp_path / "first"), file_no=1)
+    assert dashboard.better_selling_similar(spark, str(tmp_path / "first"), "000000001X").count() == 2
+
+
+def test_files_that_overlap_are_refused_together_until_they_are_salvaged(spark, tmp_path):
+    source, salvaged, target = tmp_path / "in", str(tmp_path / "salvaged"), str(tmp_path / "out")
+    source.mkdir()
+    (source / "1.txt").write_text(RECORDS, "utf-8")
+    (source / "2.txt").write_text(RECORDS.replace("|[99]|Music[20]", "|Self[22]"), "utf-8")
+    sizes = (5, 11, 8, 6, 11, 5)
+    assert rows(loading.salvage_dump(spark, str(source), salvaged)) == [(1, 5)]
+    assert rows(loading.load_catalog_all_or_nothing(spark, salvaged, target)) == [(0, 0, 0, 0, True, *sizes)]
+    published = Store(spark, target).folders("product")
+
+    assert rows(loading.load_catalog_all_or_nothing(spark, str(source), target)) == [(0, 5, 0, 1, False, *sizes)]
+    store = Store(spark, target)
+    faults = rows(store.read("refusal").select("finding", "file_no", "record_no"))
+    assert faults == [("own_parents", 2, 4), *(("repeated_keys", 2, n) for n in range(1, 6))]
+    assert store.folders("product") == published
+    assert [row[1] for row in rows(dashboard.run_reports(spark, target, "000000001X"))] == [7, 2, 4, 4, 3, 5, 9]
+
+
+def test_a_file_that_arrives_later_is_not_skipped_by_a_resumed_load(spark, tmp_path):
+    source, target = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    (source / "1.txt").write_text(RECORDS, "utf-8")
+    assert loading.resume_catalog_load(spark, str(source), target, batches=1).count() == 5
+    (source / "2.txt").write_text("Id: 9\nASIN: NINE\n  discontinued product\n")
+    assert loading.resume_catalog_load(spark, str(source), target, batches=1).count() == 6
 
 
 def test_a_stopped_load_resumes_to_the_same_catalogue(spark, folders, odd_load, tmp_path):
