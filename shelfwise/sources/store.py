@@ -24,6 +24,8 @@ WRITE_OPTIONS = {
         "parquet.bloom.filter.enabled#title": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
     },
+    # Streams look up single keys in these, and a page is the least that can be read.
+    **dict.fromkeys(("product_by_id", "reviewer_counts", "uploaded_product"), {"parquet.page.row.count.limit": "1000"}),
 }
 
 

@@ -5,7 +5,7 @@ the time of arrival, decides which of two deliveries is later. A folder of piece
 limited to a number of files, since it could otherwise be cut between two batches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import uploads
@@ -25,9 +25,16 @@ from shelfwise.scratch import materialize
 from shelfwise.sources.catalog import read_table
 from shelfwise.sources.lines import count_lines, number_in_name, number_lines, scan_text
 from shelfwise.sources.store import Store
+from shelfwise.streaming.keyed import by_key, table_digest, with_keys_of
 from shelfwise.streaming.runner import Pace, WriteBatch, run_stream
 from shelfwise.streaming.tables import FOLDS, read_stream_table
 
+# How many products per group wait behind the board of best sellers.
+RESERVE = 200
+
+_STANDING = ["sales_rank", "asin", "product_id"]
+_SELLER = ["product_group", *_STANDING]
+
 
 def stream_dump_ingest(spark: SparkSession, inbox: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep ``crawled_product`` at the latest well-formed record of each ASIN, and quarantine the malformed ones."""
@@ -50,24 +57,57 @@ def stream_top_sellers(
 ) -> DataFrame:
     """Keep a board of each group's ``k`` best sellers as CSV uploads override the products of ``data_dir``.
 
-    A product can also drop off the board, so each batch ranks the current rows anew. Only ``k`` rows per group leave
-    each task of that scan.
+    A product can also drop off the board, so ``leading_sellers`` holds a ``RESERVE`` behind it, and a batch only sorts
+    its own products into that list. All products are ranked anew only when a group has used up its reserve, or when
+    the stored table has changed.
     """
 
     def write_batch(store: Store, lines: DataFrame, batch_id: int) -> None:
         parsed = uploads.parse_uploads(lines)
-        latest = uploads.latest_products(uploads.accepted_rows(parsed))
-        store.write(append={"uploaded_product": latest, "rejected_upload": uploads.rejected_lines(parsed)})
-        overrides = uploads.latest_products(store.read("uploaded_product").drop("title", "active"))
-        current = upsert(read_table(spark, data_dir, "product").drop("title", "active"), overrides, "product_id")
-        ranked = current.dropna(subset="sales_rank")
-        board = top_per_group(ranked, ["product_group"], ["sales_rank", "asin", "product_id"], k)
+        latest = materialize(uploads.latest_products(uploads.accepted_rows(parsed)))
+        rejected = uploads.rejected_lines(parsed)
+        store.write(append={"uploaded_product": by_key(latest, "product_id"), "rejected_upload": rejected})
+        product = read_table(spark, data_dir, "product")
+        uploaded = store.read("uploaded_product").drop("title", "active")
+
+        contenders, digest = None, table_digest(product)
+        if store.progress.get("leading_sellers") == digest:
+            changed = uploads.latest_products(with_keys_of(uploaded, latest, "product_id"))
+            contenders = _still_leading(store.read("leading_sellers"), changed, k)
+        if contenders is None:
+            current = upsert(product.select(*_SELLER), uploads.latest_products(uploaded), "product_id")
+            contenders = current.dropna(subset="sales_rank").withColumn("has_more", F.lit(False))
+        leading = top_per_group(contenders, ["product_group"], _STANDING, k + RESERVE)
+        is_cut = F.col("has_more") | (F.col("place") == k + RESERVE)
+        has_more = F.bool_or(is_cut).over(Window.partitionBy("product_group"))
+        store.write(replace={"leading_sellers": leading.withColumn("has_more", has_more)})
+        store.progress["leading_sellers"] = digest
+        board = store.read("leading_sellers").where(F.col("place") <= k)
         store.write(replace={"top_sellers": board.select("product_group", "place", "product_id", "asin", "sales_rank")})
 
     root = _run_on_lines(spark, inbox, target, "top_sellers", write_batch, pace)
     return read_stream_table(spark, root, "top_sellers")
 
 
+def _still_leading(leading: DataFrame, changed: DataFrame, k: int) -> DataFrame | None:
+    """The products that are known to lead their groups after the changes, or None if some group has too few left.
+
+    In a group that ``has_more`` products than its list, nothing is known about what lies behind the last entry.
+    """
+    group, standing = F.struct("product_group").alias("group"), F.struct(*_STANDING)
+    limits = leading.where("has_more").groupBy(group).agg(F.max(standing).alias("last_entry"))
+    known = materialize(
+        upsert(leading.select(*_SELLER), changed, "product_id")
+        .dropna(subset="sales_rank")
+        .select("*", group)
+        .join(limits, "group", "left")
+        .withColumn("has_more", F.col("last_entry").isNotNull())
+        .where(~F.col("has_more") | (standing <= F.col("last_entry")))
+    )
+    filled = known.groupBy("group").count().where(F.col("count") >= k)
+    return known.select(*_SELLER, "has_more") if limits.join(filled, "group", "left_anti").isEmpty() else None
+
+
 def _run_on_lines(
     spark: SparkSession, inbox: str, target: str | None, name: str, write_lines: WriteBatch, pace: Pace
 ) -> str:

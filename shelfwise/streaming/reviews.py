@@ -16,13 +16,13 @@ from shelfwise.operators.ranking import last_per_key, top_per_group
 from shelfwise.operators.reports import reviews_per_customer_and_group
 from shelfwise.operators.sessions import events_to_revisit, review_sessions
 from shelfwise.schemas import REVIEW, REVIEW_FEED
+from shelfwise.scratch import materialize
 from shelfwise.sources.catalog import Catalog, laid_out, open_target, read_table, table_path
 from shelfwise.sources.store import Store
+from shelfwise.streaming.keyed import by_key, products_of, with_keys_of
 from shelfwise.streaming.runner import Pace, run_stream
 from shelfwise.streaming.tables import FOLDS, read_stream_table
 
-COPY_LANES = 256
-
 _REVIEW_VALUES = [name for name in REVIEW.names if name != "review_id"]
 
 
@@ -31,14 +31,15 @@ def stream_review_ingest(
 ) -> DataFrame:
     """Append each valid event of a known product to ``review``, quarantine the others, and return all outcomes.
 
-    New reviews get unused ids, and ``loaded_event`` says which event became which. ``target`` may be the catalogue.
+    New reviews get unused ids. ``loaded_event`` says which event became which, and keeps the event's values whatever
+    later happens to the review. ``target`` may be a catalogue, whose products then are the known ones.
     """
 
     def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
-        known = read_table(spark, data_dir, "product").select("product_id", F.lit(True).alias("known"))
+        known = products_of(events, store, data_dir).select("product_id", F.lit(True).alias("known"))
         rules = feed_rules()
         outcome = F.when(~satisfies(rules), "invalid").when(F.col("known"), "loaded").otherwise("unknown_product")
-        judged = (
+        judged = materialize(
             events.join(known, "product_id", "left")
             .withColumns({"review_date": F.to_date("posted_at"), "outcome": outcome, "violations": violations(rules)})
             .drop("known")
@@ -46,14 +47,14 @@ def stream_review_ingest(
         first_id = _unused_review_id(store)
         loaded = assign_ids(judged.where(F.col("outcome") == "loaded"), ["event_id"], "review_id", first_id)
         tables = laid_out({"review": loaded.select(*REVIEW.names)}) | {
-            "loaded_event": loaded.select("event_id", "review_id"),
+            "loaded_event": loaded.select("event_id", *REVIEW.names),
             "rejected_event": judged.where(F.col("outcome") != "loaded"),
         }
         store.write(append=tables)
         store.progress["unused_review_id"] = [store.version + 1, first_id + loaded.count()]
 
     store = Store(spark, run_stream(_once(_feed(spark, data_dir, pace)), target, "review_ingest", write_batch, pace))
-    loaded = store.read("loaded_event").join(store.read("review"), "review_id").withColumn("outcome", F.lit("loaded"))
+    loaded = store.read("loaded_event").withColumn("outcome", F.lit("loaded"))
     columns = ["event_id", "outcome", *_REVIEW_VALUES]
     return loaded.select(*columns).unionByName(store.read("rejected_event").select(*columns))
 
@@ -64,7 +65,7 @@ def stream_review_stats(
     """Keep every product's mean rating and review count current, starting from the stored reviews.
 
     ``review_stats`` gets the sums of the stored table once, and then those of each batch. A batch thus costs only as
-    much as it brings.
+    much as it brings. Stored reviews that ``stream_review_ingest`` made from this feed count as its events, once.
     """
 
     def stats(reviews: DataFrame, are_new: bool) -> dict[str, DataFrame]:
@@ -76,7 +77,7 @@ def stream_review_stats(
 
     store = open_target(spark, target)
     if "review_stats" not in store:
-        store.write(replace=stats(read_table(spark, data_dir, "review"), are_new=False))
+        store.write(replace=stats(_reviews_from_elsewhere(spark, data_dir), are_new=False))
         store.commit()
     events = _valid_events(spark, data_dir, pace).select("product_id", "rating")
     root = run_stream(events, store.root, "review_stats", write_batch, pace)
@@ -115,10 +116,9 @@ def stream_top_reviewers(
     """
 
     def write_batch(store: Store, events: DataFrame, batch_id: int) -> None:
-        batch = Catalog.of(review=events, product=read_table(spark, data_dir, "product"))
-        store.write(append={"reviewer_counts": reviews_per_customer_and_group(batch)})
-        customers = events.select("customer_id").distinct()
-        changed = FOLDS["reviewer_counts"](store.read("reviewer_counts").join(customers, "customer_id", "left_semi"))
+        batch = Catalog.of(review=events, product=products_of(events, store, data_dir))
+        store.write(append={"reviewer_counts": by_key(reviews_per_customer_and_group(batch), "customer_id")})
+        changed = FOLDS["reviewer_counts"](with_keys_of(store.read("reviewer_counts"), events, "customer_id"))
         contenders = _contenders(store, "top_reviewers", changed, ["product_group", "customer_id"])
         store.write(replace={"top_reviewers": most_active_per_group(contenders, k)})
 
@@ -171,10 +171,16 @@ def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 def _once(events: DataFrame) -> DataFrame:
-    """Drop redelivered copies. They are first thinned out in lanes, so that a flood of one event is not one task's."""
-    lane = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.file_block_start"), F.lit(COPY_LANES))
-    thinned = events.withColumn("lane", lane).dropDuplicates(["event_id", "lane"])
-    return thinned.drop("lane").dropDuplicates(["event_id"])
+    return events.dropDuplicates(["event_id"])
+
+
+def _reviews_from_elsewhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    review, store = read_table(spark, data_dir, "review"), Store(spark, data_dir)
+    if "loaded_event" not in store:
+        return review
+    # The id alone would not do: once a review is deleted, another can get it.
+    identity = ["review_id", "product_id", "review_date", "customer_id"]
+    return review.join(store.read("loaded_event"), identity, "left_anti")
 
 
 def _valid_events(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfwise.scratch import save, short_lived
 from shelfwise.session import is_local, temporary_settings
 from shelfwise.sources.catalog import open_target
 from shelfwise.sources.store import Store
-from shelfwise.streaming.tables import FOLDS
+from shelfwise.streaming.tables import merge_last_folders
 
 WriteBatch = Callable[[Store, DataFrame, int], None]
 
@@ -90,7 +90,7 @@ def _merge_folders(store: Store, batches: int, merge_after: int) -> None:
     """Merge appended folders the way a counter carries, so that a row is rewritten only log(batches) times."""
     while batches and batches % merge_after == 0:
         for table in sorted(store.appended):
-            store.rewrite_last(table, merge_after, FOLDS.get(table, lambda rows: rows))
+            merge_last_folders(store, table, merge_after)
         batches //= merge_after
 
 

@@ -13,6 +13,7 @@ from shelfwise.operators.records import RECORD
 from shelfwise.operators.sessions import current_sessions
 from shelfwise.operators.uploads import latest_products
 from shelfwise.sources.store import Store
+from shelfwise.streaming.keyed import KEY_HASH, by_key
 
 
 def _add_review_stats(totals: DataFrame) -> DataFrame:
@@ -41,8 +42,23 @@ FOLDS = {
     "uploaded_product": latest_products,
 }
 
+# The tables in which a batch looks up earlier rows, and the key by which they are laid out.
+_LOOKUP_KEYS = {"reviewer_counts": "customer_id", "uploaded_product": "product_id"}
+
 
 def read_stream_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """The current content of a table that a stream keeps in ``target``. The stream may be running."""
-    rows = Store(spark, target).read(table)
-    return FOLDS[table](rows) if table in FOLDS else rows
+    return _folded(table, Store(spark, target).read(table))
+
+
+def merge_last_folders(store: Store, table: str, count: int) -> None:
+    """Fold the table's latest folders into one, in the table's layout."""
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return by_key(_folded(table, rows), _LOOKUP_KEYS[table]) if table in _LOOKUP_KEYS else _folded(table, rows)
+
+    store.rewrite_last(table, count, merged)
+
+
+def _folded(table: str, rows: DataFrame) -> DataFrame:
+    return FOLDS[table](rows.drop(KEY_HASH)) if table in FOLDS else rows

@@ -2,10 +2,11 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -75,11 +76,30 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(ordered_rows(df), key=_sort_key)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        marker = uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", marker)
+        spark.range(1).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return tracker.getJobInfo(*tracker.getJobIdsForGroup(marker)).stageIds[0]
+
+    first = next_stage()
+    action()
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the folder's tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.execute(query)
         return [column[0] for column in result.description], result.fetchall()
 

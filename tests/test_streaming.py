@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfwise.definitions import complete, definition
 from shelfwise.operators.constraints import check_unique
+from shelfwise.plans import updates
 from shelfwise.schemas import REVIEW_FEED
 from shelfwise.sources.catalog import read_table
 from shelfwise.sources.store import Store
@@ -18,7 +19,7 @@ from shelfwise.streaming import deliveries, reviews
 from shelfwise.streaming.runner import Pace
 from tests.odd_data import odd_tables
 from tests.small_dump import RECORDS
-from tests.support import arrow_table, assert_matches_sql, rows, run_sql, stop_before_commit, write_tables
+from tests.support import arrow_table, assert_matches_sql, rows, rows_read, run_sql, stop_before_commit, write_tables
 
 ONE_BY_ONE = Pace(files_per_batch=1, merge_after=2)
 FEED_JOBS = [
@@ -79,6 +80,29 @@ def test_reviews_can_be_streamed_into_the_catalogue_itself(spark, folders, tmp_p
     assert review.count() == len(stored) + len(run_sql(folders["odd"], loaded)[1])
     assert check_unique(review, ["review_id"]).isEmpty()
 
+    stats = reviews.stream_review_stats(spark, feed.folder, feed.folder)
+    assert_matches_sql(stats, folders["odd"], definition("stream_review_stats"))
+    assert updates.dedupe_reviews(spark, feed.folder, feed.folder).count() < review.count()
+    outcomes = reviews.stream_review_ingest(spark, feed.folder, feed.folder)
+    assert_matches_sql(outcomes, folders["odd"], definition("stream_review_ingest"))
+
+
+@pytest.mark.parametrize(
+    "job", [reviews.stream_review_ingest, reviews.stream_top_reviewers, deliveries.stream_top_sellers]
+)
+def test_a_small_batch_reads_little_of_a_large_product_table(spark, tmp_path, job):
+    products, noon = 100_000, datetime(2025, 1, 1, 12)
+    feed, inbox = tmp_path / "data" / "review_feed.parquet", tmp_path / "inbox"
+    feed.mkdir(parents=True)
+    inbox.mkdir()
+    folder = write_tables(tmp_path / "data", product=[(n, f"A{n}", None, "Book", n) for n in range(products)])
+    sources = [folder, str(inbox)] if job is deliveries.stream_top_sellers else [folder]
+    for batch, ids in enumerate([range(1_000, 50_000), (0, 7, 60_000)]):
+        pq.write_table(arrow_table(REVIEW_FEED, [(n, noon, noon, n, f"C{n}") for n in ids]), feed / f"{batch}.parquet")
+        (inbox / f"{batch}.csv").write_text("\n".join(["header", *(f"{n},A{n},,Book,{n + products}" for n in ids)]))
+        read = rows_read(spark, lambda: job(spark, *sources, str(tmp_path / "target")))
+    assert 0 < read < products / 5
+
 
 def test_a_late_event_joins_two_sittings(spark, tmp_path):
     feed, target, noon = Feed(tmp_path / "data"), str(tmp_path / "target"), datetime(2025, 1, 1, 12)
@@ -134,7 +158,9 @@ def test_the_dump_with_the_highest_number_wins_whenever_it_arrives(spark, tmp_pa
     assert len(store.folders("crawled_product")) == 1
 
 
-def test_a_product_that_leaves_the_board_makes_room(spark, tmp_path):
+@pytest.mark.parametrize("reserve", [0, 2, deliveries.RESERVE])
+def test_a_product_that_leaves_the_board_makes_room(spark, tmp_path, monkeypatch, reserve):
+    monkeypatch.setattr(deliveries, "RESERVE", reserve)
     folder = write_tables(tmp_path / "data", product=[(n, f"A{n}", None, "Book", n) for n in range(1, 6)])
     inbox, header = tmp_path / "inbox", "product_id,asin,title,product_group,sales_rank"
     inbox.mkdir()
