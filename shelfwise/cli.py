@@ -12,6 +12,7 @@ from shelfwise.plans import (
     dashboard,
     extraction,
     loading,
+    maintenance,
     predictions,
     publishing,
     quality,
@@ -31,6 +32,7 @@ JOB_MODULES = (
     extraction,
     uploads,
     updates,
+    maintenance,
     quality,
     dashboard,
     publishing,

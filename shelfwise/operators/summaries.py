@@ -111,6 +111,23 @@ def product_documents(catalog: Catalog, top_reviews: int = 5) -> DataFrame:
     )
 
 
+def product_overview(catalog: Catalog) -> DataFrame:
+    """Each product with its reviews, their votes and mean rating, its categories and its links to known products."""
+    reviews = catalog.review.groupBy("product_id").agg(
+        F.count("*").alias("review_count"), F.sum("votes").alias("vote_count"), F.avg("rating").alias("avg_rating")
+    )
+    overview = catalog.product.join(reviews, "product_id", "left")
+    known = catalog.product.select(F.col("asin").alias("similar_asin"))
+    pairs = {
+        "category_count": catalog.product_category,
+        "similar_count": catalog.product_similar.join(known, "similar_asin", "left_semi"),
+    }
+    for name, rows in pairs.items():
+        counts = rows.distinct().groupBy("product_id").agg(F.count("*").alias(name))
+        overview = overview.join(counts, "product_id", "left")
+    return overview.fillna(0, ["review_count", "vote_count", *pairs])
+
+
 def _first_appearances(activity: DataFrame) -> DataFrame:
     """Per group and year, and for each grain, how many customers have their first row of that grain's cell there."""
     by_group = Window.partitionBy("customer_id").orderBy("product_group")

@@ -3,6 +3,7 @@
 A job starts from the tables that ``target`` already has, and from those of ``data_dir`` otherwise, so the two may be
 one folder. Each change is a single commit: a job that stops leaves the earlier tables in force, and can be run again.
 ``source`` names the delivered files; without it, the ``dump_line`` or ``upload_line`` table of ``data_dir`` is used.
+What a job rejects is added to the quarantine tables with its ``source``, and earlier rejects stay.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from shelfwise.plans.extraction import read_dump
 from shelfwise.plans.loading import quarantine
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.scratch import materialize, short_lived
-from shelfwise.sources.catalog import copy_missing, laid_out, open_target, working_catalog
-from shelfwise.sources.lines import read_upload_lines
+from shelfwise.sources.catalog import copy_missing, laid_out, open_target, unseen_rejects, working_catalog
+from shelfwise.sources.lines import read_upload_lines, source_digest
+from shelfwise.sources.store import Store
 
 
 @short_lived()
@@ -28,10 +30,11 @@ def merge_dump_into_catalog(
 
     A product is new if neither its id nor its ASIN is stored. Stored rows never change.
     """
-    store = open_target(spark, target)
+    store, source = open_target(spark, target), source or data_dir
+    applied = _noting(store, "merge_dump_into_catalog", source_digest(spark, source, "dump_line"))
     copy_missing(store, data_dir, CATALOG_TABLES)
     stored = working_catalog(store, data_dir).tables()
-    dump = read_dump(spark, source or data_dir)
+    dump = read_dump(spark, source)
     new = _without_stored(dump, stored["product"])
 
     offered = new.tables(merging.next_review_id(stored["review"]))
@@ -40,8 +43,8 @@ def merge_dump_into_catalog(
     offered["category"] = merging.insert_if_absent(stored["category"], offered["category"], ["category_id"])
     for name in ("category_parent", "product_category", "product_similar"):
         offered[name] = merging.insert_if_absent(stored[name], offered[name], stored[name].columns)
-    store.write(replace=quarantine(dump), append=laid_out(offered))
-    store.commit()
+    store.write(append=laid_out(offered) | unseen_rejects(store, source, quarantine(dump)))
+    store.commit(applied=applied)
 
     before = row_counts("table_name", stored).toDF("table_name", "rows_before")
     after = row_counts("table_name", {name: store.read(name) for name in stored}).toDF("table_name", "rows_after")
@@ -72,20 +75,20 @@ def upsert_products(
 
     Invalid lines go to ``rejected_line``, and rows that would give an ASIN to a second product to ``refused_product``.
     """
-    store = open_target(spark, target)
+    store, source = open_target(spark, target), source or data_dir
+    applied = _noting(store, "upsert_products", source_digest(spark, source, "upload_line"))
     product = working_catalog(store, data_dir).product
-    parsed = materialize(uploads.parse_uploads(read_upload_lines(spark, source or data_dir)))
+    parsed = materialize(uploads.parse_uploads(read_upload_lines(spark, source)))
     offers = materialize(merging.judge_offers(product, uploads.latest_products(uploads.accepted_rows(parsed))))
-    store.write(
-        replace={
-            "product_change": merging.product_changes(product, offers.where(~F.col("refused"))),
-            "refused_product": offers.where("refused").drop("refused").withColumn("reason", F.lit("asin_taken")),
-            "rejected_line": uploads.rejected_lines(parsed),
-        }
-    )
+    rejects = {
+        "refused_product": offers.where("refused").drop("refused").withColumn("reason", F.lit("asin_taken")),
+        "rejected_line": uploads.rejected_lines(parsed),
+    }
+    changed = merging.product_changes(product, offers.where(~F.col("refused")))
+    store.write(replace={"product_change": changed}, append=unseen_rejects(store, source, rejects))
     changes = store.read("product_change")
     store.write(replace=laid_out({"product": merging.upsert(product, changes, "product_id")}))
-    store.commit()
+    store.commit(applied=applied)
     outcomes = changes.select("product_id", "outcome")
     return store.read("product").join(outcomes, "product_id", "left").fillna({"outcome": "unchanged"})
 
@@ -95,9 +98,10 @@ def merge_recrawled_reviews(
     spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Update and add the reviews that a crawl shows for stored products, found by ASIN, and return the changes."""
-    store = open_target(spark, target)
+    store, source = open_target(spark, target), source or data_dir
+    applied = _noting(store, "merge_recrawled_reviews", source_digest(spark, source, "dump_line"))
     catalog = working_catalog(store, data_dir)
-    dump = read_dump(spark, source or data_dir, "review")
+    dump = read_dump(spark, source, "review")
     stored_ids = catalog.product.select("asin", F.col("product_id").alias("stored_id"))
     crawled = (
         dump.review_lines()
@@ -108,7 +112,7 @@ def merge_recrawled_reviews(
     store.write(replace={"review_change": merging.review_changes(catalog.review, crawled)})
     changes = store.read("review_change")
     store.write(replace=laid_out({"review": merging.apply_review_changes(catalog.review, changes)}))
-    store.commit()
+    store.commit(applied=applied)
     return changes
 
 
@@ -120,6 +124,15 @@ def dedupe_reviews(spark: SparkSession, data_dir: str, target: str | None = None
     return store.read("review")
 
 
+def applied_inputs(store: Store, job: str) -> list[str]:
+    """The digests of the inputs that ``job`` has applied to the catalogue since it was loaded."""
+    return store.progress.get("applied", {}).get(job, [])
+
+
+def _noting(store: Store, job: str, digest: str) -> dict[str, list[str]]:
+    return store.progress.get("applied", {}) | {job: sorted({*applied_inputs(store, job), digest})}
+
+
 def _without_stored(dump: Dump, product: DataFrame) -> Dump:
     known = [dump.all_records.join(product, key, "left_semi") for key in ("product_id", "asin")]
     return dump.excluding(materialize(union_all(records.select(*RECORD) for records in [dump.excluded, *known])))

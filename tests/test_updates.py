@@ -2,13 +2,14 @@ from datetime import date
 
 import pytest
 
+from shelfwise.definitions import definition
 from shelfwise.operators import merging
 from shelfwise.operators.constraints import check_unique
-from shelfwise.plans import updates, uploads
+from shelfwise.plans import maintenance, updates, uploads
 from shelfwise.sources.catalog import read_catalog, read_table
 from shelfwise.sources.store import Store
 from tests.odd_data import odd_tables
-from tests.support import Stopped, frame, numbered, rows, stop_before_commit, write_tables
+from tests.support import Stopped, assert_matches_sql, frame, numbered, rows, stop_before_commit, write_tables
 
 HEADER = "product_id,asin,title,product_group,sales_rank"
 
@@ -30,6 +31,52 @@ def test_a_stopped_merge_can_be_rerun_and_a_second_one_inserts_nothing(spark, tm
     assert not Store(spark, folder).read("rejected_record").isEmpty()
 
 
+def test_each_merge_adds_to_the_quarantine_and_a_rerun_does_not(spark, tmp_path):
+    folder = write_tables(tmp_path / "shop")
+    for name in ("monday", "tuesday", "monday"):
+        (tmp_path / f"{name}.txt").write_text(f"Id: x\nASIN: {name}\n")
+        updates.merge_dump_into_catalog(spark, folder, folder, str(tmp_path / f"{name}.txt"))
+    rejected = Store(spark, folder).read("rejected_record").select("asin", "source")
+    assert rows(rejected) == [(name, str(tmp_path / f"{name}.txt")) for name in ("monday", "tuesday")]
+
+
+def test_a_stopped_refresh_goes_on_and_a_finished_one_applies_nothing_again(spark, folders, tmp_path):
+    with pytest.raises(Stopped), stop_before_commit(after_commits=3):
+        maintenance.refresh_catalog(spark, folders["odd"], out_dir=str(tmp_path))
+    versions = set()
+    for _ in range(2):
+        refreshed = maintenance.refresh_catalog(spark, folders["odd"], out_dir=str(tmp_path))
+        assert_matches_sql(refreshed, folders["odd"], definition("refresh_catalog"))
+        versions.add((store := Store(spark, str(tmp_path / "catalog"))).version)
+    assert versions == {5} and all(any((tmp_path / f"q{n}").glob("*.csv")) for n in range(1, 8))
+    assert not any(store.read(name).isEmpty() for name in ("rejected_record", "rejected_line", "rejected_event"))
+
+
+def test_a_repair_removes_each_faulty_row_once_and_a_second_one_nothing(spark, tmp_path):
+    day = date(2020, 1, 1)
+    folder = write_tables(
+        tmp_path,
+        product=[(1, "A"), (2, "A"), (3, "C" * 21), (4, "D")],
+        review=[(1, 1, day, "C", None), (2, 1, day, "C", None), (3, 2, day, "C", 5), (4, 9, day, "C", 6)],
+        category=[(1, "Books"), (2, None), (3, "Maps")],
+        category_parent=[(1, 1), (1, 1), (1, 3), (3, 1), (3, 2)],
+        product_category=[(1, 1), (1, 1), (3, 1), (3, 1), (3, 1)],
+        product_similar=[(1, "A"), (4, "A"), (4, "a"), (2, "D")],
+    )
+    first = rows(maintenance.repair_catalog(spark, folder, folder))
+    assert first == [
+        ("category", 1, 0, 0, 2),
+        ("category_parent", 2, 0, 1, 2),
+        ("product", 1, 1, 0, 2),
+        ("product_category", 0, 3, 1, 1),
+        ("product_similar", 0, 0, 2, 2),
+        ("review", 1, 0, 1, 2),
+    ]
+    assert rows(maintenance.repair_catalog(spark, folder, folder)) == [(row[0], 0, 0, 0, row[4]) for row in first]
+    removed = Store(spark, folder).read("removed_product").select("product_id", "reason", "detail")
+    assert rows(removed) == [(2, "repeated", "asin"), (3, "invalid", "asin_too_long")]
+
+
 def test_categories_are_appended_once(spark, folders, tmp_path):
     first = rows(updates.insert_absent_categories(spark, folders["odd"], str(tmp_path)))
     second = rows(updates.insert_absent_categories(spark, folders["odd"], str(tmp_path)))
@@ -60,7 +107,7 @@ def test_an_upsert_keeps_asins_unique_and_the_old_table_readable_until_it_commit
     ]
     assert rows(read_table(spark, folder, "product")) == [row[:-1] for row in merged]
     assert rows(Store(spark, folder).read("refused_product").select("product_id")) == [(3,), (4,), (6,)]
-    assert rows(Store(spark, folder).read("rejected_line")) == [(1, 9, "bad_product_id", "x,,,,")]
+    assert rows(Store(spark, folder).read("rejected_line")) == [(1, 9, "bad_product_id", "x,,,,", folder)]
 
 
 def test_merging_a_recrawl_again_changes_nothing(spark, folders, tmp_path):
