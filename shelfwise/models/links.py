@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.overlap import common_members, with_set_sizes
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.skew import splittable
 from shelfwise.operators.tables import labelled_union
@@ -11,7 +12,6 @@ from shelfwise.sources.catalog import Catalog
 
 # Added to the number of trials, so that a sort of circle that was rarely seen is not trusted on a lucky hit.
 PRIOR_TRIALS = 20
-LEADING_MEMBERS = 6
 
 _CIRCLE = ["kind", "circle_id"]
 
@@ -20,7 +20,7 @@ def propose_links(catalog: Catalog, links: DataFrame, products: DataFrame, k: in
     """For each ``product_id`` in ``products``, the ``k`` others that it most likely lists, learned from ``links``.
 
     A product has several circles: the products that list it, those listed beside it, those of each of its categories,
-    and the whole catalogue. None depends on its own list. The products that do have a list show how often a leading
+    and the whole catalogue. None depends on its own list. The products that do have a list show how often a
     member of a circle of each kind and size is on it, and a candidate scores the best such rate among the circles it
     is in. Ties go to the most listed product. Circles are sorted the same way, so their heads give the exact top ``k``.
     """
@@ -29,23 +29,16 @@ def propose_links(catalog: Catalog, links: DataFrame, products: DataFrame, k: in
     order = [F.desc_nulls_last("listings"), "suggested_id"]
     circles = materialize(_circles(catalog, links).distinct())
     members = circles.drop("product_id").join(splittable(listings), "suggested_id", "left")
-    sizes = circles.groupBy(*_CIRCLE).agg(F.floor(F.log2(F.count("*"))).alias("size_class"))
-    heads = materialize(top_per_group(members, _CIRCLE, order, max(k + 1, LEADING_MEMBERS)).join(sizes, _CIRCLE))
-    candidates = (
-        circles.drop("suggested_id").distinct().join(heads, _CIRCLE).where(F.col("product_id") != F.col("suggested_id"))
-    )
-
-    listed = links.toDF("product_id", "suggested_id")
-    rates = (
-        candidates.where(F.col("place") <= LEADING_MEMBERS)
-        .join(splittable(listed.select("product_id").distinct()), "product_id", "left_semi")
-        .join(listed.withColumn("hit", F.lit(1)), ["product_id", "suggested_id"], "left")
-        .groupBy("kind", "size_class")
-        .agg((F.count("hit") / (F.count("*") + PRIOR_TRIALS)).alias("rate"))
-    )
+    size = F.count("*")
+    sizes = materialize(circles.groupBy(*_CIRCLE).agg(size.alias("size"), F.floor(F.log2(size)).alias("size_class")))
+    rated = sizes.join(materialize(_hit_rates(circles, sizes, links)), ["kind", "size_class"], "left")
+    heads = materialize(top_per_group(members, _CIRCLE, order, k + 1).join(rated, _CIRCLE))
     scored = (
-        candidates.join(products, "product_id", "left_semi")
-        .join(materialize(rates), ["kind", "size_class"], "left")
+        circles.drop("suggested_id")
+        .join(products, "product_id", "left_semi")
+        .distinct()
+        .join(heads, _CIRCLE)
+        .where(F.col("product_id") != F.col("suggested_id"))
         .groupBy("product_id", "suggested_id", "listings")
         .agg(F.max("rate").alias("score"))
     )
@@ -54,6 +47,36 @@ def propose_links(catalog: Catalog, links: DataFrame, products: DataFrame, k: in
     )
 
 
+def _hit_rates(circles: DataFrame, sizes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each kind and size of circle, the share of all its members that its products list.
+
+    Nothing is paired for this: the trials follow from the sizes, and the hits are the circles that each link lies in.
+    """
+
+    def role(name: str, product: str) -> Column:
+        return F.struct(F.lit(name).alias("role"), F.col(product).alias("id"))
+
+    having = circles.drop("suggested_id").distinct()
+    sets = materialize(
+        having.select(role("has", "product_id").alias("owner"), *_CIRCLE).union(
+            circles.select(role("is_in", "suggested_id"), *_CIRCLE)
+        )
+    )
+    pairs = links.distinct().select(role("has", "src").alias("a"), role("is_in", "dst").alias("b"))
+    hits = common_members(with_set_sizes(pairs, sets), sets).groupBy(*_CIRCLE).agg(F.count("*").alias("hits"))
+    with_list = having.join(splittable(links.select(F.col("src").alias("product_id")).distinct()), "product_id")
+    other_members = F.col("size") - (F.col("kind") != "listed_by").cast("double")
+    trials = F.sum(F.col("count") * other_members)
+    return (
+        with_list.groupBy(*_CIRCLE)
+        .count()
+        .join(sizes, _CIRCLE)
+        .join(hits, _CIRCLE, "left")
+        .groupBy("kind", "size_class")
+        .agg((F.coalesce(F.sum("hits"), F.lit(0)) / (trials + PRIOR_TRIALS)).alias("rate"))
+    )
+
+
 def _circles(catalog: Catalog, links: DataFrame) -> DataFrame:
     """Rows that say: ``product_id`` has this circle, and ``suggested_id`` is in it."""
 

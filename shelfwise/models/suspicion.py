@@ -1,5 +1,7 @@
 """Scoring customers by how far their reviewing departs from everybody's, in the ways that rating manipulation does."""
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from shelfwise.scratch import materialize, save
 from shelfwise.sources.catalog import Catalog
 
 SIGNALS = ("against_peers", "extreme_ratings", "moves_in_crowds", "many_in_a_day")
+_HABITS = ("lean", "five_stars", "votes", "helpful")
 
 # How far from the others' mean a rating must be to go against them.
 DISSENT_STARS = 2
@@ -28,15 +31,8 @@ def score_reviewers(catalog: Catalog) -> DataFrame:
     learned from all customers. A signal's column is the evidence that this person's rate is higher, as a Poisson
     log-likelihood ratio, and the score is their sum. A high score is a reason to look, not a proof.
     """
-    reviews = F.col("review_count")
-    chances = dict.fromkeys(SIGNALS, reviews) | {"many_in_a_day": _pairs_among(reviews)}
-    # Every person weighs the same in the usual rate, so that one huge account cannot define what is usual.
-    totals = save(_signal_counts(catalog), **{name: F.avg(F.try_divide(name, chances[name])) for name in SIGNALS})
-    evidence = {
-        name: _evidence_of_excess(F.col(name), chances[name] * (totals.measures[name] or 0.0)) for name in SIGNALS
-    }
     strongest = F.greatest(*(F.struct(F.col(name).alias("evidence"), F.lit(name).alias("signal")) for name in SIGNALS))
-    return totals.rows.withColumns(evidence).select(
+    return _with_evidence(_signal_counts(catalog)).select(
         "customer_id",
         "review_count",
         sum(map(F.col, SIGNALS)).alias("suspicion_score"),
@@ -45,6 +41,41 @@ def score_reviewers(catalog: Catalog) -> DataFrame:
     )
 
 
+def manipulation_chances(catalog: Catalog, verdicts: DataFrame) -> DataFrame:
+    """For each person of ``score_reviewers``, the ``probability`` that moderators would find them to manipulate.
+
+    A logistic regression is fitted to all decided ``verdicts`` (``customer_id``, ``is_manipulator``). Besides the four
+    signals, it sees how far a person's ratings lean to one side of the others', how many have five stars, and how
+    helpful readers find them. The probability is null unless there are verdicts of both kinds to learn from.
+    """
+    scores = _with_evidence(_signal_counts(catalog))
+    # The added constants draw the shares of people with few reviews or votes towards the middle.
+    lean = F.coalesce("lean", F.lit(0.0)) / (F.col("review_count") + 2)
+    five_stars = (F.col("five_stars") + 1) / (F.col("review_count") + 3)
+    helpfulness = F.coalesce((F.col("helpful") + 3) / (F.col("votes") + 5), F.lit(0.6))
+    leanings = [F.greatest(side, F.lit(0.0)) for side in (lean, -lean)]
+    inputs = [*map(F.log1p, ("review_count", *SIGNALS)), *leanings, five_stars, helpfulness]
+    labels = verdicts.select("customer_id", F.col("is_manipulator").cast("double").alias("label")).dropna()
+    labelled = scores.join(labels, "customer_id").select(array_to_vector(F.array(*inputs)).alias("features"), "label")
+    examples = save(labelled, spread=F.var_pop("label"))
+    if not examples.measures["spread"]:
+        return scores.select("customer_id", F.lit(None).cast("double").alias("probability"))
+    model = LogisticRegression(regParam=0.01, maxIter=30).fit(examples.rows)
+    logit = model.intercept + sum(float(weight) * value for weight, value in zip(model.coefficients.toArray(), inputs))
+    return scores.select("customer_id", (1 / (1 + F.exp(-logit))).alias("probability"))
+
+
+def _with_evidence(counts: DataFrame) -> DataFrame:
+    """Replace each signal's count by the evidence that the person's rate is above the usual one."""
+    reviews = F.col("review_count")
+    chances = dict.fromkeys(SIGNALS, reviews) | {"many_in_a_day": _pairs_among(reviews)}
+    # Every person weighs the same in the usual rate, so that one huge account cannot define what is usual.
+    totals = save(counts, **{name: F.avg(F.try_divide(name, chances[name])) for name in SIGNALS})
+    return totals.rows.withColumns(
+        {name: _evidence_of_excess(F.col(name), chances[name] * (totals.measures[name] or 0.0)) for name in SIGNALS}
+    )
+
+
 def _pairs_among(count: Column) -> Column:
     return count * (count - 1.0) / 2
 
@@ -54,11 +85,13 @@ def _evidence_of_excess(observed: Column, expected: Column) -> Column:
 
 
 def _signal_counts(catalog: Catalog) -> DataFrame:
-    """Each person's ``review_count``, and the count of each signal."""
+    """Each person's ``review_count``, the count of each signal, and the sums of ``_HABITS``."""
     rating, occasion = F.col("rating"), ["product_id", "review_date", "rating"]
     # A review that was loaded twice, or that every edition of a work shows, was still written only once.
     known = catalog.review.where(by_a_person()).join(catalog.product, "product_id", "left_semi")
-    shown = materialize(splittable(known).select("customer_id", *occasion).distinct())
+    is_sound = F.col("helpful").between(0, F.col("votes"))
+    feedback = (F.max(F.when(is_sound, F.col(name))).alias(name) for name in ("votes", "helpful"))
+    shown = materialize(splittable(known).groupBy("customer_id", *occasion).agg(*feedback))
     later_editions = edition_groups(shown).where(F.col("product_id") != F.col("edition_id"))
     reviews = splittable(shown.join(later_editions, "product_id", "left_anti"))
 
@@ -77,6 +110,10 @@ def _signal_counts(catalog: Catalog) -> DataFrame:
             F.count_if(rating.isin(MIN_RATING, MAX_RATING)).alias("extreme_ratings"),
             F.count_if(F.col("company") > CROWD_FACTOR * usual_day).alias("moves_in_crowds"),
             _pairs_among(F.count("*")).alias("many_in_a_day"),
+            F.sum(rating - others_rating).alias("lean"),
+            F.count_if(rating == MAX_RATING).alias("five_stars"),
+            *(F.sum(name).alias(name) for name in ("votes", "helpful")),
         )
     )
-    return per_day.groupBy("customer_id").agg(*(F.sum(name).alias(name) for name in ("review_count", *SIGNALS)))
+    totals = (F.sum(name).alias(name) for name in ("review_count", *SIGNALS, *_HABITS))
+    return per_day.groupBy("customer_id").agg(*totals)

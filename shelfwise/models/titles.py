@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 
 HASH_BUCKETS = 2**16
 
+# The model is held in one piece and sent to every executor. This many numbers take 256 MB.
+MAX_MODEL_NUMBERS = 2**25
+
 
 def fit_group_classifier(product: DataFrame, buckets: int = HASH_BUCKETS, smoothing: float = 0.1) -> PipelineModel:
     """Train naive Bayes on the words of the products that have both a title and a group.
 
-    Words are hashed, so the model holds ``buckets`` numbers per group however large the vocabulary is.
+    Words are hashed, so the model holds ``buckets`` numbers per group however large the vocabulary is. Too many
+    groups for ``MAX_MODEL_NUMBERS`` are refused before any is collected.
     """
     labelled = product.select("title", "product_group").dropna()
+    group_count = labelled.select("product_group").distinct().count()
+    if group_count * buckets > MAX_MODEL_NUMBERS:
+        raise ValueError(f"{group_count} product groups are too many for {buckets} buckets each.")
     groups = StringIndexer(inputCol="product_group", outputCol="label").fit(labelled)
     stages = [
         RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False),

@@ -55,10 +55,9 @@ def predict_similar_links(spark: SparkSession, data_dir: str, holdout_every: int
 def fill_missing_similar(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Proposed similar products for the active products that list none, learned from all the links there are."""
     catalog = read_catalog(spark, data_dir)
-    known = similar_links(catalog)
-    listing = known.select(F.col("src").alias("product_id")).distinct()
+    listing = catalog.product_similar.select("product_id").distinct()
     without_list = catalog.product.where("active").join(listing, "product_id", "left_anti")
-    return links.propose_links(catalog, known, without_list, k)
+    return links.propose_links(catalog, similar_links(catalog), without_list, k)
 
 
 def fit_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +68,14 @@ def fit_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_suspicious_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each customer's reviewing is, and in which way."""
     return suspicion.score_reviewers(read_catalog(spark, data_dir))
+
+
+def predict_manipulators(spark: SparkSession, data_dir: str, holdout_every: int = 4) -> DataFrame:
+    """Each customer's chance of being found a manipulator, learned from the moderators' verdicts.
+
+    One customer in ``holdout_every``, chosen by a hash of the id, is ``held_out``: their verdicts are not learned from.
+    """
+    catalog = read_catalog(spark, data_dir)
+    held_out = F.crc32(F.col("customer_id").cast("binary")) % holdout_every == 0
+    verdicts = catalog.table("customer_label").where(~held_out)
+    return suspicion.manipulation_chances(catalog, verdicts).withColumn("held_out", held_out)

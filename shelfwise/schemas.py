@@ -59,6 +59,12 @@ LOOKUP_REQUEST = (
     .add("asin", "string")
     .add("title", "string")
 )
+CUSTOMER_LABEL = (
+    StructType()
+    .add("label_id", "long", nullable=False)
+    .add("customer_id", "string", nullable=False)
+    .add("is_manipulator", "boolean")
+)
 
 CATALOG_TABLES = {
     "product": PRODUCT,
@@ -73,6 +79,7 @@ INPUT_TABLES = {
     "upload_line": LINES,
     "review_feed": REVIEW_FEED,
     "lookup_request": LOOKUP_REQUEST,
+    "customer_label": CUSTOMER_LABEL,
 }
 TABLES = CATALOG_TABLES | INPUT_TABLES
 

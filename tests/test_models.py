@@ -5,11 +5,12 @@ from datetime import date, timedelta
 from itertools import islice
 from math import dist
 from random import Random
-from statistics import mean
+from statistics import fmean, mean
 
 import pytest
 
 from shelfwise.definitions import definition
+from shelfwise.models.titles import fit_group_classifier
 from shelfwise.plans import predictions
 from shelfwise.plans.predictions import TRAINING_CUTOFF
 from tests.odd_data import odd_tables
@@ -90,6 +91,11 @@ def test_equal_titles_get_the_same_known_group(spark, folders):
     assert all(len(set(groups)) == 1 for groups in by_title.values())
 
 
+def test_too_many_groups_for_one_model_are_refused(spark):
+    with pytest.raises(ValueError, match="600 product groups are too many"):
+        fit_group_classifier(spark.range(600).selectExpr("'Atlas' AS title", "string(id) AS product_group"))
+
+
 def test_recommendations_beat_the_most_popular_products(spark, folders):
     folder = folders["sample"]
     seen, active = histories(folder), {row[0] for row in select(folder, "SELECT product_id FROM product WHERE active")}
@@ -131,7 +137,7 @@ def test_proposed_links_are_the_head_of_a_full_ranking_of_other_products(spark,
 
 
 def test_only_active_products_without_links_get_theirs_filled(spark, folders):
-    listing = {src for src, _ in select(folders["odd"], definition("links"))}
+    listing = {row[0] for row in select(folders["odd"], "SELECT product_id FROM product_similar")}
     active = {row[0] for row in select(folders["odd"], "SELECT product_id FROM product WHERE active")}
     filled = rows(predictions.fill_missing_similar(spark, folders["odd"]))
     assert Counter(row[0] for row in filled) == dict.fromkeys(active - listing, 5)
@@ -156,6 +162,14 @@ def test_planted_manipulators_get_the_highest_scores(spark, tmp_path):
     assert {row[0] for row in scores} == {review[2] for review in reviews if review[0] < 150} - {"GUEST"}
 
 
+def test_held_out_manipulators_rank_above_cleared_customers(spark, folders):
+    predicted = rows(predictions.predict_manipulators(spark, folders["large"]).where("held_out"))
+    chances = {row[0]: row[2] for row in predicted}
+    verdicts = select(folders["large"], "SELECT is_manipulator, customer_id FROM customer_label")
+    by_verdict = grouped((verdict, chances[customer]) for verdict, customer in verdicts if customer in chances)
+    assert fmean(guilty > cleared for guilty in by_verdict[True] for cleared in by_verdict[False]) > 0.7
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -165,6 +179,7 @@ def test_planted_manipulators_get_the_highest_scores(spark, tmp_path):
         predictions.classify_product_group,
         predictions.predict_similar_links,
         predictions.score_suspicious_reviewers,
+        predictions.predict_manipulators,
     ],
 )
 def test_models_accept_empty_tables(spark, folders, job):

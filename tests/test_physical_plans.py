@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.models.links import propose_links
 from shelfwise.operators import reports, summaries
+from shelfwise.operators.numbering import list_heads
 from shelfwise.operators.records import parse_lines
 from shelfwise.operators.skew import splittable
 from shelfwise.operators.uploads import accepted_rows, parse_uploads
@@ -18,6 +20,7 @@ from shelfwise.sources.catalog import Catalog, read_catalog
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
@@ -47,7 +50,7 @@ def skewed(spark):
     [
         (dashboard.daily_rating, (), "EqualTo(product_id,78)"),
         (dashboard.most_helpful_reviews, (), "EqualTo(product_id,78)"),
-        (dashboard.better_selling_similar, (), "In(asin, ["),
+        (dashboard.better_selling_similar, (), "BroadcastHashJoin [similar_asin"),
         (dashboard.product_review_stats, (), "ReadSchema: struct<product_id:bigint,rating:int>"),
         (dashboard.top_reviewers, (), "ReadSchema: struct<product_id:bigint,customer_id:string>"),
         (dashboard.top_helpful_products, (), "TakeOrderedAndProject(limit=10"),
@@ -80,6 +83,21 @@ def test_a_hot_product_is_spread_over_several_tasks(spark, skewed, operator):
         assert "skew=true" in executed_plan(operator(skewed))
 
 
+def test_requests_for_one_common_list_are_spread_over_several_tasks(spark, skewed):
+    requests, leaders = skewed.review.selectExpr("customer_id", "2 AS depth"), spark.range(1, 50).toDF("position")
+    with temporary_settings(spark, AS_IF_LARGE):
+        assert "(skew=true) [_page" in executed_plan(list_heads(requests, leaders, []))
+
+
+def test_the_circle_of_all_products_is_spread_over_several_tasks(spark, skewed):
+    product = skewed.review.selectExpr("review_id AS product_id")
+    categorised = spark.range(9).selectExpr("id AS product_id", "1L AS category_id")
+    catalog = Catalog.of(product=product, product_category=categorised)
+    proposed = propose_links(catalog, spark.range(9).selectExpr("id AS src", "id + 1 AS dst"), product, k=1)
+    with temporary_settings(spark, AS_IF_LARGE):
+        assert "(skew=true) [kind" in executed_plan(proposed)
+
+
 def test_the_parsers_compile_to_methods_that_the_jvm_will_optimise(spark, folders):
     """A filter pushed into a parser repeats its expressions, and the JVM only interprets methods over 8,000 bytes."""
     catalog = read_catalog(spark, folders["odd"])
