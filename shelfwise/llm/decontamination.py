@@ -36,7 +36,8 @@ _SPACE_AND_NUMERAL = " [0-9][^ ]*"
 # A window with fewer plain words than this says too little as a template, and is matched by its values instead.
 _MIN_PLAIN_WORDS = 3
 
-_MAX_BROADCAST_WINDOWS = 250_000
+# The keys of up to so many benchmark windows are broadcast, so that only the document windows that match are shuffled.
+_MAX_BROADCAST_WINDOWS = 10_000_000
 
 
 def find_leaks(
@@ -65,8 +66,9 @@ def find_leaks(
         sized.where(F.col("n_tokens") >= min_item_tokens).withColumn("width", F.least("n_tokens", F.lit(window))),
         widths=F.collect_set("width"),
     )
-    index = broadcast_if_at_most(_item_windows(saved.rows, window), _MAX_BROADCAST_WINDOWS)
-    hits = _document_windows(docs, saved.measures["widths"], window).join(index, "key")
+    index = materialize(_item_windows(saved.rows, window))
+    keys = broadcast_if_at_most(index.select("key").distinct(), _MAX_BROADCAST_WINDOWS)
+    hits = _document_windows(docs, saved.measures["widths"], window).join(keys, "key", "left_semi").join(index, "key")
 
     coverage = F.col("n_covered") / F.col("n_tokens")
     return materialize(
