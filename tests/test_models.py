@@ -163,8 +163,7 @@ def test_planted_manipulators_get_the_highest_scores(spark, tmp_path):
 
 
 def test_held_out_manipulators_rank_above_cleared_customers(spark, folders):
-    predicted = rows(predictions.predict_manipulators(spark, folders["large"]).where("held_out"))
-    chances = {row[0]: row[2] for row in predicted}
+    chances = dict(rows(predictions.predict_manipulators(spark, folders["large"]).where("held_out").drop("held_out")))
     verdicts = select(folders["large"], "SELECT is_manipulator, customer_id FROM customer_label")
     by_verdict = grouped((verdict, chances[customer]) for verdict, customer in verdicts if customer in chances)
     assert fmean(guilty > cleared for guilty in by_verdict[True] for cleared in by_verdict[False]) > 0.7
