@@ -13,7 +13,7 @@ from shelfwise.operators.records import RECORD, is_well_formed, judge_records, p
 from shelfwise.schemas import PRODUCT, REVIEW
 from shelfwise.scratch import materialize
 
-CONTENTS = ("similar", "segments", "review", "rejected_review", "text")
+CONTENTS = ("similar", "segments", "review", "rejected_review")
 
 
 @dataclass(frozen=True)
@@ -123,12 +123,11 @@ class Dump:
             "own_parents": listed(own_parents, "line_no", F.format_string("category %s", "category_id")),
         }
 
-    def sound_lines(self) -> DataFrame:
-        """The lines of the records that have neither an invalid review nor a category directly under itself."""
+    def sound_records(self) -> DataFrame:
+        """The records that have neither an invalid review nor a category directly under itself."""
         loops = _explode_segments(self._lines_with("segments"), *RECORD).where(is_own_parent())
-        faulty = materialize(loops.select(*RECORD).union(self._bad_review_lines().select(*RECORD)).distinct())
-        sound = self._included(self.all_lines).join(faulty, RECORD, "left_anti")
-        return sound.select("file_no", "line_no", F.col("text").alias("line_text"))
+        faulty = loops.select(*RECORD).union(self._bad_review_lines().select(*RECORD)).distinct()
+        return self.records().join(faulty, RECORD, "left_anti")
 
     def category_parents(self) -> DataFrame:
         """The hierarchy. A category that was last seen under itself has no parent."""

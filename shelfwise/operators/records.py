@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import dump_syntax as syntax
-from shelfwise.functions.text import labels_where, strip_start, to_integer
+from shelfwise.functions.text import labels_where, strip_start, to_integer, without_carriage_return
 from shelfwise.operators.framing import BLOCK_LINES, frame_lines
 from shelfwise.operators.skew import splittable
 from shelfwise.schemas import MAX_ASIN_LENGTH
@@ -166,7 +166,9 @@ def kept_records(parsed_lines: DataFrame, **tallies: Column) -> DataFrame:
     return judge_records(materialize(parse_records(parsed_lines, **tallies))).where(F.col("reasons") == "")
 
 
-def lines_of(records: DataFrame, parsed_lines: DataFrame) -> DataFrame:
-    """The original lines of some records, so that they can be repaired and delivered again."""
-    chosen = parsed_lines.join(records.select(*RECORD, "first_line"), RECORD)
-    return chosen.select("file_no", "first_line", "line_no", F.col("text").alias("line_text"))
+def lines_of(records: DataFrame, parsed_lines: DataFrame, lines: DataFrame) -> DataFrame:
+    """The delivered ``lines`` of some records, so that they can be repaired and delivered again."""
+    placed = parsed_lines.join(records.select(*RECORD, "first_line"), RECORD).select("file_no", "first_line", "line_no")
+    # Written down, the places are known to be few, and the text is not shuffled to meet them.
+    chosen = lines.join(materialize(placed), ["file_no", "line_no"])
+    return chosen.select(*placed.columns, without_carriage_return(F.col("line_text")).alias("line_text"))

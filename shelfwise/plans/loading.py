@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dump_syntax import RECORD_LABEL
 from shelfwise.operators.constraints import require_valid
-from shelfwise.operators.dump import CONTENTS, Dump, is_own_parent
+from shelfwise.operators.dump import Dump, is_own_parent
 from shelfwise.operators.merging import insert_if_absent, next_review_id, resolve_similar
 from shelfwise.operators.numbering import assign_ids
 from shelfwise.operators.ranking import last_per_key
-from shelfwise.operators.records import lines_of, parse_lines
+from shelfwise.operators.records import RECORD, lines_of, parse_lines
 from shelfwise.operators.tables import labelled_union, row_counts, union_all
 from shelfwise.schemas import CATALOG_TABLES
-from shelfwise.scratch import short_lived
+from shelfwise.scratch import materialize, short_lived
+from shelfwise.session import side_by_side
 from shelfwise.sources.catalog import Catalog, laid_out, open_target
 from shelfwise.sources.lines import read_dump_lines, source_digest, write_lines
 from shelfwise.sources.store import Store
 
-_CONTENTS_WITHOUT_TEXT = [name for name in CONTENTS if name != "text"]
-
 
 @short_lived()
 def load_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -33,10 +32,10 @@ def load_catalog(spark: SparkSession, source: str, target: str | None = None) ->
     before anything is written. ``rejected_record_line`` keeps the text of the rejected records. The written tables
     are audited once more and then published together.
     """
-    dump = Dump.of(parse_lines(read_dump_lines(spark, source)))
-    store = open_target(spark, target)
-    quarantined = quarantine(dump) | {"rejected_parent": _rejected_parents(dump.last_parents())}
-    store.write(replace=laid_out(dump.tables()) | quarantined)
+    lines = read_dump_lines(spark, source)
+    dump, store = Dump.of(parse_lines(lines)), open_target(spark, target)
+    tables, quarantined = side_by_side(spark, lambda build: build(), [dump.tables, lambda: quarantine(dump, lines)])
+    store.write(replace=laid_out(tables) | quarantined | {"rejected_parent": _rejected_parents(dump.last_parents())})
     require_valid(Catalog(store.read))
     store.commit(batched_load=None, applied={})
     return row_counts("table_name", {name: store.read(name) for name in [*CATALOG_TABLES, "rejected_record"]})
@@ -50,7 +49,7 @@ def load_catalog_all_or_nothing(spark: SparkSession, source: str, target: str |
     itself refuses the load. The earlier tables then stay in force, and ``refusal`` lists every fault with its file and
     record. ``salvage_dump`` makes a delivery that is accepted.
     """
-    dump = Dump.of(parse_lines(read_dump_lines(spark, source)), _CONTENTS_WITHOUT_TEXT)
+    dump = Dump.of(parse_lines(read_dump_lines(spark, source)))
     faults, store = dump.faults(), open_target(spark, target)
     store.write(replace={"refusal": labelled_union("finding", faults)})
     accepted = store.read("refusal").isEmpty()
@@ -71,10 +70,11 @@ def salvage_dump(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
 
     Left out are records that are malformed, repeat a key, have an invalid review or put a category under itself.
     """
-    lines = Dump.of(parse_lines(read_dump_lines(spark, source)), ["segments", "rejected_review", "text"]).sound_lines()
-    # A reader drops one carriage return from a line's end, so a text that itself ends in one needs a second.
-    write_lines(lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", "\r\r")), out_dir)
-    return lines.groupBy("file_no").agg(F.count_if(F.col("line_text").startswith(RECORD_LABEL)).alias("record_count"))
+    lines = read_dump_lines(spark, source)
+    dump = Dump.of(parse_lines(lines), ["segments", "rejected_review"])
+    sound = materialize(dump.sound_records().select(*RECORD, "first_line"))
+    write_lines(lines_of(sound, dump.all_lines, lines), out_dir)
+    return sound.groupBy("file_no").agg(F.count("*").alias("record_count"))
 
 
 @short_lived()
@@ -86,7 +86,7 @@ def load_catalog_strict(spark: SparkSession, source: str, target: str | None = N
     checked across files, so readers must choose one ``file_no``; ``copy_catalog`` makes a catalogue of it.
     """
     lines = read_dump_lines(spark, source)
-    dump = Dump.of(parse_lines(lines), _CONTENTS_WITHOUT_TEXT, per_file=True)
+    dump = Dump.of(parse_lines(lines), per_file=True)
     findings = dump.faults()
     store = open_target(spark, target)
     store.write(replace={"refusal": labelled_union("finding", findings)})
@@ -153,11 +153,11 @@ def resume_catalog_load(spark: SparkSession, source: str, target: str, batches:
     return products.fillna(0, list(counts.values()))
 
 
-def quarantine(dump: Dump) -> dict[str, DataFrame]:
-    """The records and review lines that a freshly parsed dump sets aside, by the names of their tables."""
+def quarantine(dump: Dump, lines: DataFrame) -> dict[str, DataFrame]:
+    """The records and review lines that a dump freshly parsed from ``lines`` sets aside, by table name."""
     return {
         "rejected_record": dump.excluded.drop("record_no"),
-        "rejected_record_line": lines_of(dump.excluded, dump.all_lines),
+        "rejected_record_line": lines_of(dump.excluded, dump.all_lines, lines),
         "rejected_review": dump.rejected_reviews(),
     }
 
@@ -208,11 +208,11 @@ def _load_batch(store: Store, lines: DataFrame, batch_no: int) -> None:
     }
     if batch_no:
         tables["category"] = insert_if_absent(store.read("category"), tables["category"], ["category_id"])
-        store.write(append=laid_out(tables) | quarantine(dump))
+        store.write(append=laid_out(tables) | quarantine(dump, lines))
     else:
         tables["category_parent"] = dump.category_parents().limit(0)
         tables["product_similar"] = dump.similar_candidates().limit(0)
-        store.write(replace=laid_out(tables) | quarantine(dump))
+        store.write(replace=laid_out(tables) | quarantine(dump, lines))
 
 
 def _settle_links(store: Store) -> None:

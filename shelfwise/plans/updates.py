@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import merging, uploads
 from shelfwise.operators.dump import Dump
-from shelfwise.operators.records import RECORD
+from shelfwise.operators.records import RECORD, parse_lines
 from shelfwise.operators.tables import row_counts, union_all
 from shelfwise.plans.extraction import read_dump
 from shelfwise.plans.loading import quarantine
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.scratch import materialize, short_lived
 from shelfwise.sources.catalog import copy_missing, laid_out, open_target, unseen_rejects, working_catalog
-from shelfwise.sources.lines import read_upload_lines, source_digest
+from shelfwise.sources.lines import read_dump_lines, read_upload_lines, source_digest
 from shelfwise.sources.store import Store
 
 
@@ -34,7 +34,8 @@ def merge_dump_into_catalog(
     applied = _noting(store, "merge_dump_into_catalog", source_digest(spark, source, "dump_line"))
     copy_missing(store, data_dir, CATALOG_TABLES)
     stored = working_catalog(store, data_dir).tables()
-    dump = read_dump(spark, source)
+    lines = read_dump_lines(spark, source)
+    dump = Dump.of(parse_lines(lines))
     new = _without_stored(dump, stored["product"])
 
     offered = new.tables(merging.next_review_id(stored["review"]))
@@ -43,7 +44,7 @@ def merge_dump_into_catalog(
     offered["category"] = merging.insert_if_absent(stored["category"], offered["category"], ["category_id"])
     for name in ("category_parent", "product_category", "product_similar"):
         offered[name] = merging.insert_if_absent(stored[name], offered[name], stored[name].columns)
-    store.write(append=laid_out(offered) | unseen_rejects(store, source, quarantine(dump)))
+    store.write(append=laid_out(offered) | unseen_rejects(store, source, quarantine(dump, lines)))
     store.commit(applied=applied)
 
     before = row_counts("table_name", stored).toDF("table_name", "rows_before")

@@ -40,12 +40,12 @@ def stream_dump_ingest(spark: SparkSession, inbox: str, target: str | None = Non
     """Keep ``crawled_product`` at the latest well-formed record of each ASIN, and quarantine the malformed ones."""
 
     def write_batch(store: Store, lines: DataFrame, batch_id: int) -> None:
-        parsed = written_down(parse_lines(lines), ["review", "text"])
+        parsed = written_down(parse_lines(lines), ["review"])
         records = materialize(parse_records(parsed, review_count=valid_review_count()))
         sightings = records.where(is_well_formed()).select(*RECORD, *PRODUCT.names, "review_count")
         latest = FOLDS["crawled_product"](sightings.withColumn("seen_count", F.lit(1)))
         malformed = records.where(~is_well_formed())
-        quarantined = {"malformed_record": malformed, "malformed_record_line": lines_of(malformed, parsed)}
+        quarantined = {"malformed_record": malformed, "malformed_record_line": lines_of(malformed, parsed, lines)}
         store.write(append={"crawled_product": latest, **quarantined})
 
     root = _run_on_lines(spark, inbox, target, "dump_ingest", write_batch, pace)
