@@ -41,6 +41,9 @@ _SCREEN_ERRORS = 5
 BLOCK_WEIGHT = 500_000
 _DOCUMENT_WEIGHT = 1_000
 
+# Counting a text's shingles moves about as much data as sending the text to this many tiles.
+_CROWD_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -181,10 +184,10 @@ def _remaining_seats(members: DataFrame) -> DataFrame:
 
 
 def _without_hopeless_guests(seats: DataFrame, contenders: DataFrame, likeness: Likeness) -> DataFrame:
-    """Where guests fill more than a block, drop those who share too little with all other components there together."""
+    """Where guests fill many blocks, drop those who share too little with all other components there together."""
     is_guest, size, ratio = ~F.col("is_host"), F.col("n_shingles"), likeness.ratio()
     weights = seats.where(is_guest).groupBy("meeting").agg(F.sum(size + _DOCUMENT_WEIGHT).alias("weight"))
-    crowded = save(weights.where(F.col("weight") > BLOCK_WEIGHT), count=F.count("*"))
+    crowded = save(weights.where(F.col("weight") > _CROWD_BLOCKS * BLOCK_WEIGHT), count=F.count("*"))
     if not crowded.measures["count"]:
         return seats
 

@@ -63,6 +63,7 @@ def test_crowds_of_near_copies_and_of_texts_that_share_a_passage_take_linear_wor
 
     monkeypatch.setattr(near_duplicates, "_links", counting)
     monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 50_000)
+    monkeypatch.setattr(near_duplicates, "_CROWD_BLOCKS", 1)
     copies = [f"{prose('crowd', 200)} {n % 1_500}" for n in range(2_000)]
     quoting = [prose("passage", 100) + "".join(f" {n}.{word}" for word in range(30)) for n in range(1_000)]
     found = find_near_duplicates(documents(spark, enumerate(copies + quoting)))
