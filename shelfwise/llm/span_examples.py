@@ -1,7 +1,8 @@
 """Invented sentences with known personal data, to train a detector where no annotated texts are at hand.
 
 Every value is random. Each sentence holds personal data or something that merely looks like it, with or without a word
-that announces it, so the trees must weigh format against context.
+that announces it, so the trees must weigh format against context. Some hold two values side by side, as a row of a
+table does, which the strict formats would take for one overlong number.
 """
 
 from collections.abc import Iterator
@@ -15,8 +16,8 @@ from shelfwise.llm.span_candidates import CUES, Span, iban_remainder, luhn_remai
 _TELLING_SHAPES = {
     "email": ("W@W.com", "W [at] W [dot] org", "W.W(at)W.de", "W at W dot com", "W @ W.io", "é@W.fr", "W[at]W[dot]es"),
     "ip": ("B.B.B.B", "B[.]B[.]B[.]B", "2001:db8:XXXX::XXX:XXXX", "2aXX:XXXX:XXX:XXXX:XXXX:XX:XXXX:XXXX"),
-    "card": ("5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "37## ###### #####"),
-    "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "+N# (0)## #######", "+N#/##/######"),
+    "card": ("4" + "#" * 15, "5### #### #### ####", "4###-####-####-####", "4###.####.####.####", "37## ###### #####"),
+    "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "+1 (N##) N##-####", "+N#/##/######"),
     "ssn": ("1##-N#-N###", "4##-N#-N###", "0N#-#N-###N"),
     "iban": ("LL## #### #### #### #### ##", "LL#########################", "LL## LLLL #### #### #### ##"),
 }
@@ -35,6 +36,7 @@ _LOOKALIKE_SHAPES = (
     *("#############cXXXX", "LL##############", "W@N.#.#", "W at W.com and @W", "W @ N.##", "# # # # # # # # # #"),
 )
 _CONNECTORS = (" ", ": ", ". ", " is ", " number ", " number is ", " me on ", "=")
+_SIDE_BY_SIDE_SHARE = 0.3
 
 
 def invented_examples(count: int = 6_000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -43,8 +45,12 @@ def invented_examples(count: int = 6_000, seed: int = 0) -> Iterator[tuple[str,
     for _ in range(count):
         kind, cue, value = _draw(random)
         lead = _filler(random) + (cue and random.choice([cue, cue.title(), cue.upper()]) + random.choice(_CONNECTORS))
-        tail = random.choice([" ", " ", ". ", ", ", "\n", "; ", '" ']) + _filler(random)
-        yield lead + value + tail, [Span(kind, len(lead), len(lead) + len(value))] if kind else []
+        text, spans = lead + value, [Span(kind, len(lead), len(lead) + len(value))] if kind else []
+        if kind and random.random() < _SIDE_BY_SIDE_SHARE:
+            kind, shape = _shape(_TELLING_SHAPES, random)
+            text += " " + _with_check_digits(kind, _filled(shape, random))
+            spans.append(Span(kind, spans[0].end + 1, len(text)))
+        yield text + random.choice([" ", " ", ". ", ", ", "\n", "; ", '" ']) + _filler(random), spans
 
 
 def _draw(random: Random) -> tuple[str | None, str, str]:
@@ -53,7 +59,7 @@ def _draw(random: Random) -> tuple[str | None, str, str]:
     shapes = random.choice([_TELLING_SHAPES, _AMBIGUOUS_SHAPES, None])
     if shapes is None:
         return None, random.choice(["", other_cue]), _filled(random.choice(_LOOKALIKE_SHAPES), random)
-    kind, shape = random.choice([(kind, shape) for kind in shapes for shape in shapes[kind]])
+    kind, shape = _shape(shapes, random)
     own_cue, value = random.choice(CUES[kind].split()), _filled(shape, random)
     cue = random.choice(["", "", own_cue, own_cue, other_cue])
     if shapes is _AMBIGUOUS_SHAPES:
@@ -62,6 +68,10 @@ def _draw(random: Random) -> tuple[str | None, str, str]:
     return None if explained_away else kind, cue, _with_check_digits(kind, value)
 
 
+def _shape(shapes: dict[str, tuple[str, ...]], random: Random) -> tuple[str, str]:
+    return random.choice([(kind, shape) for kind in shapes for shape in shapes[kind]])
+
+
 def _filled(shape: str, random: Random) -> str:
     parts = {
         "#": lambda: random.choice(digits),
