@@ -12,6 +12,7 @@ import pytest
 from shelfwise import scratch
 from shelfwise.definitions import definition
 from shelfwise.plans import publishing
+from shelfwise.session import side_by_side
 from shelfwise.sources.exports import read_report_csv, write_report_csv
 from shelfwise.sources.store import Store
 from tests.odd_data import TITLES
@@ -43,7 +44,7 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
 
 def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark):
     with scratch.short_lived():
-        saved = scratch.save(spark.range(3))
+        [saved] = side_by_side(spark, scratch.save, [spark.range(3)])
         assert saved.folder.name.startswith(scratch.checkpoint_dir(spark)) and saved.folder.exists()
     assert not saved.folder.exists()
 
