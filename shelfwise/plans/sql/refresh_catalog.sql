@@ -20,7 +20,9 @@ WITH added AS (
 ), categories AS (
     SELECT * FROM product_category UNION SELECT * FROM extract_product_categories SEMI JOIN added USING (product_id)
 ), listed AS (
-    SELECT * FROM product_similar UNION SELECT * FROM extract_similar_candidates SEMI JOIN added USING (product_id)
+    SELECT * FROM product_similar
+    UNION SELECT * FROM extract_similar_candidates SEMI JOIN added USING (product_id)
+          WHERE similar_asin IN (SELECT asin FROM merged)
 )
 SELECT *,
        (SELECT count(*) FROM reviews WHERE product_id = p.product_id) AS review_count,
