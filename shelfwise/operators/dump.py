@@ -12,6 +12,7 @@ from shelfwise.operators.numbering import assign_ids, number_lists
 from shelfwise.operators.records import RECORD, is_well_formed, judge_records, parse_records, written_down
 from shelfwise.schemas import PRODUCT, REVIEW
 from shelfwise.scratch import materialize
+from shelfwise.session import side_by_side
 
 CONTENTS = ("similar", "segments", "review", "rejected_review")
 
@@ -59,12 +60,14 @@ class Dump:
         return self.excluding(self.all_records.where(~is_well_formed()))
 
     def tables(self, first_review_id: int = 1) -> dict[str, DataFrame]:
-        """The six catalogue tables."""
+        """The six catalogue tables. Two of them need a pass over the lines first, and get it at the same time."""
+        builders = [lambda: self.reviews(first_review_id), self.category_parents]
+        review, category_parent = side_by_side(self.all_lines.sparkSession, lambda build: build(), builders)
         return {
             "product": self.products(),
-            "review": self.reviews(first_review_id),
+            "review": review,
             "category": self.categories(),
-            "category_parent": self.category_parents(),
+            "category_parent": category_parent,
             "product_category": self.product_categories(),
             "product_similar": resolve_similar(self.similar_candidates(), self.products(), self.scope),
         }
