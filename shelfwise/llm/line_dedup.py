@@ -43,9 +43,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     text = F.col("row.text").cast("string")
     kept_positions = F.flatten(F.transform("keep", lambda run: F.sequence(run["first"], run["last"])))
     kept_lines = let(_lines(text), lambda lines: F.transform(kept_positions, lambda position: lines[position]))
+    # A partition's bitmaps are tiny beside its texts, so a hash join is safe and spares sorting the texts.
     return (
         keyed_rows(docs)
-        .join(bitmaps, "document", "left")
+        .join(bitmaps.hint("shuffle_hash"), "document", "left")
         .select(
             "row",
             F.coalesce("n_lines", F.array_size(_lines(text)), F.lit(1)).cast("long").alias("n_lines"),
