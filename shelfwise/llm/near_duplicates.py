@@ -1,7 +1,7 @@
 """Grouping near-duplicate documents: HyperMinHash bands propose, estimates screen, and full shingle sets confirm.
 
 No list of candidate pairs is ever made. Documents meet in tiles of bounded size, and a tile returns only links that
-join two components. Equal sets are merged first. Then there are two rounds:
+join two components. Equal sets are merged first. Then there are two passes:
 
 1. Each member of a band's bucket meets the bucket's first. This joins a crowd of near copies in linear work.
 2. Buckets that still hold several components are finished: the members of the largest component meet all others, and
@@ -39,7 +39,7 @@ _SCREEN_ERRORS = 5
 
 # A tile holds two blocks. A document weighs its shingles plus a constant, which bounds both memory and comparisons.
 BLOCK_WEIGHT = 500_000
-_DOCUMENT_WEIGHT = 1_000
+_DOCUMENT_WEIGHT = 3_000
 
 # Counting a text's shingles moves about as much data as sending the text to this many tiles.
 _CROWD_BLOCKS = 8
@@ -233,7 +233,8 @@ def _links(seats: DataFrame, contenders: DataFrame, likeness: Likeness) -> Saved
         links = [link for _, tile in groupby(rows, itemgetter(0)) for link in _spanning_links(list(tile), likeness)]
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["src", "dst"])
 
-    linked = tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(link_tiles, "src long, dst long")
+    # Ranges hold equally many rows, whereas hashing would now and then put several full tiles into one task.
+    linked = tiles.repartitionByRange("tile").sortWithinPartitions("tile").mapInArrow(link_tiles, "src long, dst long")
     return save(linked, count=F.count("*"))
 
 

@@ -32,7 +32,7 @@ def tile_of(texts: list[str]) -> list[tuple]:
 
 
 def test_components_match_the_sql_also_around_the_threshold_and_in_small_tiles(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 6_000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 6 * near_duplicates._DOCUMENT_WEIGHT)
     rng, words = Random(5), [f"u{n}" for n in range(40)]
     chain = [prose("chain", 120)]
     for _ in range(40):
@@ -62,7 +62,7 @@ def test_crowds_of_near_copies_and_of_texts_that_share_a_passage_take_linear_wor
         return links(seats, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_links", counting)
-    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 50_000)
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 50 * near_duplicates._DOCUMENT_WEIGHT)
     monkeypatch.setattr(near_duplicates, "_CROWD_BLOCKS", 1)
     copies = [f"{prose('crowd', 200)} {n % 1_500}" for n in range(2_000)]
     quoting = [prose("passage", 100) + "".join(f" {n}.{word}" for word in range(30)) for n in range(1_000)]
