@@ -5,7 +5,7 @@ join two components. Equal sets are merged first. Then there are two passes:
 
 1. Each member of a band's bucket meets the bucket's first. This joins a crowd of near copies in linear work.
 2. Buckets that still hold several components are finished: the members of the largest component meet all others, and
-   those meet each other. A crowd that merely shares a passage is first sent home by counting shingles.
+   those meet each other. A crowd that merely shares a passage or a form is first thinned by counting shingles.
 
 So no pair of a bucket is left out unless it is connected already or proven to be too unlike.
 """
@@ -143,7 +143,7 @@ def _components(docs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFra
     labels = materialize(connected_components(contenders.select("node"), links.rows))
 
     seats = materialize(_remaining_seats(members.join(labels, "node")))
-    links = _links(_without_hopeless_guests(seats, contenders, likeness), contenders, likeness)
+    links = _links(_thinned_crowds(seats, contenders, likeness), contenders, likeness)
     if not links.measures["count"]:
         return labels
     merged = connected_components(labels.select(F.col("label").alias("node")).distinct(), links.rows)
@@ -183,30 +183,60 @@ def _remaining_seats(members: DataFrame) -> DataFrame:
     )
 
 
-def _without_hopeless_guests(seats: DataFrame, contenders: DataFrame, likeness: Likeness) -> DataFrame:
-    """Where guests fill many blocks, drop those who share too little with all other components there together."""
-    is_guest, size, ratio = ~F.col("is_host"), F.col("n_shingles"), likeness.ratio()
-    weights = seats.where(is_guest).groupBy("meeting").agg(F.sum(size + _DOCUMENT_WEIGHT).alias("weight"))
-    crowded = save(weights.where(F.col("weight") > _CROWD_BLOCKS * BLOCK_WEIGHT), count=F.count("*"))
+def _thinned_crowds(seats: DataFrame, contenders: DataFrame, likeness: Likeness) -> DataFrame:
+    """Where guests fill many blocks, seat everyone anew, so that only pairs meet whose shingle counts allow a link.
+
+    A shingle is private if none of those whom its owner is to meet has it, and whoever has too many goes home. Of two
+    linked members, the one with fewer is *close*: it could reach the threshold with a partner who has as many. So two
+    members who are not close, such as filled-in copies of one form, need not meet.
+    """
+    is_host, has_hosts, size, ratio = F.col("is_host"), F.col("has_hosts"), F.col("n_shingles"), likeness.ratio()
+    meetings = seats.groupBy("meeting").agg(
+        F.sum(F.when(~is_host, size + _DOCUMENT_WEIGHT)).alias("weight"), F.bool_or(is_host).alias("has_hosts")
+    )
+    crowded = save(meetings.where(F.col("weight") > _CROWD_BLOCKS * BLOCK_WEIGHT).drop("weight"), count=F.count("*"))
     if not crowded.measures["count"]:
         return seats
 
+    def can_link(partners_private: Column | int) -> Column:
+        return (size - F.col("n_private")) * ratio.denominator >= (size + partners_private) * ratio.numerator
+
+    def seat(part: int, as_host: Column, needs_host: Column) -> Column:
+        meeting = F.xxhash64("meeting", F.lit(part)).alias("meeting")
+        return F.struct(meeting, as_host.alias("is_host"), (as_host | ~needs_host).alias("opens_meeting"))
+
+    # With hosts, close hosts meet all guests, and the other hosts meet close guests.
+    # Without, close members host the others, and then meet each other.
+    is_close = can_link(F.col("n_private"))
+    first = F.when(is_close | ~is_host, seat(1, F.when(has_hosts, is_host).otherwise(is_close), F.lit(True)))
+    second = F.when(is_close != is_host, seat(2, is_host, has_hosts))
+    reseated = materialize(
+        _with_private_counts(seats.join(crowded.rows, "meeting"), contenders, likeness)
+        .where(can_link(0))
+        .select(F.inline(F.array_compact(F.array(first, second))), "node", "label", "n_shingles")
+    )
+    opened = reseated.where("opens_meeting").select("meeting").distinct()
+    thinned = reseated.join(splittable(opened), "meeting", "left_semi").drop("opens_meeting")
+    return materialize(seats.join(crowded.rows, "meeting", "left_anti").unionByName(thinned))
+
+
+def _with_private_counts(seats: DataFrame, contenders: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add ``n_private``: the shingles that only a seat's own side has, or without hosts, only its own component."""
+
     def listed(text: bytes) -> list[tuple]:
         return [(shingle_set(text, likeness.shingle_words).view(np.int64),)]
 
-    texts = seats.join(crowded.rows, "meeting", "left_semi").join(contenders, "node")
-    seat = F.struct(*seats.columns).alias("seat")
+    texts, seat = seats.join(contenders, "node"), F.struct(*seats.columns).alias("seat")
     sets = materialize(map_texts(texts, lambda: listed, "shingles array<long>", as_bytes=True, key=seat))
     shingles = sets.select("seat.*", F.explode("shingles").alias("shingle"))
-    private = shingles.groupBy("meeting", "shingle").agg((F.min("label") == F.max("label")).alias("is_private"))
-    hopeless = (
-        shingles.where(is_guest)
-        .join(splittable(private.where("is_private")), ["meeting", "shingle"])
-        .groupBy("meeting", "node", "n_shingles")
-        .count()
-        .where((size - F.col("count")) * ratio.denominator < size * ratio.numerator)
+    party = F.when(F.col("has_hosts"), F.col("is_host").cast("long")).otherwise(F.col("label"))
+    private = shingles.groupBy("meeting", "shingle").agg((F.min(party) == F.max(party)).alias("is_private"))
+    counts = (
+        shingles.join(splittable(private.where("is_private")), ["meeting", "shingle"])
+        .groupBy("meeting", "node")
+        .agg(F.count("*").alias("n_private"))
     )
-    return materialize(seats.join(hopeless, ["meeting", "node"], "left_anti"))
+    return seats.join(counts, ["meeting", "node"], "left").fillna(0, "n_private")
 
 
 def _links(seats: DataFrame, contenders: DataFrame, likeness: Likeness) -> Saved:

@@ -1,3 +1,5 @@
+from itertools import combinations, groupby, product
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -8,7 +10,7 @@ from shelfwise.llm.definitions import NEAR_DUPLICATES_SQL
 from shelfwise.llm.hyperminhash import BUCKETS, Sketcher, Sketches, shingle_set
 from shelfwise.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, sample_rows, sql_on_documents, write_table
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, frame, rows
 
 SKETCHER = Sketcher()
 
@@ -31,6 +33,19 @@ def tile_of(texts: list[str]) -> list[tuple]:
     return [(0, n, len(sets[n]), SKETCHER.registers(sets[n]).tobytes(), text.encode()) for n, text in enumerate(texts)]
 
 
+def filled_in(form: str, owner: object, words: int) -> str:
+    return form + "".join(f" {owner}.{word}" for word in range(words))
+
+
+def pairs_that_meet(seats) -> set[frozenset]:
+    pairs = set()
+    for _, meeting in groupby(sorted(rows(seats.select("meeting", "is_host", "node"))), itemgetter(0)):
+        sides = {is_host: [node for *_, node in side] for is_host, side in groupby(meeting, itemgetter(1))}
+        hosts, guests = sides.get(True), sides.get(False, [])
+        pairs.update(map(frozenset, product(hosts, guests) if hosts else combinations(guests, 2)))
+    return pairs
+
+
 def test_components_match_the_sql_also_around_the_threshold_and_in_small_tiles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 6 * near_duplicates._DOCUMENT_WEIGHT)
     rng, words = Random(5), [f"u{n}" for n in range(40)]
@@ -71,6 +86,39 @@ def test_crowds_of_near_copies_and_of_texts_that_share_a_passage_take_linear_wor
     assert sum(guests[0]) < 6 * 3_000 and max(guests[1], default=0) < 50
 
 
+def test_filled_in_forms_and_two_crowds_just_too_unlike_take_linear_work(spark, monkeypatch):
+    met, links = [], near_duplicates._links
+
+    def counting(seats, *arguments):
+        met.append(len(pairs_that_meet(seats)))
+        return links(seats, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 50 * near_duplicates._DOCUMENT_WEIGHT)
+    monkeypatch.setattr(near_duplicates, "_CROWD_BLOCKS", 1)
+    crowds = [f"{filled_in(prose('story', 200), n % 2, 28)} {n}" for n in range(600)]
+    forms = [filled_in(prose("form", 100), n, 16) for n in range(400)]
+    found = find_near_duplicates(documents(spark, enumerate(crowds + forms)))
+    assert rows(found.select("doc_id", "component_id")) == [(n, n % 2 if n < 600 else n) for n in range(1_000)]
+    # Guests who fill no more than one block are no crowd, and still all meet.
+    assert met[0] < 6 * 1_000 and met[1] < 50**2
+
+
+@pytest.mark.parametrize("hosts", [0, 30])
+@pytest.mark.parametrize("fewest_words", [0, 11])
+def test_thinning_a_crowd_parts_no_linked_pair(spark, monkeypatch, hosts, fewest_words):
+    monkeypatch.setattr(near_duplicates, "_CROWD_BLOCKS", 0)
+    rng = Random(8)
+    texts = [filled_in(prose("form", 100), rng.randrange(150), rng.randint(fewest_words, 30)) for _ in range(80)]
+    sets = [set(shingle_set(text.encode(), 5).tolist()) for text in texts]
+    members = [(7, n < hosts, n, 0 if n < hosts else n, len(shingles)) for n, shingles in enumerate(sets)]
+    seats = frame(spark, "meeting long, is_host boolean, node long, label long, n_shingles long", members)
+    contenders = frame(spark, "node long, text binary", [(n, text.encode()) for n, text in enumerate(texts)])
+    before = pairs_that_meet(seats)
+    linked = {frozenset((a, b)) for a, b in before if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert set() < linked <= pairs_that_meet(near_duplicates._thinned_crowds(seats, contenders, Likeness())) < before
+
+
 def test_a_tile_returns_a_forest_and_does_not_confirm_all_pairs_of_a_form(monkeypatch):
     rng, confirmed, intersect = Random(7), [], np.intersect1d
     monkeypatch.setattr(np, "intersect1d", lambda *sets, **options: confirmed.append(1) or intersect(*sets, **options))
