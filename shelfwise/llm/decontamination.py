@@ -4,7 +4,7 @@ Both sides become templates: "Ann ran 5 km" and "Bob ran 12 miles" are both ``<n
 the templates are hash-joined, and the windows that line up are checked for a consistent filling of their slots.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.documents import broadcast_if_at_most, document_key, keyed_rows, positions, text_or_empty
-from shelfwise.scratch import materialize, save
+from shelfwise.operators.skew import splittable
+from shelfwise.scratch import keeping_only_result, materialize, save
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -40,6 +41,7 @@ _MIN_PLAIN_WORDS = 3
 _MAX_BROADCAST_WINDOWS = 10_000_000
 
 
+@keeping_only_result
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -59,6 +61,10 @@ def find_leaks(
     An item shorter than a window is matched whole. Null texts, and items of fewer than ``min_item_tokens`` tokens,
     which occur by chance, match nothing. Repeated rows on either side count once, and ids may be null.
     """
+
+    def is_leak(n_copied: Column, n_covered: Column) -> Column:
+        return (n_copied >= min_copied_tokens) | (n_covered / F.col("n_tokens") >= min_coverage)
+
     item = F.struct(F.col("item_id"), F.xxhash64("text").alias("text_hash")).alias("item")
     items = benchmark.select(item, text_or_empty().alias("text")).distinct()
     sized = _canonical(items, "item").withColumn("n_tokens", F.size("tokens"))
@@ -66,19 +72,19 @@ def find_leaks(
         sized.where(F.col("n_tokens") >= min_item_tokens).withColumn("width", F.least("n_tokens", F.lit(window))),
         widths=F.collect_set("width"),
     )
-    index = materialize(_item_windows(saved.rows, window))
+    index = materialize(_with_stock_phrases(materialize(_item_windows(saved.rows, window)), is_leak))
     keys = broadcast_if_at_most(index.select("key").distinct(), _MAX_BROADCAST_WINDOWS)
-    hits = _document_windows(docs, saved.measures["widths"], window).join(keys, "key", "left_semi").join(index, "key")
+    matching = materialize(_document_windows(docs, saved.measures["widths"], window).join(keys, "key", "left_semi"))
 
-    coverage = F.col("n_covered") / F.col("n_tokens")
-    return materialize(
-        _covered_tokens(hits)
-        .where((F.col("n_copied") >= min_copied_tokens) | (coverage >= min_coverage))
+    n_copied, n_covered = F.col("n_copied"), F.col("n_covered")
+    return (
+        _covered_tokens(_hits(matching, index))
+        .where(is_leak(n_copied, n_covered))
         .select(
             "document",
             "item.item_id",
-            coverage.alias("coverage"),
-            (F.col("n_covered") > F.col("n_copied")).alias("reparameterised"),
+            (n_covered / F.col("n_tokens")).alias("coverage"),
+            (n_covered > n_copied).alias("reparameterised"),
         )
     )
 
@@ -154,6 +160,7 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     windows = _with_starts(items).select(
         "item",
         "n_tokens",
+        "width",
         F.col("start").alias("item_start"),
         F.array(*tokens).alias("asked"),
         F.array(*template).alias("slot"),
@@ -162,6 +169,37 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     return windows.withColumn("key", F.explode_outer("keys")).drop("keys")
 
 
+def _with_stock_phrases(windows: DataFrame, is_leak: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add ``is_stock`` to each item's windows: true for the commonest, while together they cannot make a leak."""
+
+    def widened(stock: Column, window: Column) -> Column:
+        wider = F.array_union(stock, window["places"])
+        return F.when(is_leak(F.size(wider), F.size(wider)), stock).otherwise(wider)
+
+    places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
+    nowhere = F.array().cast("array<int>")
+    repeated = windows.groupBy("key").count().where(F.col("count") > 1)
+    stocks = (
+        windows.join(splittable(repeated), "key")
+        .groupBy("item", "n_tokens")
+        .agg(F.sort_array(F.collect_set(F.struct("count", places.alias("places"))), asc=False).alias("commonest"))
+        .select("item", F.aggregate("commonest", nowhere, widened).alias("stock"))
+    )
+    is_stock = F.size(F.array_except(places, F.coalesce("stock", nowhere))) == 0
+    return windows.join(stocks, "item", "left").withColumn("is_stock", is_stock).drop("stock")
+
+
+def _hits(matching: DataFrame, index: DataFrame) -> DataFrame:
+    """All pairs of equal windows between each document and the items that it may give away.
+
+    Every leak has a window that is no stock phrase, so stock phrases are looked up only where such a one matched. An
+    opening that many items share thus does not pair them all with every document that uses it.
+    """
+    telling = matching.join(index.where(~F.col("is_stock")), "key")
+    suspects = telling.select("document", "item").distinct()
+    return telling.unionByName(suspects.join(index.where("is_stock"), "item").join(matching, ["document", "key"]))
+
+
 def _covered_tokens(hits: DataFrame) -> DataFrame:
     """Per document and item, how many of the item's tokens lie in copied windows, and in those or consistent ones.
 

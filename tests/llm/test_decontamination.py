@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import pytest
 
@@ -69,6 +70,24 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(spark, scan, mo
     assert rows(mark_contaminated(scan[0], shuffled)) == scan[2]
 
 
+def test_an_opening_that_all_items_share_counts_towards_a_leak_but_pairs_nothing_up(spark, monkeypatch):
+    counts, covered_tokens = [], decontamination._covered_tokens
+
+    def counting(hits):
+        counts.append(hits.count())
+        return covered_tokens(hits)
+
+    monkeypatch.setattr(decontamination, "_covered_tokens", counting)
+    opening = "which of the following statements best describes the role of"
+    topics = ["q" + "".join(letters) for letters in product("abcdefg", repeat=3)]
+    items = [(n, f"{opening} {topic} in the {prose(n, 12)}") for n, topic in enumerate(topics)]
+    texts = [items[5][1], f"{opening} {topics[6]} in the", f"{opening} {topics[7]} in"]
+    texts += [f"{prose(-n, 10)} {opening} qq" for n in range(1, 500)]
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, BENCHMARK, items))
+    assert rows(leaks.select("document.doc_id", "item_id", "coverage")) == [(0, 5, 1.0), (1, 6, 13 / 25)]
+    assert counts[0] < 100
+
+
 def test_the_report_finds_the_items_that_a_plain_search_finds(spark):
     def plain(text: str) -> str:
         return " " + " ".join(re.findall(r"\w+", text.casefold())) + " "
