@@ -60,6 +60,8 @@ def _best_unseen(candidates: DataFrame, history: DataFrame, k: int) -> DataFrame
     unseen = (
         candidates.select("customer_id", "product_id", "score")
         .unionByName(history, allowMissingColumns=True)
+        # A task makes many times more candidates than it reads rows, and would hold them all to merge hardly any.
+        .repartition("customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.count("recency").alias("seen"))
         .where(F.col("seen") == 0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.models import effects, links, recommendations, sales_rank, suspicion, titles
 from shelfwise.operators.network import similar_links
+from shelfwise.sizing import in_small_tasks
 from shelfwise.sources.catalog import read_catalog, read_table
 
 TRAINING_CUTOFF = date(2024, 1, 1)
@@ -32,6 +33,7 @@ def predict_helpfulness(spark: SparkSession, data_dir: str, cutoff: date = TRAIN
     return model.predict(later, "predicted_ratio").select("review_id", "helpful_ratio", "predicted_ratio")
 
 
+@in_small_tasks
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, k: int = 10) -> DataFrame:
     """For each customer, active products that they had not reviewed by ``cutoff``."""
     return recommendations.recommend_products(read_catalog(spark, data_dir), cutoff, k)

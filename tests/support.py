@@ -78,6 +78,11 @@ def rows(df: DataFrame) -> list[tuple]:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows Spark's tasks read from files while ``action`` runs."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage that runs while ``action`` does."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -92,7 +97,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     first = next_stage()
     action()
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def run_sql(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
