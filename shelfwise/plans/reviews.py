@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import affinity, estimates, leaderboards, summaries, timelines
+from shelfwise.sizing import in_small_tasks
 from shelfwise.sources.catalog import read_catalog
 
 
@@ -46,6 +47,7 @@ def rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.rating_cube(read_catalog(spark, data_dir))
 
 
+@in_small_tasks
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's activity, leniency, helpfulness and favourite group."""
     return summaries.reviewer_profiles(read_catalog(spark, data_dir))

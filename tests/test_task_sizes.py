@@ -73,3 +73,7 @@ def test_a_result_belongs_to_the_callers_session(outgrown, folders):
 
 def test_recommend_products_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("recommend_products")
+
+
+def test_reviewer_profiles_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("reviewer_profiles")
