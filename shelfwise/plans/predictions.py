@@ -67,6 +67,7 @@ def fit_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_rank.fit_sales_rank(read_catalog(spark, data_dir))
 
 
+@in_small_tasks
 def score_suspicious_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each customer's reviewing is, and in which way."""
     return suspicion.score_reviewers(read_catalog(spark, data_dir))

@@ -53,6 +53,7 @@ def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.reviewer_profiles(read_catalog(spark, data_dir))
 
 
+@in_small_tasks
 def edition_groups(spark: SparkSession, data_dir: str, min_reviews: int = 3) -> DataFrame:
     """The products that show the very same reviews."""
     return affinity.edition_groups(read_catalog(spark, data_dir).review, min_reviews)

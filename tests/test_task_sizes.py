@@ -77,3 +77,7 @@ def test_recommend_products_runs_in_small_tasks(assert_small_tasks):
 
 def test_reviewer_profiles_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("reviewer_profiles")
+
+
+def test_score_suspicious_reviewers_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("score_suspicious_reviewers")
