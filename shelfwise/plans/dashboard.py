@@ -9,6 +9,7 @@ from shelfwise.operators.tables import labelled_union, row_counts
 from shelfwise.plans.loading import load_catalog
 from shelfwise.scratch import materialize, new_folder
 from shelfwise.session import side_by_side
+from shelfwise.sizing import sized_session
 from shelfwise.sources.catalog import read_catalog
 from shelfwise.sources.exports import read_report_csv, write_report_csv
 
@@ -58,8 +59,11 @@ def top_helpful_categories(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
 
 def top_reviewers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The pairs of customer and product group with the most reviews."""
-    return reports.top_reviewers(read_catalog(spark, data_dir), k)
+    """The pairs of customer and product group with the most reviews.
+
+    The sorted result stays lazy. Over a large input, query a temporary view of it through its own ``sparkSession``.
+    """
+    return reports.top_reviewers(read_catalog(sized_session(spark, data_dir), data_dir), k)
 
 
 def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:

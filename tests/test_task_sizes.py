@@ -81,3 +81,7 @@ def test_reviewer_profiles_runs_in_small_tasks(assert_small_tasks):
 
 def test_score_suspicious_reviewers_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("score_suspicious_reviewers")
+
+
+def test_top_reviewers_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("top_reviewers")
