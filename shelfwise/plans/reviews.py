@@ -27,6 +27,7 @@ def category_helpfulness_by_product(spark: SparkSession, data_dir: str) -> DataF
     return leaderboards.category_helpfulness_by_product(read_catalog(spark, data_dir))
 
 
+@in_small_tasks
 def top_reviewers_by_group(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The customers with the most reviews in each product group."""
     return leaderboards.top_reviewers_by_group(read_catalog(spark, data_dir), k)

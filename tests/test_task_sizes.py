@@ -85,3 +85,7 @@ def test_score_suspicious_reviewers_runs_in_small_tasks(assert_small_tasks):
 
 def test_top_reviewers_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("top_reviewers")
+
+
+def test_top_reviewers_by_group_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("top_reviewers_by_group")
