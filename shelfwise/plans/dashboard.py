@@ -9,7 +9,7 @@ from shelfwise.operators.tables import labelled_union, row_counts
 from shelfwise.plans.loading import load_catalog
 from shelfwise.scratch import materialize, new_folder
 from shelfwise.session import side_by_side
-from shelfwise.sizing import sized_session
+from shelfwise.sizing import in_small_tasks, sized_session
 from shelfwise.sources.catalog import read_catalog
 from shelfwise.sources.exports import read_report_csv, write_report_csv
 
@@ -71,6 +71,7 @@ def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_review_stats(read_catalog(spark, data_dir))
 
 
+@in_small_tasks
 def run_reports(spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN, out_dir: str | None = None) -> DataFrame:
     """Export the seven reports as the CSV folders ``q1`` to ``q7`` of ``out_dir``, and return their row counts."""
     return row_counts("report", _export(spark, reports.dashboard(read_catalog(spark, data_dir), asin), out_dir))
@@ -94,6 +95,7 @@ def run_reports_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@in_small_tasks
 def dump_to_reports(
     spark: SparkSession, source: str, asin: str = FEATURED_ASIN, out_dir: str | None = None
 ) -> DataFrame:

@@ -89,3 +89,7 @@ def test_top_reviewers_runs_in_small_tasks(assert_small_tasks):
 
 def test_top_reviewers_by_group_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("top_reviewers_by_group")
+
+
+def test_run_reports_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("run_reports")
