@@ -43,6 +43,7 @@ def review_bursts(spark: SparkSession, data_dir: str, min_reviews: int = 5, prio
     return timelines.review_bursts(read_catalog(spark, data_dir).review, min_reviews, prior_days)
 
 
+@in_small_tasks
 def rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews by product group and year, with subtotals and a grand total."""
     return summaries.rating_cube(read_catalog(spark, data_dir))

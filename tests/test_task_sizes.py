@@ -93,3 +93,7 @@ def test_top_reviewers_by_group_runs_in_small_tasks(assert_small_tasks):
 
 def test_run_reports_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("run_reports")
+
+
+def test_rating_cube_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("rating_cube")
