@@ -97,3 +97,7 @@ def test_run_reports_runs_in_small_tasks(assert_small_tasks):
 
 def test_rating_cube_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("rating_cube")
+
+
+def test_predict_manipulators_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("predict_manipulators")
