@@ -10,12 +10,14 @@ from shelfwise.operators.tables import labelled_union
 from shelfwise.plans import updates
 from shelfwise.plans.dashboard import FEATURED_ASIN, run_reports
 from shelfwise.scratch import new_folder, short_lived
+from shelfwise.sizing import in_small_tasks
 from shelfwise.sources.catalog import Catalog, laid_out, open_target, read_catalog, unseen_rejects
 from shelfwise.sources.lines import source_digest
 from shelfwise.sources.store import Store
 from shelfwise.streaming.reviews import stream_review_ingest
 
 
+@in_small_tasks
 def refresh_catalog(
     spark: SparkSession,
     data_dir: str,

@@ -17,11 +17,13 @@ from shelfwise.plans.extraction import read_dump
 from shelfwise.plans.loading import quarantine
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.scratch import materialize, short_lived
+from shelfwise.sizing import in_small_tasks
 from shelfwise.sources.catalog import copy_missing, laid_out, open_target, unseen_rejects, working_catalog
 from shelfwise.sources.lines import read_dump_lines, read_upload_lines, source_digest
 from shelfwise.sources.store import Store
 
 
+@in_small_tasks
 @short_lived()
 def merge_dump_into_catalog(
     spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None
@@ -68,6 +70,7 @@ def insert_absent_categories(
     return store.read("category").join(earlier, "category_id", "left").fillna({"inserted": True})
 
 
+@in_small_tasks
 @short_lived()
 def upsert_products(
     spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None
@@ -94,6 +97,7 @@ def upsert_products(
     return store.read("product").join(outcomes, "product_id", "left").fillna({"outcome": "unchanged"})
 
 
+@in_small_tasks
 @short_lived()
 def merge_recrawled_reviews(
     spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None
