@@ -51,6 +51,7 @@ def refresh_catalog(
     return product_overview(read_catalog(spark, target))
 
 
+@in_small_tasks
 @short_lived()
 def repair_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the catalogue without the rows that break a constraint, and return what each table lost and kept.

@@ -2,7 +2,9 @@
 
 import pytest
 
-from shelfwise.operators import merging, prefilter
+from shelfwise.operators import merging, prefilter, repair
+from shelfwise.schemas import CATALOG_TABLES
+from shelfwise.sources.catalog import Catalog
 from tests.support import frame, rows, stages_of
 
 SIZE = 20_000
@@ -49,3 +51,16 @@ def test_an_upsert_is_exact_even_if_every_key_collides(large, monkeypatch):
     existing = frame(large, "key long, value string", [(1, "a"), (2, "b"), (None, "c")])
     merged = merging.upsert(existing, frame(large, "key int, value string", [(2, "d"), (3, "e")]), "key")
     assert rows(merged.select("value", "key")) == [("a", 1), ("c", None), ("d", 2), ("e", 3)]
+
+
+def test_a_repair_shuffles_only_the_keys_of_sound_rows(large, review):
+    tables = {name: frame(large, schema, []) for name, schema in CATALOG_TABLES.items()}
+    tables["product"] = frame(large, CATALOG_TABLES["product"], [(n, str(n)) for n in range(99)])
+    tables["review"] = review.union(review.where("review_id = 7"))
+
+    def judge():
+        return repair.removed_rows(repair.judge_rows(Catalog.of(**tables))["review"]).groupBy("reason").sum("copies")
+
+    found, shuffled = with_rows_shuffled(large, judge)
+    assert found == [("dangling", SIZE // 100), ("repeated", 1)]
+    assert shuffled < 1.5 * SIZE
