@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfwise.operators import merging, prefilter, repair
+from shelfwise.operators import affinity, merging, prefilter, repair
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.sources.catalog import Catalog
 from tests.support import frame, rows, stages_of
@@ -64,3 +64,10 @@ def test_a_repair_shuffles_only_the_keys_of_sound_rows(large, review):
     found, shuffled = with_rows_shuffled(large, judge)
     assert found == [("dangling", SIZE // 100), ("repeated", 1)]
     assert shuffled < 1.5 * SIZE
+
+
+def test_audiences_are_not_shuffled_again_and_again_to_be_paired(large):
+    review = large.range(SIZE, numPartitions=2).selectExpr("id % 100 AS product_id", "string(id DIV 2) AS customer_id")
+    found, shuffled = with_rows_shuffled(large, lambda: affinity.co_reviewed_products(review))
+    assert found == [(n, 1, n ^ 1, SIZE // 100, 1.0) for n in range(100)]
+    assert shuffled < 4.5 * SIZE
