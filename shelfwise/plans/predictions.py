@@ -17,6 +17,7 @@ from shelfwise.sources.catalog import read_catalog, read_table
 TRAINING_CUTOFF = date(2024, 1, 1)
 
 
+@in_small_tasks
 def predict_ratings(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The actual and the predicted rating of every rated review from ``cutoff`` on."""
     review, is_earlier = read_table(spark, data_dir, "review"), F.col("review_date") < cutoff
@@ -25,6 +26,7 @@ def predict_ratings(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_
     return model.predict(later, "predicted_rating").select("review_id", "rating", "predicted_rating")
 
 
+@in_small_tasks
 def predict_helpfulness(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The actual and the predicted helpful ratio of every review with votes from ``cutoff`` on."""
     review, is_earlier = read_table(spark, data_dir, "review"), F.col("review_date") < cutoff

@@ -101,3 +101,7 @@ def test_rating_cube_runs_in_small_tasks(assert_small_tasks):
 
 def test_predict_manipulators_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("predict_manipulators")
+
+
+def test_predict_ratings_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("predict_ratings")
