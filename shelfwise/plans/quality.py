@@ -7,6 +7,7 @@ from shelfwise.operators import constraints, crawl_audit, numbering, uploads
 from shelfwise.operators.tables import labelled_union
 from shelfwise.plans.extraction import read_dump
 from shelfwise.session import side_by_side
+from shelfwise.sizing import in_small_tasks
 from shelfwise.sources.catalog import read_catalog, read_table
 from shelfwise.sources.lines import read_upload_lines
 
@@ -30,6 +31,7 @@ def check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken.select("event_id", F.array_join("violations", ",").alias("violations")).distinct()
 
 
+@in_small_tasks
 def audit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key, foreign key and row rule that the stored catalogue breaks, with the number of rows at fault."""
     return constraints.audit_catalog(read_catalog(spark, data_dir))

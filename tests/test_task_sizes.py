@@ -105,3 +105,7 @@ def test_predict_manipulators_runs_in_small_tasks(assert_small_tasks):
 
 def test_predict_ratings_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("predict_ratings")
+
+
+def test_audit_catalog_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("audit_catalog")
