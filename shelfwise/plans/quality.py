@@ -14,6 +14,7 @@ from shelfwise.sources.lines import read_upload_lines
 LINK_TABLES = ("product_category", "product_similar", "category_parent")
 
 
+@in_small_tasks
 def check_unique(spark: SparkSession, source: str, upload_source: str | None = None) -> DataFrame:
     """The values in a crawl and in CSV uploads that would break a primary or unique key."""
     upload_rows = uploads.accepted_rows(uploads.parse_uploads(read_upload_lines(spark, upload_source or source)))

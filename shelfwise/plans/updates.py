@@ -55,6 +55,7 @@ def merge_dump_into_catalog(
     return before.join(after, "table_name").select("table_name", "rows_before", inserted, "rows_after")
 
 
+@in_small_tasks
 @short_lived()
 def insert_absent_categories(
     spark: SparkSession, data_dir: str, target: str | None = None, source: str | None = None

@@ -109,3 +109,7 @@ def test_predict_ratings_runs_in_small_tasks(assert_small_tasks):
 
 def test_audit_catalog_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("audit_catalog")
+
+
+def test_parse_records_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("parse_records")
