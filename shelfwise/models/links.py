@@ -51,19 +51,17 @@ def _hit_rates(circles: DataFrame, sizes: DataFrame, links: DataFrame) -> DataFr
     """For each kind and size of circle, the share of all its members that its products list.
 
     Nothing is paired for this: the trials follow from the sizes, and the hits are the circles that each link lies in.
+    A product is itself in all its circles but ``listed_by``, so those of a link are the ones that its ends share.
     """
-
-    def role(name: str, product: str) -> Column:
-        return F.struct(F.lit(name).alias("role"), F.col(product).alias("id"))
-
-    having = circles.drop("suggested_id").distinct()
-    sets = materialize(
-        having.select(role("has", "product_id").alias("owner"), *_CIRCLE).union(
-            circles.select(role("is_in", "suggested_id"), *_CIRCLE)
-        )
-    )
-    pairs = links.distinct().select(role("has", "src").alias("a"), role("is_in", "dst").alias("b"))
-    hits = common_members(with_set_sizes(pairs, sets), sets).groupBy(*_CIRCLE).agg(F.count("*").alias("hits"))
+    is_listed_by = F.col("kind") == "listed_by"
+    listed_by, mutual = circles.where(is_listed_by), circles.where(~is_listed_by).drop("suggested_id")
+    having = mutual.union(listed_by.drop("suggested_id").distinct())
+    sets = mutual.withColumnRenamed("product_id", "owner")
+    # The circles of those that list a product hold each link once.
+    pairs = listed_by.select(F.col("suggested_id").alias("a"), F.col("product_id").alias("b"))
+    shared = common_members(with_set_sizes(pairs, sets), sets)
+    returned = listed_by.join(pairs.toDF("product_id", "suggested_id"), ["product_id", "suggested_id"], "left_semi")
+    hits = shared.select(*_CIRCLE).union(returned.select(*_CIRCLE)).groupBy(*_CIRCLE).agg(F.count("*").alias("hits"))
     with_list = having.join(splittable(links.select(F.col("src").alias("product_id")).distinct()), "product_id")
     other_members = F.col("size") - (F.col("kind") != "listed_by").cast("double")
     trials = F.sum(F.col("count") * other_members)

@@ -49,6 +49,7 @@ def classify_product_group(spark: SparkSession, data_dir: str, holdout_every: in
     return classified.select("product_id", "product_group", "predicted_group")
 
 
+@in_small_tasks
 def predict_similar_links(spark: SparkSession, data_dir: str, holdout_every: int = 10, k: int = 5) -> DataFrame:
     """Proposed similar products for the held-out products, learned without their own links."""
     catalog = read_catalog(spark, data_dir)
@@ -56,6 +57,7 @@ def predict_similar_links(spark: SparkSession, data_dir: str, holdout_every: int
     return links.propose_links(catalog, similar_links(catalog).where(F.col("src") % holdout_every != 0), held_out, k)
 
 
+@in_small_tasks
 def fill_missing_similar(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Proposed similar products for the active products that list none, learned from all the links there are."""
     catalog = read_catalog(spark, data_dir)

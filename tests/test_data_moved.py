@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfwise.models.links import propose_links
 from shelfwise.operators import affinity, merging, prefilter, repair
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.sources.catalog import Catalog
@@ -71,3 +72,14 @@ def test_audiences_are_not_shuffled_again_and_again_to_be_paired(large):
     found, shuffled = with_rows_shuffled(large, lambda: affinity.co_reviewed_products(review))
     assert found == [(n, 1, n ^ 1, SIZE // 100, 1.0) for n in range(100)]
     assert shuffled < 4.5 * SIZE
+
+
+def test_link_rates_are_learned_without_copying_the_circles(large):
+    product = large.range(100).toDF("product_id")
+    categorised = large.range(SIZE).selectExpr("id % 100 AS product_id", "id DIV 100 AS category_id")
+    catalog = Catalog.of(product=product, product_category=categorised)
+    links = frame(large, "src long, dst long", [(1, 2), (2, 1), (7, 9)])
+    found = []
+    stages = stages_of(large, lambda: found.extend(rows(propose_links(catalog, links, product, k=1))))
+    assert (9, 1, 7) in found
+    assert sum(stage.outputRecords() for stage in stages) < 1.5 * SIZE
