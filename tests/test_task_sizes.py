@@ -113,3 +113,7 @@ def test_audit_catalog_runs_in_small_tasks(assert_small_tasks):
 
 def test_parse_records_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("parse_records")
+
+
+def test_parse_issues_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("parse_issues")
