@@ -117,3 +117,7 @@ def test_parse_records_runs_in_small_tasks(assert_small_tasks):
 
 def test_parse_issues_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("parse_issues")
+
+
+def test_review_coverage_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("review_coverage")
