@@ -9,6 +9,7 @@ from shelfwise.operators.reports import product_review_stats
 from shelfwise.operators.summaries import product_documents
 from shelfwise.operators.tables import profile_columns, row_counts
 from shelfwise.scratch import new_folder
+from shelfwise.sizing import in_small_tasks
 from shelfwise.sources import exports
 from shelfwise.sources.catalog import read_catalog, read_table, write_catalog
 from shelfwise.sources.database import read_database, write_database
@@ -25,6 +26,7 @@ def copy_catalog(
     return row_counts("table_name", written.tables())
 
 
+@in_small_tasks
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, nulls and distinct values of every column of the six tables."""
     return profile_columns(read_catalog(spark, data_dir).tables())

@@ -121,3 +121,7 @@ def test_parse_issues_runs_in_small_tasks(assert_small_tasks):
 
 def test_review_coverage_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("review_coverage")
+
+
+def test_profile_catalog_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("profile_catalog")
