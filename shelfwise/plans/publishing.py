@@ -9,7 +9,7 @@ from shelfwise.operators.reports import product_review_stats
 from shelfwise.operators.summaries import product_documents
 from shelfwise.operators.tables import profile_columns, row_counts
 from shelfwise.scratch import new_folder
-from shelfwise.sizing import in_small_tasks
+from shelfwise.sizing import in_small_tasks, run_sized
 from shelfwise.sources import exports
 from shelfwise.sources.catalog import read_catalog, read_table, write_catalog
 from shelfwise.sources.database import read_database, write_database
@@ -43,8 +43,9 @@ def store_catalog(
     if database is None:
         database = re.sub(r"\W", "_", f"shelfwise_{spark.sparkContext.applicationId}")
         location = location or new_folder(spark)
+    # A session remembers where a table lies, so the caller's own must be the one that moves it.
     write_database(read_catalog(spark, data_dir), database, location)
-    return profile_columns(read_database(spark, database).tables())
+    return run_sized(spark, lambda sized: profile_columns(read_database(sized, database).tables()), data_dir)
 
 
 def query_catalog(spark: SparkSession, data_dir: str, sql: str, asin: str | None = None) -> DataFrame:

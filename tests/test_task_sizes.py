@@ -125,3 +125,7 @@ def test_review_coverage_runs_in_small_tasks(assert_small_tasks):
 
 def test_profile_catalog_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("profile_catalog")
+
+
+def test_store_catalog_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("store_catalog")
