@@ -18,11 +18,13 @@ from shelfwise.operators.tables import labelled_union, row_counts, union_all
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.scratch import materialize, short_lived
 from shelfwise.session import side_by_side
+from shelfwise.sizing import in_small_tasks
 from shelfwise.sources.catalog import Catalog, laid_out, open_target
 from shelfwise.sources.lines import read_dump_lines, source_digest, write_lines
 from shelfwise.sources.store import Store
 
 
+@in_small_tasks
 @short_lived()
 def load_catalog(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load a crawl into the six tables, setting bad input aside, and return the row counts of what was written.
@@ -41,6 +43,7 @@ def load_catalog(spark: SparkSession, source: str, target: str | None = None) ->
     return row_counts("table_name", {name: store.read(name) for name in [*CATALOG_TABLES, "rejected_record"]})
 
 
+@in_small_tasks
 @short_lived()
 def load_catalog_all_or_nothing(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load all files into one catalogue, or refuse them all, and return one row with the verdict and the tables' sizes.
@@ -65,18 +68,22 @@ def load_catalog_all_or_nothing(spark: SparkSession, source: str, target: str |
     return counted.agg(*map(_tally, faults), F.lit(accepted).alias("accepted"), *map(_tally, sizes.values()))
 
 
+@in_small_tasks
 def salvage_dump(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Write the records that a strict load has nothing against to the new folder ``out_dir``, and count them by file.
 
     Left out are records that are malformed, repeat a key, have an invalid review or put a category under itself.
     """
-    lines = read_dump_lines(spark, source)
-    dump = Dump.of(parse_lines(lines), ["segments", "rejected_review"])
-    sound = materialize(dump.sound_records().select(*RECORD, "first_line"))
-    write_lines(lines_of(sound, dump.all_lines, lines), out_dir)
+    dump = Dump.of(parse_lines(read_dump_lines(spark, source)), ["segments", "rejected_review", "text"])
+    sound = materialize(dump.sound_records().select(*RECORD))
+    # Written down, the records to leave out are known to be few, and the text is not shuffled to meet them.
+    unsound = materialize(dump.all_records.select(*RECORD).join(sound, RECORD, "left_anti"))
+    kept = dump.all_lines.join(unsound, RECORD, "left_anti")
+    write_lines(kept.select("file_no", "line_no", F.col("text").alias("line_text")), out_dir)
     return sound.groupBy("file_no").agg(F.count("*").alias("record_count"))
 
 
+@in_small_tasks
 @short_lived()
 def load_catalog_strict(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load each file whole or not at all, and return one verdict per file.
@@ -141,6 +148,7 @@ def load_catalog_in_batches(
     return progress["complete"]
 
 
+@in_small_tasks
 def resume_catalog_load(spark: SparkSession, source: str, target: str, batches: int = 8) -> DataFrame:
     """Start or continue a batched load until it is complete, and return what each product got."""
     load_catalog_in_batches(spark, source, target, batches)

@@ -4,8 +4,10 @@ import pytest
 
 from shelfwise.models.links import propose_links
 from shelfwise.operators import affinity, merging, prefilter, repair
+from shelfwise.plans import loading
 from shelfwise.schemas import CATALOG_TABLES
 from shelfwise.sources.catalog import Catalog
+from shelfwise.sources.lines import read_lines
 from tests.support import frame, rows, stages_of
 
 SIZE = 20_000
@@ -83,3 +85,16 @@ def test_link_rates_are_learned_without_copying_the_circles(large):
     stages = stages_of(large, lambda: found.extend(rows(propose_links(catalog, links, product, k=1))))
     assert (9, 1, 7) in found
     assert sum(stage.outputRecords() for stage in stages) < 1.5 * SIZE
+
+
+def test_salvaging_shuffles_the_text_only_to_parse_it_and_to_write_it(spark, tmp_path):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    # Made up for the test: a long record, and after it one that is cut off.
+    sound = ["Id: 1", "ASIN: A1", *[f"  note {n}" for n in range(SIZE)], "  discontinued product"]
+    source, out_dir = tmp_path / "crawl-1.txt", str(tmp_path / "salvaged")
+    source.write_text("\n".join([*sound, "Id: 2", "ASIN: A2"]))
+    found, shuffled = with_rows_shuffled(large, lambda: loading.salvage_dump(large, str(source), out_dir))
+    assert found == [(1, 1)]
+    assert [text for _, _, text in rows(read_lines(large, out_dir))] == sound
+    assert shuffled < 2.5 * SIZE
