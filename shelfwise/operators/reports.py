@@ -11,6 +11,7 @@ from shelfwise.functions.measures import helpful_ratio, highest_mean_first
 from shelfwise.operators.ranking import top_per_group
 from shelfwise.operators.skew import splittable
 from shelfwise.scratch import materialize
+from shelfwise.sizing import as_lookup
 from shelfwise.sources.catalog import Catalog
 
 HELPFUL_REVIEW_COLUMNS = ["customer_id", "rating", "votes", "helpful", "review_date"]
@@ -111,8 +112,11 @@ def product_review_stats(catalog: Catalog) -> DataFrame:
 
 
 def reviews_with_group(catalog: Catalog) -> DataFrame:
-    """The reviews of known products, each with its ``product_group``."""
-    return catalog.review.join(catalog.product.select("product_id", "product_group"), "product_id")
+    """The reviews of known products, each with its ``product_group``.
+
+    A task holds only products. A merge join would hold and sort its reviews too, which for a hot product are millions.
+    """
+    return catalog.review.join(as_lookup(catalog.product.select("product_id", "product_group")), "product_id")
 
 
 def reviews_per_customer_and_group(catalog: Catalog) -> DataFrame:

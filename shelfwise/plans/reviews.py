@@ -77,16 +77,19 @@ def approx_category_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.category_reviewers(read_catalog(spark, data_dir))
 
 
+@in_small_tasks
 def approx_active_reviewers(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
     """Month by month, an estimate of how many customers reviewed in each group during the trailing months."""
     return estimates.active_reviewers(read_catalog(spark, data_dir), months)
 
 
+@in_small_tasks
 def approx_group_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of sales rank, votes and helpfulness in each group."""
     return estimates.group_quantiles(read_catalog(spark, data_dir))
 
 
+@in_small_tasks
 def approx_heavy_reviewers(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """The customers who write a notable share of a group's reviews, with bounded error."""
     return estimates.heavy_reviewers(read_catalog(spark, data_dir), share)

@@ -32,6 +32,13 @@ def executed_plan(df) -> str:
         return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def held_bytes(plan) -> int:
+    """The memory of the sorts and hash tables of a plan that ran without adaptive execution."""
+    metrics, children = plan.metrics(), plan.children()
+    own = sum(metrics.apply(name).value() for name in ("peakMemory", "buildDataSize") if metrics.contains(name))
+    return own + sum(held_bytes(children.apply(n)) for n in range(children.size()))
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     review = spark.range(120_000, numPartitions=8).selectExpr(
@@ -83,6 +90,27 @@ def test_a_hot_product_is_spread_over_several_tasks(spark, skewed, operator):
         assert "skew=true" in executed_plan(operator(skewed))
 
 
+def test_finding_the_groups_of_more_reviews_takes_no_more_memory(spark, skewed):
+    def memory(count: int) -> int:
+        review = spark.range(count).selectExpr("id % 5000 AS product_id", "string(id) AS customer_id")
+        grouped = reports.reviews_with_group(Catalog.of(review=review, product=skewed.product))
+        assert len(grouped.toArrow()) == count
+        return held_bytes(grouped._jdf.queryExecution().executedPlan())
+
+    in_one_task = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    with temporary_settings(spark, AS_IF_LARGE | in_one_task):
+        assert 0 < memory(200_000) <= memory(10_000)
+
+
+@pytest.mark.parametrize(("threshold", "join"), [("10m", "BroadcastHashJoin"), ("1k", "ShuffledHashJoin")])
+def test_products_are_broadcast_if_small_and_else_hashed(spark, skewed, tmp_path, threshold, join):
+    folder = str(tmp_path / "100% of products")
+    skewed.product.write.parquet(folder)
+    catalog = Catalog.of(review=skewed.review, product=spark.read.parquet(folder))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert re.search(f"{join}.*BuildRight", executed_plan(reports.top_reviewers(catalog)))
+
+
 def test_requests_for_one_common_list_are_spread_over_several_tasks(spark, skewed):
     requests, leaders = skewed.review.selectExpr("customer_id", "2 AS depth"), spark.range(1, 50).toDF("position")
     with temporary_settings(spark, AS_IF_LARGE):

@@ -99,6 +99,11 @@ def test_rating_cube_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("rating_cube")
 
 
+@pytest.mark.parametrize("name", ["approx_active_reviewers", "approx_group_quantiles", "approx_heavy_reviewers"])
+def test_estimates_by_group_run_in_small_tasks(assert_small_tasks, name):
+    assert_small_tasks(name)
+
+
 def test_predict_manipulators_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks("predict_manipulators")
 
